@@ -1,0 +1,99 @@
+"""Streams that watch silver for the risk team and for operations."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from txnlake.functions.money import money_sum
+from txnlake.functions.times import timestamp
+from txnlake.operators.timelines import merge_spans, occupied_cells
+from txnlake.plans.staging import counted
+from txnlake.session import cached
+from txnlake.settings import LOOKBACK
+from txnlake.sources.lake import Lake
+from txnlake.sources.layouts import CalendarLayout
+from txnlake.sources.table import Table
+from txnlake.sources.updater import Updater
+from txnlake.streaming.runner import for_each_batch
+
+
+def high_risk_alerts(
+    silver: DataFrame, customers: DataFrame, branches: DataFrame, min_amount: float = 1000
+) -> DataFrame:
+    """Large transactions of customers rated HIGH. The masters are static, so no state is kept."""
+    return (
+        silver.where(F.abs("amount") >= min_amount)
+        .join(customers.where(F.col("risk_level") == "HIGH"), "customer_id", "left_semi")
+        .join(branches.select("branch_id", "branch_name"), "branch_id", "left")
+        .select("transaction_id", "run_hour", "customer_id", "amount", "event_time", "branch_name")
+    )
+
+
+def settled_dead_letters(
+    dead_letters: DataFrame, silver: DataFrame, within: timedelta = LOOKBACK
+) -> DataFrame:
+    """Pairs of a dead letter and a counted silver row of its id, received ``within`` of each other.
+
+    Either side may come any time later, so the join keeps all rows in its state, four columns of
+    each. An id has one row per run and layer at most, which bounds its pairs.
+    """
+
+    def side(rows: DataFrame, prefix: str) -> DataFrame:
+        kept = ("run_hour", "amount", "received_time")
+        return rows.select("transaction_id", *(F.col(n).alias(f"{prefix}_{n}") for n in kept))
+
+    apart = F.abs(F.col("dlq_received_time") - F.col("silver_received_time"))
+    return (
+        side(dead_letters, "dlq")
+        .join(side(counted(silver), "silver"), "transaction_id")
+        .where(apart <= within)
+        .select("transaction_id", "dlq_run_hour", "silver_run_hour", "dlq_amount", "silver_amount")
+        .withColumn("same_amount", F.col("dlq_amount") == F.col("silver_amount"))
+    )
+
+
+def activity_table(lake: Lake) -> Table:
+    """Every account's unbroken spans of activity, of any size, by the day on which they end."""
+    schema = (
+        "account_number string, span_start timestamp_ntz, span_end timestamp_ntz, "
+        "total_transactions bigint, total_amount double"
+    )
+    return lake.table("account_activity", schema, CalendarLayout("span_end", "day"))
+
+
+def track_activity(
+    silver: DataFrame, activity: Table, gap: timedelta = timedelta(minutes=5)
+) -> DataStreamWriter:
+    """Merge each batch into the stored spans; a pause of ``gap`` or more separates two of them.
+
+    A late row can extend any span or join two, so short spans are kept as well. A batch is first
+    reduced to one row per account and ``gap`` of time, and spans that ended before its earliest
+    row could reach them are neither read nor rewritten.
+    """
+    account = "account_number"
+
+    def merge(batch: DataFrame, number: int) -> None:
+        updater, step = Updater(activity), f"batch-{number}"
+        if updater.has_applied(step):
+            return
+        rows = counted(batch).where(F.col(account).isNotNull())
+        sizes = F.count("*").alias("total_transactions"), money_sum("amount").alias("total_amount")
+        with cached(occupied_cells(rows, account, "event_time", gap, *sizes)) as cells:
+            reach = F.greatest(F.min("span_start") - gap, timestamp(datetime.min))
+            first_folder = activity.layout.folder_at(cells.agg(reach).first()[0])
+            folders = activity.folders_of(cells)
+            if folders:
+                folders = sorted({*folders, *(f for f in activity.folders() if f >= first_folder)})
+            spans = activity.read_folders(folders).unionByName(cells)
+            totals = {"total_transactions": F.sum, "total_amount": money_sum}
+            updater.rewrite(merge_spans(spans, account, gap, totals), folders, step)
+
+    return for_each_batch(silver, merge, activity.progress_path)
+
+
+def bursts(activity: DataFrame, min_transactions: int = 5) -> DataFrame:
+    """The spans of activity that are large enough to report, those still open included."""
+    large = activity.where(F.col("total_transactions") >= min_transactions)
+    return large.withColumnsRenamed({"span_start": "burst_start", "span_end": "burst_end"})
