@@ -1,7 +1,9 @@
 """Comparing results with each other and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,8 +47,18 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(left) == len(right), f"got {len(left)} rows, expected {len(right)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, extract_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, extract_dir: str) -> int:
+    """The same columns and rows as DuckDB gives for ``sql``; returns the number of rows."""
     with duckdb_over(extract_dir) as connection:
-        expected = connection.sql(sql)
-        assert actual.columns == list(expected.columns)
-        assert_same_rows(actual, expected.fetchall())
+        statement = connection.sql(sql)
+        assert actual.columns == list(statement.columns)
+        expected = statement.fetchall()
+    assert_same_rows(actual, expected)
+    return len(expected)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it; after ``collect`` it is the one that actually ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -1,0 +1,276 @@
+"""The command line: one subcommand per job. The exit status is 1 if a gate fails."""
+
+import logging
+import os
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, time, timedelta
+
+from pyspark.sql import SparkSession
+
+from txnlake.functions.times import HOUR, hours_through
+from txnlake.jobs import gates, gold, incremental, maintenance
+from txnlake.jobs.bronze import land_files
+from txnlake.jobs.hourly_run import run_hours
+from txnlake.jobs.silver import load_file, load_hours, load_unfinished
+from txnlake.plans.facts import EXECUTIVE_KPIS, FACTS
+from txnlake.plans.gates import schedule_of
+from txnlake.plans.staging import current_copies
+from txnlake.queries.catalog import QUERIES
+from txnlake.session import build_session
+from txnlake.settings import LOOKBACK, Lateness, RetryPolicy, SilverRules
+from txnlake.sources.drop_folder import list_files
+from txnlake.sources.lake import Lake
+from txnlake.sources.landed import parse_landed
+from txnlake.streaming.ingest import ingest_files
+from txnlake.streaming.runner import drain
+
+log = logging.getLogger(__name__)
+
+# The salt is a secret, so it comes from the environment and not from the argument list.
+SALT_VARIABLE = "TXNLAKE_SALT"
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _whole_hour(text: str) -> datetime:
+    moment = _moment(text)
+    if (moment - datetime.min) % HOUR:
+        raise ArgumentTypeError(f"{text} is not a whole hour")
+    return moment
+
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _rules(args: Namespace) -> SilverRules:
+    limits = Lateness(args.normal_seconds, args.late_seconds)
+    return SilverRules(limits, args.keep_unreceived, os.environ.get(SALT_VARIABLE, ""))
+
+
+def _schedule(args: Namespace) -> list[datetime]:
+    return hours_through(args.first, args.last or args.first)
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Take an hour, or a range of hours, from the drop folder to tested gold."""
+    lake, retry = Lake(spark, args.lake), RetryPolicy(args.retries, args.retry_delay)
+    run_hours(lake, args.drop_folder, _schedule(args), _rules(args), retry, args.lookback).enforce()
+
+
+def _arrivals(spark: SparkSession, args: Namespace) -> None:
+    """Check that the files of some hours have arrived and are not empty."""
+    schedule = schedule_of(spark, _schedule(args))
+    gates.check_arrivals(schedule, list_files(spark, args.drop_folder)).enforce()
+
+
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Land every hourly file of the drop folder in bronze."""
+    land_files(Lake(spark, args.lake), args.drop_folder)
+
+
+def _silver(spark: SparkSession, args: Namespace) -> None:
+    """Load one bronze key into silver and dead letters, and check that silver has rows."""
+    lake, run_hour = Lake(spark, args.lake), datetime.combine(args.date, time(args.hour))
+    load_file(lake, run_hour, args.bronze_key, _rules(args))
+    written = lake.silver.read_between(run_hour, run_hour + HOUR)
+    gates.check_silver_rows(schedule_of(spark, [run_hour]), written).enforce()
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild silver and dead letters for a range of landed hours."""
+    lake, hours = Lake(spark, args.lake), _schedule(args)
+    bronze = parse_landed(lake.bronze.read_between(hours[0], hours[-1] + HOUR))
+    if args.attempt is None:
+        load_hours(lake, bronze, _rules(args))
+    else:
+        retry = RetryPolicy(args.retries, args.retry_delay)
+        load_unfinished(lake, bronze, args.attempt, _rules(args), retry)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Load each file of the drop folder into silver once, as it appears."""
+    writer = ingest_files(Lake(spark, args.lake), args.drop_folder, _rules(args))
+    if args.every:
+        writer.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
+    else:
+        drain(spark, writer)
+
+
+def _gold(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the three dimensions and three facts from silver."""
+    lake = Lake(spark, args.lake)
+    star = gold.StarSchema(lake, lake.silver.read(), args.now)
+    star.rebuild()
+    star.reconciliation().show(truncate=False)
+
+
+def _test(spark: SparkSession, args: Namespace) -> None:
+    """Run the column tests over staging and gold."""
+    lake = Lake(spark, args.lake)
+    result = gold.StarSchema(lake, lake.silver.read(), args.now).test()
+    result.report.show(100, truncate=False)
+    result.enforce()
+
+
+def _fact(spark: SparkSession, args: Namespace) -> None:
+    """Bring one fact up to date; by default, recompute the periods within the lookback."""
+    lake, fact = Lake(spark, args.lake), FACTS[args.fact]
+    table = incremental.fact_table(lake, fact, with_load_no=args.upsert is not None)
+    if args.append:
+        incremental.append_above_mark(table, fact, lake.silver.read())
+    elif args.upsert is not None:
+        incremental.upsert_new_runs(table, fact, lake.silver.read(), args.upsert)
+    else:
+        incremental.refresh_lookback(table, fact, lake.silver.read(), args.now, args.lookback)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Make a new build of a fact live, if it passes its tests."""
+    lake, fact = Lake(spark, args.lake), FACTS[args.fact]
+    silver = current_copies(lake.silver.read()) if args.latest_copies else lake.silver.read()
+    outcome = gold.publish_fact(gold.live_table(lake, fact), fact, silver)
+    if not outcome.published:
+        raise gates.GateFailure([f"{fact.name} was not published"])
+
+
+def _freshness(spark: SparkSession, args: Namespace) -> None:
+    """Check the age of silver's newest data."""
+    result = gates.check_freshness(Lake(spark, args.lake).silver.read(), args.now)
+    result.report.show(truncate=False)
+    result.enforce()
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the daily copy of silver that holds each transaction once."""
+    lake = Lake(spark, args.lake)
+    maintenance.compact(lake, lake.silver.read())
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Release the dead letters of some run hours into silver and restate the KPIs."""
+    lake, hours = Lake(spark, args.lake), _schedule(args)
+    letters = lake.dead_letters.read_between(hours[0], hours[-1] + HOUR)
+    kpis = incremental.fact_table(lake, EXECUTIVE_KPIS)
+    maintenance.release_dead_letters(lake.silver, kpis, letters)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query over an extract, and show or save its result."""
+    result = QUERIES[args.name](spark, args.extract)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _lake_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--lake", required=True, help="root folder of the lake")
+
+
+def _drop_folder_argument(parser: ArgumentParser) -> None:
+    parser.add_argument("drop_folder", help="folder of transactions_YYYY_MM_DD_HH.csv files")
+
+
+def _range_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("first", type=_whole_hour, help="first hour in UTC, as in 2024-03-04T09")
+    parser.add_argument("last", type=_whole_hour, nargs="?", help="last hour; default: the first")
+
+
+def _now_option(parser: ArgumentParser) -> None:
+    now = datetime.now(UTC).replace(tzinfo=None)
+    parser.add_argument("--now", type=_moment, default=now, help="time in UTC; default: the clock")
+
+
+def _rule_options(parser: ArgumentParser) -> None:
+    limits = Lateness()
+    parser.add_argument("--normal-seconds", type=int, default=limits.normal_seconds)
+    parser.add_argument("--late-seconds", type=int, default=limits.late_seconds)
+    parser.add_argument(
+        "--keep-unreceived", action="store_true", help="dead-letter rows without a received time"
+    )
+
+
+def _retry_options(parser: ArgumentParser) -> None:
+    policy = RetryPolicy()
+    parser.add_argument("--retries", type=int, default=policy.retries)
+    parser.add_argument("--retry-delay", type=_seconds, default=policy.delay, metavar="SECONDS")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="txnlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, job: Callable, *option_sets: Callable) -> ArgumentParser:
+        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        added.set_defaults(job=job)
+        for add_options in option_sets:
+            add_options(added)
+        return added
+
+    loading = (_lake_option, _rule_options)
+    run = command("run", _run, *loading, _retry_options, _drop_folder_argument, _range_arguments)
+    run.add_argument(
+        "--lookback", type=_hours, metavar="HOURS", help="refresh gold instead of rebuilding it"
+    )
+
+    command("arrivals", _arrivals, _drop_folder_argument, _range_arguments)
+    command("land", _land, _lake_option, _drop_folder_argument)
+
+    silver = command("silver", _silver, *loading)
+    silver.add_argument("date", type=date.fromisoformat, help="as in 2024-03-04")
+    silver.add_argument("hour", type=int, choices=range(24), metavar="hour")
+    silver.add_argument("bronze_key", help="a CSV file or a landed hour's folder, within the lake")
+
+    backfill = command("backfill", _backfill, *loading, _retry_options, _range_arguments)
+    backfill.add_argument("--attempt", type=int, help="skip hours that earlier attempts finished")
+
+    stream = command("stream", _stream, *loading, _drop_folder_argument)
+    stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running at this pace")
+
+    command("gold", _gold, _lake_option, _now_option)
+    command("test", _test, _lake_option, _now_option)
+
+    fact = command("fact", _fact, _lake_option, _now_option)
+    fact.add_argument("fact", choices=FACTS)
+    mode = fact.add_mutually_exclusive_group()
+    mode.add_argument("--lookback", type=_hours, default=LOOKBACK, metavar="HOURS")
+    mode.add_argument("--append", action="store_true", help="add periods above the newest one")
+    mode.add_argument("--upsert", type=int, metavar="LOAD_NO", help="fold in runs not yet taken")
+
+    publish = command("publish", _publish, _lake_option)
+    publish.add_argument("fact", choices=FACTS)
+    publish.add_argument("--latest-copies", action="store_true", help="count each id once")
+
+    command("freshness", _freshness, _lake_option, _now_option)
+    command("compact", _compact, _lake_option)
+    command("release", _release, _lake_option, _range_arguments)
+
+    query = command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    query.add_argument("extract", help="folder with the <table>.parquet files")
+    query.add_argument("--output", help="new folder for the result, as Parquet")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "first" in args and not _schedule(args):
+        parser.error("the last hour lies before the first")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("txnlake").setLevel(logging.INFO)
+    try:
+        args.job(SparkSession.getActiveSession() or build_session(), args)
+    except gates.GateFailure as failure:
+        log.error("failed with %d problem(s)", len(failure.problems))
+        return 1
+    return 0

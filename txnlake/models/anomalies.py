@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.models.features import at_night, log_amount
+from txnlake.operators.joins import lookup
 from txnlake.operators.sliced_window import SlicedWindow
+from txnlake.sources.scratch import materialize
 
 # An account's habits start out as this many rows' worth of its peers' habits.
 _PEER_ROWS = 3
 # The least variance assumed for log amounts, so that a constant habit does not divide by zero.
 _MIN_VARIANCE = 0.05
 
+_SHOWN = ["transaction_id", "run_hour", "account_number", "amount", "event_time"]
 _PEERS = ["region", "transaction_type"]
 _HABIT = ["account_number", "transaction_type"]
 
@@ -23,7 +26,7 @@ def _with_evidence(silver: DataFrame) -> DataFrame:
     """Add ``account_z``, ``peer_z`` and ``timing_surprise`` to every row."""
     size = F.least(log_amount(), F.lit(30.0))
     moments = {"size": size, "square": size * size, "night": at_night().cast("double")}
-    rows = silver.withColumns(moments)
+    rows = silver.select(*_SHOWN, *_PEERS).withColumns(moments)
     peers = rows.groupBy(*_PEERS).agg(*(F.avg(name).alias(f"peer_{name}") for name in moments))
     habits = rows.groupBy(*_HABIT).agg(
         F.count("*").alias("own_rows"), *(F.sum(name).alias(f"own_{name}") for name in moments)
@@ -42,7 +45,8 @@ def _with_evidence(silver: DataFrame) -> DataFrame:
         "peer_z": _z_score(peer_size, F.col("peer_square") - peer_size**2),
         "timing_surprise": -F.log(timing_chance),
     }
-    joined = rows.join(peers, _PEERS).join(habits, _HABIT, "left")
+    joined = lookup(rows, materialize(habits, "habits"), _HABIT)
+    joined = lookup(joined, materialize(peers, "peers"), _PEERS)
     return joined.withColumns({name: F.rint(value * 1e4) / 1e4 for name, value in evidence.items()})
 
 
@@ -60,8 +64,10 @@ def score_transactions(silver: DataFrame) -> DataFrame:
     }
     weighed = [F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in reasons.items()]
     scored = _with_evidence(silver).select(
-        *("transaction_id", "run_hour", "account_number", "amount", "event_time"),
-        *("account_z", "peer_z", "timing_surprise"),
+        *_SHOWN,
+        "account_z",
+        "peer_z",
+        "timing_surprise",
         sum(reasons.values()).alias("anomaly_score"),
         F.greatest(*weighed)["name"].alias("main_reason"),
         F.to_date("event_time").alias("review_date"),

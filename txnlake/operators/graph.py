@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.operators.joins import lookup
 from txnlake.sources.scratch import materialize, scratch_folder
 
 _REACHED_SCHEMA = "member bigint, source bigint, hops int"
@@ -22,8 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), whose passes grow with the logarithm of a chain's length.
     """
-    firsts = links.groupBy("hub").agg(F.min("member").alias("low"), F.count("*").alias("members"))
-    spokes = links.join(firsts.where("members > 1"), "hub").where("member != low")
+    spokes = _on_shared_hubs(links).where("member != low")
     edges = materialize(spokes.select(F.col("member").alias("high"), "low").distinct(), "edges")
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
@@ -31,6 +31,12 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(ends.alias("member"), F.col("low").alias("component")).distinct()
 
 
+def _on_shared_hubs(links: DataFrame) -> DataFrame:
+    """The links to hubs that have several members, with the least of these as ``low``."""
+    hubs = links.groupBy("hub").agg(F.min("member").alias("low"), F.count("*").alias("members"))
+    return lookup(links, hubs.where("members > 1").drop("members"), ["hub"], "inner")
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 
@@ -38,13 +44,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that end's least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return lookup(edges, onward, ["low"]).select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    attached = edges.join(_least_neighbours(edges), "high")
+    attached = lookup(edges, _least_neighbours(edges), ["high"])
     return attached.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
@@ -61,22 +67,22 @@ def nearest_sources(links: DataFrame, sources: DataFrame, task_links: int = 200_
     A component of up to ``task_links`` links is searched inside one task, in a single pass however
     long its chains are. Larger components are searched by Spark, one hop per pass.
     """
-    membership = components(links)
-    seeded = membership.join(sources, "member", "left_semi").select("component").distinct()
-    shared_hubs = links.groupBy("hub").count().where("count > 1")
-    searched = materialize(
-        links.join(shared_hubs, "hub", "left_semi")
-        .join(membership, "member")
-        .join(sources.select("member", F.lit(True).alias("is_source")), "member", "left")
-        .join(seeded, "component", "left_semi")
-        .fillna(False, ["is_source"]),
-        "links",
+    marked = sources.select("member", F.lit(True).alias("is_source"))
+    members = components(links).join(marked, "member", "left").fillna(False, ["is_source"])
+    labelled = materialize(
+        lookup(_on_shared_hubs(links).drop("low"), materialize(members, "members"), ["member"]), "links"
+    )
+    seeded = (
+        labelled.groupBy("component")
+        .agg((F.count("*") <= task_links).alias("fits"), F.max("is_source").alias("seeded"))
+        .where("seeded")
     )
-    sized = searched.join(searched.groupBy("component").count(), "component")
-    small, large = sized.where(F.col("count") <= task_links), sized.where(F.col("count") > task_links)
+    searched = lookup(labelled, seeded, ["component"], "inner")
 
-    tasks = max(searched.count() // task_links, links.sparkSession.sparkContext.defaultParallelism)
-    reached = _search_in_tasks(small, tasks).unionByName(_search_by_hop(materialize(large, "links")))
+    tasks = max(labelled.count() // task_links, links.sparkSession.sparkContext.defaultParallelism)
+    reached = _search_in_tasks(searched.where("fits"), tasks)
+    if not seeded.where("NOT fits").isEmpty():
+        reached = reached.unionByName(_search_by_hop(materialize(searched.where("NOT fits"), "links")))
     themselves = sources.select("member", F.col("member").alias("source"), F.lit(0).alias("hops"))
     return themselves.unionByName(reached.where("hops > 0"))
 
@@ -117,8 +123,8 @@ def _search_by_hop(links: DataFrame) -> DataFrame:
     behind = frontier = store(starts, hops)
     while not frontier.isEmpty():
         least_source = F.min("source").alias("source")
-        hubs = links.join(frontier, "member").groupBy("hub").agg(least_source)
-        neighbours = links.join(hubs, "hub").groupBy("member").agg(least_source)
+        hubs = lookup(links, frontier, ["member"], "inner").groupBy("hub").agg(least_source)
+        neighbours = lookup(links, hubs, ["hub"], "inner").groupBy("member").agg(least_source)
         # Links go both ways, so a neighbour that was reached before is in the last two frontiers.
         ahead = neighbours.join(frontier.unionByName(behind), "member", "left_anti")
         hops += 1

@@ -1,9 +1,4 @@
-"""Joins by key, with the choice of strategy left to Spark.
-
-Master data grows with the bank, so it never carries a broadcast hint. Spark broadcasts a side
-whose size is under ``spark.sql.autoBroadcastJoinThreshold``; above that it shuffles both sides,
-and adaptive execution splits the partition of a hot key over many tasks.
-"""
+"""Joins by key: lookups that withstand hot keys, and joins in which null matches null."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -13,6 +8,38 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.columns import all_of
 
+# The number of most frequent keys that get salted. Any other key has under 1/500 of the rows.
+_SALTED_KEYS = 500
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Add the columns of ``table`` to ``rows`` by key, in a left or an inner join.
+
+    The table is broadcast if its estimated size is within ``spark.sql.autoBroadcastJoinThreshold``.
+    Otherwise both sides are shuffled, with the rows of the most frequent keys, null among them,
+    spread over all partitions and the table's rows for those keys copied to each.
+    """
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+
+    frequent = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(_SALTED_KEYS)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted_keys = F.broadcast(frequent.select(*keys, F.lit(4 * partitions).alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    spread = join_null_safe(rows, salted_keys, keys, "left").select(
+        *rows.columns, F.pmod(F.hash(*rows.columns), salts).alias("_salt")
+    )
+    copied = join_null_safe(table, salted_keys, keys, "left").select(
+        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, null matching null. The key columns are those of ``left``."""

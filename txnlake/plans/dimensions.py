@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.times import timestamp
+from txnlake.operators.joins import lookup
 from txnlake.operators.latest import greatest_per_key
 from txnlake.operators.sliced_window import SlicedWindow
 from txnlake.plans.staging import stg_branches, stg_customers
@@ -95,13 +96,10 @@ def join_calendar(rows: DataFrame, time: str, how: str, calendar: Calendar = Cal
 
 def enrich(silver: DataFrame, branches: DataFrame, customers: DataFrame) -> DataFrame:
     """Every transaction with its branch, customer and calendar attributes; null where unknown."""
+    kept = ["transaction_id", "run_hour", "customer_id", "branch_id", "amount"]
     homes = customers.select("customer_id", F.col("region").alias("home_region"), "risk_level")
-    return (
-        join_calendar(silver, "event_time", "left")
-        .join(branches.select("branch_id", "branch_name", "country"), "branch_id", "left")
-        .join(homes, "customer_id", "left")
-        .select(
-            *("transaction_id", "run_hour", "customer_id", "branch_id", "amount"),
-            *("branch_name", "country", "home_region", "risk_level", "day_name", "is_weekend"),
-        )
+    rows = lookup(silver.select(*kept, "event_time"), homes, ["customer_id"])
+    rows = lookup(rows, branches.select("branch_id", "branch_name", "country"), ["branch_id"])
+    return join_calendar(rows, "event_time", "left").select(
+        *kept, "branch_name", "country", "home_region", "risk_level", "day_name", "is_weekend"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.money import from_cents, money_sum, to_cents
 from txnlake.functions.times import HOUR, day_number, day_start, each_hour, hour_start
+from txnlake.operators.joins import lookup
 from txnlake.plans.dimensions import join_calendar
 from txnlake.plans.staging import counted
 from txnlake.schema import UNKNOWN
@@ -103,7 +104,7 @@ def drilldown(silver: DataFrame) -> DataFrame:
 
 def volume_by_risk_level(silver: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Daily volume by the branch's country and the customer's risk level; UNKNOWN if not found."""
-    return (
+    visits = (
         counted(silver)
         .groupBy(_kpi_date(), "customer_id", "branch_id")
         .agg(
@@ -111,7 +112,10 @@ def volume_by_risk_level(silver: DataFrame, customers: DataFrame, branches: Data
             money_sum("amount").alias("amount"),
             F.max("amount").alias("max_amount"),
         )
-        .join(branches.select("branch_id", "country"), "branch_id", "left")
+    )
+    # A customer is now down to one row per day and branch, but a branch can still be hot.
+    return (
+        lookup(visits, branches.select("branch_id", "country"), ["branch_id"])
         .join(customers.select("customer_id", "risk_level"), "customer_id", "left")
         .fillna(UNKNOWN, ["country", "risk_level"])
         .groupBy("kpi_date", "country", "risk_level")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.graph import components, nearest_sources
+from txnlake.operators.joins import lookup
 from txnlake.sources.scratch import materialize
 
 
@@ -17,11 +18,13 @@ def _account_use(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
 def customer_groups(silver: DataFrame) -> DataFrame:
     """Each customer's group, named by its least id, and its size. Chains may have any length."""
     everyone, links = _account_use(silver)
-    grouped = everyone.join(components(links), "member", "left").select(
-        F.col("member").alias("customer_id"), F.coalesce("component", "member").alias("group_id")
+    linked = components(links)
+    sized = lookup(linked, linked.groupBy("component").count(), ["component"])
+    return everyone.join(sized, "member", "left").select(
+        F.col("member").alias("customer_id"),
+        F.coalesce("component", "member").alias("group_id"),
+        F.coalesce("count", F.lit(1)).alias("group_size"),
     )
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
 
 
 def distance_to_high_risk(silver: DataFrame, customers: DataFrame) -> DataFrame:
