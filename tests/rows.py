@@ -72,10 +72,12 @@ def csv_line(row: dict) -> str:
     return ",".join("" if row[name] is None else str(row[name]) for name in RAW_COLUMNS)
 
 
-def drop_file(folder: Path, hour: datetime, *lines: dict | str) -> Path:
-    """Write an hour's headered file."""
-    folder.mkdir(parents=True, exist_ok=True)
+def drop_file(folder: Path, hour: datetime, *lines: dict | str, part: int | None = None) -> Path:
+    """Write an hour's headered file, or one ``part`` of it."""
     path = folder / f"transactions_{hour:%Y_%m_%d_%H}.csv"
+    if part is not None:
+        path /= f"part-{part}"
+    path.parent.mkdir(parents=True, exist_ok=True)
     texts = [line if isinstance(line, str) else csv_line(line) for line in lines]
     path.write_bytes("".join(f"{text}\n" for text in [HEADER, *texts]).encode())
     return path

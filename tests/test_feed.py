@@ -1,16 +1,22 @@
 """Reading and landing the hourly files. Corrupt input here is made up for the tests."""
 
+from datetime import datetime
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import HEADER, T0, at, column, csv_line, data_files, drop_file, frame, raw
 from txnlake.jobs.bronze import land_files, quarantine_lines
 from txnlake.jobs.gates import check_arrivals
 from txnlake.plans.gates import schedule_of
+from txnlake.queries.feed import BRONZE_LAND_SQL
 from txnlake.schema import RAW_SCHEMA
-from txnlake.sources.csv_feed import read_csv, read_feed
-from txnlake.sources.drop_folder import list_archive, list_files, restore_archive
+from txnlake.sources.archive import list_archive, restore_archive
+from txnlake.sources.csv_feed import hour_named, read_csv
+from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.extract import Extract
 from txnlake.sources.landed import numbered_lines, parse_landed
 
@@ -22,10 +28,34 @@ def _landed_bytes(lake, name: str) -> bytes:
     return "".join(f"{row.raw_line}\n" for row in rows).encode()
 
 
+@pytest.mark.parametrize(
+    ("name", "hour"),
+    [
+        ("transactions_2024_02_29_23.csv", datetime(2024, 2, 29, 23)),
+        ("transactions_2023_02_29_23.csv", None),
+        ("transactions_2024_02_29_24.csv", None),
+        ("transactions_2024_2_29_23.csv", None),
+        ("transactions_2024_02_29.csv", None),
+        ("transactions_2024_02_29_23_00.csv", None),
+        ("transactions_2024_02_29_23_copy.csv", None),
+        ("transactions_2024_02_29_23.csv.tmp", None),
+        ("Transactions_2024_02_29_23.csv", None),
+        ("", None),
+    ],
+)
+def test_only_the_exact_name_of_a_real_hour_counts(name, hour):
+    assert hour_named(name) == hour
+
+
+def test_a_folder_without_hourly_files_has_no_rows(spark, tmp_path):
+    (tmp_path / "transactions_2024_03_10_25.csv").write_text(f"{HEADER}\n{csv_line(raw(1))}\n")
+    assert DropFolder(spark, tmp_path).read().isEmpty()
+
+
 def test_a_wrong_field_count_is_flagged_even_if_no_field_is_selected(spark, tmp_path):
     line = csv_line(raw(1))
     drop_file(tmp_path, T0, line, line + ",surplus", line.rsplit(",", 1)[0])
-    assert column(read_feed(spark, str(tmp_path)), "malformed") == [False, True, True]
+    assert column(DropFolder(spark, tmp_path).read(), "malformed") == [False, True, True]
 
 
 def test_a_32_bit_schema_flags_larger_ids(spark, tmp_path):
@@ -38,8 +68,9 @@ def test_a_32_bit_schema_flags_larger_ids(spark, tmp_path):
 def test_the_arrival_check_names_missing_and_empty_files(spark, tmp_path):
     drop_file(tmp_path, T0)
     drop_file(tmp_path, at(hours=1)).write_bytes(b"")
-    schedule = schedule_of(spark, [T0, at(hours=1), at(hours=2)])
-    assert check_arrivals(schedule, list_files(spark, tmp_path)).problems == [
+    drop_file(tmp_path, at(hours=3), part=0)
+    schedule = schedule_of(spark, [at(hours=step) for step in range(4)])
+    assert check_arrivals(schedule, DropFolder(spark, tmp_path).listing()).problems == [
         "source file transactions_2024_03_10_03.csv is EMPTY",
         "source file transactions_2024_03_10_04.csv is MISSING",
     ]
@@ -47,18 +78,43 @@ def test_the_arrival_check_names_missing_and_empty_files(spark, tmp_path):
 
 def test_a_restored_archive_lists_as_the_archive_does(spark, awkward_dir):
     extract = Extract(spark, awkward_dir)
-    restored = list_files(spark, restore_archive(extract.files, extract.lines))
-    plain_names = list_archive(extract.files, extract.lines).where("file_name NOT LIKE '../%'")
-    assert_same_rows(restored, plain_names)
+    archived = list_archive(extract.files, extract.lines).collect()
+    restored = restore_archive(extract.files, extract.lines).listing()
+    assert_same_rows(restored, [file for file in archived if hour_named(file.file_name)])
+
+
+def test_large_archived_files_are_restored_in_parts_and_land_as_one(
+    spark, lake, awkward_dir, configure
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    extract = Extract(spark, awkward_dir)
+    in_parts = restore_archive(extract.files, extract.lines, max_lines=10)
+    assert len(list(Path(in_parts.root.path.removeprefix("file:")).glob("*.csv/part-*"))) >= 8
+    assert_same_rows(in_parts.read(), restore_archive(extract.files, extract.lines).read())
+
+    land_files(lake, in_parts)
+    folder = lake.bronze.layout.folder_name().alias("folder")
+    lines = numbered_lines(lake.bronze.read()).select(folder, "file_name", "line_no", "raw_line")
+    assert_matches_sql(lines, BRONZE_LAND_SQL, awkward_dir)
+    assert_same_rows(parse_landed(lake.bronze.read()), in_parts.read())
+
+
+def test_parts_follow_each_other_by_number(spark, lake, tmp_path):
+    for part in (10, 9):
+        drop_file(tmp_path / "drop", T0, raw(part), part=part)
+    whole = drop_file(tmp_path, T0, raw(9), raw(10))
+    land_files(lake, DropFolder(spark, tmp_path / "drop"))
+    assert _landed_bytes(lake, whole.name) == whole.read_bytes()
 
 
 def test_a_file_read_in_many_blocks_lands_byte_for_byte(spark, lake, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "3k"})
     lines = [csv_line(raw(n, customer_name=f"Zoë {n}")) if n % 9 else "" for n in range(300)]
     path = drop_file(tmp_path / "drop", T0)
-    path.write_bytes("".join(f"{line}\r\n" for line in ["﻿" + HEADER, *lines, HEADER]).encode())
+    marked_header = "\N{ZERO WIDTH NO-BREAK SPACE}" + HEADER
+    path.write_bytes("".join(f"{line}\r\n" for line in [marked_header, *lines, HEADER]).encode())
 
-    land_files(lake, str(path.parent))
+    land_files(lake, DropFolder(spark, path.parent))
     assert len(data_files(lake.bronze.root.path)) > 5
     assert _landed_bytes(lake, path.name) == path.read_bytes()
     assert_same_rows(parse_landed(lake.bronze.read()), read_csv(spark, str(path)))
@@ -68,11 +124,11 @@ def test_landing_a_file_again_replaces_that_file_only(spark, lake, tmp_path):
     drop = tmp_path / "drop"
     drop_file(drop, T0, raw(1), raw(2))
     other = drop_file(drop, at(hours=1), raw(3))
-    assert land_files(lake, str(drop)) == [T0, at(hours=1)]
+    assert land_files(lake, DropFolder(spark, drop)) == [T0, at(hours=1)]
     before = {path for path in data_files(lake.bronze.root.path) if "hour=03" in str(path)}
 
     resent = drop_file(drop, T0, raw(9))
-    land_files(lake, str(drop), list_files(spark, drop).where(F.col("file_name") == resent.name))
+    land_files(lake, DropFolder(spark, drop), [T0])
     assert before < data_files(lake.bronze.root.path)
     for path in (resent, other):
         assert _landed_bytes(lake, path.name) == path.read_bytes()

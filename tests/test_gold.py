@@ -1,6 +1,7 @@
 """The star schema, its tests, and the hourly run that feeds it."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
@@ -12,8 +13,13 @@ from txnlake.jobs.gold import StarSchema
 from txnlake.jobs.hourly_run import run_hours
 from txnlake.plans.column_tests import Expect
 from txnlake.plans.dimensions import dim_date
-from txnlake.plans.facts import FACTS
+from txnlake.plans.facts import EXECUTIVE_KPIS, FACTS, HOURLY
 from txnlake.settings import LOOKBACK, RETRY_AT_ONCE
+from txnlake.sources.drop_folder import DropFolder
+
+
+def _run(lake, drop, hours, **options):
+    return run_hours(lake, DropFolder(lake.spark, drop), hours, retry=RETRY_AT_ONCE, **options)
 
 
 def _gold_rows(lake) -> dict[str, list]:
@@ -74,7 +80,7 @@ def test_a_failed_hour_spares_the_others_and_a_rerun_changes_nothing(lake, tmp_p
     drop_file(drop, at(hours=2)).write_bytes(b"")
     drop_file(drop, at(hours=9), raw(5))
 
-    report = run_hours(lake, str(drop), hours, retry=RETRY_AT_ONCE)
+    report = _run(lake, drop, hours)
     assert report.problems == [
         "source file transactions_2024_03_10_04.csv is EMPTY",
         "source file transactions_2024_03_10_05.csv is MISSING",
@@ -85,7 +91,7 @@ def test_a_failed_hour_spares_the_others_and_a_rerun_changes_nothing(lake, tmp_p
     assert column(lake.dead_letters.read(), "transaction_id") == [2, 4]
 
     layers, gold = lake.read_layers().collect(), _gold_rows(lake)
-    run_hours(lake, str(drop), hours, retry=RETRY_AT_ONCE)
+    _run(lake, drop, hours)
     assert_same_rows(lake.read_layers(), layers)
     assert _gold_rows(lake) == gold
 
@@ -95,9 +101,19 @@ def test_hourly_refreshes_bring_late_rows_into_gold(lake, tmp_path):
     drop_file(drop, T0, raw(1))
     drop_file(drop, at(hours=1), raw(2, delay=4000, customer_id=2), raw(3, at(hours=1)))
     for hour in (T0, at(hours=1), at(hours=1)):
-        assert not run_hours(lake, str(drop), [hour], retry=RETRY_AT_ONCE, lookback=LOOKBACK).problems
+        refresh = partial(StarSchema.refresh, now=hour, lookback=LOOKBACK)
+        assert not _run(lake, drop, [hour], update_gold=refresh).problems
 
     gold = _gold_rows(lake)
     assert [row.customer_id for row in gold["dim_customers"]] == [1, 2]
     for name, fact in FACTS.items():
         assert_same_rows(gold[name], fact.build(lake.silver.read()))
+
+
+def test_appending_leaves_late_rows_out_of_stored_hours_but_not_out_of_the_kpis(spark, lake):
+    rows = [record(1), record(2, delay=4000), record(3, at(hours=1))]
+    for seen in (rows[:1], rows):
+        gold = StarSchema(lake, silver_of(spark, *seen), T0)
+        gold.append()
+    assert column(gold.tables[HOURLY.name].read(), "total_transactions") == [1, 1]
+    assert column(gold.tables[EXECUTIVE_KPIS.name].read(), "total_transactions") == [3]

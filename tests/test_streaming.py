@@ -11,19 +11,20 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.failures import failing
-from tests.rows import T0, at, data_files, drop_file, raw
+from tests.rows import T0, at, column, data_files, drop_file, raw
 from txnlake.jobs.incremental import fact_table
 from txnlake.plans.facts import DAILY_CUSTOMERS, EXECUTIVE_KPIS, HOURLY
 from txnlake.plans.silver import clean, drop_incomplete, to_records
 from txnlake.queries import streams
 from txnlake.schema import BRONZE_SCHEMA, DEAD_LETTER_SCHEMA, PERSONAL_COLUMNS, SILVER_SCHEMA
-from txnlake.sources.csv_feed import read_feed
+from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.extract import Extract
 from txnlake.sources.lake import both_layers
 from txnlake.sources.table import Table
 from txnlake.streaming import corrections, facts, monitors
 from txnlake.streaming.ingest import ingest_files, route_by_lateness
 from txnlake.streaming.runner import drain
+from txnlake.streaming.settlement import Settlement
 
 BRONZE, SILVER, DEAD_LETTERS = "bronze_transactions", "silver_transactions", "dlq_transactions"
 DELIVERIES = 3
@@ -50,8 +51,8 @@ class Inbox(Extract):
             self.deliver(number)
             if stop and number == 1:
                 with stop, pytest.raises(StreamingQueryException, match="Stopped"):
-                    drain(self.spark, *writers())
-            drain(self.spark, *writers())
+                    drain(*writers())
+            drain(*writers())
 
 
 @pytest.fixture
@@ -105,13 +106,17 @@ def test_late_rows_extend_and_join_bursts(lake, inbox):
     assert_matches_sql(found, streams.STREAM_ACCOUNT_BURSTS_SQL, inbox.source)
 
 
-def test_dead_letters_are_settled_whichever_side_comes_first(lake, inbox):
-    def pairs(read: Callable):
-        return monitors.settled_dead_letters(read(DEAD_LETTERS), read(SILVER))
+@pytest.mark.parametrize("stop_after", ["sightings", "pairs"])
+def test_dead_letters_are_settled_once_whichever_side_comes_first(lake, inbox, stop_after):
+    def is_last_write(table: Table, *_) -> bool:
+        return table.root.path.endswith(stop_after)
 
-    table = lake.table("settled", pairs(Extract(lake.spark, inbox.source).read).schema)
-    inbox.feed(lambda: [table.stream_writer(pairs(inbox.stream))])
-    assert_matches_sql(table.read(), streams.STREAM_DLQ_MATCH_SQL, inbox.source)
+    settlement = Settlement(lake)
+    inbox.feed(
+        lambda: [settlement.follow(inbox.stream(DEAD_LETTERS), inbox.stream(SILVER))],
+        failing(Table, "replace_folders", is_last_write, after=True),
+    )
+    assert_matches_sql(settlement.pairs(), streams.STREAM_DLQ_MATCH_SQL, inbox.source)
 
 
 def test_each_alert_is_raised_once(lake, inbox):
@@ -134,17 +139,30 @@ def test_each_row_is_routed_to_one_sink(lake, inbox):
 
 
 def test_each_file_is_ingested_once_even_after_a_stop_between_the_layers(spark, lake, tmp_path):
-    drop = tmp_path / "drop"
-    drop_file(drop, at(hours=5), raw(1), raw(1, delay=90))
-    drain(spark, ingest_files(lake, str(drop)))
+    folder = tmp_path / "drop"
+    drop = DropFolder(spark, folder)
+    drop_file(folder, at(hours=5), raw(1), raw(1, delay=90))
+    drain(ingest_files(lake, drop))
     first_files = data_files(lake.silver.root.path)
 
-    drop_file(drop, T0, raw(1), raw(2, delay=9000))
-    drop_file(drop, at(hours=1), raw(3))
-    with _after_writing(lake.silver), pytest.raises(StreamingQueryException, match="Stopped"):
-        drain(spark, ingest_files(lake, str(drop), files_per_batch=1))
-    drain(spark, ingest_files(lake, str(drop), files_per_batch=1))
+    drop_file(folder, T0, raw(1), raw(2, delay=9000))
+    drop_file(folder, at(hours=1), raw(3)).rename(folder / "transactions_2024_03_10_25.csv")
+    drop_file(folder, at(hours=1), raw(3))
+    stop = failing(Table, "replace_folders", lambda table, *_: table is lake.dead_letters)
+    with stop, pytest.raises(StreamingQueryException, match="Stopped"):
+        drain(ingest_files(lake, drop, files_per_batch=1))
+    drain(ingest_files(lake, drop, files_per_batch=1))
 
-    expected = clean(read_feed(spark, str(drop)).select(BRONZE_SCHEMA.names))
+    expected = clean(drop.read().select(BRONZE_SCHEMA.names))
     assert_same_rows(lake.read_layers().drop("layer"), expected)
     assert first_files < data_files(lake.silver.root.path)
+
+
+def test_an_hour_whose_parts_come_in_different_batches_is_stored_whole(spark, lake, tmp_path):
+    drop = DropFolder(spark, tmp_path / "drop")
+    parts = [[raw(1, delay=9000), raw(2, delay=9000)], [raw(1, delay=5), raw(3)]]
+    for part, rows in enumerate(parts):
+        drop_file(tmp_path / "drop", T0, *rows, part=part)
+        drain(ingest_files(lake, drop))
+    assert column(lake.silver.read(), "transaction_id") == [3]
+    assert column(lake.dead_letters.read(), "transaction_id") == [1, 2]

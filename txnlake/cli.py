@@ -5,6 +5,7 @@ import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +20,7 @@ from txnlake.plans.staging import current_copies
 from txnlake.queries.catalog import QUERIES
 from txnlake.session import build_session
 from txnlake.settings import LOOKBACK, Lateness, RetryPolicy, SilverRules
-from txnlake.sources.drop_folder import list_files
+from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.lake import Lake
 from txnlake.sources.landed import parse_landed
 from txnlake.streaming.ingest import ingest_files
@@ -56,25 +57,32 @@ def _rules(args: Namespace) -> SilverRules:
     return SilverRules(limits, args.keep_unreceived, os.environ.get(SALT_VARIABLE, ""))
 
 
+def _retry(args: Namespace) -> RetryPolicy:
+    return RetryPolicy(args.retries, args.retry_delay)
+
+
 def _schedule(args: Namespace) -> list[datetime]:
     return hours_through(args.first, args.last or args.first)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Take an hour, or a range of hours, from the drop folder to tested gold."""
-    lake, retry = Lake(spark, args.lake), RetryPolicy(args.retries, args.retry_delay)
-    run_hours(lake, args.drop_folder, _schedule(args), _rules(args), retry, args.lookback).enforce()
+    update_gold = gold.StarSchema.append if args.append else gold.StarSchema.rebuild
+    if args.lookback is not None:
+        update_gold = partial(gold.StarSchema.refresh, now=args.first, lookback=args.lookback)
+    lake, drop = Lake(spark, args.lake), DropFolder(spark, args.drop_folder)
+    run_hours(lake, drop, _schedule(args), _rules(args), _retry(args), update_gold).enforce()
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> None:
     """Check that the files of some hours have arrived and are not empty."""
     schedule = schedule_of(spark, _schedule(args))
-    gates.check_arrivals(schedule, list_files(spark, args.drop_folder)).enforce()
+    gates.check_arrivals(schedule, DropFolder(spark, args.drop_folder).listing()).enforce()
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land every hourly file of the drop folder in bronze."""
-    land_files(Lake(spark, args.lake), args.drop_folder)
+    land_files(Lake(spark, args.lake), DropFolder(spark, args.drop_folder))
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
@@ -92,17 +100,16 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     if args.attempt is None:
         load_hours(lake, bronze, _rules(args))
     else:
-        retry = RetryPolicy(args.retries, args.retry_delay)
-        load_unfinished(lake, bronze, args.attempt, _rules(args), retry)
+        load_unfinished(lake, bronze, args.attempt, _rules(args), _retry(args))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Load each file of the drop folder into silver once, as it appears."""
-    writer = ingest_files(Lake(spark, args.lake), args.drop_folder, _rules(args))
+    writer = ingest_files(Lake(spark, args.lake), DropFolder(spark, args.drop_folder), _rules(args))
     if args.every:
         writer.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
     else:
-        drain(spark, writer)
+        drain(writer)
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -218,9 +225,9 @@ def _parser() -> ArgumentParser:
 
     loading = (_lake_option, _rule_options)
     run = command("run", _run, *loading, _retry_options, _drop_folder_argument, _range_arguments)
-    run.add_argument(
-        "--lookback", type=_hours, metavar="HOURS", help="refresh gold instead of rebuilding it"
-    )
+    mode = run.add_mutually_exclusive_group()
+    mode.add_argument("--lookback", type=_hours, metavar="HOURS", help="refresh recent gold only")
+    mode.add_argument("--append", action="store_true", help="only add new periods to the facts")
 
     command("arrivals", _arrivals, _drop_folder_argument, _range_arguments)
     command("land", _land, _lake_option, _drop_folder_argument)

@@ -1,37 +1,36 @@
 """Landing source files in bronze, the recovery point for everything downstream."""
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.plans.feed_audits import offending_lines
-from txnlake.sources.csv_feed import run_hour_of
-from txnlake.sources.drop_folder import list_files
+from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.lake import Lake
 from txnlake.sources.landed import read_verbatim
 
 log = logging.getLogger(__name__)
 
 
-def land_files(lake: Lake, drop_folder: str, listing: DataFrame | None = None) -> list[datetime]:
-    """Land the non-empty hourly files of a folder, or those in ``listing``, and return their hours.
+def land_files(
+    lake: Lake, drop: DropFolder, hours: Collection[datetime] | None = None
+) -> list[datetime]:
+    """Land the hourly files that have arrived, or only those of ``hours``; return their hours.
 
     An hour has one file, so landing it again replaces that file and no other.
     """
-    listing = list_files(lake.spark, drop_folder) if listing is None else listing
-    run_hour = run_hour_of("file_name")
-    hourly = listing.where(run_hour.isNotNull() & (F.col("size_bytes") > 0))
-    names = dict(hourly.select(run_hour, "file_name").collect())
-    if names:
-        lines = read_verbatim(lake.spark, [f"{drop_folder}/{name}" for name in names.values()])
-        lake.bronze.replace_folders(lines, lake.bronze.folders_at(names), clustered=True)
-    log.info("landed %d files from %s", len(names), drop_folder)
-    return sorted(names)
+    landed = [hour for hour in drop.hours() if hours is None or hour in hours]
+    if landed:
+        lines = read_verbatim(lake.spark, drop.paths(landed))
+        lake.bronze.replace_folders(lines, lake.bronze.folders_at(landed), clustered=True)
+    log.info("landed %d files from %s", len(landed), drop.root.path)
+    return landed
 
 
 def quarantine_lines(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Rebuild ``quarantine/`` from the lines that break the schema; return one row per violation."""
+    """Rebuild ``quarantine/`` from the lines that break the schema; return a row per violation."""
     stored = lake.rebuild("quarantine", offending_lines(lines)).read()
     return stored.select("*", F.inline("violations")).drop("raw_line", "violations")

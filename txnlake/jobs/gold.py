@@ -1,6 +1,7 @@
 """Building, refreshing, testing and publishing the star schema."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from txnlake.functions.money import money_sum
 from txnlake.functions.times import timestamp
 from txnlake.jobs.gates import GateResult, check_columns
-from txnlake.jobs.incremental import fact_table, refresh_lookback
+from txnlake.jobs.incremental import append_above_mark, fact_table, refresh_lookback
 from txnlake.operators.joins import union_all, without_keys
 from txnlake.plans import dimensions
-from txnlake.plans.facts import FACTS, Fact
+from txnlake.plans.facts import DAILY_CUSTOMERS, FACTS, HOURLY, Fact
 from txnlake.plans.silver_audits import publication_blockers
 from txnlake.plans.staging import staging_views
 from txnlake.session import run_together
@@ -45,10 +46,24 @@ class StarSchema:
             "dim_branches": dimensions.dim_branches(silver, self._built_at),
         }
 
+    def _overwrites(self) -> dict[str, Callable[[], object]]:
+        return {
+            name: partial(self.tables[name].overwrite, rows) for name, rows in self._models.items()
+        }
+
     def rebuild(self) -> None:
         """Replace all six tables."""
-        writes = [partial(self.tables[name].overwrite, rows) for name, rows in self._models.items()]
-        run_together(self._spark, writes)
+        run_together(self._spark, self._overwrites().values())
+
+    def append(self) -> None:
+        """Add new periods to the hourly and the daily fact, and replace the other four tables.
+
+        Rows that come after their period was first stored never reach those two facts.
+        """
+        steps = self._overwrites()
+        for fact in (HOURLY, DAILY_CUSTOMERS):
+            steps[fact.name] = partial(append_above_mark, self.tables[fact.name], fact, self._silver)
+        run_together(self._spark, steps.values())
 
     def refresh(self, now: datetime, lookback: timedelta) -> None:
         """Update the tables from the runs within the lookback, at a cost that history does not raise.

@@ -1,9 +1,9 @@
 """The whole chain for some hours: arrival check, bronze, silver, row check, gold and tests."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Row
 
@@ -15,7 +15,7 @@ from txnlake.jobs.retries import with_retries
 from txnlake.jobs.silver import load_hours
 from txnlake.plans.gates import schedule_of
 from txnlake.settings import RetryPolicy, SilverRules
-from txnlake.sources.drop_folder import list_files
+from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.lake import Lake
 from txnlake.sources.landed import parse_landed
 
@@ -42,23 +42,23 @@ class RunReport:
 
 def run_hours(
     lake: Lake,
-    drop_folder: str,
-    hours: Sequence[datetime],
+    drop: DropFolder,
+    hours: Collection[datetime],
     rules: SilverRules = SilverRules(),
     retry: RetryPolicy = RetryPolicy(),
-    lookback: timedelta | None = None,
+    update_gold: Callable[[StarSchema], None] = StarSchema.rebuild,
 ) -> RunReport:
     """Run one or more hours together. An hour that fails a gate does not hold up the others.
 
-    Gold is rebuilt from all of silver, or, given a ``lookback``, refreshed from that long before
-    the first hour. Dimensions are stamped with the end of the last hour, so a rerun changes nothing.
+    ``update_gold`` is one of the methods ``rebuild``, ``append`` and ``refresh`` of the star
+    schema. Dimensions are stamped with the end of the last hour, so a rerun changes nothing.
     """
     if not hours:
         raise ValueError("a run needs at least one hour")
     spark = lake.spark
 
-    arrivals = check_arrivals(schedule_of(spark, hours), list_files(spark, drop_folder))
-    landed = with_retries("bronze", lambda: land_files(lake, drop_folder, arrivals.report), retry)
+    arrivals = check_arrivals(schedule_of(spark, hours), drop.listing())
+    landed = with_retries("bronze", lambda: land_files(lake, drop, hours), retry)
 
     folders = lake.bronze.folders_at(landed)
     bronze = parse_landed(lake.bronze.read_folders(folders))
@@ -66,10 +66,7 @@ def run_hours(
     silver_rows = check_silver_rows(schedule_of(spark, landed), lake.silver.read_folders(folders))
 
     gold = StarSchema(lake, lake.silver.read(), built_at=max(hours) + HOUR)
-    if lookback is None:
-        with_retries("gold", gold.rebuild, retry)
-    else:
-        with_retries("gold", lambda: gold.refresh(min(hours), lookback), retry)
+    with_retries("gold", lambda: update_gold(gold), retry)
 
     report = RunReport(arrivals, metrics, silver_rows, gold.test())
     log.info("ran %d hours: %d landed, %d problems", len(hours), len(landed), len(report.problems))

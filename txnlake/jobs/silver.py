@@ -1,8 +1,10 @@
 """Loading run hours into silver and the dead-letter store."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from txnlake.jobs.retries import with_retries
 from txnlake.plans import silver
 from txnlake.plans.gates import schedule_of
 from txnlake.schema import BRONZE_SCHEMA
-from txnlake.session import cached
+from txnlake.session import cached, run_together
 from txnlake.settings import RetryPolicy, SilverRules
 from txnlake.sources.csv_feed import read_csv
 from txnlake.sources.lake import Lake
@@ -27,32 +29,68 @@ _METRICS_MESSAGE = (
 )
 
 
-def load_hours(
-    lake: Lake,
-    bronze: DataFrame,
-    rules: SilverRules = SilverRules(),
-    hours: Iterable[datetime] = (),
-) -> list[Row]:
-    """Replace both layers for every run hour in ``bronze`` or ``hours``; return their metrics.
+class SilverLoad:
+    """Some run hours, deduplicated and counted, ready to be stored. Get one from ``prepare_load``.
 
-    The input is read and deduplicated once. Both layers come from that one result, so a row
-    cannot end up in both or in neither. An hour without new rows for a layer keeps no old ones.
+    Both layers come from one result, so a row cannot end up in both or in neither. Storing a layer
+    replaces all of ``hours`` in it: an hour without new rows keeps no old ones.
     """
+
+    def __init__(
+        self, bronze: DataFrame, resolved: DataFrame, rules: SilverRules, hours: Iterable[datetime]
+    ) -> None:
+        self.metrics = sorted(silver.run_metrics(resolved, rules.lateness).collect())
+        self.hours = sorted({*hours, *(run.run_hour for run in self.metrics)})
+        kept = resolved.where(F.col("transaction_id").isNotNull())
+        if rules.keep_unreceived:
+            kept = kept.drop("copies").unionByName(silver.unreceived(bronze))
+        self._classified = silver.classify(silver.fill_unknown(kept), rules.lateness)
+        self._salt = rules.salt
+
+    def store_silver(self, table: Table) -> None:
+        rows = silver.silver_part(self._classified)
+        # A single hour needs no sorting into folders. Several are shuffled before they are masked,
+        # since a mask is longer than the value that it hides and does not compress.
+        if len(self.hours) > 1:
+            rows = table.cluster(rows)
+        masked = silver.mask_personal(rows, self._salt)
+        table.replace_folders(masked, table.folders_at(self.hours), clustered=True)
+
+    def store_dead_letters(self, table: Table) -> None:
+        masked = silver.mask_personal(silver.dead_letter_part(self._classified), self._salt)
+        table.replace_folders(masked, table.folders_at(self.hours))
+
+    def store(self, lake: Lake) -> None:
+        """Store both layers, and log what became of each hour's rows."""
+        writes = [
+            partial(self.store_silver, lake.silver),
+            partial(self.store_dead_letters, lake.dead_letters),
+        ]
+        run_together(lake.spark, writes)
+        for run in self.metrics:
+            log.info(_METRICS_MESSAGE, run.asDict())
+
+
+@contextmanager
+def prepare_load(
+    bronze: DataFrame, rules: SilverRules = SilverRules(), hours: Iterable[datetime] = ()
+) -> Iterator[SilverLoad]:
+    """Read and deduplicate ``bronze`` once. The load covers its run hours and those in ``hours``."""
     bronze = bronze.select(BRONZE_SCHEMA.names)
     with cached(silver.resolve_copies(bronze)) as resolved:
-        metrics = sorted(silver.run_metrics(resolved, rules.lateness).collect())
-        folders = lake.silver.folders_at([*hours, *(run.run_hour for run in metrics)])
+        yield SilverLoad(bronze, resolved, rules, hours)
 
-        records = silver.to_records(resolved.where(F.col("transaction_id").isNotNull()), rules)
-        rejected = records
-        if rules.keep_unreceived:
-            rejected = records.unionByName(silver.unreceived_records(bronze, rules))
-        lake.silver.replace_folders(silver.silver_part(records), folders)
-        lake.dead_letters.replace_folders(silver.dead_letter_part(rejected), folders)
 
-    for run in metrics:
-        log.info(_METRICS_MESSAGE, run.asDict())
-    return metrics
+def load_hours(
+    lake: Lake,
+    bronze: DataFrame,
+    rules: SilverRules = SilverRules(),
+    hours: Iterable[datetime] = (),
+) -> list[Row]:
+    """Replace both layers for every run hour in ``bronze`` or ``hours``; return their metrics."""
+    with prepare_load(bronze, rules, hours) as load:
+        load.store(lake)
+    return load.metrics
 
 
 def load_file(

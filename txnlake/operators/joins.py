@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.columns import all_of
+from txnlake.session import shuffle_partitions
 
 # The number of most frequent keys that get salted. Any other key has under 1/500 of the rows.
 _SALTED_KEYS = 500
@@ -23,7 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         return rows.join(F.broadcast(table), list(keys), how)
 
     frequent = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(_SALTED_KEYS)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     salted_keys = F.broadcast(frequent.select(*keys, F.lit(4 * partitions).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 

@@ -14,7 +14,7 @@ from txnlake.sources.csv_feed import file_name_of
 
 def schedule_of(spark: SparkSession, hours: Iterable[datetime]) -> DataFrame:
     """The given hours as a ``run_hour`` column."""
-    values = pa.table({"run_hour": pa.array(hours, pa.timestamp("us"))})
+    values = pa.table({"run_hour": pa.array(sorted(hours), pa.timestamp("us"))})
     return spark.createDataFrame(values, "run_hour timestamp_ntz")
 
 

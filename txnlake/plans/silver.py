@@ -89,9 +89,9 @@ def dead_letter_part(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_status") == DEAD_LETTER).withColumn("reject_reason", reason)
 
 
-def unreceived_records(bronze: DataFrame, rules: SilverRules = SilverRules()) -> DataFrame:
+def unreceived(bronze: DataFrame) -> DataFrame:
     """Rows that lack only their received time. No copy is the latest, so every one is kept."""
-    return to_records(bronze.where(_describes_transaction() & F.isnull("received_time")), rules)
+    return bronze.where(_describes_transaction() & F.isnull("received_time"))
 
 
 def run_metrics(resolved: DataFrame, limits: Lateness = Lateness()) -> DataFrame:

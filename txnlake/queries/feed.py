@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.money import money_sum
-from txnlake.functions.times import HOUR, day_start, hours_through
+from txnlake.functions.times import HOUR, hours_through
 from txnlake.jobs.bronze import land_files, quarantine_lines
 from txnlake.jobs.gates import check_arrivals
 from txnlake.jobs.hourly_run import run_hours
@@ -18,8 +18,8 @@ from txnlake.plans.gates import schedule_of
 from txnlake.queries.shared_sql import kpi_fact_sql, latest_raw_sql, records_sql
 from txnlake.schema import RAW_COLUMNS
 from txnlake.settings import RETRY_AT_ONCE
-from txnlake.sources.csv_feed import read_feed, run_hour_of
-from txnlake.sources.drop_folder import list_archive, restore_archive
+from txnlake.sources.archive import list_archive, restore_archive
+from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.extract import Extract
 from txnlake.sources.lake import Lake
 from txnlake.sources.landed import numbered_lines
@@ -56,7 +56,7 @@ _FEED_ROWS_SQL = f"""(
 _FEED_RECORDS_SQL = records_sql(latest_raw_sql(_FEED_ROWS_SQL))
 
 
-def _drop_folder(spark: SparkSession, sf_dir: str) -> str:
+def _drop_folder(spark: SparkSession, sf_dir: str) -> DropFolder:
     extract = Extract(spark, sf_dir)
     return restore_archive(extract.files, extract.lines)
 
@@ -89,9 +89,9 @@ FROM schedule s LEFT JOIN source_files USING (file_name)"""
 
 def bronze_land(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line that bronze holds after all hourly files were landed twice."""
-    lake, drop_folder = Lake.scratch(spark), _drop_folder(spark, sf_dir)
-    land_files(lake, drop_folder)
-    land_files(lake, drop_folder)
+    lake, drop = Lake.scratch(spark), _drop_folder(spark, sf_dir)
+    land_files(lake, drop)
+    land_files(lake, drop)
     folder = lake.bronze.layout.folder_name().alias("folder")
     return numbered_lines(lake.bronze.read()).select(folder, "file_name", "line_no", "raw_line")
 
@@ -107,8 +107,7 @@ FROM {_HOURLY_FILES_SQL} h JOIN (
 
 def bronze_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed rows of the hourly files, with a flag on those that break the declared schema."""
-    rows = read_feed(spark, _drop_folder(spark, sf_dir))
-    return rows.select("file_name", *RAW_COLUMNS, "malformed")
+    return _drop_folder(spark, sf_dir).read().select("file_name", *RAW_COLUMNS, "malformed")
 
 
 BRONZE_SCAN_SQL = f"""
@@ -165,7 +164,7 @@ UNION ALL SELECT line_id, file_name, '*', 'FIELD_COUNT' FROM lines WHERE len(f)
 def silver_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver written from the hourly CSV files, each file being the run of its own hour."""
     lake = Lake.scratch(spark)
-    load_hours(lake, read_feed(spark, _drop_folder(spark, sf_dir)))
+    load_hours(lake, _drop_folder(spark, sf_dir).read())
     return lake.silver.read()
 
 
@@ -175,7 +174,7 @@ SILVER_TRANSFORM_SQL = f"SELECT * FROM {_FEED_RECORDS_SQL} WHERE record_status !
 def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows and money per run and status in both layers, after streaming in the drop folder."""
     lake = Lake.scratch(spark)
-    drain(spark, ingest_files(lake, _drop_folder(spark, sf_dir)))
+    drain(ingest_files(lake, _drop_folder(spark, sf_dir)))
     totals = F.count("*").alias("row_count"), money_sum("amount").alias("total_amount")
     return lake.read_layers().groupBy("run_hour", "record_status").agg(*totals)
 
@@ -187,12 +186,10 @@ FROM {_FEED_RECORDS_SQL} GROUP BY ALL"""
 
 def hourly_run_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The executive KPIs after the whole chain ran for every hour of the days that have files."""
-    file_day = day_start(run_hour_of("file_name")).alias("day")
-    days = Extract(spark, sf_dir).files.select(file_day).dropna().distinct()
-    hours = [hour for (day,) in days.collect() for hour in hours_through(day, day + 23 * HOUR)]
-    lake = Lake.scratch(spark)
-    if hours:
-        run_hours(lake, _drop_folder(spark, sf_dir), hours, retry=RETRY_AT_ONCE)
+    lake, drop = Lake.scratch(spark), _drop_folder(spark, sf_dir)
+    days = {hour.replace(hour=0) for hour in drop.hours()}
+    if hours := {day + step * HOUR for day in days for step in range(24)}:
+        run_hours(lake, drop, hours, retry=RETRY_AT_ONCE)
     return fact_table(lake, EXECUTIVE_KPIS).read()
 
 

@@ -22,13 +22,7 @@ from txnlake.sources.layouts import BY_RUN_DAY
 from txnlake.streaming import corrections, facts, monitors
 from txnlake.streaming.ingest import route_by_lateness
 from txnlake.streaming.runner import drain
-
-
-def _appended(name: str, stream: DataFrame) -> DataFrame:
-    spark = stream.sparkSession
-    table = Lake.scratch(spark).table(name, stream.schema)
-    drain(spark, table.stream_writer(stream))
-    return table.read()
+from txnlake.streaming.settlement import Settlement
 
 
 def stream_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,7 +30,7 @@ def stream_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake, bronze = Lake.scratch(spark), Extract(spark, sf_dir).stream("bronze_transactions")
     silver = lake.table("silver_stream", SILVER_SCHEMA, BY_RUN_DAY)
     dead_letters = lake.table("dlq_stream", DEAD_LETTER_SCHEMA, BY_RUN_DAY)
-    drain(spark, *route_by_lateness(bronze, silver, dead_letters))
+    drain(*route_by_lateness(bronze, silver, dead_letters))
     stored = both_layers(silver.read(), dead_letters.read())
     return stored.select(*DECIDING_COLUMNS, "latency_seconds", "record_status", "layer")
 
@@ -51,7 +45,7 @@ def stream_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest copy of every transaction in the raw stream."""
     bronze = Extract(spark, sf_dir).stream("bronze_transactions")
     copies = corrections.latest_copies_table(Lake.scratch(spark))
-    drain(spark, corrections.track_latest_copies(bronze, copies))
+    drain(corrections.track_latest_copies(bronze, copies))
     return copies.read().drop(*PERSONAL_COLUMNS)
 
 
@@ -63,7 +57,7 @@ def stream_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hourly fact, kept up to date from a stream of silver."""
     silver = Extract(spark, sf_dir).stream("silver_transactions")
     table = fact_table(Lake.scratch(spark), HOURLY)
-    drain(spark, facts.aggregate_in_state(silver, table, HOURLY))
+    drain(facts.aggregate_in_state(silver, table, HOURLY))
     return table.read()
 
 
@@ -74,7 +68,7 @@ def stream_daily_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily customer fact, kept up to date from a stream of silver."""
     silver = Extract(spark, sf_dir).stream("silver_transactions")
     table = fact_table(Lake.scratch(spark), DAILY_CUSTOMERS)
-    drain(spark, facts.aggregate_in_table(silver, table, DAILY_CUSTOMERS))
+    drain(facts.aggregate_in_table(silver, table, DAILY_CUSTOMERS))
     return table.read()
 
 
@@ -85,7 +79,7 @@ def stream_kpi_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The executive KPIs of the latest copies, kept up to date straight from the raw stream."""
     lake, bronze = Lake.scratch(spark), Extract(spark, sf_dir).stream("bronze_transactions")
     kpis = fact_table(lake, EXECUTIVE_KPIS)
-    drain(spark, corrections.correct_kpis(bronze, corrections.latest_copies_table(lake), kpis))
+    drain(corrections.correct_kpis(bronze, corrections.latest_copies_table(lake), kpis))
     return kpis.read()
 
 
@@ -96,7 +90,10 @@ def stream_high_risk_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts raised on large transactions of high-risk customers."""
     extract = Extract(spark, sf_dir)
     silver = extract.stream("silver_transactions")
-    return _appended("alerts", monitors.high_risk_alerts(silver, extract.customers, extract.branches))
+    alerts = monitors.high_risk_alerts(silver, extract.customers, extract.branches)
+    table = Lake.scratch(spark).table("alerts", alerts.schema)
+    drain(table.stream_writer(alerts))
+    return table.read()
 
 
 STREAM_HIGH_RISK_ALERTS_SQL = """
@@ -108,9 +105,10 @@ WHERE risk_level = 'HIGH' AND abs(amount) >= 1000"""
 
 def stream_dlq_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dead letters that the silver stream settled within the lookback."""
-    extract = Extract(spark, sf_dir)
+    extract, settlement = Extract(spark, sf_dir), Settlement(Lake.scratch(spark))
     dead_letters, silver = extract.stream("dlq_transactions"), extract.stream("silver_transactions")
-    return _appended("dlq_settled", monitors.settled_dead_letters(dead_letters, silver))
+    drain(settlement.follow(dead_letters, silver))
+    return settlement.pairs()
 
 
 STREAM_DLQ_MATCH_SQL = f"""
@@ -125,7 +123,7 @@ def stream_account_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs of five or more transactions of an account without a five-minute pause."""
     silver = Extract(spark, sf_dir).stream("silver_transactions")
     activity = monitors.activity_table(Lake.scratch(spark))
-    drain(spark, monitors.track_activity(silver, activity))
+    drain(monitors.track_activity(silver, activity))
     return monitors.bursts(activity.read())
 
 

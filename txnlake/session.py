@@ -9,23 +9,18 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Stream state outlives any watermark here, so it belongs on disk rather than on the heap.
-STATE_ON_DISK = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
-
 # Results do not depend on any of these; they only make jobs faster or steadier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    **dict([STATE_ON_DISK]),
 }
 
+# Without this a cached plan keeps all its shuffle partitions, however little they hold.
+_COALESCE_CACHED_PLANS = ("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+
 
 def build_session(
     name: str = "txnlake", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,10 +32,17 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The most partitions that a shuffle of this session starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or 0), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` computed for the actions of a block. Lost blocks are rebuilt from lineage."""
-    rows.persist()
+    with default_setting(rows.sparkSession, *_COALESCE_CACHED_PLANS):
+        rows.persist()
     try:
         yield rows
     finally:

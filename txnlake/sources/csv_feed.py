@@ -1,35 +1,34 @@
-"""The hourly CSV feed: how its files are named and how their lines become typed rows.
+"""The format of the hourly CSV feed: how its files are named and how lines become typed rows.
 
-Fields bind by position. They are read as text and converted here, because Spark's own
-conversion takes ``2024`` for a time and ``12f`` for an amount, and does not say which field failed.
+An hour arrives as one headered file. If that is too much for one writer, it comes as a folder of
+the same name that holds headered ``part-N`` files, the way Spark itself exports CSV.
+
+Fields bind by position. They are read as text and converted here, because Spark's own conversion
+takes ``2024`` for a time and ``12f`` for an amount, and does not say which field failed.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
-    IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,
     TimestampNTZType,
 )
 
-from txnlake.functions.columns import ColumnOrName, any_of, as_column
+from txnlake.functions.columns import ColumnOrName, any_of
 from txnlake.schema import RAW_COLUMNS, RAW_SCHEMA
 
 # The name of an hour's file, from its year, month, day and hour.
 _FILE_NAME_FORMAT = "transactions_%04d_%02d_%02d_%02d.csv"
-_FILE_NAME_PATTERN = r"\Atransactions_(?!0000)(\d{4})_(\d\d)_(\d\d)_(\d\d)\.csv\z"
-_FILE_NAME_GLOB = "transactions_????_??_??_??.csv"
+FILE_NAME_GLOB = _FILE_NAME_FORMAT.replace("%04d", "[0-9]" * 4).replace("%02d", "[0-9]" * 2)
 
-# The text that each declared type accepts.
+# The text that a type accepts, where a cast would accept more.
 _SYNTAX = {
-    IntegerType(): r"[+-]?\d+",
-    LongType(): r"[+-]?\d+",
     DoubleType(): r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d\d?)?|NaN",
     TimestampNTZType(): r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?Z?",
 }
@@ -46,24 +45,42 @@ _CSV_OPTIONS = {
 }
 
 
+def file_name_at(hour: datetime) -> str:
+    return _FILE_NAME_FORMAT % (hour.year, hour.month, hour.day, hour.hour)
+
+
 def file_name_of(run_hour: ColumnOrName) -> Column:
+    """``file_name_at`` as a column expression."""
     parts = [extract(run_hour) for extract in (F.year, F.month, F.day, F.hour)]
     return F.format_string(_FILE_NAME_FORMAT, *parts)
 
 
-def run_hour_of(file_name: ColumnOrName) -> Column:
-    """The hour that a file name stands for; null for any other name, or an impossible hour."""
-    name = as_column(file_name)
-    text = F.regexp_replace(name, _FILE_NAME_PATTERN, "$1-$2-$3 $4:00:00")
-    return F.when(name.rlike(_FILE_NAME_PATTERN), text.try_cast("timestamp_ntz"))
+def hour_named(file_name: str) -> datetime | None:
+    """The hour that a file name stands for; None for any other name, or an impossible hour."""
+    try:
+        hour = datetime(*map(int, file_name.removesuffix(".csv").split("_")[1:]))
+    except (TypeError, ValueError, OverflowError):
+        return None
+    return hour if file_name_at(hour) == file_name else None
+
+
+def origin_columns() -> list[Column]:
+    """In a scan of hourly files, each row's ``file_name`` and the ``run_hour`` that it names."""
+    own_name = F.col("_metadata.file_name")
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    name = F.when(own_name.startswith("part-"), folder).otherwise(own_name)
+    # Slicing the name costs a fraction of a pattern match, and this runs for every row.
+    day = F.concat_ws("-", name.substr(14, 4), name.substr(19, 2), name.substr(22, 2))
+    hour = F.concat(day, F.lit(" "), name.substr(25, 2), F.lit(":00:00"))
+    return [name.alias("file_name"), hour.try_cast("timestamp_ntz").alias("run_hour")]
 
 
 def typed_value(field: StructField) -> Column:
     """A text field in its declared type; null if it is empty or does not parse."""
     text = F.col(field.name)
-    if field.dataType == StringType():
-        return text
-    return F.when(text.rlike(rf"\A(?:{_SYNTAX[field.dataType]})\z"), text.try_cast(field.dataType))
+    value = text.try_cast(field.dataType)
+    syntax = _SYNTAX.get(field.dataType)
+    return F.when(text.rlike(rf"\A(?:{syntax})\z"), value) if syntax else value
 
 
 def has_wrong_field_count() -> Column:
@@ -74,49 +91,40 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """Add the ten text fields of ``raw_line`` to each line that is not blank."""
     record = F.rtrim("raw_line", F.lit("\r"))
     fields = F.from_csv(record, _TEXT_SCHEMA.simpleString(), _CSV_OPTIONS)
+    filled = lines.where(F.col("raw_line").rlike(r"[^\x00-\x20]"))
     # Behind a generator a line is parsed once, whatever filters are later pushed towards it.
-    return lines.where(F.col("raw_line").rlike(r"[^\x00-\x20]")).select("*", F.inline(F.array(fields)))
+    return filled.select("*", F.inline(F.array(fields)))
 
 
-def convert_fields(fields: DataFrame, *carried: ColumnOrName, schema: StructType = RAW_SCHEMA) -> DataFrame:
+def convert_fields(
+    fields: DataFrame, carried: Sequence[ColumnOrName], schema: StructType = RAW_SCHEMA
+) -> DataFrame:
     """Typed columns, the ``carried`` ones, and ``malformed`` for lines that break the schema."""
-    unparsed = [F.col(field.name).isNotNull() & typed_value(field).isNull() for field in schema]
-    return fields.select(
+    given = {field.name: f"_given_{field.name}" for field in schema}
+    typed = fields.select(
         *(typed_value(field).alias(field.name) for field in schema),
         *carried,
-        any_of([has_wrong_field_count(), *unparsed]).alias("malformed"),
+        has_wrong_field_count().alias("malformed"),
+        *(F.isnotnull(name).alias(flag) for name, flag in given.items()),
     )
+    unparsed = any_of(F.col(flag) & F.isnull(name) for name, flag in given.items())
+    return typed.withColumn("malformed", F.col("malformed") | unparsed).drop(*given.values())
 
 
 def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType = RAW_SCHEMA, **options: str
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType = RAW_SCHEMA
 ) -> DataFrame:
     """Typed rows of headered CSV files, with ``file_name``, ``run_hour`` and ``malformed``.
 
     ``schema`` may narrow the ids to 32 bits; a larger id is then null and its line malformed.
     """
-    reader = spark.read.schema(_TEXT_SCHEMA).options(header=True, **_CSV_OPTIONS, **options)
-    return _with_origin(reader.csv(paths), schema)
-
-
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of every hourly file in a folder. Files with other names are not opened."""
-    return read_csv(spark, folder, pathGlobFilter=_FILE_NAME_GLOB).where("run_hour IS NOT NULL")
-
-
-def stream_feed(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``read_feed`` as a stream: whole files, oldest first, each of them once."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(
-        header=True,
-        pathGlobFilter=_FILE_NAME_GLOB,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge="36500d",
-        **_CSV_OPTIONS,
-    )
-    return _with_origin(reader.csv(folder), RAW_SCHEMA).where("run_hour IS NOT NULL")
+    reader = spark.read.schema(_TEXT_SCHEMA).options(header=True, **_CSV_OPTIONS)
+    return convert_fields(reader.csv(paths), origin_columns(), schema)
 
 
-def _with_origin(fields: DataFrame, schema: StructType) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    origin = [name.alias("file_name"), run_hour_of(name).alias("run_hour")]
-    return convert_fields(fields, *origin, schema=schema)
+def stream_csv(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+    """``read_csv`` as a stream: whole files, oldest first, each once, however late it appears."""
+    reader = spark.readStream.schema(_TEXT_SCHEMA).options(header=True, **_CSV_OPTIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return convert_fields(reader.option("maxFileAge", "36500d").csv(pattern), origin_columns())

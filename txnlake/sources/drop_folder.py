@@ -1,80 +1,50 @@
-"""The folder into which the core system drops its files, and the archive kept of it.
+"""The folder into which the core system drops its hourly files."""
 
-An archive is two tables: ``files`` (file_name, arrived_at, header_line) and the ``lines`` after
-each header (line_id, file_name, raw_line). A null header stands for a file of zero bytes.
-"""
-
-import logging
-import re
+from collections.abc import Iterable
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions.times import timestamp
+from txnlake.sources.csv_feed import FILE_NAME_GLOB, file_name_at, hour_named, read_csv, stream_csv
 from txnlake.sources.filesystem import Folder
-from txnlake.sources.scratch import scratch_folder
-
-log = logging.getLogger(__name__)
-
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_. -]{0,199}")
-
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's ``file_name``, ``size_bytes`` and ``arrived_at``.
 
-    Spark's file scans skip files of zero bytes, which the arrival check has to tell from missing.
-    """
-    files = Folder(spark, folder).files()
-    listing = {
-        "file_name": pa.array([file.name for file in files], pa.string()),
-        "size_bytes": pa.array([file.size_bytes for file in files], pa.int64()),
-        "arrived_at": pa.array([file.modified_at for file in files], pa.timestamp("us")),
-    }
-    schema = "file_name string, size_bytes bigint, arrived_at timestamp_ntz"
-    return spark.createDataFrame(pa.table(listing), schema)
+class DropFolder:
+    """Lists and reads the hourly files of a folder. Files with other names are never opened."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.root = Folder(spark, path)
 
-def list_archive(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """What ``list_files`` gives for the folder that an archive describes."""
-    bodies = lines.groupBy("file_name").agg(F.sum(F.octet_length("raw_line") + 1).alias("body"))
-    size = F.octet_length("header_line") + 1 + F.coalesce("body", F.lit(0))
-    return files.join(bodies, "file_name", "left").select(
-        "file_name", F.coalesce(size, F.lit(0)).alias("size_bytes"), "arrived_at"
-    )
+    def listing(self) -> DataFrame:
+        """The ``file_name`` and ``size_bytes`` of each hourly file.
 
+        Spark's scans skip files of zero bytes, which the arrival check must tell from missing ones.
+        """
+        sizes = self.root.sizes(FILE_NAME_GLOB)
+        columns = {
+            "file_name": pa.array(sizes.keys(), pa.string()),
+            "size_bytes": pa.array(sizes.values(), pa.int64()),
+        }
+        return self.spark.createDataFrame(pa.table(columns))
 
-def restore_archive(files: DataFrame, lines: DataFrame) -> str:
-    """Write an archive's files to a new scratch folder, for a replay, and return the folder.
+    def hours(self) -> list[datetime]:
+        """The hours whose file has arrived and is not empty, in order."""
+        filled = (name for name, size in self.root.sizes(FILE_NAME_GLOB).items() if size)
+        return sorted(filter(None, map(hour_named, filled)))
 
-    A file is one sequence of bytes, so one task writes it, streaming its lines from a sort that
-    spills to disk. A name that is not a plain file name is skipped rather than used as a path.
-    """
-    spark = files.sparkSession
-    folder = scratch_folder(spark, "drop")
-    file_key = F.xxhash64("file_name").alias("file_key")
+    def paths(self, hours: Iterable[datetime]) -> list[str]:
+        return [self.root.path_of(file_name_at(hour)) for hour in hours]
 
-    filled = files.where(F.col("header_line").isNotNull())
-    headers = filled.select(file_key, F.lit(None).alias("line_id"), F.col("header_line").alias("raw_line"))
-    bodies = lines.join(filled, "file_name", "left_semi").select(file_key, "line_id", "raw_line")
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        headers.unionByName(bodies)
-        .repartition(writers, "file_key")
-        .sortWithinPartitions("file_key", F.asc_nulls_first("line_id"))
-        .drop("line_id")
-        .write.partitionBy("file_key")
-        .option("maxRecordsPerFile", 0)
-        .text(folder.path_of("_parts"), compression="none")
-    )
+    def read(self, hours: Iterable[datetime] | None = None) -> DataFrame:
+        """The typed rows of some hours' files; by default, of all that have arrived."""
+        return read_csv(self.spark, self.paths(self.hours() if hours is None else hours))
 
-    parts = {part.split("/")[1]: part for part in folder.glob("_parts/file_key=*/part-*")}
-    for name, key, arrived_at in files.select("file_name", file_key, "arrived_at").collect():
-        if not _PLAIN_NAME.fullmatch(name):
-            log.warning("not restoring %r: not a plain file name", name)
-            continue
-        if part := parts.get(f"file_key={key}"):
-            folder.rename(part, name)
-        else:
-            folder.mark(name)
-        folder.set_modified(name, arrived_at)
-    return folder.path
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The typed rows of the hourly files as they appear."""
+        rows = stream_csv(self.spark, self.root.path_of(FILE_NAME_GLOB), files_per_batch)
+        # The pattern also fits impossible hours, such as 25 or one in the year 0.
+        return rows.where(F.col("run_hour") >= timestamp(datetime.min))

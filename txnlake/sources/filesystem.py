@@ -1,19 +1,11 @@
 """Folder listings and marker files on whatever storage the session can reach."""
 
-from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
-class FileInfo:
-    name: str
-    size_bytes: int
-    modified_at: datetime
-
-
 @lru_cache(maxsize=8)
 def _path_class(spark: SparkSession):
     return spark._jvm.org.apache.hadoop.fs.Path
@@ -46,17 +38,15 @@ class Folder:
         paths = (status.getPath().toString() for status in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def files(self) -> list[FileInfo]:
-        """The files directly in this folder, those of zero bytes included."""
-        return [
-            FileInfo(
-                status.getPath().getName(),
-                status.getLen(),
-                datetime.fromtimestamp(status.getModificationTime() / 1000, UTC).replace(tzinfo=None),
-            )
-            for status in (self._fs.listStatus(self._locate()) if self.exists() else [])
-            if status.isFile()
-        ]
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each entry that matches a pattern; of a folder, those of all its files."""
+        sizes = {}
+        for status in self._fs.globStatus(self._locate(pattern)) or []:
+            path = status.getPath()
+            is_file = status.isFile()
+            size = status.getLen() if is_file else self._fs.getContentSummary(path).getLength()
+            sizes[path.getName()] = size
+        return sizes
 
     def any_entry(self, name: str) -> str | None:
         """The relative path of one entry of a subfolder; None if it is absent or empty."""

@@ -1,5 +1,7 @@
 """The tables under one lake root."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,6 +38,11 @@ class Lake:
         """Replace the table ``name`` with ``rows``."""
         return self.table(name, rows.schema, layout).overwrite(rows)
 
+    def holds_run(self, run_hour: datetime) -> bool:
+        """Whether silver or the dead-letter store has a folder for that hour."""
+        folder = BY_RUN_HOUR.folder_at(run_hour)
+        return self.silver.root.exists(folder) or self.dead_letters.root.exists(folder)
+
     def read_layers(self) -> DataFrame:
         return both_layers(self.silver.read(), self.dead_letters.read())
 

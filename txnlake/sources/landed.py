@@ -1,8 +1,11 @@
 """The bronze format: every line of a file, unchanged, with its place in the file.
 
-A line's place is the byte offset of the input block that it starts in and a counter that rises by
-one within that block. Both are known to the task that reads the block, so a file of any size
-lands in parallel and without a shuffle.
+A line's place is the part and the byte offset of the input block that it starts in, and a counter
+that rises by one within that block. The task that reads the block knows all three, so a file of
+any size lands in parallel and without a shuffle.
+
+Reading it back needs one row of facts per block. That table is broadcast: it is no longer than the
+list of input splits with which Spark planned the landing.
 """
 
 from collections.abc import Sequence
@@ -10,62 +13,72 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnlake.sources.csv_feed import convert_fields, run_hour_of, split_lines
+from txnlake.sources.csv_feed import convert_fields, origin_columns, split_lines
 
 LANDED_SCHEMA = (
-    "file_name string, file_bytes bigint, block_offset bigint, block_row bigint, "
-    "raw_line string, run_hour timestamp_ntz"
+    "file_name string, part_name string, part_bytes bigint, block_offset bigint, "
+    "block_row bigint, raw_line string, run_hour timestamp_ntz"
 )
 
+_PART = ["file_name", "part_name"]
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_verbatim(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of hourly files in the bronze format. Carriage returns stay in their lines."""
     return spark.read.text(list(paths), lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_size").alias("file_bytes"),
+        *origin_columns(),
+        F.col("_metadata.file_name").alias("part_name"),
+        F.col("_metadata.file_size").alias("part_bytes"),
         F.col("_metadata.file_block_start").alias("block_offset"),
         F.monotonically_increasing_id().alias("block_row"),
         F.col("value").alias("raw_line"),
-        run_hour_of("_metadata.file_name").alias("run_hour"),
     )
 
 
 def numbered_lines(landed: DataFrame) -> DataFrame:
     """Landed files as ``run_hour``, ``file_name``, ``line_no`` from 1, and ``raw_line``.
 
-    Ending each line with a line feed gives back the file. Spark's line reader drops a leading
-    byte order mark; the bytes that the lines leave unexplained show that there was one.
+    Ending each line with a line feed gives back the file; parts are joined under their first
+    header. Spark's line reader drops a leading byte order mark, but the bytes that the lines leave
+    unexplained show that there was one.
     """
-    file = Window.partitionBy("file_name")
-    lines_before = F.sum("lines").over(file.orderBy("block_offset")) - F.col("lines")
+    part_no = F.regexp_extract("part_name", r"\Apart-(\d+)", 1).try_cast("bigint")
+    in_file = Window.partitionBy("file_name").orderBy(part_no, "part_name", "block_offset")
+    repeats_header = (F.col("block_offset") == 0) & (F.row_number().over(in_file) > 1)
     blocks = (
-        landed.groupBy("file_name", "block_offset")
+        landed.groupBy(*_PART, "block_offset")
         .agg(
-            F.count("*").alias("lines"),
             F.min("block_row").alias("first_row"),
+            F.max("block_row").alias("last_row"),
             F.sum(F.octet_length("raw_line") + 1).alias("bytes"),
         )
+        .withColumn("first_row", F.col("first_row") + repeats_header.cast("int"))
+        .withColumns(
+            {
+                "last_line": F.sum(F.col("last_row") - F.col("first_row") + 1).over(in_file),
+                "line_bytes": F.sum("bytes").over(Window.partitionBy(*_PART)),
+            }
+        )
+    )
+    line_no = F.col("last_line") - F.col("last_row") + F.col("block_row")
+    lost_mark = (line_no == 1) & (F.col("part_bytes") > F.col("line_bytes"))
+    text = F.when(lost_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "raw_line"))
+    return (
+        landed.join(F.broadcast(blocks), [*_PART, "block_offset"])
+        .where(F.col("block_row") >= F.col("first_row"))
         .select(
+            "run_hour",
             "file_name",
-            "block_offset",
-            (lines_before - F.col("first_row") + 1).alias("shift"),
-            F.sum("bytes").over(file).alias("line_bytes"),
+            line_no.alias("line_no"),
+            text.otherwise(F.col("raw_line")).alias("raw_line"),
         )
     )
-    line_no = F.col("block_row") + F.col("shift")
-    lost_mark = (line_no == 1) & (F.col("file_bytes") > F.col("line_bytes"))
-    text = F.concat(F.when(lost_mark, _BYTE_ORDER_MARK).otherwise(""), "raw_line")
-    return landed.join(blocks, ["file_name", "block_offset"]).select(
-        "run_hour", "file_name", line_no.alias("line_no"), text.alias("raw_line")
-    )
 
 
 def parse_landed(landed: DataFrame) -> DataFrame:
     """The typed rows of landed files, as ``read_csv`` gives them for the files themselves."""
-    headers = (
-        landed.where("block_offset = 0").groupBy("file_name").agg(F.min("block_row").alias("block_row"))
-    )
-    records = landed.join(headers, ["file_name", "block_row"], "left_anti")
-    return convert_fields(split_lines(records), "file_name", "run_hour")
+    first_blocks = landed.where("block_offset = 0").groupBy(*_PART)
+    headers = first_blocks.agg(F.min("block_row").alias("block_row"))
+    records = landed.join(F.broadcast(headers), [*_PART, "block_row"], "left_anti")
+    return convert_fields(split_lines(records), ["file_name", "run_hour"])

@@ -32,6 +32,20 @@ class Layout:
         return F.concat_ws("/", *parts)
 
 
+@dataclass(frozen=True)
+class ColumnLayout(Layout):
+    """One level for each of some columns, which must have few values and no nulls."""
+
+    columns: tuple[str, ...]
+
+    @property
+    def levels(self) -> tuple[str, ...]:
+        return self.columns
+
+    def level_values(self) -> dict[str, Column]:
+        return {name: F.col(name).cast("string") for name in self.columns}
+
+
 @dataclass(frozen=True)
 class CalendarLayout(Layout):
     """``year=YYYY/month=MM/day=DD/hour=HH`` of a time column, down to the level ``grain``.

@@ -71,6 +71,13 @@ class Table:
         rows = self._scan([self.root.path_of(prefix) for prefix in prefixes])
         return rows.where((time >= timestamp(start)) & (time < timestamp(end)))
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small folder gets one file and a large one is split over tasks."""
+        if not self.layout.levels:
+            return rows
+        keyed = rows.withColumn("_folder", F.hash(*self.layout.level_values().values()))
+        return keyed.hint("rebalance", "_folder").drop("_folder")
+
     def overwrite(self, rows: DataFrame) -> "Table":
         """Replace the whole table."""
         self._write(rows, "overwrite", "static")
@@ -80,9 +87,9 @@ class Table:
         self._write(rows, "append", "static")
 
     def replace_folders(
-        self, rows: DataFrame, folders: Iterable[str], *, clustered: bool = False
+        self, rows: DataFrame, folders: Iterable[str] = (), *, clustered: bool = False
     ) -> None:
-        """Make ``rows`` the whole content of ``folders`` and leave all other files untouched.
+        """Make ``rows`` the whole content of their folders and of ``folders``; spare all others.
 
         Dynamic overwrite passes over a folder that gets no rows, so such a folder is overwritten
         with an empty file afterwards. ``clustered`` says that the rows of a folder already lie
@@ -112,7 +119,8 @@ class Table:
             return self.no_rows()
         implied = self.layout.implied_columns()
         in_files = [field for field in self.schema if field.name not in implied]
-        in_folders = [StructField(level, StringType()) for level in self.layout.levels]
+        levels = [level for level in self.layout.levels if level not in self.schema.names]
+        in_folders = [StructField(level, StringType()) for level in levels]
         reader = self.spark.read.schema(StructType(in_files + in_folders))
         stored = reader.option("basePath", self.root.path).parquet(*paths)
         return stored.select([implied.get(n, F.col(n)).alias(n) for n in self.schema.names])
@@ -122,10 +130,7 @@ class Table:
         return placed.drop(*self.layout.implied_columns())
 
     def _write(self, rows: DataFrame, mode: str, scope: str, clustered: bool = False) -> None:
-        stored, levels = self._as_stored(rows), self.layout.levels
-        if levels and not clustered:
-            # Rebalancing gathers a small folder into one file and splits a large one over tasks.
-            stored = stored.hint("rebalance", *levels)
+        stored = self._as_stored(rows if clustered else self.cluster(rows))
         writer = stored.write.mode(mode).option("partitionOverwriteMode", scope)
         with default_setting(rows.sparkSession, *_SPREAD_SMALL_WRITES):
-            writer.partitionBy(*levels).parquet(self.root.path, compression="snappy")
+            writer.partitionBy(*self.layout.levels).parquet(self.root.path, compression="snappy")

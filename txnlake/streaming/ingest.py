@@ -3,28 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from txnlake.jobs.silver import load_hours
+from txnlake.jobs.silver import load_hours, prepare_load
 from txnlake.plans.silver import dead_letter_part, drop_incomplete, silver_part, to_records
 from txnlake.settings import SilverRules
-from txnlake.sources.csv_feed import stream_feed
+from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.lake import Lake
 from txnlake.sources.table import Table
 from txnlake.streaming.runner import for_each_batch
 
 
 def ingest_files(
-    lake: Lake, drop_folder: str, rules: SilverRules = SilverRules(), files_per_batch: int = 48
+    lake: Lake,
+    drop: DropFolder,
+    rules: SilverRules = SilverRules(),
+    files_per_batch: int | None = None,
 ) -> DataStreamWriter:
     """The silver job on each hourly file as it appears.
 
-    A batch holds whole files and replaces their hours, so replaying it changes nothing.
+    A batch replaces its hours, so replaying it changes nothing. An hour that comes in parts can be
+    cut between two batches; a batch that meets a stored hour therefore reads its files in whole.
     """
 
-    def load(batch: DataFrame, _: int) -> None:
-        load_hours(lake, batch, rules)
+    def ingest(batch: DataFrame, _: int) -> None:
+        with prepare_load(batch, rules) as load:
+            if not any(map(lake.holds_run, load.hours)):
+                load.store(lake)
+                return
+        load_hours(lake, drop.read(load.hours), rules)
 
-    feed = stream_feed(lake.spark, drop_folder, files_per_batch)
-    return for_each_batch(feed, load, lake.silver.progress_path)
+    return for_each_batch(drop.stream(files_per_batch), ingest, lake.silver.progress_path)
 
 
 def route_by_lateness(

@@ -1,4 +1,4 @@
-"""Streams that watch silver for the risk team and for operations."""
+"""Streams that watch silver for the risk team."""
 
 from datetime import datetime, timedelta
 
@@ -11,7 +11,6 @@ from txnlake.functions.times import timestamp
 from txnlake.operators.timelines import merge_spans, occupied_cells
 from txnlake.plans.staging import counted
 from txnlake.session import cached
-from txnlake.settings import LOOKBACK
 from txnlake.sources.lake import Lake
 from txnlake.sources.layouts import CalendarLayout
 from txnlake.sources.table import Table
@@ -31,29 +30,6 @@ def high_risk_alerts(
     )
 
 
-def settled_dead_letters(
-    dead_letters: DataFrame, silver: DataFrame, within: timedelta = LOOKBACK
-) -> DataFrame:
-    """Pairs of a dead letter and a counted silver row of its id, received ``within`` of each other.
-
-    Either side may come any time later, so the join keeps all rows in its state, four columns of
-    each. An id has one row per run and layer at most, which bounds its pairs.
-    """
-
-    def side(rows: DataFrame, prefix: str) -> DataFrame:
-        kept = ("run_hour", "amount", "received_time")
-        return rows.select("transaction_id", *(F.col(n).alias(f"{prefix}_{n}") for n in kept))
-
-    apart = F.abs(F.col("dlq_received_time") - F.col("silver_received_time"))
-    return (
-        side(dead_letters, "dlq")
-        .join(side(counted(silver), "silver"), "transaction_id")
-        .where(apart <= within)
-        .select("transaction_id", "dlq_run_hour", "silver_run_hour", "dlq_amount", "silver_amount")
-        .withColumn("same_amount", F.col("dlq_amount") == F.col("silver_amount"))
-    )
-
-
 def activity_table(lake: Lake) -> Table:
     """Every account's unbroken spans of activity, of any size, by the day on which they end."""
     schema = (

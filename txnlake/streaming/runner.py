@@ -2,11 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from txnlake.session import STATE_ON_DISK, default_setting
-
 
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, int], object], progress_path: str
@@ -16,13 +14,14 @@ def for_each_batch(
     return writer.option("checkpointLocation", progress_path)
 
 
-def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
+def drain(*writers: DataStreamWriter) -> None:
     """Process everything that has arrived since the writers last ran, then stop."""
-    with default_setting(spark, *STATE_ON_DISK):
-        queries = [writer.trigger(availableNow=True).start() for writer in writers]
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
