@@ -66,7 +66,7 @@ _HEADERS = {
     "transactions_2024_03_04_10.csv": HEADER.upper().replace(",", " , "),
     "transactions_2024_03_04_11.csv": None,
     "transactions_2024_03_04_12.csv": ",".join(reversed(HEADER.split(","))),
-    "transactions_2024_03_10_02.csv": "﻿" + HEADER + ",",
+    "transactions_2024_03_10_02.csv": "\N{ZERO WIDTH NO-BREAK SPACE}" + HEADER + ",",
     "transactions_2024_02_30_00.csv": HEADER,
     "transactions_2024_03_04_24.csv": HEADER.replace(",", ";"),
     "Transactions_2024_03_04_13.CSV": HEADER,
@@ -157,7 +157,8 @@ def write_awkward_extract(folder: Path, *, empty: bool = False) -> None:
     files, lines = _archive(rng)
     ratings = ["HIGH", "high", "LOW", "LOW", "MEDIUM", None, None, None, None, None]
     customers = [
-        {"customer_id": n, "customer_name": "Ada", "region": "WEST", "risk_level": ratings[(n - 2) % 10]}
+        {"customer_id": n, "customer_name": "Ada", "region": "WEST"}
+        | {"risk_level": ratings[(n - 2) % 10]}
         for n in [*range(1, 30), *range(100, 190)]
     ]
     accounts = [
@@ -169,10 +170,11 @@ def write_awkward_extract(folder: Path, *, empty: bool = False) -> None:
         {"branch_id": 8, "branch_name": None, "region": None, "country": None},
         {"branch_id": 9, "branch_name": "Harbour", "region": "WEST", "country": "XA"},
     ]
+    letter_statuses = ["DEAD_LETTER"] * 9 + ["LATE"]
     tables = {
         "bronze_transactions": arrow_table(_bronze(rng), BRONZE_SCHEMA),
         "silver_transactions": arrow_table(_silver(rng), SILVER_SCHEMA),
-        "dlq_transactions": arrow_table(_stored(rng, 300, ["DEAD_LETTER"] * 9 + ["LATE"]), SILVER_SCHEMA),
+        "dlq_transactions": arrow_table(_stored(rng, 300, letter_statuses), SILVER_SCHEMA),
         "source_files": pa.Table.from_pylist(files),
         "source_lines": pa.Table.from_pylist(lines),
         "bank_customers": pa.Table.from_pylist(customers),

@@ -1,9 +1,7 @@
 """Comparing results with each other and with DuckDB."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,6 +57,6 @@ def assert_matches_sql(actual: DataFrame, sql: str, extract_dir: str) -> int:
 
 def physical_plan(rows: DataFrame) -> str:
     """The plan as ``explain`` prints it; after ``collect`` it is the one that actually ran."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )

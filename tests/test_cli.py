@@ -57,7 +57,10 @@ def test_the_exit_status_tells_whether_the_gates_passed(run, lake, tmp_path):
     assert column(fact_table(lake, EXECUTIVE_KPIS).read(), "total_transactions") == [2]
 
     drop_file(drop, at(hours=1), raw(1, delay=3700))
-    assert run("land", drop) == run("backfill", "2024-03-10T03", "--attempt", 1, "--retries", 0) == 0
+    assert run("land", drop) == 0
+    assert run("reconcile", "2024-03-10T03") == 1
+    assert run("backfill", "2024-03-10T03", "--attempt", 1, "--retries", 0) == 0
+    assert run("reconcile", "2024-03-10T03") == 0
     assert run("test") == run("publish", HOURLY.name) == 1
     assert run("publish", HOURLY.name, "--latest-copies") == 0
     assert column(live_table(lake, HOURLY).read(), "total_transactions") == [2]

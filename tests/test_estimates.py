@@ -43,7 +43,8 @@ def test_active_customers_are_within_five_percent(spark, extract):
 def test_amount_percentiles_are_real_amounts_at_nearly_the_right_rank(spark, extract):
     exact = _exact(
         extract,
-        f"SELECT region, transaction_type, list_sort(list(amount)) FROM {COUNTED_SQL} GROUP BY 1, 2",
+        f"""SELECT region, transaction_type, list_sort(list(amount))
+        FROM {COUNTED_SQL} GROUP BY 1, 2""",
     )
     for region, kind, rows, *estimates in approx_amount_percentiles(spark, extract).collect():
         (amounts,) = exact.pop((region, kind))
@@ -58,7 +59,8 @@ def test_amount_percentiles_are_real_amounts_at_nearly_the_right_rank(spark, ext
 def test_heavy_customers_are_all_found_and_light_ones_are_not(spark, extract):
     exact = _exact(
         extract,
-        """SELECT run_hour::DATE AS day, customer_id, count(*), sum(count(*)) OVER (PARTITION BY day)
+        """SELECT run_hour::DATE AS day, customer_id, count(*),
+            sum(count(*)) OVER (PARTITION BY day)
         FROM bronze_transactions WHERE customer_id IS NOT NULL GROUP BY 1, 2""",
     )
     for day, customer, estimate, day_rows in approx_heavy_customers(spark, extract).collect():

@@ -40,7 +40,8 @@ def test_times_in_a_daylight_saving_gap_are_not_shifted(spark):
 def test_money_adds_up_exactly_in_any_grouping(spark):
     rng = random.Random(1)
     cents = [rng.randrange(-(10**9), 10**9) for _ in range(5000)]
-    amounts = frame(spark, [(n % 7, value / 100) for n, value in enumerate(cents)], "k int, a double")
+    values = [(n % 7, value / 100) for n, value in enumerate(cents)]
+    amounts = frame(spark, values, "k int, a double")
     subtotals = amounts.groupBy("k").agg(money_sum("a").alias("a"))
     for rows in (amounts, amounts.repartition(5), subtotals):
         assert rows.agg(money_sum("a")).first()[0] == sum(cents) / 100

@@ -37,8 +37,16 @@ def test_the_calendar_has_730_days_with_iso_weeks_and_sunday_as_zero(spark):
     assert_same_rows(dim_date(spark), expected)
 
 
+@pytest.mark.parametrize("name", FACTS)
+def test_a_fact_is_built_with_its_declared_schema(spark, name):
+    fact = FACTS[name]
+    built = fact.build(silver_of(spark))
+    assert built.dtypes == fact.combine(built).dtypes == frame(spark, [], fact.schema).dtypes
+
+
 def test_every_column_test_runs_and_failures_are_raised_together(spark):
-    rows = frame(spark, [(1, "A"), (1, "x"), (1, "x"), (None, None), (None, "y")], "id int, s string")
+    values = [(1, "A"), (1, "x"), (1, "x"), (None, None), (None, "y")]
+    rows = frame(spark, values, "id int, s string")
     suite = {"m": [Expect("id", unique=True), Expect("s", not_null=False, accepted=["A"])]}
     result = check_columns({"m": rows}, suite)
     assert_same_rows(

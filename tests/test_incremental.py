@@ -7,7 +7,12 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.failures import Stopped, failing
 from tests.rows import T0, at, column, data_files, record, silver_of
-from txnlake.jobs.incremental import append_above_mark, fact_table, refresh_lookback, upsert_new_runs
+from txnlake.jobs.incremental import (
+    append_above_mark,
+    fact_table,
+    refresh_lookback,
+    upsert_new_runs,
+)
 from txnlake.plans.facts import DAILY_CUSTOMERS, HOURLY
 from txnlake.sources.table import Table
 from txnlake.sources.updater import Updater

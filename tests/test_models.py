@@ -16,6 +16,7 @@ from txnlake.models.late_arrival import score_arrivals
 from txnlake.models.risk_level import score_customers
 from txnlake.models.segments import segment_customers
 from txnlake.models.volume_forecast import forecast_week
+from txnlake.plans.staging import counted
 from txnlake.queries.shared_sql import COUNTED_SQL, LATENCY_SQL
 from txnlake.sources.extract import Extract
 
@@ -93,7 +94,7 @@ def test_the_forecast_beats_the_mean_and_never_sees_its_week(extract):
 
     week = forecast.toPandas().sort_values(keys)
     training = extract.silver.where("to_date(event_time) BETWEEN '2024-01-29' AND '2024-02-18'")
-    volume = dict(training.where("record_status IN ('NORMAL', 'LATE')").groupBy("region").count().collect())
+    volume = dict(counted(training).groupBy("region").count().collect())
     flat_error = (week.actual_transactions - week.region.map(volume) / 504).abs().sum()
     assert (week.forecast_transactions >= 0).all()
     assert (week.actual_transactions - week.forecast_transactions).abs().sum() <= 0.9 * flat_error
@@ -132,10 +133,10 @@ def test_fewer_kinds_of_customer_give_fewer_segments(spark, amounts):
 def test_planted_anomalies_lead_the_review(spark):
     rng = random.Random(6)
     habits = {f"account-{n}": 5.0 * 2**n for n in range(8)}
-    usual = [
-        record(n, at(hours=rng.uniform(7, 16)), account_number=account, amount=size * rng.uniform(0.7, 1.4))
-        for n, (account, size) in enumerate(list(habits.items()) * 60)
-    ]
+    usual = []
+    for n, (account, size) in enumerate(list(habits.items()) * 60):
+        time, amount = at(hours=rng.uniform(7, 16)), size * rng.uniform(0.7, 1.4)
+        usual.append(record(n, time, account_number=account, amount=amount))
     # The first amount is an everyday one for other accounts, but not for its own.
     odd_amount = record(-1, at(hours=9), account_number="account-0", amount=300.0)
     odd_hour = record(-2, at(hours=1), account_number="account-3", amount=40.0)

@@ -50,7 +50,9 @@ def test_sliced_window_equals_a_plain_window_and_splits_the_hot_key(spark, confi
 
 def test_exact_percentiles_equal_positions_in_the_sorted_values(spark):
     rng = random.Random(3)
-    rows = [(rng.choice(KEYS), rng.choice([0, 7, rng.randrange(-(10**6), 10**7)])) for _ in range(999)]
+    rows = [
+        (rng.choice(KEYS), rng.choice([0, 7, rng.randrange(-(10**6), 10**7)])) for _ in range(999)
+    ]
     rows.append(("single", -(2**62)))
     groups = defaultdict(list)
     for key, value in rows:
@@ -109,14 +111,13 @@ def test_spans_merged_in_two_steps_equal_one_walk_over_all_rows(spark, events):
             else:
                 expected.append((key, time, time, 1))
 
-    first, second = (
-        occupied_cells(
-            frame(spark, part, "k string, t timestamp_ntz"), "k", "t", MINUTE, F.count("*").alias("n")
-        )
-        for part in (events[:300], events[300:])
-    )
-    so_far = merge_spans(first, "k", MINUTE, {"n": F.sum})
-    assert_same_rows(merge_spans(so_far.unionByName(second), "k", MINUTE, {"n": F.sum}), expected)
+    def cells(part: list[tuple]):
+        rows = frame(spark, part, "k string, t timestamp_ntz")
+        return occupied_cells(rows, ["k"], "t", MINUTE, F.count("*").alias("n"))
+
+    so_far = merge_spans(cells(events[:300]), ["k"], MINUTE, {"n": F.sum})
+    merged = merge_spans(so_far.unionByName(cells(events[300:])), ["k"], MINUTE, {"n": F.sum})
+    assert_same_rows(merged, expected)
 
 
 def _links(chain_length: int) -> set[tuple[int, str]]:

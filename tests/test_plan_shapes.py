@@ -51,10 +51,12 @@ def test_large_masters_are_shuffled_and_a_hot_key_is_split(spark, data_dir, conf
     )
     extract = Extract(spark, data_dir / "sf0.01")
     amount, master = F.col("amount"), extract.customers.select("customer_id", "risk_level")
-    customer = F.when(amount > 100, master.first().customer_id).when(amount > 40, F.col("customer_id"))
+    hot_customer = master.first().customer_id
+    customer = F.when(amount > 100, hot_customer).when(amount > 40, F.col("customer_id"))
     silver = extract.silver.withColumn("customer_id", customer)
 
     joined = lookup(silver, master, ["customer_id"])
     assert_same_rows(joined, silver.join(master, "customer_id", "left"))
-    tasks = Counter(task for task, _ in joined.select(F.spark_partition_id(), "risk_level").collect())
+    placed = joined.select(F.spark_partition_id(), "risk_level").collect()
+    tasks = Counter(task for task, _ in placed)
     assert max(tasks.values()) < tasks.total() / 4

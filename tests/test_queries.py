@@ -1,26 +1,53 @@
-"""Every query that SQL can state gives the same rows as DuckDB."""
+"""Every query runs on crowded edge cases, on a real extract and on empty tables.
+
+Where SQL can state a query's result, the rows must be those that DuckDB gives.
+"""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from tests.awkward import write_awkward_extract
 from tests.compare import assert_matches_sql, physical_plan
 from txnlake.queries.catalog import QUERIES, sql_of
 
-WITH_SQL = [name for name in QUERIES if sql_of(name)]
+EDGE_CASES, SMALL, EMPTY = "edge_cases", "sf0.001", "empty"
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_sql_on_edge_cases(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
+def _check(spark, name: str, extract: str) -> int:
+    """Run a query and return its number of rows."""
+    result = QUERIES[name](spark, extract)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert assert_matches_sql(result, sql_of(name), awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_sql_on_the_small_extract(spark, data_dir, name):
-    extract = str(data_dir / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, extract), sql_of(name), extract)
+    sql = sql_of(name)
+    return assert_matches_sql(result, sql, extract) if sql else len(result.collect())
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_dir, data_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """The selected cases by test id. On such small input, planning dominates, so they overlap."""
+    empty_dir = tmp_path_factory.mktemp("empty")
+    write_awkward_extract(empty_dir, empty=True)
+    folders = {EDGE_CASES: awkward_dir, SMALL: str(data_dir / SMALL), EMPTY: str(empty_dir)}
+    cases = {
+        item.nodeid: item.callspec.params
+        for item in request.session.items
+        if "checks" in item.fixturenames
+    }
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        test: pool.submit(_check, spark, case["name"], folders[case["extract"]])
+        for test, case in cases.items()
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("extract", [EDGE_CASES, SMALL, EMPTY])
+def test_query(request, checks, name, extract):
+    rows = checks[request.node.nodeid].result()
+    assert rows > 0 or extract != EDGE_CASES
 
 
 def test_every_query_says_what_it_returns():

@@ -39,7 +39,8 @@ def test_a_rerun_replaces_its_own_hours_even_with_nothing(spark, lake):
     untouched = {path for path in data_files(lake.root) if "hour=07" in str(path)}
 
     load_hours(lake, bronze_of(spark, late))
-    assert_same_rows(lake.read_layers().select("transaction_id", "layer"), [(1, "silver"), (2, "dlq")])
+    placed = lake.read_layers().select("transaction_id", "layer")
+    assert_same_rows(placed, [(1, "silver"), (2, "dlq")])
     load_hours(lake, bronze_of(spark), hours=[T0])
     assert column(lake.read_layers(), "transaction_id") == [2]
     assert untouched < data_files(lake.root)
@@ -65,7 +66,11 @@ def test_a_restart_finishes_only_the_unfinished_hours(spark, lake):
 
 def test_a_load_outlasts_three_failures(spark, lake):
     tries = count(1)
-    with failing(Table, "replace_folders", lambda table, *_: table is lake.silver and next(tries) <= 3):
+
+    def is_early_try(table: Table, *_) -> bool:
+        return table is lake.silver and next(tries) <= 3
+
+    with failing(Table, "replace_folders", is_early_try):
         load_unfinished(lake, bronze_of(spark, raw(1)), 1, retry=RETRY_AT_ONCE)
     assert column(lake.silver.read(), "transaction_id") == [1]
 

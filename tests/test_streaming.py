@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.failures import failing
-from tests.rows import T0, at, column, data_files, drop_file, raw
+from tests.rows import T0, at, column, data_files, drop_file, raw, record, silver_of
 from txnlake.jobs.incremental import fact_table
 from txnlake.plans.facts import DAILY_CUSTOMERS, EXECUTIVE_KPIS, HOURLY
 from txnlake.plans.silver import clean, drop_incomplete, to_records
@@ -21,7 +21,9 @@ from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.extract import Extract
 from txnlake.sources.lake import both_layers
 from txnlake.sources.table import Table
-from txnlake.streaming import corrections, facts, monitors
+from txnlake.streaming import corrections, facts
+from txnlake.streaming.alerts import high_risk_alerts
+from txnlake.streaming.bursts import BurstTracker
 from txnlake.streaming.ingest import ingest_files, route_by_lateness
 from txnlake.streaming.runner import drain
 from txnlake.streaming.settlement import Settlement
@@ -84,12 +86,16 @@ def test_an_older_copy_never_replaces_a_newer_one(lake, inbox):
         lambda: [corrections.track_latest_copies(inbox.stream(BRONZE), copies)],
         _after_writing(copies),
     )
-    assert_matches_sql(copies.read().drop(*PERSONAL_COLUMNS), streams.STREAM_DEDUP_SQL, inbox.source)
+    standing = copies.read().drop(*PERSONAL_COLUMNS)
+    assert_matches_sql(standing, streams.STREAM_DEDUP_SQL, inbox.source)
 
 
 @pytest.mark.parametrize("stop_after", ["kpis", "copies"])
 def test_replaced_copies_leave_the_kpis_exactly_once(lake, inbox, stop_after):
-    tables = {"copies": corrections.latest_copies_table(lake), "kpis": fact_table(lake, EXECUTIVE_KPIS)}
+    tables = {
+        "copies": corrections.latest_copies_table(lake),
+        "kpis": fact_table(lake, EXECUTIVE_KPIS),
+    }
     inbox.feed(
         lambda: [corrections.correct_kpis(inbox.stream(BRONZE), **tables)],
         _after_writing(tables[stop_after]),
@@ -98,12 +104,24 @@ def test_replaced_copies_leave_the_kpis_exactly_once(lake, inbox, stop_after):
 
 
 def test_late_rows_extend_and_join_bursts(lake, inbox):
-    activity = monitors.activity_table(lake)
-    inbox.feed(
-        lambda: [monitors.track_activity(inbox.stream(SILVER), activity)], _after_writing(activity)
-    )
-    found = monitors.bursts(activity.read())
-    assert_matches_sql(found, streams.STREAM_ACCOUNT_BURSTS_SQL, inbox.source)
+    tracker = BurstTracker(lake)
+    inbox.feed(lambda: [tracker.follow(inbox.stream(SILVER))], _after_writing(tracker.spans))
+    assert_matches_sql(tracker.bursts(), streams.STREAM_ACCOUNT_BURSTS_SQL, inbox.source)
+
+
+def test_a_burst_runs_through_midnight_and_a_late_row_rewrites_only_its_day(spark, lake, tmp_path):
+    inbox, tracker = Extract(spark, tmp_path / "inbox"), BurstTracker(lake)
+
+    def deliver(*minutes_after_midnight: float) -> None:
+        rows = [record(1, at(hours=-2, minutes=minutes)) for minutes in minutes_after_midnight]
+        silver_of(spark, *rows).write.parquet(f"{inbox.folder}/{SILVER}.parquet", mode="append")
+        drain(tracker.follow(inbox.stream(SILVER)))
+
+    deliver(-8, 0, 4, 9)
+    later_day = {path for path in data_files(lake.root) if "day=10" in str(path)}
+    deliver(-4.99)
+    assert later_day < data_files(lake.root)
+    assert column(tracker.bursts(min_transactions=1), "total_transactions") == [1, 4]
 
 
 @pytest.mark.parametrize("stop_after", ["sightings", "pairs"])
@@ -123,7 +141,7 @@ def test_each_alert_is_raised_once(lake, inbox):
     whole = Extract(lake.spark, inbox.source)
 
     def alerts(silver):
-        return monitors.high_risk_alerts(silver, whole.customers, whole.branches)
+        return high_risk_alerts(silver, whole.customers, whole.branches)
 
     table = lake.table("alerts", alerts(whole.silver).schema)
     inbox.feed(lambda: [table.stream_writer(alerts(inbox.stream(SILVER)))])

@@ -54,7 +54,8 @@ def test_a_range_read_opens_only_its_own_folders(spark, lake):
 def test_a_filter_on_run_hour_prunes_folders(spark, lake):
     lake.silver.overwrite(silver_of(spark, record(1)))
     plan = physical_plan(lake.silver.read().where(F.col("run_hour") > timestamp(T0)))
-    assert "make_timestamp" in next(line for line in plan.splitlines() if "PartitionFilters" in line)
+    (pruning,) = (line for line in plan.splitlines() if "PartitionFilters" in line)
+    assert "make_timestamp" in pruning
 
 
 def test_replacing_empties_folders_without_rows_and_spares_the_others(spark, table):
@@ -80,7 +81,7 @@ def test_upsert_matches_null_keys_and_rewrites_only_touched_folders(spark, table
 
 def test_a_stop_while_staging_changes_nothing(table):
     doubled = table.read().withColumn("v", F.col("v") * 2)
-    with failing(Folder, "mark", lambda _, name, *note: name == "_READY"), pytest.raises(Stopped):
+    with failing(Folder, "mark", lambda _, name, *note: name == "_STAGED"), pytest.raises(Stopped):
         Updater(table).rewrite(doubled, table.folders(), "double")
     assert not Updater(table).has_applied("double")
     assert column(table.read(), "v") == [10, 20, 30]
@@ -99,6 +100,22 @@ def test_a_stop_while_copying_is_repaired_by_the_next_update(table):
     assert column(Updater(table).table.read(), "v") == [40, 60]
 
 
+@pytest.mark.parametrize(
+    ("stop", "kept"),
+    [
+        (lambda: failing(Table, "replace_folders", after=True), []),
+        (lambda: failing(Folder, "mark", lambda _, name, *note: name == "_SETTLED"), [40]),
+    ],
+    ids=["before_the_step_is_recorded", "after_it"],
+)
+def test_a_stopped_first_write_counts_only_if_its_step_was_recorded(spark, table, stop, kept):
+    rows = frame(spark, [(at(days=2), 1, 40)], SCHEMA)
+    with stop(), pytest.raises(Stopped):
+        Updater(table).rewrite(rows, table.folders_of(rows), "add")
+    assert Updater(table).has_applied("add") == bool(kept)
+    assert column(table.read(), "v") == [10, 20, 30, *kept]
+
+
 def test_readers_see_only_builds_that_passed(spark, tmp_path):
     live = PublishedTable(spark, tmp_path / "live", "id bigint")
     assert not live.publish(spark.range(1), audit=lambda _: False)

@@ -14,6 +14,7 @@ from txnlake.jobs import gates, gold, incremental, maintenance
 from txnlake.jobs.bronze import land_files
 from txnlake.jobs.hourly_run import run_hours
 from txnlake.jobs.silver import load_file, load_hours, load_unfinished
+from txnlake.plans.column_tests import DECLARED_TESTS, INTEGRITY_TESTS
 from txnlake.plans.facts import EXECUTIVE_KPIS, FACTS
 from txnlake.plans.gates import schedule_of
 from txnlake.plans.staging import current_copies
@@ -21,7 +22,7 @@ from txnlake.queries.catalog import QUERIES
 from txnlake.session import build_session
 from txnlake.settings import LOOKBACK, Lateness, RetryPolicy, SilverRules
 from txnlake.sources.drop_folder import DropFolder
-from txnlake.sources.lake import Lake
+from txnlake.sources.lake import Lake, both_layers
 from txnlake.sources.landed import parse_landed
 from txnlake.streaming.ingest import ingest_files
 from txnlake.streaming.runner import drain
@@ -65,6 +66,11 @@ def _schedule(args: Namespace) -> list[datetime]:
     return hours_through(args.first, args.last or args.first)
 
 
+def _span(args: Namespace) -> tuple[datetime, datetime]:
+    """The start of the first hour and the end of the last one."""
+    return args.first, (args.last or args.first) + HOUR
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Take an hour, or a range of hours, from the drop folder to tested gold."""
     update_gold = gold.StarSchema.append if args.append else gold.StarSchema.rebuild
@@ -95,14 +101,24 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild silver and dead letters for a range of landed hours."""
-    lake, hours = Lake(spark, args.lake), _schedule(args)
-    bronze = parse_landed(lake.bronze.read_between(hours[0], hours[-1] + HOUR))
+    lake = Lake(spark, args.lake)
+    bronze = parse_landed(lake.bronze.read_between(*_span(args)))
     if args.attempt is None:
         load_hours(lake, bronze, _rules(args))
     else:
         load_unfinished(lake, bronze, args.attempt, _rules(args), _retry(args))
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Check that silver and dead letters hold all that some landed hours call for."""
+    lake, span = Lake(spark, args.lake), _span(args)
+    bronze = parse_landed(lake.bronze.read_between(*span))
+    layers = both_layers(lake.silver.read_between(*span), lake.dead_letters.read_between(*span))
+    result = gates.check_balance(bronze, layers, _rules(args).lateness)
+    result.report.sort("run_hour").show(100, truncate=False)
+    result.enforce()
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Load each file of the drop folder into silver once, as it appears."""
     writer = ingest_files(Lake(spark, args.lake), DropFolder(spark, args.drop_folder), _rules(args))
@@ -123,7 +139,8 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
 def _test(spark: SparkSession, args: Namespace) -> None:
     """Run the column tests over staging and gold."""
     lake = Lake(spark, args.lake)
-    result = gold.StarSchema(lake, lake.silver.read(), args.now).test()
+    suite = INTEGRITY_TESTS if args.integrity else DECLARED_TESTS
+    result = gold.StarSchema(lake, lake.silver.read(), args.now).test(suite)
     result.report.show(100, truncate=False)
     result.enforce()
 
@@ -164,8 +181,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _release(spark: SparkSession, args: Namespace) -> None:
     """Release the dead letters of some run hours into silver and restate the KPIs."""
-    lake, hours = Lake(spark, args.lake), _schedule(args)
-    letters = lake.dead_letters.read_between(hours[0], hours[-1] + HOUR)
+    lake = Lake(spark, args.lake)
+    letters = lake.dead_letters.read_between(*_span(args))
     kpis = incremental.fact_table(lake, EXECUTIVE_KPIS)
     maintenance.release_dead_letters(lake.silver, kpis, letters)
 
@@ -240,11 +257,14 @@ def _parser() -> ArgumentParser:
     backfill = command("backfill", _backfill, *loading, _retry_options, _range_arguments)
     backfill.add_argument("--attempt", type=int, help="skip hours that earlier attempts finished")
 
+    command("reconcile", _reconcile, *loading, _range_arguments)
+
     stream = command("stream", _stream, *loading, _drop_folder_argument)
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running at this pace")
 
     command("gold", _gold, _lake_option, _now_option)
-    command("test", _test, _lake_option, _now_option)
+    test = command("test", _test, _lake_option, _now_option)
+    test.add_argument("--integrity", action="store_true", help="test types and foreign keys")
 
     fact = command("fact", _fact, _lake_option, _now_option)
     fact.add_argument("fact", choices=FACTS)

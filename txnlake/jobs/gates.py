@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from txnlake.plans import gates
 from txnlake.plans.column_tests import DECLARED_TESTS, Suite, run_column_tests
-from txnlake.settings import Freshness
+from txnlake.settings import Freshness, Lateness
 from txnlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -56,7 +56,17 @@ def check_silver_rows(schedule: DataFrame, silver: DataFrame) -> GateResult:
     return _evaluate(report, "NOT passed", "run {run_hour} produced no silver rows")
 
 
-def check_freshness(silver: DataFrame, now: datetime, limits: Freshness = Freshness()) -> GateResult:
+def check_balance(
+    bronze: DataFrame, layers: DataFrame, limits: Lateness = Lateness()
+) -> GateResult:
+    """Fails each hour whose stored rows or money are not those that its bronze rows call for."""
+    report = gates.reconciliation(bronze, layers, limits)
+    return _evaluate(report, "NOT balanced", "run {run_hour} does not balance with bronze")
+
+
+def check_freshness(
+    silver: DataFrame, now: datetime, limits: Freshness = Freshness()
+) -> GateResult:
     """Fails once silver is older than the error limit; a warning shows in the report only."""
     report = gates.freshness(silver, now, limits)
     return _evaluate(report, "status = 'error'", "silver is stale: newest is {max_received_time}")
@@ -65,4 +75,5 @@ def check_freshness(silver: DataFrame, now: datetime, limits: Freshness = Freshn
 def check_columns(models: Mapping[str, DataFrame], suite: Suite = DECLARED_TESTS) -> GateResult:
     """Runs every column test of the given models, and fails those that find something."""
     report = run_column_tests(models, suite)
-    return _evaluate(report, "NOT passed", "{model}.{column_name} fails {test_name} {failures} times")
+    message = "{model}.{column_name} fails {test_name} {failures} times"
+    return _evaluate(report, "NOT passed", message)

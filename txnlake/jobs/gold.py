@@ -15,6 +15,7 @@ from txnlake.jobs.gates import GateResult, check_columns
 from txnlake.jobs.incremental import append_above_mark, fact_table, refresh_lookback
 from txnlake.operators.joins import union_all, without_keys
 from txnlake.plans import dimensions
+from txnlake.plans.column_tests import DECLARED_TESTS, Suite
 from txnlake.plans.facts import DAILY_CUSTOMERS, FACTS, HOURLY, Fact
 from txnlake.plans.silver_audits import publication_blockers
 from txnlake.plans.staging import staging_views
@@ -62,11 +63,12 @@ class StarSchema:
         """
         steps = self._overwrites()
         for fact in (HOURLY, DAILY_CUSTOMERS):
-            steps[fact.name] = partial(append_above_mark, self.tables[fact.name], fact, self._silver)
+            table = self.tables[fact.name]
+            steps[fact.name] = partial(append_above_mark, table, fact, self._silver)
         run_together(self._spark, steps.values())
 
     def refresh(self, now: datetime, lookback: timedelta) -> None:
-        """Update the tables from the runs within the lookback, at a cost that history does not raise.
+        """Update the tables from the runs within the lookback, without reading older ones.
 
         The facts' recent periods are recomputed, and the dimensions gain the rows they lack.
         """
@@ -94,8 +96,9 @@ class StarSchema:
         for name, rows in self.relations().items():
             rows.createOrReplaceTempView(name)
 
-    def test(self) -> GateResult:
-        return check_columns(self.relations())
+    def test(self, suite: Suite = DECLARED_TESTS) -> GateResult:
+        """Run column tests over the staging views and the tables as they are stored."""
+        return check_columns(self.relations(), suite)
 
     def reconciliation(self) -> DataFrame:
         """Each stored table's row count, and the two totals on which the facts must agree."""
@@ -126,7 +129,7 @@ class Publication:
 
 def live_table(lake: Lake, fact: Fact) -> PublishedTable:
     """The version of a fact under ``live/``, which changes only through ``publish_fact``."""
-    return PublishedTable(lake.spark, lake.path_of(f"live/{fact.name}"), fact_table(lake, fact).schema)
+    return PublishedTable(lake.spark, lake.path_of(f"live/{fact.name}"), fact.schema)
 
 
 def publish_fact(live: PublishedTable, fact: Fact, silver: DataFrame) -> Publication:

@@ -22,9 +22,7 @@ from txnlake.sources.updater import Updater
 
 def fact_table(lake: Lake, fact: Fact, *, with_load_no: bool = False) -> Table:
     """A fact's table under ``gold/``. ``upsert_new_runs`` needs it ``with_load_no``."""
-    schema = fact.build(lake.silver.no_rows()).schema
-    if with_load_no:
-        schema = schema.add("load_no", "integer")
+    schema = f"{fact.schema}, load_no int" if with_load_no else fact.schema
     layout = CalendarLayout(fact.period_column, fact.folder_grain)
     return lake.table(f"gold/{fact.name}", schema, layout)
 
@@ -64,7 +62,7 @@ def upsert_new_runs(table: Table, fact: Fact, silver: DataFrame, load_no: int) -
     updater, step = Updater(table), f"load-{load_no}"
     if updater.has_applied(step):
         return
-    claims = Table(table.spark, table.root.path_of("_loads/runs"), "step string, run_hour timestamp_ntz")
+    claims = table.side_table("_loads/runs", "step string, run_hour timestamp_ntz")
     applied = set(updater.applied_steps())
     taken = {claim.run_hour for claim in claims.read().collect() if claim.step in applied}
     new_rows = silver.where(~is_among("run_hour", taken))
@@ -77,7 +75,7 @@ def upsert_new_runs(table: Table, fact: Fact, silver: DataFrame, load_no: int) -
 def refresh_lookback(
     table: Table, fact: Fact, silver: DataFrame, now: datetime, lookback: timedelta = LOOKBACK
 ) -> None:
-    """Write anew every period that starts at or after ``now - lookback``; older ones stay closed."""
+    """Write anew every period from ``now - lookback`` on; older ones stay closed."""
     start = now - lookback
     start += (datetime.min - start) % fact.period
     updater = Updater(table)
@@ -100,18 +98,17 @@ def _postdated_totals(table: Table, fact: Fact, silver: DataFrame, start: dateti
     a scan of all history, these totals are carried from one refresh to the next, and only the runs
     that left the lookback in between are read.
     """
-    carried = table.root.child("_postdated")
-    snapshots = [marker.split("/")[0] for marker in carried.glob("*/_SUCCESS")]
+    snapshots = [marker.split("/")[1] for marker in table.root.glob("_postdated/*/_SUCCESS")]
     scan_from, known = datetime.min, table.no_rows()
     if snapshots:
         last_start = datetime.fromisoformat(snapshots[-1].split("_")[1])
         if last_start <= start:
             scan_from = last_start
-            known = Table(table.spark, carried.path_of(snapshots[-1]), table.schema).read()
+            known = table.side_table(f"_postdated/{snapshots[-1]}", table.schema).read()
 
     run_hour = F.col("run_hour")
     closing = silver.where((run_hour >= timestamp(scan_from)) & (run_hour < timestamp(start)))
     totals = fact.combine(known.unionByName(fact.build(closing)))
     name = f"{len(snapshots):010d}_{start.isoformat(timespec='hours')}"
-    snapshot = Table(table.spark, carried.path_of(name), table.schema)
+    snapshot = table.side_table(f"_postdated/{name}", table.schema)
     return snapshot.overwrite(totals.where(F.col(fact.period_column) >= timestamp(start))).read()

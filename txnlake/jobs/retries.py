@@ -18,6 +18,7 @@ def with_retries(name: str, step: Callable[[], Result], policy: RetryPolicy) ->
         try:
             return step()
         except Exception:
-            log.warning("%s failed on try %d; next in %s", name, attempt, policy.delay, exc_info=True)
+            message = "%s failed on try %d; trying again in %s"
+            log.warning(message, name, attempt, policy.delay, exc_info=True)
             time.sleep(policy.delay.total_seconds())
     return step()

@@ -75,7 +75,7 @@ class SilverLoad:
 def prepare_load(
     bronze: DataFrame, rules: SilverRules = SilverRules(), hours: Iterable[datetime] = ()
 ) -> Iterator[SilverLoad]:
-    """Read and deduplicate ``bronze`` once. The load covers its run hours and those in ``hours``."""
+    """Read and deduplicate ``bronze`` once, for a load of its run hours and of ``hours``."""
     bronze = bronze.select(BRONZE_SCHEMA.names)
     with cached(silver.resolve_copies(bronze)) as resolved:
         yield SilverLoad(bronze, resolved, rules, hours)

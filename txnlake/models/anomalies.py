@@ -62,7 +62,9 @@ def score_transactions(silver: DataFrame) -> DataFrame:
         "AMOUNT_AMONG_PEERS": F.col("peer_z") ** 2 / 4,
         "TIME_OF_DAY": F.col("timing_surprise"),
     }
-    weighed = [F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in reasons.items()]
+    weighed = [
+        F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in reasons.items()
+    ]
     scored = _with_evidence(silver).select(
         *_SHOWN,
         "account_z",

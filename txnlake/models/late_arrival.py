@@ -15,6 +15,8 @@ from txnlake.settings import Lateness
 
 # The precision of a Gaussian prior on each effect: a branch needs evidence to stand out.
 _PRIOR_PRECISION = 3.0
+# Enough hashed slots that a few hundred branches, regions and hours rarely share one.
+_SLOTS = 1 << 15
 
 
 def _traits() -> dict[str, Column]:
@@ -29,7 +31,9 @@ def _traits() -> dict[str, Column]:
     return {name: value.cast("string") for name, value in traits.items()}
 
 
-def score_arrivals(history: DataFrame, bronze: DataFrame, limits: Lateness = Lateness()) -> DataFrame:
+def score_arrivals(
+    history: DataFrame, bronze: DataFrame, limits: Lateness = Lateness()
+) -> DataFrame:
     """``late_score`` for each raw row with an id and both times, beside the outcome ``is_late``.
 
     The logistic model learns from ``history`` alone. That is first counted per combination of
@@ -46,7 +50,7 @@ def score_arrivals(history: DataFrame, bronze: DataFrame, limits: Lateness = Lat
         if len(rows_by_label) < 2:
             score = F.lit((rows_by_label.get(1.0, 0) + 1) / (rows + 2))
         else:
-            hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=1 << 15)
+            hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_SLOTS)
             regression = LogisticRegression(
                 weightCol="count", regParam=_PRIOR_PRECISION / rows, standardization=False, tol=1e-4
             )

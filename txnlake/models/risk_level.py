@@ -42,7 +42,8 @@ def _fit(training: DataFrame) -> Column:
     if high in (0, rated):
         return F.lit((high + 1) / (rated + 2))
     examples = training.select(
-        array_to_vector("behaviour").alias("features"), F.col("is_high").cast("double").alias("label")
+        array_to_vector("behaviour").alias("features"),
+        F.col("is_high").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=5 / rated, maxIter=50, tol=1e-4).fit(examples)
     # The last digits depend on the order in which tasks finish; dropping them makes reruns agree.

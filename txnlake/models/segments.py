@@ -47,9 +47,8 @@ def segment_customers(silver: DataFrame, segments: int = 5, starts: int = 3) ->
         return customers.withColumn("segment", F.lit(0))
 
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = [
-        partial(KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit, points)
-        for seed in range(starts)
-    ]
-    best = min(run_together(silver.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    kmeans = KMeans(k=segments, maxIter=100, tol=0.01, predictionCol="segment")
+    fits = [partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(starts)]
+    models = run_together(silver.sparkSession, fits)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

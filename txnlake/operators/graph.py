@@ -69,9 +69,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame, task_links: int = 200_
     """
     marked = sources.select("member", F.lit(True).alias("is_source"))
     members = components(links).join(marked, "member", "left").fillna(False, ["is_source"])
-    labelled = materialize(
-        lookup(_on_shared_hubs(links).drop("low"), materialize(members, "members"), ["member"]), "links"
-    )
+    shared = _on_shared_hubs(links).drop("low")
+    labelled = materialize(lookup(shared, materialize(members, "members"), ["member"]), "links")
     seeded = (
         labelled.groupBy("component")
         .agg((F.count("*") <= task_links).alias("fits"), F.max("is_source").alias("seeded"))
@@ -82,7 +81,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame, task_links: int = 200_
     tasks = max(labelled.count() // task_links, links.sparkSession.sparkContext.defaultParallelism)
     reached = _search_in_tasks(searched.where("fits"), tasks)
     if not seeded.where("NOT fits").isEmpty():
-        reached = reached.unionByName(_search_by_hop(materialize(searched.where("NOT fits"), "links")))
+        oversized = materialize(searched.where("NOT fits"), "links")
+        reached = reached.unionByName(_search_by_hop(oversized))
     themselves = sources.select("member", F.col("member").alias("source"), F.lit(0).alias("hops"))
     return themselves.unionByName(reached.where("hops > 0"))
 

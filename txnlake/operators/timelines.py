@@ -1,6 +1,6 @@
 """Operators along each key's time axis. Fixed time cells keep a busy key out of a single task."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,7 +32,7 @@ def trailing_counts(rows: DataFrame, key: str, time: str, window: timedelta) ->
 
 
 def occupied_cells(
-    rows: DataFrame, key: str, time: str, width: timedelta, *totals: Column
+    rows: DataFrame, keys: Sequence[str], time: str, width: timedelta, *totals: Column
 ) -> DataFrame:
     """Per key and time cell with rows: ``span_start``, ``span_end`` and the given aggregates.
 
@@ -40,7 +40,7 @@ def occupied_cells(
     cells. However many rows a key has, it has at most one cell per ``width`` of calendar time.
     """
     return (
-        rows.groupBy(key, ticks(time, width).alias("_cell"))
+        rows.groupBy(*keys, ticks(time, width).alias("_cell"))
         .agg(F.min(time).alias("span_start"), F.max(time).alias("span_end"), *totals)
         .drop("_cell")
     )
@@ -50,7 +50,7 @@ def silences(rows: DataFrame, key: str, time: str, longer_than: timedelta) -> Da
     """Per key, consecutive times ``gap_start`` and ``gap_end`` more than ``longer_than`` apart."""
     timeline = Window.partitionBy(key).orderBy("span_start")
     return (
-        occupied_cells(rows, key, time, longer_than)
+        occupied_cells(rows, [key], time, longer_than)
         .select(
             key,
             F.lag("span_end").over(timeline).alias("gap_start"),
@@ -60,19 +60,19 @@ def silences(rows: DataFrame, key: str, time: str, longer_than: timedelta) -> Da
     )
 
 
-def merge_spans(spans: DataFrame, key: str, gap: timedelta, totals: Totals) -> DataFrame:
+def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, totals: Totals) -> DataFrame:
     """Join a key's spans that overlap or lie less than ``gap`` apart.
 
     ``totals`` maps each further column to the aggregate that combines it. Merged spans can be
     merged again with new ones, in any order, with the same outcome.
     """
-    timeline = Window.partitionBy(key).orderBy("span_start", "span_end")
+    timeline = Window.partitionBy(*keys).orderBy("span_start", "span_end")
     reach = F.max("span_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("span_start") - reach < gap, 0).otherwise(1)
     return (
         spans.withColumn("_opens", opens)
         .withColumn("_span", F.sum("_opens").over(timeline))
-        .groupBy(key, "_span")
+        .groupBy(*keys, "_span")
         .agg(
             F.min("span_start").alias("span_start"),
             F.max("span_end").alias("span_end"),

@@ -58,6 +58,7 @@ def daily_positions(silver: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("transaction_type") == kind, to_cents("amount")).otherwise(0))
 
     to_date = Window.partitionBy("account_number").orderBy("position_date")
+    net_cents = F.sum(F.col("credits") - F.col("debits")).over(to_date)
     return (
         _postings(silver, "amount", "transaction_type")
         .groupBy("account_number", F.to_date("event_time").alias("position_date"))
@@ -67,7 +68,7 @@ def daily_positions(silver: DataFrame) -> DataFrame:
             "position_date",
             from_cents("credits").alias("total_credits"),
             from_cents("debits").alias("total_debits"),
-            from_cents(F.sum(F.col("credits") - F.col("debits")).over(to_date)).alias("running_net"),
+            from_cents(net_cents).alias("running_net"),
         )
     )
 
@@ -91,11 +92,10 @@ def unusual_days(
         .orderBy(day_number("summary_date"))
         .rangeBetween(-history_days, -1)
     )
-    active, usual = F.col("baseline_days"), F.col("baseline_cents")
+    baseline = {"baseline_days": F.count("*"), "baseline_cents": F.sum("cents")}
+    active, usual = map(F.col, baseline)
     return (
-        days.withColumns(
-            {"baseline_days": F.count("*").over(history), "baseline_cents": F.sum("cents").over(history)}
-        )
+        days.withColumns({name: total.over(history) for name, total in baseline.items()})
         .where((active >= min_active_days) & (F.col("cents") * active > usual * factor))
         .select(
             "summary_date",

@@ -2,22 +2,27 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.joins import union_all
-from txnlake.schema import RECORD_STATUSES
+from txnlake.schema import RECORD_STATUSES, TRANSACTION_TYPES
 
 
 @dataclass(frozen=True)
 class Expect:
-    """What must hold for a column. Nulls pass the ``unique`` and the ``accepted`` test."""
+    """What must hold for a column. Nulls pass every test but ``not_null``.
+
+    ``references`` names, as ``model.column``, the parent in which each value must occur.
+    """
 
     column: str
     not_null: bool = True
     unique: bool = False
     accepted: Sequence[str] = ()
+    references: str | None = None
 
     @property
     def needs_grouping(self) -> bool:
@@ -47,6 +52,26 @@ DECLARED_TESTS: Suite = {
     "fct_executive_kpi_daily": [Expect("kpi_date"), Expect("region")],
 }
 
+# Stricter tests, which the hourly run leaves out: transaction types and every foreign key.
+INTEGRITY_TESTS: Suite = {
+    "stg_transactions": [
+        Expect("transaction_type", not_null=False, accepted=TRANSACTION_TYPES),
+        Expect("customer_id", not_null=False, references="dim_customers.customer_id"),
+        Expect("branch_id", not_null=False, references="dim_branches.branch_id"),
+    ],
+    "fct_transactions_hourly": [
+        Expect("transaction_hour", not_null=False, references="dim_date.date_day"),
+    ],
+    "fct_transactions_daily": [
+        Expect("transaction_date", not_null=False, references="dim_date.date_day"),
+        Expect("customer_id", not_null=False, references="dim_customers.customer_id"),
+    ],
+    "fct_executive_kpi_daily": [
+        Expect("kpi_date", not_null=False, references="dim_date.date_day"),
+        Expect("region", not_null=False, references="dim_branches.region"),
+    ],
+}
+
 
 def run_column_tests(models: Mapping[str, DataFrame], suite: Suite = DECLARED_TESTS) -> DataFrame:
     """One row per test of the given models. A failing test never keeps another from running.
@@ -56,10 +81,13 @@ def run_column_tests(models: Mapping[str, DataFrame], suite: Suite = DECLARED_TE
     """
     scans = []
     for name, rows in models.items():
-        grouped = [expect for expect in suite[name] if expect.needs_grouping]
-        plain = [expect for expect in suite[name] if not expect.needs_grouping]
-        scans.append(_scan(name, rows, grouped[:1] + plain))
+        expectations = suite.get(name, ())
+        grouped = [expect for expect in expectations if expect.needs_grouping]
+        plain = [expect for expect in expectations if expect.not_null and not expect.needs_grouping]
+        if grouped or plain:
+            scans.append(_scan(name, rows, grouped[:1] + plain))
         scans.extend(_scan(name, rows, [expect]) for expect in grouped[1:])
+        scans.extend(_orphans(name, expect, models) for expect in expectations if expect.references)
     return union_all(scans).withColumn("passed", F.col("failures") == 0)
 
 
@@ -69,15 +97,7 @@ def _scan(model: str, rows: DataFrame, expectations: Sequence[Expect]) -> DataFr
     nulls = [F.count_if(F.isnull(e.column)).alias(f"_nulls_{e.column}") for e in expectations]
     groups = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *nulls)
 
-    def outcome(column: str, test: str, failures: Column) -> Column:
-        return F.struct(
-            F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"),
-            F.lit(test).alias("test_name"),
-            F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows_checked"),
-            F.coalesce(failures, F.lit(0)).alias("failures"),
-        )
-
+    outcome = partial(_outcome, model)
     outcomes = []
     for expect in expectations:
         name, value = expect.column, F.col(expect.column)
@@ -92,6 +112,29 @@ def _scan(model: str, rows: DataFrame, expectations: Sequence[Expect]) -> DataFr
     return groups.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def _orphans(model: str, expect: Expect, models: Mapping[str, DataFrame]) -> DataFrame:
+    """Test a reference. Values take the parent's type, so a time is looked up by its day."""
+    parent_model, parent_column = expect.references.split(".")
+    parents = models[parent_model].select(F.col(parent_column).alias("parent")).distinct()
+    value = F.col(expect.column).cast(parents.schema["parent"].dataType)
+    used = models[model].groupBy(value.alias("value")).agg(F.count("*").alias("_rows"))
+    looked_up = used.join(parents, F.col("value") == F.col("parent"), "left")
+    orphans = F.count_if(F.isnotnull("value") & F.isnull("parent"))
+    outcome = _outcome(model, expect.column, "relationships", orphans)
+    return looked_up.agg(outcome.alias("outcome")).select("outcome.*")
+
+
+def _outcome(model: str, column: str, test: str, failures: Column) -> Column:
+    """Aggregate: a row of the report, over groups that carry their size as ``_rows``."""
+    return F.struct(
+        F.lit(model).alias("model"),
+        F.lit(column).alias("column_name"),
+        F.lit(test).alias("test_name"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows_checked"),
+        F.coalesce(failures, F.lit(0)).alias("failures"),
+    )
+
+
 def repeated_keys(models: Mapping[str, DataFrame], suite: Suite = DECLARED_TESTS) -> DataFrame:
     """The values that fail the ``unique`` tests of models whose keys share a type."""
     return union_all(

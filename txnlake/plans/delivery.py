@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from txnlake.functions.lateness import status_of
 from txnlake.functions.money import money_sum
 from txnlake.functions.times import HOUR, day_number, ticks
+from txnlake.operators.joins import lookup
 from txnlake.operators.percentiles import exact_percentiles
 from txnlake.operators.sliced_window import SlicedWindow
 from txnlake.operators.timelines import silences
 from txnlake.plans.staging import counted, current_copies
 from txnlake.schema import DEAD_LETTER, LATE, NORMAL, SILVER_LAYER
 from txnlake.settings import Freshness, Lateness
+from txnlake.sources.scratch import materialize
 
 
 def branch_service_levels(
@@ -71,7 +73,7 @@ def lookback_capture(
 
 
 def open_dead_letters(dead_letters: DataFrame, silver: DataFrame, *columns: str) -> DataFrame:
-    """The latest dead letter, and its ``copies``, of each transaction that silver does not count."""
+    """The latest dead letter, with its ``copies``, of each id that silver does not count."""
     latest = current_copies(dead_letters, *columns, count_as="copies")
     return latest.join(counted(silver), "transaction_id", "left_anti")
 
@@ -97,11 +99,11 @@ def feed_gaps(layers: DataFrame, limits: Freshness = Freshness()) -> DataFrame:
     start, end = F.col("gap_start"), F.col("gap_end")
     event, received = F.col("event_time"), F.col("received_time")
 
-    gaps = silences(rows, "branch_id", "received_time", limits.warn_after)
+    gaps = materialize(silences(rows, "branch_id", "received_time", limits.warn_after), "gaps")
     gap_days = gaps.withColumn("day", F.explode(F.sequence(day_number(start), day_number(end))))
+    dated = rows.select("branch_id", event, received, day_number(event).alias("day"))
     backlog = (
-        rows.withColumn("day", day_number(event))
-        .join(gap_days, ["branch_id", "day"])
+        lookup(dated, gap_days, ["branch_id", "day"], "inner")
         .where((start < event) & (event < end) & (end <= received))
         .groupBy("branch_id", "gap_start")
         .count()

@@ -11,6 +11,7 @@ from txnlake.operators.latest import greatest_per_key
 from txnlake.operators.sliced_window import SlicedWindow
 from txnlake.plans.staging import stg_branches, stg_customers
 from txnlake.settings import Calendar
+from txnlake.sources.scratch import materialize
 
 # English day names, indexed by day_of_week.
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
@@ -67,17 +68,20 @@ def current_branches(silver: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def customer_history(silver: DataFrame) -> DataFrame:
-    """Numbered versions of each customer's name and region, each valid until the next one starts."""
+    """Numbered versions of each customer's name and region, each valid until the next."""
     timeline = SlicedWindow(["customer_id"], ["event_time", "run_hour", "transaction_id"])
     sightings = timeline.slice(
         silver.where(F.col("customer_id").isNotNull()).select(
             *timeline.keys, *timeline.order, F.struct("customer_name", "region").alias("state")
         )
     )
-    changes = timeline.annotate(sightings, previous={"state_before": "state"}).where(
-        ~F.col("state").eqNullSafe(F.col("state_before"))
+    compared = timeline.annotate(sightings, previous={"state_before": "state"})
+    changes = compared.where(~F.col("state").eqNullSafe(F.col("state_before")))
+    versions = timeline.annotate(
+        materialize(changes.drop("state_before"), "changes"),
+        position="version_no",
+        following={"valid_to": "event_time"},
     )
-    versions = timeline.annotate(changes, position="version_no", following={"valid_to": "event_time"})
     return versions.select(
         "customer_id",
         "version_no",
@@ -88,7 +92,9 @@ def customer_history(silver: DataFrame) -> DataFrame:
     )
 
 
-def join_calendar(rows: DataFrame, time: str, how: str, calendar: Calendar = Calendar()) -> DataFrame:
+def join_calendar(
+    rows: DataFrame, time: str, how: str, calendar: Calendar = Calendar()
+) -> DataFrame:
     """Join the date dimension on the day of ``time``. Its size is fixed, so it is broadcast."""
     days = F.broadcast(dim_date(rows.sparkSession, calendar))
     return rows.join(days, F.to_date(time) == F.col("date_day"), how)

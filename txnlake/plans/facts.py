@@ -17,11 +17,8 @@ _COMBINED_BY_MAXIMUM = ("max_amount", "load_no")
 
 
 def _volume(total: str, mean: str) -> list[Column]:
-    return [
-        F.count("*").alias("total_transactions"),
-        money_sum("amount").alias(total),
-        (money_sum("amount") / F.count("*")).alias(mean),
-    ]
+    rows, amount = F.count("*"), money_sum("amount")
+    return [rows.alias("total_transactions"), amount.alias(total), (amount / rows).alias(mean)]
 
 
 def _debits_and_credits() -> list[Column]:
@@ -73,6 +70,7 @@ class Fact:
 
     name: str
     build: Callable[[DataFrame], DataFrame]
+    schema: str
     keys: tuple[str, ...]
     period: timedelta
     folder_grain: str
@@ -100,6 +98,10 @@ class Fact:
 HOURLY = Fact(
     name="fct_transactions_hourly",
     build=hourly_totals,
+    schema=(
+        "transaction_hour timestamp_ntz, total_transactions bigint, total_amount double, "
+        "avg_amount double, total_debits double, total_credits double, late_records bigint"
+    ),
     keys=("transaction_hour",),
     period=HOUR,
     folder_grain="month",
@@ -107,6 +109,10 @@ HOURLY = Fact(
 DAILY_CUSTOMERS = Fact(
     name="fct_transactions_daily",
     build=daily_customer_totals,
+    schema=(
+        "transaction_date timestamp_ntz, customer_id bigint, total_transactions bigint, "
+        "total_amount double, avg_amount double, max_amount double, late_count bigint"
+    ),
     keys=("transaction_date", "customer_id"),
     period=DAY,
     folder_grain="day",
@@ -114,6 +120,10 @@ DAILY_CUSTOMERS = Fact(
 EXECUTIVE_KPIS = Fact(
     name="fct_executive_kpi_daily",
     build=executive_kpis,
+    schema=(
+        "kpi_date timestamp_ntz, region string, total_transactions bigint, total_revenue double, "
+        "avg_transaction_value double, total_debits double, total_credits double"
+    ),
     keys=("kpi_date", "region"),
     period=DAY,
     folder_grain="month",

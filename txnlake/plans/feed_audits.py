@@ -5,8 +5,12 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.functions.columns import all_of
+from txnlake.functions.times import MICROSECOND, ticks
+from txnlake.operators.joins import lookup
 from txnlake.schema import RAW_COLUMNS, RAW_SCHEMA, REQUIRED_COLUMNS
 from txnlake.sources.csv_feed import has_wrong_field_count, split_lines, typed_value
+from txnlake.sources.scratch import materialize
 
 
 def header_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -58,45 +62,65 @@ def offending_lines(lines: DataFrame) -> DataFrame:
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:
-    """Per run day and raw column: rows, missing values and exact distinct values."""
+    """Per run day and raw column: rows, missing values and exact distinct values.
+
+    Each cell becomes a narrow row with one slot per type. Equal cells are counted before the
+    shuffle, which then spreads the values of even a single column and day over all tasks.
+    """
+    numbers = {name: F.col(name) for name in ("transaction_id", "customer_id", "branch_id")}
+    numbers |= {name: ticks(name, MICROSECOND) for name in ("event_time", "received_time")}
     # NaN counts as missing, and adding zero turns -0.0 into 0.0.
-    amount = F.when(~F.isnan("amount"), F.col("amount") + 0.0)
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("missing_count"),
-            F.count_distinct(name).alias("distinct_count"),
-        )
-        for name in RAW_COLUMNS
+    amounts = {"amount": F.when(~F.isnan("amount"), F.col("amount") + 0.0)}
+    texts = {name: F.col(name) for name in RAW_COLUMNS if name not in numbers | amounts}
+    slots = {"number": numbers, "money": amounts, "text": texts}
+
+    cells = [
+        value
+        for place, name in enumerate(RAW_COLUMNS)
+        for value in (F.lit(place), *(slot.get(name, F.lit(None)) for slot in slots.values()))
     ]
+    missing = all_of(map(F.isnull, slots))
     failed = F.col("column_name").isin(*REQUIRED_COLUMNS) & (F.col("missing_count") > 0)
     return (
-        bronze.withColumn("amount", amount)
-        .groupBy(F.to_date("run_hour").alias("run_date"))
-        .agg(F.array(*profiles).alias("profiles"))
-        .select("run_date", F.inline("profiles"))
+        bronze.select(
+            F.to_date("run_hour").alias("run_date"),
+            F.stack(F.lit(len(RAW_COLUMNS)), *cells).alias("place", *slots),
+        )
+        .groupBy("run_date", "place", *slots)
+        .count()
+        .groupBy("run_date", F.lit(list(RAW_COLUMNS))[F.col("place")].alias("column_name"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(missing, F.col("count")).otherwise(0)).alias("missing_count"),
+            F.count_if(~missing).alias("distinct_count"),
+        )
         .withColumn("passed", ~failed)
     )
 
 
 def resent_transactions(bronze: DataFrame) -> DataFrame:
-    """Transactions that came more than once, with the columns in which their copies disagree."""
+    """Transactions that came more than once, with the columns in which their copies disagree.
+
+    Most ids come once. They are told apart by the id column alone, so that the comparison of
+    texts, which needs a sort, sees only the copies.
+    """
 
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
+    ids = bronze.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").count()
+    resent = materialize(ids.where("count > 1").select("transaction_id"), "resent")
     compared = [name for name in RAW_COLUMNS if name not in ("transaction_id", "received_time")]
     differing = F.concat_ws(",", *(F.when(varies(name), name) for name in compared))
     return (
-        bronze.where(F.col("transaction_id").isNotNull())
+        lookup(bronze, resent, ["transaction_id"], "inner")
         .groupBy("transaction_id")
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct("run_hour").alias("file_count"),
+            # The set holds run hours, so it is bounded by time and not by the number of copies.
+            F.size(F.collect_set("run_hour")).cast("bigint").alias("file_count"),
             F.min("received_time").alias("first_received"),
             F.max("received_time").alias("last_received"),
             differing.alias("differing_columns"),
         )
-        .where("copies > 1")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from txnlake.functions.money import from_cents, money_sum, to_cents
 from txnlake.functions.times import HOUR, day_number, day_start, each_hour, hour_start
 from txnlake.operators.joins import lookup
-from txnlake.plans.dimensions import join_calendar
+from txnlake.plans.dimensions import dim_date, join_calendar
 from txnlake.plans.staging import counted
 from txnlake.schema import UNKNOWN
 
@@ -40,6 +40,16 @@ def weekday_volume(hourly_fact: DataFrame) -> DataFrame:
     )
 
 
+def calendar_volume(hourly_fact: DataFrame) -> DataFrame:
+    """Every day of the date dimension with its totals from the hourly fact; 0 on a silent day."""
+    days = hourly_fact.groupBy(F.to_date("transaction_hour").alias("date_day")).agg(
+        F.count("*").alias("active_hours"),
+        F.sum("total_transactions").alias("total_transactions"),
+        money_sum("total_amount").alias("total_amount"),
+    )
+    return dim_date(hourly_fact.sparkSession).join(days, "date_day", "left").fillna(0)
+
+
 def intraday_running(silver: DataFrame) -> DataFrame:
     """All 24 hours of each region's active days, with totals since midnight."""
     hours = (
@@ -136,7 +146,8 @@ def top_customers(silver: DataFrame, places: int = 10) -> DataFrame:
     """
     market = ["kpi_date", "region"]
     totals = counted(silver).groupBy(_kpi_date(), "region", "customer_id").agg(*_rows_and_cents())
-    revenue = counted(silver).groupBy(_kpi_date(), "region").agg(F.sum(to_cents("amount")).alias("whole"))
+    whole = F.sum(to_cents("amount")).alias("whole")
+    revenue = counted(silver).groupBy(_kpi_date(), "region").agg(whole)
     ranking = Window.partitionBy(*market).orderBy(F.desc("cents"), "customer_id")
     return (
         totals.where(F.col("customer_id").isNotNull())

@@ -1,4 +1,4 @@
-"""Checks along the hourly schedule: has a file arrived, has silver rows, is silver fresh."""
+"""Checks along the hourly schedule: arrival of files, rows stored, and freshness."""
 
 from collections.abc import Iterable
 from datetime import datetime
@@ -7,8 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnlake.functions.times import HOUR, SECOND, each_hour, ticks, timestamp
-from txnlake.settings import Freshness
+from txnlake.functions.columns import all_of
+from txnlake.functions.money import money_sum
+from txnlake.functions.times import HOUR, SECOND, WEEK, each_hour, ticks, timestamp
+from txnlake.plans.silver import DECIDING_COLUMNS, resolve_copies, run_metrics
+from txnlake.schema import SILVER_LAYER
+from txnlake.settings import Freshness, Lateness
 from txnlake.sources.csv_feed import file_name_of
 
 
@@ -43,6 +47,67 @@ def silver_row_counts(schedule: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def stored_totals(layers: DataFrame) -> DataFrame:
+    """Per run hour, the rows and the money in silver and in the dead-letter store."""
+    in_silver = F.col("layer") == SILVER_LAYER
+    return layers.groupBy("run_hour").agg(
+        F.count_if(in_silver).alias("silver_rows"),
+        F.count_if(~in_silver).alias("dead_letter_rows"),
+        money_sum("amount", where=in_silver).alias("silver_amount"),
+        money_sum("amount", where=~in_silver).alias("dead_letter_amount"),
+    )
+
+
+def reconciliation(
+    bronze: DataFrame, layers: DataFrame, limits: Lateness = Lateness()
+) -> DataFrame:
+    """Per run hour, what the two layers hold, and what they lack of what bronze calls for.
+
+    A surplus shows as a negative lack. Dead letters without a received time are left out, since
+    keeping them is optional.
+    """
+    stored = stored_totals(layers.where(F.isnotnull("received_time")))
+    figures = stored.drop("run_hour").columns
+    metrics = run_metrics(resolve_copies(bronze.select(*DECIDING_COLUMNS)), limits)
+    due = metrics.withColumn("silver_rows", F.col("normal_rows") + F.col("late_rows")).select(
+        "run_hour", "bronze_rows", *(F.col(name).alias(f"due_{name}") for name in figures)
+    )
+    lacking = {
+        f"lacking_{name}": F.round(F.col(f"due_{name}") - F.col(name), 2) for name in figures
+    }
+    return (
+        due.join(stored, "run_hour", "full")
+        .fillna(0)
+        .withColumns(lacking)
+        .select("run_hour", "bronze_rows", *figures, *lacking)
+        .withColumn("balanced", all_of(F.col(name) == 0 for name in lacking))
+    )
+
+
+def run_volumes(layers: DataFrame, weeks: int = 4, min_share: float = 0.5) -> DataFrame:
+    """Per hour, the stored rows beside the median of that hour of the week in earlier weeks.
+
+    A file that was cut off passes the test for having rows, but falls short of ``min_share`` of
+    its usual size. Hours without any row are MISSING, and do not count towards the usual.
+    """
+    runs = layers.groupBy("run_hour").agg(F.count("*").alias("rows"))
+    hour_of_week = ticks("run_hour", HOUR) % (WEEK // HOUR)
+    earlier_weeks = Window.partitionBy(hour_of_week).orderBy("run_hour").rowsBetween(-weeks, -1)
+    rows, usual = F.col("rows"), F.percentile("rows", 0.5).over(earlier_weeks)
+    is_short = rows < min_share * usual
+    status = F.when(rows.isNull(), "MISSING").when(is_short, "SHORT").otherwise("OK")
+    return (
+        schedule_spanning(runs)
+        .join(runs, "run_hour", "left")
+        .select(
+            "run_hour",
+            F.coalesce(rows, F.lit(0)).alias("row_count"),
+            usual.alias("usual_rows"),
+            status.alias("status"),
+        )
+    )
+
+
 def freshness(silver: DataFrame, now: datetime, limits: Freshness = Freshness()) -> DataFrame:
     """One row: how old the newest data is at ``now``. No data at all is an error."""
     newest = silver.agg(F.max("received_time").alias("max_received_time"))

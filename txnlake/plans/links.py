@@ -10,7 +10,7 @@ from txnlake.sources.scratch import materialize
 
 def _account_use(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All customers as ``member``, and their links to accounts, from one scan of silver."""
-    pairs = silver.select(F.col("customer_id").alias("member"), F.col("account_number").alias("hub"))
+    pairs = silver.select("customer_id", "account_number").toDF("member", "hub")
     use = materialize(pairs.where("member IS NOT NULL").distinct(), "account-use")
     return use.select("member").distinct(), use.where("hub IS NOT NULL")
 

@@ -85,7 +85,7 @@ def silver_part(records: DataFrame) -> DataFrame:
 
 def dead_letter_part(records: DataFrame) -> DataFrame:
     """The dead letters among ``records``, each with its ``reject_reason``."""
-    reason = F.when(F.col("received_time").isNull(), "MISSING_RECEIVED_TIME").otherwise("SLA_MISSED")
+    reason = F.when(F.isnull("received_time"), "MISSING_RECEIVED_TIME").otherwise("SLA_MISSED")
     return records.where(F.col("record_status") == DEAD_LETTER).withColumn("reject_reason", reason)
 
 

@@ -67,7 +67,7 @@ def orphan_keys(silver: DataFrame, customers: DataFrame, branches: DataFrame) ->
 
 
 def misfiled_records(layers: DataFrame, limits: Lateness = Lateness()) -> DataFrame:
-    """Records whose latency, status or layer contradicts their times, or that are in both layers."""
+    """Records that are in both layers, or whose latency, status or layer defies their times."""
     latency = latency_seconds()
     status = status_of(latency, limits)
     # An id and a run hour identify a row within a layer, so this window holds two rows at most.

@@ -34,7 +34,8 @@ def null_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 NULL_FILL_SQL = """
 SELECT * EXCLUDE (customer_name, account_number) REPLACE (
-    coalesce(region, 'UNKNOWN') AS region, coalesce(transaction_type, 'UNKNOWN') AS transaction_type)
+    coalesce(region, 'UNKNOWN') AS region,
+    coalesce(transaction_type, 'UNKNOWN') AS transaction_type)
 FROM bronze_transactions"""
 
 

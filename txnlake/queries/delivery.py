@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.models.late_arrival import score_arrivals
-from txnlake.plans import delivery, estimates
+from txnlake.plans import delivery, estimates, gates
 from txnlake.queries.shared_sql import LAYERS_SQL, OPEN_DEAD_LETTERS_SQL
 from txnlake.sources.extract import Extract
 
@@ -87,6 +87,24 @@ FROM gaps g LEFT JOIN {LAYERS_SQL} l ON g.branch_id = l.branch_id
 GROUP BY 1, 2, 3"""
 
 
+def run_volume_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each hour's stored rows against its usual size, to find files that were cut off."""
+    return gates.run_volumes(Extract(spark, sf_dir).layers)
+
+
+RUN_VOLUME_CHECK_SQL = f"""
+WITH runs AS (SELECT run_hour, count(*) AS stored FROM {LAYERS_SQL} GROUP BY 1),
+schedule AS (
+    SELECT unnest(generate_series(min(run_hour), max(run_hour), INTERVAL 1 HOUR)) AS run_hour
+    FROM runs)
+SELECT s.run_hour, coalesce(r.stored, 0) AS row_count, median(earlier.stored) AS usual_rows,
+    CASE WHEN r.stored IS NULL THEN 'MISSING' WHEN r.stored < usual_rows / 2 THEN 'SHORT'
+        ELSE 'OK' END AS status
+FROM schedule s LEFT JOIN runs r USING (run_hour)
+LEFT JOIN runs earlier ON date_diff('hour', earlier.run_hour, s.run_hour) IN (168, 336, 504, 672)
+GROUP BY s.run_hour, r.stored"""
+
+
 def approx_heavy_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers that hold one percent or more of a day's raw rows."""
     return estimates.heavy_customers(Extract(spark, sf_dir).bronze)

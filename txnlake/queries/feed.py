@@ -31,19 +31,25 @@ _HOURLY_FILES_SQL = r"""(
     WHERE regexp_full_match(file_name, 'transactions_\d{4}(_\d\d){3}\.csv')
         AND header_line IS NOT NULL AND run_hour IS NOT NULL)"""
 
-_ID_SQL = r"CASE WHEN regexp_full_match(f[#], '[+-]?\d+') THEN try_cast(f[#] AS BIGINT) END"
-_TIME_SQL = r"""CASE WHEN regexp_full_match(f[#], '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')
-    THEN try_cast(f[#] AS TIMESTAMP) END"""
+
+def _id_sql(field: str) -> str:
+    return rf"if(regexp_full_match({field}, '[+-]?\d+'), try_cast({field} AS BIGINT), NULL)"
+
+
+def _time_sql(field: str) -> str:
+    syntax = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?"
+    return f"if(regexp_full_match({field}, '{syntax}'), try_cast({field} AS TIMESTAMP), NULL)"
+
 
 _TYPED_LINES_SQL = rf"""(
     SELECT line_id, file_name, f,
-        {_ID_SQL.replace("#", "1")} AS transaction_id, {_ID_SQL.replace("#", "2")} AS customer_id,
-        f[3] AS customer_name, f[4] AS account_number, {_ID_SQL.replace("#", "5")} AS branch_id,
+        {_id_sql("f[1]")} AS transaction_id, {_id_sql("f[2]")} AS customer_id,
+        f[3] AS customer_name, f[4] AS account_number, {_id_sql("f[5]")} AS branch_id,
         f[6] AS region,
         CASE WHEN regexp_full_match(f[7], '[+-]?(\d+\.?\d*|\.\d+)|NaN')
             THEN try_cast(f[7] AS DOUBLE) END AS amount,
-        f[8] AS transaction_type, {_TIME_SQL.replace("#", "9")} AS event_time,
-        {_TIME_SQL.replace("#", "10")} AS received_time
+        f[8] AS transaction_type, {_time_sql("f[9]")} AS event_time,
+        {_time_sql("f[10]")} AS received_time
     FROM (
         SELECT *, list_transform(
             regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from txnlake.models.volume_forecast import forecast_week
 from txnlake.plans import estimates, finance
 from txnlake.plans.facts import hourly_totals
-from txnlake.queries.shared_sql import CENTS_SQL, COUNTED_SQL, EVENT_DAY_SQL, IN_CALENDAR_SQL
+from txnlake.queries.shared_sql import (
+    CALENDAR_SQL,
+    CENTS_SQL,
+    COUNTED_SQL,
+    EVENT_DAY_SQL,
+    IN_CALENDAR_SQL,
+)
 from txnlake.sources.extract import Extract
 
 
@@ -25,6 +31,22 @@ SELECT dayofweek(event_time)::INT AS day_of_week, dayname(event_time) AS day_nam
 FROM {COUNTED_SQL} WHERE {IN_CALENDAR_SQL} GROUP BY 1, 2, 3"""
 
 
+def kpi_by_calendar_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole date dimension with each day's volume, so that a chart shows silent days too."""
+    return finance.calendar_volume(hourly_totals(Extract(spark, sf_dir).silver))
+
+
+KPI_BY_CALENDAR_DAY_SQL = f"""
+SELECT date_day, year(date_day)::INT AS year, month(date_day)::INT AS month,
+    day(date_day)::INT AS day, dayofweek(date_day)::INT AS day_of_week,
+    weekofyear(date_day)::INT AS week_of_year, quarter(date_day)::INT AS quarter,
+    dayname(date_day) AS day_name, isodow(date_day) > 5 AS is_weekend,
+    count(DISTINCT hour(event_time)) AS active_hours, count(amount) AS total_transactions,
+    coalesce(sum(amount), 0) AS total_amount
+FROM {CALENDAR_SQL} calendar LEFT JOIN {COUNTED_SQL} s ON event_time::DATE = date_day
+GROUP BY date_day"""
+
+
 def finance_intraday_running(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each region's hourly and day-to-date figures, without missing hours."""
     return finance.intraday_running(Extract(spark, sf_dir).silver)

@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.money import money_sum
+from txnlake.functions.times import timestamp
 from txnlake.jobs.gold import StarSchema, live_table, publish_fact
 from txnlake.jobs.incremental import fact_table
-from txnlake.operators.joins import union_all
 from txnlake.operators.latest import greatest_per_key
 from txnlake.plans import dimensions, staging
+from txnlake.plans.column_tests import INTEGRITY_TESTS
 from txnlake.plans.facts import DAILY_CUSTOMERS, EXECUTIVE_KPIS, HOURLY, Fact
-from txnlake.queries.shared_sql import IN_CALENDAR_SQL, daily_fact_sql, hourly_fact_sql, kpi_fact_sql
-from txnlake.schema import PERSONAL_COLUMNS, RECORD_STATUSES
+from txnlake.queries.shared_sql import (
+    CALENDAR_SQL,
+    COUNTED_SQL,
+    IN_CALENDAR_SQL,
+    daily_fact_sql,
+    hourly_fact_sql,
+    kpi_fact_sql,
+)
+from txnlake.schema import RECORD_STATUSES
+from txnlake.session import cached
+from txnlake.settings import LOOKBACK
 from txnlake.sources.extract import Extract
 from txnlake.sources.lake import Lake
 
@@ -35,6 +45,14 @@ def _built_star_schema(spark: SparkSession, sf_dir: str) -> StarSchema:
     return gold
 
 
+def stg_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The staging view of transactions."""
+    return staging.stg_transactions(Extract(spark, sf_dir).silver)
+
+
+STG_TRANSACTIONS_SQL = "SELECT * FROM silver_transactions"
+
+
 def stg_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staging view of customers."""
     return staging.stg_customers(Extract(spark, sf_dir).silver)
@@ -160,30 +178,48 @@ def gold_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gold.reconciliation()
 
 
-_MODELS_SQL = f"""
-WITH stg_transactions AS (SELECT * FROM silver_transactions),
-stg_customers AS ({STG_CUSTOMERS_SQL}), dim_customers AS ({DIM_CUSTOMERS_SQL}),
-stg_branches AS ({STG_BRANCHES_SQL}), dim_branches AS ({DIM_BRANCHES_SQL}),
-dim_date AS (SELECT DATE '2024-01-01' + range::INT AS date_day FROM range(730)),
-fct_transactions_hourly AS ({FCT_TRANSACTIONS_HOURLY_SQL}),
-fct_transactions_daily AS ({FCT_TRANSACTIONS_DAILY_SQL}),
-fct_executive_kpi_daily AS ({FCT_EXECUTIVE_KPI_DAILY_SQL})"""
+def _models_sql(counted: str = COUNTED_SQL) -> str:
+    """A WITH clause of the nine models, whose facts total the ``counted`` rows."""
+    return f"""
+    WITH stg_transactions AS ({STG_TRANSACTIONS_SQL}),
+    stg_customers AS ({STG_CUSTOMERS_SQL}), dim_customers AS ({DIM_CUSTOMERS_SQL}),
+    stg_branches AS ({STG_BRANCHES_SQL}), dim_branches AS ({DIM_BRANCHES_SQL}),
+    dim_date AS {CALENDAR_SQL},
+    fct_transactions_hourly AS ({hourly_fact_sql(counted)}),
+    fct_transactions_daily AS ({daily_fact_sql(counted)}),
+    fct_executive_kpi_daily AS ({kpi_fact_sql(counted)})"""
+
+
+_TABLE_TOTALS_SQL = """
+SELECT 'fct_transactions_hourly' AS table_name, count(*) AS row_count,
+    coalesce(sum(total_transactions), 0)::BIGINT AS total_transactions,
+    coalesce(sum(total_amount), 0) AS total_amount FROM fct_transactions_hourly
+UNION ALL SELECT 'fct_transactions_daily', count(*), coalesce(sum(total_transactions), 0)::BIGINT,
+    coalesce(sum(total_amount), 0) FROM fct_transactions_daily
+UNION ALL SELECT 'fct_executive_kpi_daily', count(*), coalesce(sum(total_transactions), 0)::BIGINT,
+    coalesce(sum(total_revenue), 0) FROM fct_executive_kpi_daily
+UNION ALL SELECT 'dim_customers', count(*), NULL, NULL FROM dim_customers
+UNION ALL SELECT 'dim_branches', count(*), NULL, NULL FROM dim_branches
+UNION ALL SELECT 'dim_date', count(*), NULL, NULL FROM dim_date"""
+
+GOLD_BUILD_SQL = _models_sql() + _TABLE_TOTALS_SQL
+
+
+def gold_lookback_refresh(
+    spark: SparkSession, sf_dir: str, now: datetime = _BUILT_AT
+) -> DataFrame:
+    """The size and totals of the six tables after a build two days ago and a refresh ``now``."""
+    lake, silver = Lake.scratch(spark), Extract(spark, sf_dir).silver
+    built_at = now - LOOKBACK
+    StarSchema(lake, silver.where(F.col("run_hour") < timestamp(built_at)), built_at).rebuild()
+    gold = StarSchema(lake, silver, now)
+    gold.refresh(now, LOOKBACK)
+    return gold.reconciliation()
 
-GOLD_BUILD_SQL = _MODELS_SQL + " UNION ALL ".join(
-    [
-        f"""SELECT '{table}' AS table_name, count(*) AS row_count,
-            coalesce(sum(total_transactions), 0)::BIGINT AS total_transactions,
-            coalesce(sum({amount}), 0) AS total_amount FROM {table}"""
-        for table, amount in [
-            ("fct_transactions_hourly", "total_amount"),
-            ("fct_transactions_daily", "total_amount"),
-            ("fct_executive_kpi_daily", "total_revenue"),
-        ]
-    ]
-    + [
-        f"SELECT '{table}', count(*), NULL, NULL FROM {table}"
-        for table in ("dim_customers", "dim_branches", "dim_date")
-    ]
+
+GOLD_LOOKBACK_REFRESH_SQL = (
+    _models_sql(f"(FROM {COUNTED_SQL} WHERE run_hour < '2024-02-24' OR event_time >= '2024-02-24')")
+    + _TABLE_TOTALS_SQL
 )
 
 
@@ -192,35 +228,74 @@ def gold_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _built_star_schema(spark, sf_dir).test().report
 
 
-_FAILURES_SQL = {
-    "not_null": "SELECT 1 FROM {0} WHERE {1} IS NULL",
-    "unique": "SELECT 1 FROM {0} GROUP BY {1} HAVING count({1}) > 1",
-    "accepted_values": "SELECT DISTINCT {1} FROM {0} WHERE {1} NOT IN ('NORMAL', 'LATE', 'DEAD_LETTER')",
-}
-
-GOLD_TESTS_SQL = _MODELS_SQL + " UNION ALL ".join(
-    f"""SELECT *, failures = 0 AS passed FROM (
-        SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test_name,
-            (SELECT count(*) FROM {model}) AS rows_checked, count(*) AS failures
-        FROM ({_FAILURES_SQL[test].format(model, column)}))"""
-    for model, column, *more_tests in [
-        ("stg_transactions", "transaction_id", "unique"),
-        ("stg_transactions", "amount"),
-        ("stg_transactions", "record_status", "accepted_values"),
-        ("stg_customers", "customer_id", "unique"),
-        ("stg_branches", "branch_id", "unique"),
-        ("dim_customers", "customer_id", "unique"),
-        ("dim_branches", "branch_id", "unique"),
-        ("dim_date", "date_day", "unique"),
-        ("fct_transactions_hourly", "transaction_hour", "unique"),
-        ("fct_transactions_hourly", "total_transactions"),
-        ("fct_transactions_hourly", "total_amount"),
-        ("fct_transactions_daily", "transaction_date"),
-        ("fct_transactions_daily", "total_amount"),
-        ("fct_executive_kpi_daily", "kpi_date"),
-        ("fct_executive_kpi_daily", "region"),
+def _test_sql(model: str, column: str, test: str, rule: str = "") -> str:
+    """One row of a test report. ``rule`` lists the accepted values, or selects the parent keys."""
+    key = f"{column}::DATE" if "dim_date" in rule else column
+    offenders = {
+        "not_null": f"SELECT 1 FROM {model} WHERE {column} IS NULL",
+        "unique": f"SELECT 1 FROM {model} GROUP BY {column} HAVING count({column}) > 1",
+        "accepted_values": f"SELECT DISTINCT {column} FROM {model} WHERE {column} NOT IN ({rule})",
+        "relationships": f"SELECT {key} FROM {model} WHERE {column} IS NOT NULL EXCEPT {rule}",
+    }
+    return f"""
+    SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test_name,
+        (SELECT count(*) FROM {model}) AS rows_checked, count(*) AS failures, failures = 0 AS passed
+    FROM ({offenders[test]})"""
+
+
+_KEYS = [
+    ("stg_transactions", "transaction_id"),
+    ("stg_customers", "customer_id"),
+    ("stg_branches", "branch_id"),
+    ("dim_customers", "customer_id"),
+    ("dim_branches", "branch_id"),
+    ("dim_date", "date_day"),
+    ("fct_transactions_hourly", "transaction_hour"),
+]
+_FILLED = [
+    ("stg_transactions", "amount"),
+    ("stg_transactions", "record_status"),
+    ("fct_transactions_hourly", "total_transactions"),
+    ("fct_transactions_hourly", "total_amount"),
+    ("fct_transactions_daily", "transaction_date"),
+    ("fct_transactions_daily", "total_amount"),
+    ("fct_executive_kpi_daily", "kpi_date"),
+    ("fct_executive_kpi_daily", "region"),
+]
+
+GOLD_TESTS_SQL = _models_sql() + " UNION ALL ".join(
+    [
+        *(_test_sql(*column, "unique") for column in _KEYS),
+        *(_test_sql(*column, "not_null") for column in _KEYS + _FILLED),
+        _test_sql(
+            "stg_transactions", "record_status", "accepted_values", "'NORMAL','LATE','DEAD_LETTER'"
+        ),
+    ]
+)
+
+
+def gold_integrity_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The outcome of the tests of transaction types and of every foreign key, on a full build."""
+    return _built_star_schema(spark, sf_dir).test(INTEGRITY_TESTS).report
+
+
+_FOREIGN_KEYS = [
+    ("stg_transactions", "customer_id", "SELECT customer_id FROM dim_customers"),
+    ("stg_transactions", "branch_id", "SELECT branch_id FROM dim_branches"),
+    ("fct_transactions_hourly", "transaction_hour", "SELECT date_day FROM dim_date"),
+    ("fct_transactions_daily", "transaction_date", "SELECT date_day FROM dim_date"),
+    ("fct_transactions_daily", "customer_id", "SELECT customer_id FROM dim_customers"),
+    ("fct_executive_kpi_daily", "kpi_date", "SELECT date_day FROM dim_date"),
+    ("fct_executive_kpi_daily", "region", "SELECT region FROM dim_branches"),
+]
+
+GOLD_INTEGRITY_TESTS_SQL = _models_sql() + " UNION ALL ".join(
+    [
+        *(_test_sql(model, column, "relationships", keys) for model, column, keys in _FOREIGN_KEYS),
+        _test_sql(
+            "stg_transactions", "transaction_type", "accepted_values", "'DEBIT','CREDIT','UNKNOWN'"
+        ),
     ]
-    for test in ("not_null", *more_tests)
 )
 
 
@@ -229,9 +304,9 @@ def publish_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The vetted input is each transaction's row of its last run, if that has an accepted status.
     """
-    silver = Extract(spark, sf_dir).silver.drop(*PERSONAL_COLUMNS)
+    needed = ["event_time", "amount", "transaction_type", "record_status"]
+    silver = Extract(spark, sf_dir).silver.select("transaction_id", "run_hour", *needed)
     last_runs = greatest_per_key(silver, ["transaction_id"], ["run_hour"])
-    vetted = last_runs.where(F.col("record_status").isin(*RECORD_STATUSES))
     live = live_table(Lake.scratch(spark), HOURLY)
 
     def offer(attempt: int, rows: DataFrame) -> DataFrame:
@@ -246,7 +321,8 @@ def publish_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
             money_sum("total_amount").alias("live_amount"),
         )
 
-    return union_all([offer(1, vetted), offer(2, silver)])
+    with cached(last_runs.where(F.col("record_status").isin(*RECORD_STATUSES))) as vetted:
+        return offer(1, vetted).unionByName(offer(2, silver))
 
 
 PUBLISH_GATE_SQL = """
@@ -260,7 +336,8 @@ builds AS (
         count(*) FILTER (record_status NOT IN ('NORMAL', 'LATE', 'DEAD_LETTER')) AS bad_status_rows,
         repeated_ids + bad_status_rows = 0 AS published,
         count(DISTINCT date_trunc('hour', event_time)) FILTER (counts) AS built_hours,
-        count(*) FILTER (counts) AS built_rows, coalesce(sum(amount) FILTER (counts), 0) AS built_amount
+        count(*) FILTER (counts) AS built_rows,
+        coalesce(sum(amount) FILTER (counts), 0) AS built_amount
     FROM (VALUES (1), (2)) attempts(attempt) LEFT JOIN (
         SELECT *, record_status IN ('NORMAL', 'LATE') AS counts,
             count(*) OVER (PARTITION BY attempt, transaction_id) AS copies

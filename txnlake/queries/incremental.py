@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.times import timestamp
-from txnlake.jobs.incremental import append_above_mark, fact_table, refresh_lookback, upsert_new_runs
+from txnlake.jobs.incremental import (
+    append_above_mark,
+    fact_table,
+    refresh_lookback,
+    upsert_new_runs,
+)
 from txnlake.plans.facts import DAILY_CUSTOMERS, HOURLY, Fact
 from txnlake.plans.finance import high_water_losses
 from txnlake.queries.shared_sql import COUNTED_SQL, daily_fact_sql, hourly_fact_sql
@@ -24,7 +29,9 @@ _LOAD_NO_SQL = """CASE WHEN run_hour < '2024-02-07 12:00' THEN 1
     WHEN run_hour < '2024-02-21 12:00' THEN 2 ELSE 3 END"""
 
 
-def _silver_over_time(spark: SparkSession, sf_dir: str, times: Sequence[datetime]) -> list[DataFrame]:
+def _silver_over_time(
+    spark: SparkSession, sf_dir: str, times: Sequence[datetime]
+) -> list[DataFrame]:
     """Silver as it stood at each time, and then all of it."""
     silver = Extract(spark, sf_dir).silver
     return [*(silver.where(F.col("run_hour") < timestamp(time)) for time in times), silver]
@@ -39,7 +46,7 @@ def _appended(spark: SparkSession, sf_dir: str, fact: Fact) -> DataFrame:
 
 def _appended_sql(fact_sql: Callable[[str], str], period: str) -> str:
     first, second, third = (
-        fact_sql(f"(SELECT * FROM {COUNTED_SQL} WHERE {_LOAD_NO_SQL} <= {load})") for load in (1, 2, 3)
+        fact_sql(f"(FROM {COUNTED_SQL} WHERE {_LOAD_NO_SQL} <= {load})") for load in (1, 2, 3)
     )
     return f"""
     WITH one AS ({first}),
@@ -87,7 +94,9 @@ def incremental_upsert_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 INCREMENTAL_UPSERT_DAILY_SQL = daily_fact_sql(more=f"max({_LOAD_NO_SQL}) AS load_no")
 
 
-def lookback_reprocess(spark: SparkSession, sf_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:
+def lookback_reprocess(
+    spark: SparkSession, sf_dir: str, lookback: timedelta = LOOKBACK
+) -> DataFrame:
     """The hourly fact after a first build and three nightly refreshes of its recent hours."""
     first, *later = _silver_over_time(spark, sf_dir, REFRESH_TIMES[:-1])
     table = fact_table(Lake.scratch(spark), HOURLY).overwrite(HOURLY.build(first))

@@ -21,7 +21,8 @@ links AS (
 reach(customer_id, other) AS (
     SELECT customer_id, customer_id FROM uses
     UNION SELECT r.customer_id, l.other FROM reach r JOIN links l ON r.other = l.customer_id),
-linked AS (SELECT customer_id, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY 1)"""
+linked AS (
+    SELECT customer_id, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY 1)"""
 
 
 def masked_key_join(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,8 +65,8 @@ WITH days AS (
     SELECT event_time::DATE AS summary_date, account_number, count(*) AS total_transactions,
         sum(abs({CENTS_SQL})) AS cents, max(abs(amount)) AS max_amount
     FROM {_POSTINGS_SQL} GROUP BY 1, 2)
-SELECT d.summary_date, d.account_number, d.total_transactions, d.cents / 100 AS volume, d.max_amount,
-    count(*) AS baseline_days, avg(e.cents) / 100 AS baseline_volume
+SELECT d.summary_date, d.account_number, d.total_transactions, d.cents / 100 AS volume,
+    d.max_amount, count(*) AS baseline_days, avg(e.cents) / 100 AS baseline_volume
 FROM days d JOIN days e
     ON d.account_number = e.account_number AND d.summary_date - e.summary_date BETWEEN 1 AND 14
 GROUP BY 1, 2, 3, 5, d.cents HAVING count(*) >= 3 AND d.cents * count(*) > 5 * sum(e.cents)"""
@@ -94,8 +95,8 @@ def double_charges(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 DOUBLE_CHARGES_SQL = f"""
-SELECT transaction_id, lag(transaction_id) OVER w AS previous_id, account_number, amount, event_time,
-    (epoch_us(event_time) - epoch_us(lag(event_time) OVER w)) / 1e6 AS gap_seconds
+SELECT transaction_id, lag(transaction_id) OVER w AS previous_id, account_number, amount,
+    event_time, (epoch_us(event_time) - epoch_us(lag(event_time) OVER w)) / 1e6 AS gap_seconds
 FROM {_POSTINGS_SQL} WHERE transaction_type = 'DEBIT' AND amount > 0
 WINDOW w AS (PARTITION BY account_number, amount ORDER BY event_time, transaction_id)
 QUALIFY gap_seconds <= 60"""

@@ -20,6 +20,7 @@ OPEN_DEAD_LETTERS_SQL = f"""(
 
 EVENT_DAY_SQL = "event_time::DATE::TIMESTAMP"
 CENTS_SQL = "round(amount * 100)::BIGINT"
+CALENDAR_SQL = "(SELECT DATE '2024-01-01' + range::INT AS date_day FROM range(730))"
 IN_CALENDAR_SQL = "event_time::DATE BETWEEN DATE '2024-01-01' AND DATE '2025-12-30'"
 
 LATENCY_SQL = """date_diff(
@@ -35,7 +36,9 @@ COMPLETE_SQL = """transaction_id IS NOT NULL AND event_time IS NOT NULL
     AND received_time IS NOT NULL AND NOT isnan(amount)"""
 
 
-def latest_raw_sql(source: str = "bronze_transactions", key: str = "run_hour, transaction_id") -> str:
+def latest_raw_sql(
+    source: str = "bronze_transactions", key: str = "run_hour, transaction_id"
+) -> str:
     """The latest complete raw copy per key."""
     return f"""(
     SELECT * FROM {source} WHERE {COMPLETE_SQL}

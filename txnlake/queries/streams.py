@@ -19,7 +19,9 @@ from txnlake.schema import DEAD_LETTER_SCHEMA, PERSONAL_COLUMNS, SILVER_SCHEMA
 from txnlake.sources.extract import Extract
 from txnlake.sources.lake import Lake, both_layers
 from txnlake.sources.layouts import BY_RUN_DAY
-from txnlake.streaming import corrections, facts, monitors
+from txnlake.streaming import corrections, facts
+from txnlake.streaming.alerts import high_risk_alerts
+from txnlake.streaming.bursts import BurstTracker
 from txnlake.streaming.ingest import route_by_lateness
 from txnlake.streaming.runner import drain
 from txnlake.streaming.settlement import Settlement
@@ -90,7 +92,7 @@ def stream_high_risk_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts raised on large transactions of high-risk customers."""
     extract = Extract(spark, sf_dir)
     silver = extract.stream("silver_transactions")
-    alerts = monitors.high_risk_alerts(silver, extract.customers, extract.branches)
+    alerts = high_risk_alerts(silver, extract.customers, extract.branches)
     table = Lake.scratch(spark).table("alerts", alerts.schema)
     drain(table.stream_writer(alerts))
     return table.read()
@@ -121,10 +123,9 @@ WHERE s.received_time
 
 def stream_account_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs of five or more transactions of an account without a five-minute pause."""
-    silver = Extract(spark, sf_dir).stream("silver_transactions")
-    activity = monitors.activity_table(Lake.scratch(spark))
-    drain(monitors.track_activity(silver, activity))
-    return monitors.bursts(activity.read())
+    tracker = BurstTracker(Lake.scratch(spark))
+    drain(tracker.follow(Extract(spark, sf_dir).stream("silver_transactions")))
+    return tracker.bursts()
 
 
 STREAM_ACCOUNT_BURSTS_SQL = f"""
@@ -134,5 +135,7 @@ WITH marked AS (
     WINDOW w AS (PARTITION BY account_number ORDER BY event_time))
 SELECT account_number, min(event_time) AS burst_start, max(event_time) AS burst_end,
     count(*) AS total_transactions, sum(amount) AS total_amount
-FROM (SELECT *, sum(opens) OVER (PARTITION BY account_number ORDER BY event_time) AS burst FROM marked)
+FROM (
+    SELECT *, sum(opens) OVER (PARTITION BY account_number ORDER BY event_time) AS burst
+    FROM marked)
 GROUP BY account_number, burst HAVING count(*) >= 5"""

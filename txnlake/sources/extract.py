@@ -1,4 +1,4 @@
-"""An extract of the bank's tables: one folder with a ``<table>.parquet`` file or folder for each."""
+"""An extract of the bank's tables: a folder with a ``<table>.parquet`` for each of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -6,7 +6,13 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CALENDAR_PARTS = {"year": (F.year, 4), "month": (F.month, 2), "day": (F.day, 2), "hour": (F.hour, 2)}
+# Each calendar level with the function that extracts it and its width in digits.
+_CALENDAR_PARTS = {
+    "year": (F.year, 4),
+    "month": (F.month, 2),
+    "day": (F.day, 2),
+    "hour": (F.hour, 2),
+}
 
 
 @dataclass(frozen=True)

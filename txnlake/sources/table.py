@@ -26,7 +26,7 @@ class Table:
     ) -> None:
         self.spark = spark
         self.root = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.layout = layout
 
     def exists(self) -> bool:
@@ -49,8 +49,7 @@ class Table:
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's schema."""
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.range(0).select().to(self.schema).limit(0)
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
@@ -114,6 +113,10 @@ class Table:
         """Where a stream that feeds this table saves its progress, so the two stay together."""
         return self.root.path_of("_progress")
 
+    def side_table(self, name: str, schema: StructType | str) -> "Table":
+        """Bookkeeping within this table's folder. Scans skip it if ``name`` starts with ``_``."""
+        return Table(self.spark, self.root.path_of(name), schema)
+
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.no_rows()
@@ -123,7 +126,7 @@ class Table:
         in_folders = [StructField(level, StringType()) for level in levels]
         reader = self.spark.read.schema(StructType(in_files + in_folders))
         stored = reader.option("basePath", self.root.path).parquet(*paths)
-        return stored.select([implied.get(n, F.col(n)).alias(n) for n in self.schema.names])
+        return stored.withColumns(implied).select(self.schema.names)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         placed = rows.select(self.schema.names).withColumns(self.layout.level_values())

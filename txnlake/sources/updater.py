@@ -2,7 +2,9 @@
 
 Plain Parquet has no MERGE, and overwriting folders with a result read from those same folders
 loses rows if the job stops half way. So the new content is staged first, and copied into place
-only once it is complete. The next update finishes an interrupted copy before it reads anything.
+only once it is complete. Folders that do not exist yet have nothing to lose and are written at
+once. Before it reads anything, the next update finishes an interrupted copy, or takes back an
+interrupted first write.
 """
 
 from collections.abc import Sequence
@@ -14,40 +16,43 @@ from txnlake.operators.joins import without_keys
 from txnlake.sources.filesystem import Folder, OwnFolder
 from txnlake.sources.table import Table
 
+# The marker files of a stage: its step and folders, how far it got, and that nothing is left to do.
+_PLAN, _STAGED, _WRITING, _SETTLED = "_PLAN", "_STAGED", "_WRITING", "_SETTLED"
+
 
 class Updater:
     """Changes a table that is laid out in folders, rewriting only the folders concerned.
 
-    Create it before reading the table for an update: that is when interrupted work is finished.
+    Create it before reading the table for an update: that is when interrupted work is settled.
     """
 
     def __init__(self, table: Table) -> None:
         self.table = table
         self._staging = table.root.child("_staging")
         self._applied = table.root.child("_applied")
-        for marker in self._staging.glob("*/_READY"):
-            stage = self._staging.child(marker.split("/")[0])
-            if not stage.exists("_COPIED"):
+        for stage in map(self._staging.child, self._staging.glob("*")):
+            if stage.exists(_SETTLED):
+                continue
+            if stage.exists(_STAGED):
                 self._copy_into_place(stage)
+            elif stage.exists(_WRITING):
+                self._take_back(stage)
 
     def has_applied(self, step: str) -> bool:
         """Whether the rewrite named ``step`` is in the table already."""
-        return self._applied.exists(step)
+        return bool(step) and self._applied.exists(step)
 
     def applied_steps(self) -> list[str]:
         return self._applied.glob("*")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], remove: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of those with the same keys, and drop the keys in ``remove``.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``rows`` in place of those with the same keys; null keys match each other.
 
-        The keys must include the column that decides a row's folder; null keys match each other.
-        The inputs are read more than once, so cache them.
+        The keys must include the column that decides a row's folder. ``rows`` is read more than
+        once, so cache it.
         """
-        stale = rows.select(*keys)
-        if remove is not None:
-            stale = stale.unionByName(remove.select(*keys))
-        folders = self.table.folders_of(stale)
-        kept = without_keys(self.table.read_folders(folders), stale, keys)
+        folders = self.table.folders_of(rows)
+        kept = without_keys(self.table.read_folders(folders), rows, keys)
         self.rewrite(kept.unionByName(rows.select(kept.columns)), folders)
 
     def rewrite(self, content: DataFrame, folders: Sequence[str], step: str = "") -> None:
@@ -58,20 +63,31 @@ class Updater:
         """
         if not folders:
             return
-        if not step and not any(map(self.table.root.exists, folders)):
-            self.table.replace_folders(content, folders)
-            return
         stage = OwnFolder(self.table.spark, self._staging.path_of(uuid4().hex))
-        content.write.mode("append").parquet(stage.path)
-        stage.mark("_PLAN", "\n".join([step, *folders]))
-        stage.mark("_READY")
-        self._copy_into_place(stage)
+        stage.mark(_PLAN, "\n".join([step, *folders]))
+        if any(map(self.table.root.exists, folders)):
+            content.write.mode("append").parquet(stage.path)
+            stage.mark(_STAGED)
+            self._copy_into_place(stage)
+        else:
+            stage.mark(_WRITING)
+            self.table.replace_folders(content)
+            self._complete(stage, step)
         stage.remove()
 
     def _copy_into_place(self, stage: Folder) -> None:
-        step, *folders = stage.read_note("_PLAN").split("\n")
+        step, *folders = stage.read_note(_PLAN).split("\n")
         staged = self.table.spark.read.schema(self.table.schema).parquet(stage.path)
         self.table.replace_folders(staged, folders)
+        self._complete(stage, step)
+
+    def _take_back(self, stage: Folder) -> None:
+        step, *folders = stage.read_note(_PLAN).split("\n")
+        if not self.has_applied(step):
+            self.table.replace_folders(self.table.no_rows(), folders)
+        stage.mark(_SETTLED)
+
+    def _complete(self, stage: Folder, step: str) -> None:
         if step:
             self._applied.mark(step)
-        stage.mark("_COPIED")
+        stage.mark(_SETTLED)
