@@ -9,6 +9,7 @@ from txnlake.cli import SALT_VARIABLE, main
 from txnlake.jobs.gold import live_table
 from txnlake.jobs.incremental import fact_table
 from txnlake.plans.facts import EXECUTIVE_KPIS, HOURLY
+from txnlake.queries.catalog import QUERIES
 
 
 @pytest.fixture
@@ -66,6 +67,11 @@ def test_the_exit_status_tells_whether_the_gates_passed(run, lake, tmp_path):
     assert column(live_table(lake, HOURLY).read(), "total_transactions") == [2]
 
 
+def test_the_queries_are_listed_with_their_purpose(capsys):
+    assert main(["queries"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
+
+
 def test_a_query_result_can_be_saved(spark, awkward_dir, tmp_path):
     assert main(["query", "late_capture_rate", awkward_dir, "--output", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 6

@@ -196,6 +196,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _list_queries() -> None:
+    """List the named queries."""
+    for name, query in QUERIES.items():
+        print(f"{name:<30}{query.__doc__.splitlines()[0]}")
+
+
 def _lake_option(parser: ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="root folder of the lake")
 
@@ -281,8 +287,9 @@ def _parser() -> ArgumentParser:
     command("compact", _compact, _lake_option)
     command("release", _release, _lake_option, _range_arguments)
 
+    command("queries", _list_queries)
     query = command("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'queries'")
     query.add_argument("extract", help="folder with the <table>.parquet files")
     query.add_argument("--output", help="new folder for the result, as Parquet")
     return parser
@@ -291,6 +298,9 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.job is _list_queries:
+        _list_queries()
+        return 0
     if "first" in args and not _schedule(args):
         parser.error("the last hour lies before the first")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
