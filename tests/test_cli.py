@@ -7,7 +7,7 @@ import pytest
 from tests.rows import T0, at, column, drop_file, raw
 from txnlake.cli import SALT_VARIABLE, main
 from txnlake.jobs.gold import live_table
-from txnlake.jobs.incremental import fact_table
+from txnlake.jobs.incremental import fact_table, upserted_table
 from txnlake.plans.facts import EXECUTIVE_KPIS, HOURLY
 from txnlake.queries.catalog import QUERIES
 
@@ -67,6 +67,28 @@ def test_the_exit_status_tells_whether_the_gates_passed(run, lake, tmp_path):
     assert column(live_table(lake, HOURLY).read(), "total_transactions") == [2]
 
 
+def test_the_ways_of_loading_a_fact_can_be_mixed_without_counting_twice(run, lake, tmp_path):
+    drop = drop_file(tmp_path / "drop", T0, raw(1), raw(2)).parent
+    assert run("land", drop) == run("backfill", "2024-03-10T02") == run("gold") == 0
+    for mode in (["--upsert", 1], ["--append"], ["--now", "2024-03-10T03"], ["--upsert", 2]):
+        assert run("fact", HOURLY.name, *mode) == 0
+    for table in (fact_table(lake, HOURLY), upserted_table(lake, HOURLY)):
+        assert column(table.read(), "total_transactions") == [2]
+
+
+def test_queries_and_sql_run_on_a_lake(spark, run, lake, tmp_path):
+    drop = drop_file(tmp_path / "drop", T0, raw(1), raw(1), raw(2, delay=9000)).parent
+    assert run("land", drop) == run("backfill", "2024-03-10T02") == 0
+
+    def saved(name: str, *arguments: str):
+        assert main([*arguments, "--output", f"{tmp_path}/{name}"]) == 0
+        return column(spark.read.parquet(f"{tmp_path}/{name}"), "transaction_id")
+
+    assert saved("resent", "query", "retry_conflicts", lake.root) == [1]
+    assert saved("queue", "query", "dlq_review_queue", lake.root) == [2]
+    assert saved("staged", "sql", "--lake", lake.root, "SELECT * FROM stg_transactions") == [1]
+
+
 def test_the_queries_are_listed_with_their_purpose(capsys):
     assert main(["queries"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)

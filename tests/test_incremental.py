@@ -12,6 +12,7 @@ from txnlake.jobs.incremental import (
     fact_table,
     refresh_lookback,
     upsert_new_runs,
+    upserted_table,
 )
 from txnlake.plans.facts import DAILY_CUSTOMERS, HOURLY
 from txnlake.sources.table import Table
@@ -47,7 +48,7 @@ def test_appending_leaves_an_empty_table_empty(spark, lake):
 
 @pytest.mark.parametrize("fact", [HOURLY, DAILY_CUSTOMERS], ids=lambda fact: fact.name)
 def test_upserting_runs_in_any_order_and_through_stops_equals_a_rebuild(spark, lake, fact):
-    table = fact_table(lake, fact, with_load_no=True)
+    table = upserted_table(lake, fact)
     runs = [
         [record(1, run_hour=at(days=2), customer_id=None), record(2, at(days=2), amount=0.1)],
         [record(3, customer_id=None, amount=0.2), record(4, customer_id=2, amount=-5.0)],

@@ -60,3 +60,16 @@ def test_large_masters_are_shuffled_and_a_hot_key_is_split(spark, data_dir, conf
     placed = joined.select(F.spark_partition_id(), "risk_level").collect()
     tasks = Counter(task for task, _ in placed)
     assert max(tasks.values()) < tasks.total() / 4
+
+
+def test_exact_copies_of_one_row_are_split_too(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    copies = spark.range(6400, numPartitions=64).select(F.least("id", F.lit(0)).alias("key"))
+    joined = lookup(copies, spark.range(10).toDF("key"), ["key"], "inner")
+    tasks = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 6400 and max(tasks.values()) < tasks.total() / 3

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.failures import failing
 from tests.rows import T0, at, column, data_files, drop_file, raw, record, silver_of
-from txnlake.jobs.incremental import fact_table
+from txnlake.jobs.incremental import streamed_table
 from txnlake.plans.facts import DAILY_CUSTOMERS, EXECUTIVE_KPIS, HOURLY
 from txnlake.plans.silver import clean, drop_incomplete, to_records
 from txnlake.queries import streams
@@ -75,7 +75,7 @@ def _after_writing(table: Table) -> AbstractContextManager:
     ids=["in_state", "in_table"],
 )
 def test_a_streamed_fact_equals_the_batch_fact(lake, inbox, maintain, fact, sql):
-    table = fact_table(lake, fact)
+    table = streamed_table(lake, fact)
     inbox.feed(lambda: [maintain(inbox.stream(SILVER), table, fact)], _after_writing(table))
     assert_matches_sql(table.read(), sql, inbox.source)
 
@@ -94,7 +94,7 @@ def test_an_older_copy_never_replaces_a_newer_one(lake, inbox):
 def test_replaced_copies_leave_the_kpis_exactly_once(lake, inbox, stop_after):
     tables = {
         "copies": corrections.latest_copies_table(lake),
-        "kpis": fact_table(lake, EXECUTIVE_KPIS),
+        "kpis": streamed_table(lake, EXECUTIVE_KPIS),
     }
     inbox.feed(
         lambda: [corrections.correct_kpis(inbox.stream(BRONZE), **tables)],
@@ -156,6 +156,15 @@ def test_each_row_is_routed_to_one_sink(lake, inbox):
     assert_same_rows(stored.drop("layer"), expected)
 
 
+def test_a_fact_can_follow_the_silver_that_another_stream_appends(lake, inbox):
+    table = streamed_table(lake, HOURLY)
+    for number in range(2):
+        inbox.deliver(number)
+        drain(*route_by_lateness(inbox.stream(BRONZE), lake.silver, lake.dead_letters))
+        drain(facts.aggregate_in_table(lake.silver.stream(), table, HOURLY))
+    assert_same_rows(table.read(), HOURLY.build(to_records(drop_incomplete(inbox.bronze))))
+
+
 def test_each_file_is_ingested_once_even_after_a_stop_between_the_layers(spark, lake, tmp_path):
     folder = tmp_path / "drop"
     drop = DropFolder(spark, folder)

@@ -37,6 +37,16 @@ def test_silver_is_snappy_parquet_of_twelve_columns_in_padded_hour_folders(spark
     assert_same_rows(lake.silver.read(), rows)
 
 
+def test_silver_written_with_32_bit_ids_and_zoned_times_is_read_as_utc(spark, lake, configure):
+    configure({"spark.sql.session.timeZone": "UTC"})
+    rows = silver_of(spark, record(1))
+    older_types = {name: F.col(name).cast("int") for name in rows.columns if name.endswith("_id")}
+    older_types |= {name: F.col(name).cast("timestamp") for name in ("event_time", "received_time")}
+    folder = lake.silver.root.path_of(BY_RUN_HOUR.folder_at(T0))
+    rows.withColumns(older_types).drop("run_hour").write.parquet(folder)
+    assert_same_rows(lake.silver.read(), rows)
+
+
 def test_an_unwritten_table_reads_as_empty(lake):
     assert not lake.silver.exists()
     assert lake.silver.read().count() == lake.silver.read_between(T0).count() == 0

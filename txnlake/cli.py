@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.functions.times import HOUR, hours_through
 from txnlake.jobs import gates, gold, incremental, maintenance
@@ -71,6 +71,11 @@ def _span(args: Namespace) -> tuple[datetime, datetime]:
     return args.first, (args.last or args.first) + HOUR
 
 
+def _star_schema(spark: SparkSession, args: Namespace) -> gold.StarSchema:
+    lake = Lake(spark, args.lake)
+    return gold.StarSchema(lake, lake.silver.read(), args.now)
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Take an hour, or a range of hours, from the drop folder to tested gold."""
     update_gold = gold.StarSchema.append if args.append else gold.StarSchema.rebuild
@@ -130,17 +135,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the three dimensions and three facts from silver."""
-    lake = Lake(spark, args.lake)
-    star = gold.StarSchema(lake, lake.silver.read(), args.now)
+    star = _star_schema(spark, args)
     star.rebuild()
     star.reconciliation().show(truncate=False)
 
 
 def _test(spark: SparkSession, args: Namespace) -> None:
     """Run the column tests over staging and gold."""
-    lake = Lake(spark, args.lake)
-    suite = INTEGRITY_TESTS if args.integrity else DECLARED_TESTS
-    result = gold.StarSchema(lake, lake.silver.read(), args.now).test(suite)
+    result = _star_schema(spark, args).test(INTEGRITY_TESTS if args.integrity else DECLARED_TESTS)
     result.report.show(100, truncate=False)
     result.enforce()
 
@@ -148,13 +150,14 @@ def _test(spark: SparkSession, args: Namespace) -> None:
 def _fact(spark: SparkSession, args: Namespace) -> None:
     """Bring one fact up to date; by default, recompute the periods within the lookback."""
     lake, fact = Lake(spark, args.lake), FACTS[args.fact]
-    table = incremental.fact_table(lake, fact, with_load_no=args.upsert is not None)
-    if args.append:
-        incremental.append_above_mark(table, fact, lake.silver.read())
-    elif args.upsert is not None:
-        incremental.upsert_new_runs(table, fact, lake.silver.read(), args.upsert)
+    table, silver = incremental.fact_table(lake, fact), lake.silver.read()
+    if args.upsert is not None:
+        upserted = incremental.upserted_table(lake, fact)
+        incremental.upsert_new_runs(upserted, fact, silver, args.upsert)
+    elif args.append:
+        incremental.append_above_mark(table, fact, silver)
     else:
-        incremental.refresh_lookback(table, fact, lake.silver.read(), args.now, args.lookback)
+        incremental.refresh_lookback(table, fact, silver, args.now, args.lookback)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -188,8 +191,17 @@ def _release(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over an extract, and show or save its result."""
-    result = QUERIES[args.name](spark, args.extract)
+    """Run a named query over an extract or a lake."""
+    _deliver(QUERIES[args.name](spark, args.folder), args)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query over the staging views and the gold tables."""
+    _star_schema(spark, args).register_views()
+    _deliver(spark.sql(args.statement), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -220,6 +232,10 @@ def _now_option(parser: ArgumentParser) -> None:
     parser.add_argument("--now", type=_moment, default=now, help="time in UTC; default: the clock")
 
 
+def _output_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="save the result to this new folder instead of showing it")
+
+
 def _rule_options(parser: ArgumentParser) -> None:
     limits = Lateness()
     parser.add_argument("--normal-seconds", type=int, default=limits.normal_seconds)
@@ -277,7 +293,7 @@ def _parser() -> ArgumentParser:
     mode = fact.add_mutually_exclusive_group()
     mode.add_argument("--lookback", type=_hours, default=LOOKBACK, metavar="HOURS")
     mode.add_argument("--append", action="store_true", help="add periods above the newest one")
-    mode.add_argument("--upsert", type=int, metavar="LOAD_NO", help="fold in runs not yet taken")
+    mode.add_argument("--upsert", type=int, metavar="LOAD_NO", help="add new runs to upserted/")
 
     publish = command("publish", _publish, _lake_option)
     publish.add_argument("fact", choices=FACTS)
@@ -288,10 +304,11 @@ def _parser() -> ArgumentParser:
     command("release", _release, _lake_option, _range_arguments)
 
     command("queries", _list_queries)
-    query = command("query", _query)
+    query = command("query", _query, _output_option)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'queries'")
-    query.add_argument("extract", help="folder with the <table>.parquet files")
-    query.add_argument("--output", help="new folder for the result, as Parquet")
+    query.add_argument("folder", help="an extract of <table>.parquet files, or a lake")
+
+    command("sql", _sql, _lake_option, _now_option, _output_option).add_argument("statement")
     return parser
 
 

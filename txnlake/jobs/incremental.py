@@ -1,8 +1,11 @@
 """Three ways to bring a stored fact up to date without rebuilding it.
 
 * ``append_above_mark`` adds new periods only. It is the cheapest, and loses late rows.
-* ``upsert_new_runs`` folds each run into the keys it touches, and equals a rebuild.
 * ``refresh_lookback`` recomputes recent periods, so it also follows reruns of recent hours.
+* ``upsert_new_runs`` adds each run to the keys it touches, once, and equals a rebuild.
+
+The first two and a rebuild may take turns on one table. Adding is only right if the table holds
+nothing but earlier additions, so upserts and streams each keep a table of their own.
 """
 
 from datetime import datetime, timedelta
@@ -20,11 +23,23 @@ from txnlake.sources.table import Table
 from txnlake.sources.updater import Updater
 
 
-def fact_table(lake: Lake, fact: Fact, *, with_load_no: bool = False) -> Table:
-    """A fact's table under ``gold/``. ``upsert_new_runs`` needs it ``with_load_no``."""
-    schema = f"{fact.schema}, load_no int" if with_load_no else fact.schema
-    layout = CalendarLayout(fact.period_column, fact.folder_grain)
-    return lake.table(f"gold/{fact.name}", schema, layout)
+def fact_table(lake: Lake, fact: Fact) -> Table:
+    """A fact's table in the star schema, to rebuild, append to or refresh."""
+    return lake.table(f"gold/{fact.name}", fact.schema, _by_period(fact))
+
+
+def upserted_table(lake: Lake, fact: Fact) -> Table:
+    """The table that ``upsert_new_runs`` maintains, with the last load that touched each row."""
+    return lake.table(f"upserted/{fact.name}", f"{fact.schema}, load_no int", _by_period(fact))
+
+
+def streamed_table(lake: Lake, fact: Fact) -> Table:
+    """The table that a stream maintains."""
+    return lake.table(f"streamed/{fact.name}", fact.schema, _by_period(fact))
+
+
+def _by_period(fact: Fact) -> CalendarLayout:
+    return CalendarLayout(fact.period_column, fact.folder_grain)
 
 
 def append_above_mark(table: Table, fact: Fact, silver: DataFrame) -> None:
@@ -57,7 +72,8 @@ def upsert_new_runs(table: Table, fact: Fact, silver: DataFrame, load_no: int) -
     """Fold the runs of ``silver`` that no earlier load took into the keys they touch.
 
     Runs may come in any order, and only the new ones are read. Touched keys get ``load_no``, which
-    should rise from load to load. A load takes effect once, however often it is started.
+    should rise from load to load. A load takes effect once, however often it is started. A run
+    that changes after a load took it is not taken again.
     """
     updater, step = Updater(table), f"load-{load_no}"
     if updater.has_applied(step):

@@ -28,8 +28,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     salted_keys = F.broadcast(frequent.select(*keys, F.lit(4 * partitions).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 
+    # A retried task must salt its rows the same way, so sums of floats stay out of the hash. The
+    # task's own number spreads rows that are exact copies.
+    stable = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
+    salt = F.pmod(F.hash(*stable, F.spark_partition_id()), salts)
     spread = join_null_safe(rows, salted_keys, keys, "left").select(
-        *rows.columns, F.pmod(F.hash(*rows.columns), salts).alias("_salt")
+        *rows.columns, salt.alias("_salt")
     )
     copied = join_null_safe(table, salted_keys, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

@@ -12,6 +12,7 @@ from txnlake.jobs.incremental import (
     fact_table,
     refresh_lookback,
     upsert_new_runs,
+    upserted_table,
 )
 from txnlake.plans.facts import DAILY_CUSTOMERS, HOURLY, Fact
 from txnlake.plans.finance import high_water_losses
@@ -55,7 +56,7 @@ def _appended_sql(fact_sql: Callable[[str], str], period: str) -> str:
 
 
 def _upserted(spark: SparkSession, sf_dir: str, fact: Fact) -> DataFrame:
-    table = fact_table(Lake.scratch(spark), fact, with_load_no=True)
+    table = upserted_table(Lake.scratch(spark), fact)
     loads = list(enumerate(_silver_over_time(spark, sf_dir, LOAD_TIMES), start=1))
     for load_no, silver in [*loads, loads[-1]]:
         upsert_new_runs(table, fact, silver, load_no)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.jobs.incremental import fact_table
+from txnlake.jobs.incremental import streamed_table
 from txnlake.plans.facts import DAILY_CUSTOMERS, EXECUTIVE_KPIS, HOURLY
 from txnlake.plans.silver import DECIDING_COLUMNS
 from txnlake.queries.shared_sql import (
@@ -58,7 +58,7 @@ SELECT * EXCLUDE (customer_name, account_number) FROM {latest_raw_sql(key="trans
 def stream_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hourly fact, kept up to date from a stream of silver."""
     silver = Extract(spark, sf_dir).stream("silver_transactions")
-    table = fact_table(Lake.scratch(spark), HOURLY)
+    table = streamed_table(Lake.scratch(spark), HOURLY)
     drain(facts.aggregate_in_state(silver, table, HOURLY))
     return table.read()
 
@@ -69,7 +69,7 @@ STREAM_HOURLY_SQL = hourly_fact_sql()
 def stream_daily_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily customer fact, kept up to date from a stream of silver."""
     silver = Extract(spark, sf_dir).stream("silver_transactions")
-    table = fact_table(Lake.scratch(spark), DAILY_CUSTOMERS)
+    table = streamed_table(Lake.scratch(spark), DAILY_CUSTOMERS)
     drain(facts.aggregate_in_table(silver, table, DAILY_CUSTOMERS))
     return table.read()
 
@@ -80,7 +80,7 @@ STREAM_DAILY_CUSTOMERS_SQL = daily_fact_sql()
 def stream_kpi_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The executive KPIs of the latest copies, kept up to date straight from the raw stream."""
     lake, bronze = Lake.scratch(spark), Extract(spark, sf_dir).stream("bronze_transactions")
-    kpis = fact_table(lake, EXECUTIVE_KPIS)
+    kpis = streamed_table(lake, EXECUTIVE_KPIS)
     drain(corrections.correct_kpis(bronze, corrections.latest_copies_table(lake), kpis))
     return kpis.read()
 

@@ -47,9 +47,11 @@ def restore_archive(files: DataFrame, lines: DataFrame, max_lines: int = 200_000
         written = f"_written/file_name={name}"
         if empty:
             folder.mark(name)
+        elif filled[name] > max_lines:
+            folder.rename(written, name)
         else:
-            parts = folder.glob(f"{written}/part-*")
-            folder.rename(parts[0] if len(parts) == 1 else written, name)
+            (only_part,) = folder.glob(f"{written}/part-*")
+            folder.rename(only_part, name)
         folder.set_modified(name, arrived_at)
     return DropFolder(spark, folder.path)
 

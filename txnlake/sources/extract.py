@@ -1,9 +1,15 @@
-"""An extract of the bank's tables: a folder with a ``<table>.parquet`` for each of them."""
+"""An extract of the bank's tables: a folder with a ``<table>.parquet`` for each of them.
+
+The root of a lake serves as an extract too. Its own layers then stand for the three stages, and
+the master files lie beside them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.schema import BRONZE_SCHEMA, SILVER_SCHEMA
-from txnlake.sources.lake import both_layers
+from txnlake.sources.filesystem import Folder
+from txnlake.sources.lake import Lake, both_layers
+from txnlake.sources.landed import parse_landed
 
 SCHEMAS = {
     "source_files": "file_name string, arrived_at timestamp_ntz, header_line string",
@@ -16,6 +22,12 @@ SCHEMAS = {
     "bank_branches": "branch_id bigint, branch_name string, region string, country string",
 }
 
+_LAKE_STAGES = {
+    "bronze_transactions": lambda lake: parse_landed(lake.bronze.read()),
+    "silver_transactions": lambda lake: lake.silver.read(),
+    "dlq_transactions": lambda lake: lake.dead_letters.read(),
+}
+
 
 def _table(name: str) -> property:
     return property(lambda extract: extract.read(name), doc=f"The rows of ``{name}``.")
@@ -26,7 +38,8 @@ class Extract:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self._root = Folder(spark, folder)
+        self.folder = self._root.path
 
     files = _table("source_files")
     lines = _table("source_lines")
@@ -43,11 +56,17 @@ class Extract:
         return both_layers(self.silver, self.dead_letters)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        schema, file = SCHEMAS[name], f"{name}.parquet"
+        if name in _LAKE_STAGES and not self._root.exists(file) and self._root.exists("silver"):
+            return _LAKE_STAGES[name](Lake(self.spark, self.folder)).select(schema.names)
+        return self.spark.read.schema(schema).parquet(self._root.path_of(file))
 
     def stream(self, name: str, bytes_per_batch: int = 256 << 30) -> DataFrame:
-        """A table as a file stream, in batches of bounded size."""
+        """A ``<table>.parquet`` as a file stream, in batches of bounded size."""
+        file = f"{name}.parquet"
+        if not self._root.exists(file):
+            raise FileNotFoundError(self._root.path_of(file))
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # A stream wants a folder or a pattern; the braces make a pattern that also fits one file.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
+        pattern = self._root.path_of(f"{{{file}}}")
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

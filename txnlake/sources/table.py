@@ -3,9 +3,9 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from txnlake.functions.times import MICROSECOND, timestamp
@@ -70,6 +70,10 @@ class Table:
         rows = self._scan([self.root.path_of(prefix) for prefix in prefixes])
         return rows.where((time >= timestamp(start)) & (time < timestamp(end)))
 
+    def stream(self) -> DataFrame:
+        """The rows as they are appended. The rows of a replaced folder would come again."""
+        return self._load(self.spark.readStream, self.root.path)
+
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small folder gets one file and a large one is split over tasks."""
         if not self.layout.levels:
@@ -120,12 +124,14 @@ class Table:
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.no_rows()
+        return self._load(self.spark.read.option("basePath", self.root.path), *paths)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, *paths: str) -> DataFrame:
         implied = self.layout.implied_columns()
-        in_files = [field for field in self.schema if field.name not in implied]
+        fields = [field for field in self.schema if field.name not in implied]
         levels = [level for level in self.layout.levels if level not in self.schema.names]
-        in_folders = [StructField(level, StringType()) for level in levels]
-        reader = self.spark.read.schema(StructType(in_files + in_folders))
-        stored = reader.option("basePath", self.root.path).parquet(*paths)
+        fields += [StructField(level, StringType()) for level in levels]
+        stored = reader.schema(StructType(fields)).parquet(*paths)
         return stored.withColumns(implied).select(self.schema.names)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
