@@ -35,7 +35,8 @@ def test_wrong_arguments_are_refused(run, arguments):
 
 def test_silver_takes_a_csv_file_or_a_landed_hour(run, lake, tmp_path, monkeypatch):
     path = drop_file(Path(lake.root, "raw"), at(days=30), raw(1), raw(2, delay=9000))
-    assert run("silver", "2024-03-10", "02", f"raw/{path.name}") == 0
+    for key in (f"raw/{path.name}", path.as_uri()):
+        assert run("silver", "2024-03-10", "02", key) == 0
 
     # The salt is made up for the test.
     monkeypatch.setenv(SALT_VARIABLE, "pepper")

@@ -1,7 +1,6 @@
 """The star schema, its tests, and the hourly run that feeds it."""
 
 from datetime import date, timedelta
-from functools import partial
 
 import pytest
 
@@ -11,6 +10,7 @@ from txnlake.functions.times import hours_through
 from txnlake.jobs.gates import GateFailure, check_columns, check_freshness
 from txnlake.jobs.gold import StarSchema
 from txnlake.jobs.hourly_run import run_hours
+from txnlake.jobs.incremental import fact_table
 from txnlake.plans.column_tests import Expect
 from txnlake.plans.dimensions import dim_date
 from txnlake.plans.facts import EXECUTIVE_KPIS, FACTS, HOURLY
@@ -109,8 +109,7 @@ def test_hourly_refreshes_bring_late_rows_into_gold(lake, tmp_path):
     drop_file(drop, T0, raw(1))
     drop_file(drop, at(hours=1), raw(2, delay=4000, customer_id=2), raw(3, at(hours=1)))
     for hour in (T0, at(hours=1), at(hours=1)):
-        refresh = partial(StarSchema.refresh, now=hour, lookback=LOOKBACK)
-        assert not _run(lake, drop, [hour], update_gold=refresh).problems
+        assert not _run(lake, drop, [hour], lookback=LOOKBACK).problems
 
     gold = _gold_rows(lake)
     assert [row.customer_id for row in gold["dim_customers"]] == [1, 2]
@@ -118,6 +117,18 @@ def test_hourly_refreshes_bring_late_rows_into_gold(lake, tmp_path):
         assert_same_rows(gold[name], fact.build(lake.silver.read()))
 
 
+def test_a_run_without_silver_rows_leaves_gold_alone(lake, tmp_path):
+    report = _run(lake, tmp_path, [T0], append=True)
+    assert (len(report.problems), report.tests) == (1, None)
+    assert not fact_table(lake, HOURLY).exists()
+
+
+def test_staging_can_be_tested_from_some_run_on(spark, lake):
+    gold = StarSchema(lake, silver_of(spark, record(1), record(1, at(hours=1))), T0)
+    assert gold.test().problems == ["stg_transactions.transaction_id fails unique 1 times"]
+    assert not gold.test(since=at(hours=1)).problems
+
+
 def test_appending_leaves_late_rows_out_of_stored_hours_but_not_out_of_the_kpis(spark, lake):
     rows = [record(1), record(2, delay=4000), record(3, at(hours=1))]
     for seen in (rows[:1], rows):

@@ -84,6 +84,13 @@ def test_a_refresh_reopens_only_the_lookback(spark, lake):
         assert _counts(table) == {T0: 1, at(hours=3): 1}
 
 
+def test_a_lookback_of_hours_reopens_the_whole_day_that_it_reaches(spark, lake):
+    table = fact_table(lake, DAILY_CUSTOMERS)
+    silver = silver_of(spark, record(1, at(days=-1)), record(2), record(3, at(hours=9)))
+    refresh_lookback(table, DAILY_CUSTOMERS, silver, at(hours=10), timedelta(hours=2))
+    assert _counts(table) == {at(hours=-2): 2}
+
+
 def test_refreshes_keep_postdated_rows_without_reading_closed_runs(spark, lake):
     postdated = record(1, at(days=9), run_hour=T0)
     lake.silver.overwrite(silver_of(spark, postdated, record(2, at(days=9))))

@@ -5,7 +5,6 @@ import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +19,7 @@ from txnlake.plans.gates import schedule_of
 from txnlake.plans.staging import current_copies
 from txnlake.queries.catalog import QUERIES
 from txnlake.session import build_session
-from txnlake.settings import LOOKBACK, Lateness, RetryPolicy, SilverRules
+from txnlake.settings import LOOKBACK, Freshness, Lateness, RetryPolicy, SilverRules
 from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.lake import Lake, both_layers
 from txnlake.sources.landed import parse_landed
@@ -78,11 +77,9 @@ def _star_schema(spark: SparkSession, args: Namespace) -> gold.StarSchema:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Take an hour, or a range of hours, from the drop folder to tested gold."""
-    update_gold = gold.StarSchema.append if args.append else gold.StarSchema.rebuild
-    if args.lookback is not None:
-        update_gold = partial(gold.StarSchema.refresh, now=args.first, lookback=args.lookback)
     lake, drop = Lake(spark, args.lake), DropFolder(spark, args.drop_folder)
-    run_hours(lake, drop, _schedule(args), _rules(args), _retry(args), update_gold).enforce()
+    gold_mode = {"lookback": args.lookback, "append": args.append}
+    run_hours(lake, drop, _schedule(args), _rules(args), _retry(args), **gold_mode).enforce()
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> None:
@@ -109,7 +106,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     lake = Lake(spark, args.lake)
     bronze = parse_landed(lake.bronze.read_between(*_span(args)))
     if args.attempt is None:
-        load_hours(lake, bronze, _rules(args))
+        landed = [hour for hour in _schedule(args) if lake.bronze.has_folder_at(hour)]
+        load_hours(lake, bronze, _rules(args), landed)
     else:
         load_unfinished(lake, bronze, args.attempt, _rules(args), _retry(args))
 
@@ -171,7 +169,9 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _freshness(spark: SparkSession, args: Namespace) -> None:
     """Check the age of silver's newest data."""
-    result = gates.check_freshness(Lake(spark, args.lake).silver.read(), args.now)
+    # Whatever earlier runs hold is stale anyway, so they are not read.
+    recent = Lake(spark, args.lake).silver.read_between(args.now - Freshness().error_after - HOUR)
+    result = gates.check_freshness(recent, args.now)
     result.report.show(truncate=False)
     result.enforce()
 
@@ -274,7 +274,7 @@ def _parser() -> ArgumentParser:
     silver = command("silver", _silver, *loading)
     silver.add_argument("date", type=date.fromisoformat, help="as in 2024-03-04")
     silver.add_argument("hour", type=int, choices=range(24), metavar="hour")
-    silver.add_argument("bronze_key", help="a CSV file or a landed hour's folder, within the lake")
+    silver.add_argument("bronze_key", help="a landed hour's folder or a CSV file")
 
     backfill = command("backfill", _backfill, *loading, _retry_options, _range_arguments)
     backfill.add_argument("--attempt", type=int, help="skip hours that earlier attempts finished")

@@ -69,7 +69,7 @@ def check_freshness(
 ) -> GateResult:
     """Fails once silver is older than the error limit; a warning shows in the report only."""
     report = gates.freshness(silver, now, limits)
-    return _evaluate(report, "status = 'error'", "silver is stale: newest is {max_received_time}")
+    return _evaluate(report, "status = 'error'", "silver is stale at {checked_at}")
 
 
 def check_columns(models: Mapping[str, DataFrame], suite: Suite = DECLARED_TESTS) -> GateResult:

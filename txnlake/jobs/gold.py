@@ -47,6 +47,9 @@ class StarSchema:
             "dim_branches": dimensions.dim_branches(silver, self._built_at),
         }
 
+    def _runs_since(self, start: datetime | None) -> DataFrame:
+        return self._silver.where(F.col("run_hour") >= timestamp(start)) if start else self._silver
+
     def _overwrites(self) -> dict[str, Callable[[], object]]:
         return {
             name: partial(self.tables[name].overwrite, rows) for name, rows in self._models.items()
@@ -79,26 +82,25 @@ class StarSchema:
             partial(refresh_lookback, self.tables[name], fact, self._silver, now, lookback)
             for name, fact in FACTS.items()
         ]
-        recent = self._silver.where(F.col("run_hour") >= timestamp(now - lookback))
-        for name, rows in self._seen_in(recent).items():
+        for name, rows in self._seen_in(self._runs_since(now - lookback)).items():
             table = self.tables[name]
             unseen = without_keys(rows, table.read(), rows.drop("updated_at").columns)
             steps.append(partial(table.append, unseen))
         run_together(self._spark, steps)
 
-    def relations(self) -> dict[str, DataFrame]:
-        """The staging views and the stored tables, by name."""
+    def relations(self, since: datetime | None = None) -> dict[str, DataFrame]:
+        """The stored tables and the staging views, of all runs or those ``since`` some time."""
         stored = {name: table.read() for name, table in self.tables.items()}
-        return staging_views(self._silver) | stored
+        return staging_views(self._runs_since(since)) | stored
 
     def register_views(self) -> None:
         """Make all nine relations available to Spark SQL in this session."""
         for name, rows in self.relations().items():
             rows.createOrReplaceTempView(name)
 
-    def test(self, suite: Suite = DECLARED_TESTS) -> GateResult:
+    def test(self, suite: Suite = DECLARED_TESTS, since: datetime | None = None) -> GateResult:
         """Run column tests over the staging views and the tables as they are stored."""
-        return check_columns(self.relations(), suite)
+        return check_columns(self.relations(since), suite)
 
     def reconciliation(self) -> DataFrame:
         """Each stored table's row count, and the two totals on which the facts must agree."""

@@ -1,9 +1,9 @@
 """The whole chain for some hours: arrival check, bronze, silver, row check, gold and tests."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Row
 
@@ -24,16 +24,20 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunReport:
-    """The outcome of each gate of a run, and the metrics of each hour that had rows."""
+    """The outcome of a run's gates, and the metrics of each hour that had rows.
+
+    ``tests`` is None if no hour reached silver; gold is then left as it was.
+    """
 
     arrivals: GateResult
     metrics: list[Row]
     silver_rows: GateResult
-    tests: GateResult
+    tests: GateResult | None
 
     @property
     def problems(self) -> list[str]:
-        return [*self.arrivals.problems, *self.silver_rows.problems, *self.tests.problems]
+        gates = filter(None, [self.arrivals, self.silver_rows, self.tests])
+        return [problem for gate in gates for problem in gate.problems]
 
     def enforce(self) -> None:
         if self.problems:
@@ -46,15 +50,21 @@ def run_hours(
     hours: Collection[datetime],
     rules: SilverRules = SilverRules(),
     retry: RetryPolicy = RetryPolicy(),
-    update_gold: Callable[[StarSchema], None] = StarSchema.rebuild,
+    *,
+    lookback: timedelta | None = None,
+    append: bool = False,
 ) -> RunReport:
     """Run one or more hours together. An hour that fails a gate does not hold up the others.
 
-    ``update_gold`` is one of the methods ``rebuild``, ``append`` and ``refresh`` of the star
-    schema. Dimensions are stamped with the end of the last hour, so a rerun changes nothing.
+    Gold is rebuilt from all of silver, or with ``append`` gains new periods only. With a
+    ``lookback``, gold is refreshed and staging is tested from that long before the first hour, so
+    older silver is not read at all. Dimensions are stamped with the end of the last hour, and a
+    rerun therefore changes nothing.
     """
     if not hours:
         raise ValueError("a run needs at least one hour")
+    if append and lookback is not None:
+        raise ValueError("choose either append or a lookback")
     spark = lake.spark
 
     arrivals = check_arrivals(schedule_of(spark, hours), drop.listing())
@@ -65,9 +75,16 @@ def run_hours(
     metrics = with_retries("silver", lambda: load_hours(lake, bronze, rules, landed), retry)
     silver_rows = check_silver_rows(schedule_of(spark, landed), lake.silver.read_folders(folders))
 
-    gold = StarSchema(lake, lake.silver.read(), built_at=max(hours) + HOUR)
-    with_retries("gold", lambda: update_gold(gold), retry)
-
-    report = RunReport(arrivals, metrics, silver_rows, gold.test())
+    tests = None
+    if len(silver_rows.problems) < len(landed):
+        gold = StarSchema(lake, lake.silver.read(), built_at=max(hours) + HOUR)
+        if lookback is None:
+            with_retries("gold", gold.append if append else gold.rebuild, retry)
+            tests = gold.test()
+        else:
+            with_retries("gold", lambda: gold.refresh(min(hours), lookback), retry)
+            tests = gold.test(since=min(hours) - lookback)
+
+    report = RunReport(arrivals, metrics, silver_rows, tests)
     log.info("ran %d hours: %d landed, %d problems", len(hours), len(landed), len(report.problems))
     return report

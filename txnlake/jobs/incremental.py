@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.times import is_among, timestamp
+from txnlake.functions.times import HOUR, is_among, timestamp
 from txnlake.plans.facts import Fact
 from txnlake.session import cached
 from txnlake.settings import LOOKBACK
@@ -91,9 +91,9 @@ def upsert_new_runs(table: Table, fact: Fact, silver: DataFrame, load_no: int) -
 def refresh_lookback(
     table: Table, fact: Fact, silver: DataFrame, now: datetime, lookback: timedelta = LOOKBACK
 ) -> None:
-    """Write anew every period from ``now - lookback`` on; older ones stay closed."""
-    start = now - lookback
-    start += (datetime.min - start) % fact.period
+    """Write anew the hours from ``now - lookback`` on, or their days; older ones stay closed."""
+    first_hour = now - lookback + (datetime.min - (now - lookback)) % HOUR
+    start = first_hour - (first_hour - datetime.min) % fact.period
     updater = Updater(table)
 
     recent = silver.where(

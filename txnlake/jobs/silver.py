@@ -98,13 +98,15 @@ def load_file(
 ) -> list[Row]:
     """Load one bronze key as the run of ``run_hour``.
 
-    The key is relative to the lake: a headered CSV file, or the folder of a landed hour.
+    The key names the folder of a landed hour or a headered CSV file. It is relative to the lake,
+    unless it is an absolute path or a URI.
     """
-    folder = key.strip("/").removeprefix("bronze/")
+    path = key if key.startswith("/") or "://" in key else lake.path_of(key)
+    folder = path.rstrip("/").removeprefix(f"{lake.bronze.root.path}/")
     if folder == lake.bronze.layout.folder_at(run_hour) and lake.bronze.root.exists(folder):
         rows = parse_landed(lake.bronze.read_folders([folder]))
     else:
-        rows = read_csv(lake.spark, lake.path_of(key))
+        rows = read_csv(lake.spark, path)
     return load_hours(lake, rows.withColumn("run_hour", timestamp(run_hour)), rules, [run_hour])
 
 

@@ -40,8 +40,7 @@ class Lake:
 
     def holds_run(self, run_hour: datetime) -> bool:
         """Whether silver or the dead-letter store has a folder for that hour."""
-        folder = BY_RUN_HOUR.folder_at(run_hour)
-        return self.silver.root.exists(folder) or self.dead_letters.root.exists(folder)
+        return self.silver.has_folder_at(run_hour) or self.dead_letters.has_folder_at(run_hour)
 
     def read_layers(self) -> DataFrame:
         return both_layers(self.silver.read(), self.dead_letters.read())

@@ -47,6 +47,9 @@ class Table:
         """The leaf folders of a calendar layout that hold the given moments, sorted."""
         return sorted({self.layout.folder_at(moment) for moment in moments})
 
+    def has_folder_at(self, moment: datetime) -> bool:
+        return self.root.exists(self.layout.folder_at(moment))
+
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's schema."""
         return self.spark.range(0).select().to(self.schema).limit(0)
