@@ -13,6 +13,7 @@ from tests.rows import at, frame
 from txnlake.operators.graph import components, nearest_sources
 from txnlake.operators.latest import greatest_per_key
 from txnlake.operators.percentiles import exact_percentiles
+from txnlake.operators.ranking import number_rows
 from txnlake.operators.sliced_window import SlicedWindow
 from txnlake.operators.timelines import merge_spans, occupied_cells, silences, trailing_counts
 
@@ -48,6 +49,22 @@ def test_sliced_window_equals_a_plain_window_and_splits_the_hot_key(spark, confi
         assert_same_rows(actual.select("n", "p", "before", "after"), expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_numbering_across_tasks_equals_sorting_each_key(spark, configure, broadcast_limit):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rng = random.Random(7)
+    rows = [(rng.choice(KEYS), rng.choice([0, 0, rng.randrange(50)]), n) for n in range(2000)]
+    ranked = sorted(rows, key=lambda row: (-row[1], row[2]))
+    expected = [
+        (*row, place)
+        for key in set(KEYS)
+        for place, row in enumerate((row for row in ranked if row[0] == key), start=1)
+    ]
+    given = frame(spark, rows, "k string, v int, n int")
+    assert_same_rows(number_rows(given, ["k"], [F.desc("v"), "n"], "place"), expected)
+
+
 def test_exact_percentiles_equal_positions_in_the_sorted_values(spark):
     rng = random.Random(3)
     rows = [

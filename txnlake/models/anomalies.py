@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnlake.models.features import at_night, log_amount
 from txnlake.operators.joins import lookup
-from txnlake.operators.sliced_window import SlicedWindow
+from txnlake.operators.ranking import number_rows
 from txnlake.sources.scratch import materialize
 
 # An account's habits start out as this many rows' worth of its peers' habits.
@@ -74,6 +74,5 @@ def score_transactions(silver: DataFrame) -> DataFrame:
         F.greatest(*weighed)["name"].alias("main_reason"),
         F.to_date("event_time").alias("review_date"),
     )
-    queue = SlicedWindow(["review_date"], ["priority", "transaction_id", "run_hour"])
-    sliced = queue.slice(scored.withColumn("priority", -F.col("anomaly_score")))
-    return queue.annotate(sliced, position="review_rank").select(*scored.columns, "review_rank")
+    most_unusual_first = [F.desc("anomaly_score"), "transaction_id", "run_hour"]
+    return number_rows(scored, ["review_date"], most_unusual_first, "review_rank")

@@ -21,14 +21,13 @@ _SLOTS = 1 << 15
 
 def _traits() -> dict[str, Column]:
     """Categories only. A null or unseen value has no effect, and so leaves the base rate."""
-    traits = {
+    return {
         "branch": F.col("branch_id"),
         "area": F.upper(F.trim("region")),
         "kind": F.upper(F.trim("transaction_type")),
         "hour": F.hour("event_time"),
         "size": F.rint(log_amount()),
     }
-    return {name: value.cast("string") for name, value in traits.items()}
 
 
 def score_arrivals(
@@ -50,7 +49,10 @@ def score_arrivals(
         if len(rows_by_label) < 2:
             score = F.lit((rows_by_label.get(1.0, 0) + 1) / (rows + 2))
         else:
-            hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_SLOTS)
+            names = list(traits)
+            hasher = FeatureHasher(
+                inputCols=names, categoricalCols=names, outputCol="features", numFeatures=_SLOTS
+            )
             regression = LogisticRegression(
                 weightCol="count", regParam=_PRIOR_PRECISION / rows, standardization=False, tol=1e-4
             )

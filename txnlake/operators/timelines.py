@@ -10,20 +10,25 @@ from txnlake.functions.times import MICROSECOND, ticks
 
 Totals = Mapping[str, Callable[[str], Column]]
 
+# Wider cells copy fewer rows to their neighbour; narrower ones split a busy key more finely.
+_WINDOWS_PER_CELL = 4
+
 
 def trailing_counts(rows: DataFrame, key: str, time: str, window: timedelta) -> DataFrame:
     """Per key and distinct time ``t``, the number of rows in ``(t - window, t]``, as ``count``.
 
-    A window reaches at most one cell back, so each instant also visits the next cell and no task
-    sees more than two cells of a key. The count is the difference of two running sums, which takes
-    linear time where a sliding frame would add up the whole window again for every row.
+    Time is cut into cells of a few windows. Instants in the last window of a cell also visit the
+    next cell, which can then be counted by itself. The count is the difference of two running sums:
+    that takes linear time, where a sliding frame would add up the whole window for every row.
     """
-    own_cell = ticks(time, window)
+    own_cell = F.call_function("div", F.col("_window"), F.lit(_WINDOWS_PER_CELL))
+    in_last_window = F.col("_window") % _WINDOWS_PER_CELL == _WINDOWS_PER_CELL - 1
+    cells = F.when(in_last_window, F.array(own_cell, own_cell + 1)).otherwise(F.array(own_cell))
     visits = (
         rows.groupBy(key, time)
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_micros", ticks(time, MICROSECOND))
-        .select("*", F.posexplode(F.array(own_cell, own_cell + 1)).alias("_visiting", "_cell"))
+        .withColumns({"_micros": ticks(time, MICROSECOND), "_window": ticks(time, window)})
+        .select("*", F.posexplode(cells).alias("_visiting", "_cell"))
     )
     cell = Window.partitionBy(key, "_cell").orderBy("_micros")
     expired = cell.rangeBetween(Window.unboundedPreceding, -(window // MICROSECOND))

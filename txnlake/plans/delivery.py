@@ -13,7 +13,7 @@ from txnlake.functions.money import money_sum
 from txnlake.functions.times import HOUR, day_number, ticks
 from txnlake.operators.joins import lookup
 from txnlake.operators.percentiles import exact_percentiles
-from txnlake.operators.sliced_window import SlicedWindow
+from txnlake.operators.ranking import number_rows
 from txnlake.operators.timelines import silences
 from txnlake.plans.staging import counted, current_copies
 from txnlake.schema import DEAD_LETTER, LATE, NORMAL, SILVER_LAYER
@@ -81,12 +81,9 @@ def open_dead_letters(dead_letters: DataFrame, silver: DataFrame, *columns: str)
 def review_queue(dead_letters: DataFrame, silver: DataFrame) -> DataFrame:
     """Open dead letters, numbered within their region from the largest absolute amount down."""
     shown = ["transaction_id", "region", "branch_id", "amount", "event_time", "latency_seconds"]
-    queue = SlicedWindow(["region"], ["priority", "transaction_id"])
-    letters = open_dead_letters(dead_letters, silver, *shown).select(
-        *shown, "copies", (-F.abs("amount")).alias("priority")
-    )
-    numbered = queue.annotate(queue.slice(letters), position="queue_position")
-    return numbered.select(*shown, "copies", "queue_position")
+    letters = open_dead_letters(dead_letters, silver, *shown).select(*shown, "copies")
+    largest_first = [F.abs("amount").desc(), "transaction_id"]
+    return number_rows(letters, ["region"], largest_first, "queue_position")
 
 
 def feed_gaps(layers: DataFrame, limits: Freshness = Freshness()) -> DataFrame:
