@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.rows import T0, at, column, drop_file, raw
 from txnlake.cli import SALT_VARIABLE, main
@@ -10,6 +11,7 @@ from txnlake.jobs.gold import live_table
 from txnlake.jobs.incremental import fact_table, upserted_table
 from txnlake.plans.facts import EXECUTIVE_KPIS, HOURLY
 from txnlake.queries.catalog import QUERIES
+from txnlake.sources.csv_feed import hour_named
 
 
 @pytest.fixture
@@ -48,6 +50,28 @@ def test_silver_takes_a_csv_file_or_a_landed_hour(run, lake, tmp_path, monkeypat
     assert column(lake.dead_letters.read(), "transaction_id") == [2]
 
 
+def test_a_bronze_key_may_end_in_the_name_of_the_landed_file(run, lake, tmp_path):
+    path = drop_file(tmp_path / "drop", T0, raw(1))
+    assert run("land", path.parent) == 0
+    folder = "bronze/year=2024/month=03/day=10/hour=02"
+    assert run("silver", "2024-03-10", "02", f"{folder}/{path.name}") == 0
+    assert run("silver", "2024-03-10", "05", f"{folder}/") == 0
+    assert column(lake.silver.read(), "run_hour") == [T0, at(hours=3)]
+
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run("silver", "2024-03-10", "02", f"{folder}/other.csv")
+    assert lake.silver.read().count() == 2
+
+
+def test_an_archive_is_restored_to_a_new_folder_only(spark, awkward_dir, tmp_path):
+    arguments = ["restore", awkward_dir, f"{tmp_path}/drop"]
+    assert main(arguments) == 0
+    names = [path.name for path in (tmp_path / "drop").glob("[!.]*")]
+    assert len(names) == 6 and all(map(hour_named, names))
+    with pytest.raises(FileExistsError):
+        main(arguments)
+
+
 def test_the_exit_status_tells_whether_the_gates_passed(run, lake, tmp_path):
     drop = drop_file(tmp_path / "drop", T0, raw(1), raw(2, delay=9000)).parent
     assert main(["arrivals", str(drop), "2024-03-10T02", "2024-03-10T03"]) == 1
@@ -88,6 +112,7 @@ def test_queries_and_sql_run_on_a_lake(spark, run, lake, tmp_path):
     assert saved("resent", "query", "retry_conflicts", lake.root) == [1]
     assert saved("queue", "query", "dlq_review_queue", lake.root) == [2]
     assert saved("staged", "sql", "--lake", lake.root, "SELECT * FROM stg_transactions") == [1]
+    assert saved("dead", "sql", "--lake", lake.root, "SELECT * FROM dead_letters") == [2]
 
 
 def test_the_queries_are_listed_with_their_purpose(capsys):

@@ -1,5 +1,5 @@
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from tests.rows import T0, at, bronze_of, frame, raw, sha256
 from txnlake.functions.masking import is_exposed, mask
 from txnlake.functions.money import money_sum, to_cents
-from txnlake.functions.times import day_start, hour_start, is_among
+from txnlake.functions.times import (
+    HOUR,
+    MICROSECOND,
+    SECOND,
+    day_start,
+    hour_start,
+    is_among,
+    ticks,
+)
 from txnlake.plans.silver import classify
 from txnlake.session import default_setting
 from txnlake.settings import Lateness, SilverRules
@@ -37,6 +45,14 @@ def test_times_in_a_daylight_saving_gap_are_not_shifted(spark):
     assert tuple(row) == (T0, datetime(2024, 3, 10), True)
 
 
+@pytest.mark.parametrize("unit", [MICROSECOND, SECOND, timedelta(seconds=7), HOUR])
+def test_ticks_round_down_on_both_sides_of_1970(spark, unit):
+    around_1970 = [datetime(1970, 1, 1) + step * MICROSECOND for step in (-1_000_001, -1, 0, 1)]
+    times = [datetime.min, *around_1970, at(minutes=30), datetime.max]
+    rows = frame(spark, [(time,) for time in times], "t timestamp_ntz").select(ticks("t", unit))
+    assert [count for (count,) in rows.collect()] == [(t - datetime.min) // unit for t in times]
+
+
 def test_money_adds_up_exactly_in_any_grouping(spark):
     rng = random.Random(1)
     cents = [rng.randrange(-(10**9), 10**9) for _ in range(5000)]

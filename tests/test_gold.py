@@ -1,21 +1,25 @@
 """The star schema, its tests, and the hourly run that feeds it."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.failures import failing
 from tests.rows import T0, at, column, drop_file, frame, raw, record, silver_of
 from txnlake.functions.times import hours_through
 from txnlake.jobs.gates import GateFailure, check_columns, check_freshness
 from txnlake.jobs.gold import StarSchema
 from txnlake.jobs.hourly_run import run_hours
 from txnlake.jobs.incremental import fact_table
+from txnlake.jobs.run_log import run_log
 from txnlake.plans.column_tests import Expect
-from txnlake.plans.dimensions import dim_date
+from txnlake.plans.dimensions import DIMENSION_SCHEMAS, dim_date
 from txnlake.plans.facts import EXECUTIVE_KPIS, FACTS, HOURLY
 from txnlake.settings import LOOKBACK, RETRY_AT_ONCE
 from txnlake.sources.drop_folder import DropFolder
+from txnlake.sources.table import Table
 
 
 def _run(lake, drop, hours, **options):
@@ -44,6 +48,13 @@ def test_a_fact_is_built_with_its_declared_schema(spark, name):
     assert built.dtypes == fact.combine(built).dtypes == frame(spark, [], fact.schema).dtypes
 
 
+def test_the_dimensions_are_stored_with_their_declared_schemas(spark, lake):
+    gold = StarSchema(lake, silver_of(spark, record(1)), T0)
+    gold.rebuild()
+    for name in DIMENSION_SCHEMAS:
+        assert spark.read.parquet(gold.tables[name].root.path).schema == gold.tables[name].schema
+
+
 def test_every_column_test_runs_and_failures_are_raised_together(spark):
     values = [(1, "A"), (1, "x"), (1, "x"), (None, None), (None, "y")]
     rows = frame(spark, values, "id int, s string")
@@ -98,12 +109,25 @@ def test_a_failed_hour_spares_the_others_and_a_rerun_changes_nothing(lake, tmp_p
     assert column(lake.silver.read(), "transaction_id") == [1, 3]
     assert column(lake.dead_letters.read(), "transaction_id") == [2, 4]
 
+    logged = sorted(run_log(lake).read().collect())
+    assert [hour.outcome for hour in logged] == ["LOADED", "NO_SILVER_ROWS", "EMPTY", "MISSING"]
+
     layers, gold = lake.read_layers().collect(), _gold_rows(lake)
     _run(lake, drop, hours)
     assert_same_rows(lake.read_layers(), layers)
+    assert_same_rows(run_log(lake).read(), logged)
     assert _gold_rows(lake) == gold
 
 
+def test_the_log_follows_a_file_that_comes_after_its_hour_has_failed(lake, tmp_path):
+    drop = tmp_path / "drop"
+    _run(lake, drop, [T0, at(hours=1)])
+    drop_file(drop, T0, raw(1, delay=9000), raw(None))
+    _run(lake, drop, [T0])
+    logged = run_log(lake).read().select("run_hour", "outcome", "dropped_rows", "dead_letter_rows")
+    assert_same_rows(logged, [(T0, "NO_SILVER_ROWS", 1, 1), (at(hours=1), "MISSING", 0, 0)])
+
+
 def test_hourly_refreshes_bring_late_rows_into_gold(lake, tmp_path):
     drop = tmp_path / "drop"
     drop_file(drop, T0, raw(1))
@@ -117,10 +141,29 @@ def test_hourly_refreshes_bring_late_rows_into_gold(lake, tmp_path):
         assert_same_rows(gold[name], fact.build(lake.silver.read()))
 
 
+def test_a_refresh_and_its_tests_list_neither_all_of_silver_nor_all_of_a_fact(spark, lake):
+    lake.silver.overwrite(silver_of(spark, record(1), record(2, at(days=9))))
+    gold = StarSchema(lake, lake.silver, T0)
+    gold.rebuild()
+    with failing(Table, "read", lambda table: bool(table.layout.levels)):
+        gold.refresh(at(days=10), LOOKBACK)
+        report = gold.test(since=at(days=8)).report
+    assert set(column(report.where("model NOT LIKE 'dim%'"), "rows_checked")) == {1}
+
+
+def test_a_refresh_rebuilds_after_a_build_that_stopped_half_way(spark, lake):
+    rows = [record(1), record(2, at(days=9))]
+    StarSchema(lake, silver_of(spark, rows[1]), T0).rebuild()
+    # A build that stops leaves some of its files, but not this marker.
+    Path(fact_table(lake, HOURLY).root.path, "_SUCCESS").unlink()
+    StarSchema(lake, silver_of(spark, *rows), T0).refresh(at(days=10), LOOKBACK)
+    assert column(fact_table(lake, HOURLY).read(), "transaction_hour") == [T0, at(days=9)]
+
+
 def test_a_run_without_silver_rows_leaves_gold_alone(lake, tmp_path):
     report = _run(lake, tmp_path, [T0], append=True)
     assert (len(report.problems), report.tests) == (1, None)
-    assert not fact_table(lake, HOURLY).exists()
+    assert not fact_table(lake, HOURLY).root.exists()
 
 
 def test_staging_can_be_tested_from_some_run_on(spark, lake):

@@ -39,6 +39,18 @@ def test_appending_adds_no_customer_to_a_stored_day(spark, lake):
     assert column(table.read(), "customer_id") == [1]
 
 
+def test_an_append_that_stopped_half_way_is_not_taken_for_the_mark(spark, lake):
+    table, rows = fact_table(lake, DAILY_CUSTOMERS), [record(n, at(days=n)) for n in range(3)]
+    append_above_mark(table, DAILY_CUSTOMERS, silver_of(spark, rows[0]))
+    with failing(Table, "replace_folders", after=True), pytest.raises(Stopped):
+        append_above_mark(table, DAILY_CUSTOMERS, silver_of(spark, *rows))
+    # The worst moment: the newest day is in place and the one before it is not.
+    table.replace_folders(table.no_rows(), table.folders_at([at(days=1)]))
+
+    append_above_mark(table, DAILY_CUSTOMERS, silver_of(spark, *rows))
+    assert_same_rows(table.read(), DAILY_CUSTOMERS.build(silver_of(spark, *rows)))
+
+
 def test_appending_leaves_an_empty_table_empty(spark, lake):
     table = fact_table(lake, HOURLY)
     for seen in ([], [record(1)]):

@@ -11,6 +11,7 @@ from txnlake.jobs.incremental import fact_table
 from txnlake.jobs.maintenance import compact, merge_latest, release_dead_letters
 from txnlake.jobs.silver import finished_runs, load_hours, load_unfinished
 from txnlake.plans.facts import EXECUTIVE_KPIS, executive_kpis
+from txnlake.plans.silver import clean
 from txnlake.settings import RETRY_AT_ONCE, Lateness, SilverRules
 from txnlake.sources.table import Table
 
@@ -33,6 +34,15 @@ def test_a_load_masks_both_layers_and_accounts_for_every_row(spark, lake):
     )
 
 
+@pytest.mark.parametrize("keep_unreceived", [False, True])
+def test_a_load_stores_what_the_rules_make_of_its_rows(spark, lake, keep_unreceived):
+    rules, unreceived = SilverRules(keep_unreceived=keep_unreceived), raw(1, received_time=None)
+    bronze = bronze_of(spark, raw(1), raw(1, delay=90), unreceived, unreceived)
+    load_hours(lake, bronze, rules)
+    assert lake.dead_letters.read().count() == 2 * keep_unreceived
+    assert_same_rows(lake.read_layers().drop("layer"), clean(bronze, rules))
+
+
 def test_a_rerun_replaces_its_own_hours_even_with_nothing(spark, lake):
     late, other_hour = raw(1, delay=2000), raw(2, at(hours=5), delay=2000)
     load_hours(lake, bronze_of(spark, late, other_hour), SilverRules(Lateness(late_seconds=1800)))
@@ -90,6 +100,16 @@ def test_a_merge_moves_replaced_rows_and_can_be_repeated(spark, lake):
     assert untouched < data_files(lake.root)
 
 
+def test_a_merge_that_stops_before_its_new_ids_is_completed_by_the_next(spark, lake):
+    lake.silver.overwrite(silver_of(spark, record(1)))
+    incoming = silver_of(spark, record(1, at(hours=1)), record(2, at(hours=1)))
+    with failing(Table, "append"), pytest.raises(Stopped):
+        merge_latest(lake.silver, incoming)
+    assert column(lake.silver.read(), "transaction_id") == [1]
+    merge_latest(lake.silver, incoming)
+    assert_same_rows(lake.silver.read(), incoming)
+
+
 def test_compaction_writes_one_file_per_small_day_and_leaves_its_input(spark, lake):
     lake.silver.overwrite(silver_of(spark, *(record(n % 5, at(hours=3 * n)) for n in range(10))))
     before = data_files(lake.silver.root.path)

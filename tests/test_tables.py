@@ -1,6 +1,7 @@
 """Stored tables: layout, pruning, replacement, and updates that are cut short."""
 
 from datetime import datetime
+from itertools import combinations
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, physical_plan
 from tests.failures import Stopped, failing
 from tests.rows import T0, at, column, data_files, frame, record, silver_of
-from txnlake.functions.times import timestamp
+from txnlake.functions.times import HOUR, timestamp
+from txnlake.sources import table as table_module
 from txnlake.sources.filesystem import Folder, OwnFolder
 from txnlake.sources.layouts import BY_RUN_HOUR, CalendarLayout
 from txnlake.sources.published import PublishedTable
@@ -48,7 +50,7 @@ def test_silver_written_with_32_bit_ids_and_zoned_times_is_read_as_utc(spark, la
 
 
 def test_an_unwritten_table_reads_as_empty(lake):
-    assert not lake.silver.exists()
+    assert not lake.silver.is_built()
     assert lake.silver.read().count() == lake.silver.read_between(T0).count() == 0
 
 
@@ -61,6 +63,16 @@ def test_a_range_read_opens_only_its_own_folders(spark, lake):
     assert len(rows.inputFiles()) == 3
 
 
+def test_a_range_read_is_right_whichever_levels_its_ends_share(spark, lake):
+    days = map(datetime.fromisoformat, ["2023-12-31", "2024-01-01", "2024-02-01", "2025-01-01"])
+    hours = [day + step * HOUR for day in days for step in (0, 23)]
+    lake.silver.overwrite(silver_of(spark, *(record(1, hour) for hour in hours)))
+    for start, end in combinations([datetime.min, *hours[1::2], datetime.max], 2):
+        rows = lake.silver.read_between(start, end)
+        expected = [hour for hour in hours if start <= hour < end]
+        assert (column(rows, "run_hour"), len(rows.inputFiles())) == (expected, len(expected))
+
+
 def test_a_filter_on_run_hour_prunes_folders(spark, lake):
     lake.silver.overwrite(silver_of(spark, record(1)))
     plan = physical_plan(lake.silver.read().where(F.col("run_hour") > timestamp(T0)))
@@ -81,6 +93,20 @@ def test_a_crowded_folder_is_written_by_several_tasks(spark, lake, configure):
     assert len(data_files(lake.rebuild("crowded", rows, BY_RUN_HOUR).root.path)) >= 4
 
 
+@pytest.mark.parametrize(("hour", "in_order"), [("id div 50", True), ("id % 16", False)])
+def test_a_large_copy_is_shuffled_only_if_its_files_mix_the_folders(
+    spark, lake, monkeypatch, configure, hour, in_order
+):
+    monkeypatch.setattr(table_module, "_CHEAP_SHUFFLE_BYTES", 0)
+    configure({"spark.sql.files.minPartitionNum": "8"})
+    run_hour = timestamp(T0) + F.expr(hour) * HOUR
+    scan = materialize(spark.range(800, numPartitions=8).withColumn("run_hour", run_hour), "test")
+    copy = lake.table("copy", scan.schema, BY_RUN_HOUR)
+    assert copy.is_clustered(scan) == in_order
+    assert_same_rows(copy.copy_from(scan).read(), scan)
+    assert len(data_files(copy.root.path)) == 16
+
+
 def test_upsert_matches_null_keys_and_rewrites_only_touched_folders(spark, table):
     others = {path for path in data_files(table.root.path) if "day=11" in str(path)}
     Updater(table).upsert(frame(spark, [(T0, None, 21), (T0, 2, 40)], SCHEMA), ["t", "k"])

@@ -8,10 +8,11 @@ from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.functions.times import HOUR, hours_through
+from txnlake.functions.times import HOUR, floor_to, hours_through
 from txnlake.jobs import gates, gold, incremental, maintenance
 from txnlake.jobs.bronze import land_files
 from txnlake.jobs.hourly_run import run_hours
+from txnlake.jobs.run_log import run_log
 from txnlake.jobs.silver import load_file, load_hours, load_unfinished
 from txnlake.plans.column_tests import DECLARED_TESTS, INTEGRITY_TESTS
 from txnlake.plans.facts import EXECUTIVE_KPIS, FACTS
@@ -20,7 +21,9 @@ from txnlake.plans.staging import current_copies
 from txnlake.queries.catalog import QUERIES
 from txnlake.session import build_session
 from txnlake.settings import LOOKBACK, Freshness, Lateness, RetryPolicy, SilverRules
+from txnlake.sources.archive import restore_archive
 from txnlake.sources.drop_folder import DropFolder
+from txnlake.sources.extract import Extract
 from txnlake.sources.lake import Lake, both_layers
 from txnlake.sources.landed import parse_landed
 from txnlake.streaming.ingest import ingest_files
@@ -39,7 +42,7 @@ def _moment(text: str) -> datetime:
 
 def _whole_hour(text: str) -> datetime:
     moment = _moment(text)
-    if (moment - datetime.min) % HOUR:
+    if moment != floor_to(moment, HOUR):
         raise ArgumentTypeError(f"{text} is not a whole hour")
     return moment
 
@@ -72,7 +75,7 @@ def _span(args: Namespace) -> tuple[datetime, datetime]:
 
 def _star_schema(spark: SparkSession, args: Namespace) -> gold.StarSchema:
     lake = Lake(spark, args.lake)
-    return gold.StarSchema(lake, lake.silver.read(), args.now)
+    return gold.StarSchema(lake, lake.silver, args.now)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -93,6 +96,12 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     land_files(Lake(spark, args.lake), DropFolder(spark, args.drop_folder))
 
 
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Write the files archived in an extract to a new drop folder, to run them again."""
+    extract = Extract(spark, args.extract)
+    restore_archive(extract.files, extract.lines, args.drop_folder)
+
+
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Load one bronze key into silver and dead letters, and check that silver has rows."""
     lake, run_hour = Lake(spark, args.lake), datetime.combine(args.date, time(args.hour))
@@ -148,14 +157,14 @@ def _test(spark: SparkSession, args: Namespace) -> None:
 def _fact(spark: SparkSession, args: Namespace) -> None:
     """Bring one fact up to date; by default, recompute the periods within the lookback."""
     lake, fact = Lake(spark, args.lake), FACTS[args.fact]
-    table, silver = incremental.fact_table(lake, fact), lake.silver.read()
+    table = incremental.fact_table(lake, fact)
     if args.upsert is not None:
         upserted = incremental.upserted_table(lake, fact)
-        incremental.upsert_new_runs(upserted, fact, silver, args.upsert)
+        incremental.upsert_new_runs(upserted, fact, lake.silver.read(), args.upsert)
     elif args.append:
-        incremental.append_above_mark(table, fact, silver)
+        incremental.append_above_mark(table, fact, lake.silver.read())
     else:
-        incremental.refresh_lookback(table, fact, silver, args.now, args.lookback)
+        incremental.refresh_lookback(table, fact, lake.silver, args.now, args.lookback)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -196,7 +205,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL query over the staging views and the gold tables."""
+    """Run a Spark SQL query over staging, gold, dead_letters and run_log."""
+    lake = Lake(spark, args.lake)
+    lake.dead_letters.read().createOrReplaceTempView("dead_letters")
+    run_log(lake).read().createOrReplaceTempView("run_log")
     _star_schema(spark, args).register_views()
     _deliver(spark.sql(args.statement), args)
 
@@ -271,6 +283,10 @@ def _parser() -> ArgumentParser:
     command("arrivals", _arrivals, _drop_folder_argument, _range_arguments)
     command("land", _land, _lake_option, _drop_folder_argument)
 
+    restore = command("restore", _restore)
+    restore.add_argument("extract", help="folder with source_files and source_lines as Parquet")
+    _drop_folder_argument(restore)
+
     silver = command("silver", _silver, *loading)
     silver.add_argument("date", type=date.fromisoformat, help="as in 2024-03-04")
     silver.add_argument("hour", type=int, choices=range(24), metavar="hour")

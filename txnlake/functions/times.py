@@ -19,23 +19,48 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def timestamp(moment: datetime) -> Column:
     """A zoneless timestamp literal."""
-    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
+    return F.expr(_literal(moment))
+
+
+def _literal(moment: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'"
 
 
 def day_start(time: ColumnOrName) -> Column:
+    """Midnight of the day of ``time``."""
     return F.to_date(time).cast("timestamp_ntz")
 
 
 def hour_start(time: ColumnOrName) -> Column:
-    return F.timestamp_add("HOUR", F.hour(time), day_start(time))
+    """``time`` rounded down to the hour."""
+    return from_ticks(ticks(time, HOUR), HOUR)
 
 
 def ticks(time: ColumnOrName, unit: timedelta) -> Column:
     """Whole units since the start of year 1; that origin floors times before 1970 as well."""
-    return F.call_function("div", as_column(time) - timestamp(datetime.min), F.lit(unit))
+    moment = as_column(time)
+    by_interval = F.call_function("div", moment - timestamp(datetime.min), F.lit(unit))
+    if unit % SECOND:
+        return by_interval
+    # Epoch seconds cost far less than an interval, but before 1970 they are rounded up.
+    seconds = F.unix_timestamp(moment) + (_EPOCH - datetime.min) // SECOND
+    by_seconds = F.call_function("div", seconds, F.lit(unit // SECOND))
+    return F.when(moment >= timestamp(_EPOCH), by_seconds).otherwise(by_interval)
+
+
+def from_ticks(count: ColumnOrName, unit: timedelta) -> Column:
+    """The time at which a result of ``ticks`` begins."""
+    return timestamp(datetime.min) + as_column(count) * unit
+
+
+def floor_to(moment: datetime, unit: timedelta) -> datetime:
+    """``moment`` rounded down to a whole hour, day or other unit."""
+    return moment - (moment - datetime.min) % unit
 
 
 def day_number(time: ColumnOrName) -> Column:
@@ -53,7 +78,12 @@ def hours_through(first: datetime, last: datetime) -> list[datetime]:
     return [first + step * HOUR for step in range((last - first) // HOUR + 1)]
 
 
+def is_between(name: str, start: datetime, end: datetime = datetime.max) -> Column:
+    """True if the column ``name`` lies from ``start`` up to, but not at, ``end``."""
+    return F.expr(f"`{name}` >= {_literal(start)} AND `{name}` < {_literal(end)}")
+
+
 def is_among(name: str, moments: Iterable[datetime]) -> Column:
     """True if the column ``name`` is one of ``moments``. As a literal test, it prunes folders."""
-    literals = ", ".join(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'" for moment in moments)
+    literals = ", ".join(map(_literal, moments))
     return F.expr(f"`{name}` IN ({literals})") if literals else F.lit(False)

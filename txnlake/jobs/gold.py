@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.money import money_sum
-from txnlake.functions.times import timestamp
+from txnlake.functions.times import floor_to
 from txnlake.jobs.gates import GateResult, check_columns
 from txnlake.jobs.incremental import append_above_mark, fact_table, refresh_lookback
 from txnlake.operators.joins import union_all, without_keys
@@ -20,7 +20,7 @@ from txnlake.plans.facts import DAILY_CUSTOMERS, FACTS, HOURLY, Fact
 from txnlake.plans.silver_audits import publication_blockers
 from txnlake.plans.staging import staging_views
 from txnlake.session import run_together
-from txnlake.sources.lake import Lake
+from txnlake.sources.lake import Lake, SilverSource, read_runs
 from txnlake.sources.published import PublishedTable
 
 log = logging.getLogger(__name__)
@@ -29,17 +29,15 @@ log = logging.getLogger(__name__)
 class StarSchema:
     """The three dimensions and three facts under a lake's ``gold/``, fed by ``silver``."""
 
-    def __init__(self, lake: Lake, silver: DataFrame, built_at: datetime) -> None:
+    def __init__(self, lake: Lake, silver: SilverSource, built_at: datetime) -> None:
         self._spark = lake.spark
         self._silver = silver
         self._built_at = built_at
-        self._models = {**self._seen_in(silver), "dim_date": dimensions.dim_date(lake.spark)}
         self.tables = {
-            name: lake.table(f"gold/{name}", rows.schema) for name, rows in self._models.items()
+            name: lake.table(f"gold/{name}", schema)
+            for name, schema in dimensions.DIMENSION_SCHEMAS.items()
         }
-        for name, fact in FACTS.items():
-            self._models[name] = fact.build(silver)
-            self.tables[name] = fact_table(lake, fact)
+        self.tables |= {name: fact_table(lake, fact) for name, fact in FACTS.items()}
 
     def _seen_in(self, silver: DataFrame) -> dict[str, DataFrame]:
         return {
@@ -47,58 +45,62 @@ class StarSchema:
             "dim_branches": dimensions.dim_branches(silver, self._built_at),
         }
 
-    def _runs_since(self, start: datetime | None) -> DataFrame:
-        return self._silver.where(F.col("run_hour") >= timestamp(start)) if start else self._silver
-
-    def _overwrites(self) -> dict[str, Callable[[], object]]:
-        return {
-            name: partial(self.tables[name].overwrite, rows) for name, rows in self._models.items()
-        }
+    def _overwrites(self, silver: DataFrame) -> dict[str, Callable[[], object]]:
+        models = {name: fact.build(silver) for name, fact in FACTS.items()}
+        models |= self._seen_in(silver) | {"dim_date": dimensions.dim_date(self._spark)}
+        return {name: partial(self.tables[name].overwrite, rows) for name, rows in models.items()}
 
     def rebuild(self) -> None:
         """Replace all six tables."""
-        run_together(self._spark, self._overwrites().values())
+        run_together(self._spark, self._overwrites(read_runs(self._silver)).values())
 
     def append(self) -> None:
         """Add new periods to the hourly and the daily fact, and replace the other four tables.
 
         Rows that come after their period was first stored never reach those two facts.
         """
-        steps = self._overwrites()
+        silver = read_runs(self._silver)
+        steps = self._overwrites(silver)
         for fact in (HOURLY, DAILY_CUSTOMERS):
-            table = self.tables[fact.name]
-            steps[fact.name] = partial(append_above_mark, table, fact, self._silver)
+            steps[fact.name] = partial(append_above_mark, self.tables[fact.name], fact, silver)
         run_together(self._spark, steps.values())
 
     def refresh(self, now: datetime, lookback: timedelta) -> None:
         """Update the tables from the runs within the lookback, without reading older ones.
 
-        The facts' recent periods are recomputed, and the dimensions gain the rows they lack.
+        The facts' recent periods are recomputed, and the dimensions gain the rows they lack. If a
+        table was never built, or its build stopped half way, all are rebuilt instead.
         """
-        if not all(table.exists() for table in self.tables.values()):
+        if not all(table.is_built() for table in self.tables.values()):
             self.rebuild()
             return
         steps = [
             partial(refresh_lookback, self.tables[name], fact, self._silver, now, lookback)
             for name, fact in FACTS.items()
         ]
-        for name, rows in self._seen_in(self._runs_since(now - lookback)).items():
+        for name, rows in self._seen_in(read_runs(self._silver, now - lookback)).items():
             table = self.tables[name]
             unseen = without_keys(rows, table.read(), rows.drop("updated_at").columns)
-            steps.append(partial(table.append, unseen))
+            steps.append(partial(table.append, unseen.hint("rebalance")))
         run_together(self._spark, steps)
 
-    def relations(self, since: datetime | None = None) -> dict[str, DataFrame]:
-        """The stored tables and the staging views, of all runs or those ``since`` some time."""
-        stored = {name: table.read() for name, table in self.tables.items()}
-        return staging_views(self._runs_since(since)) | stored
+    def relations(self, since: datetime = datetime.min) -> dict[str, DataFrame]:
+        """The staging views and stored tables, without the runs and periods before ``since``."""
+
+        def stored(name: str) -> DataFrame:
+            if name in FACTS and since > datetime.min:
+                return self.tables[name].read_between(floor_to(since, FACTS[name].period))
+            return self.tables[name].read()
+
+        views = staging_views(read_runs(self._silver, since))
+        return views | {name: stored(name) for name in self.tables}
 
     def register_views(self) -> None:
         """Make all nine relations available to Spark SQL in this session."""
         for name, rows in self.relations().items():
             rows.createOrReplaceTempView(name)
 
-    def test(self, suite: Suite = DECLARED_TESTS, since: datetime | None = None) -> GateResult:
+    def test(self, suite: Suite = DECLARED_TESTS, since: datetime = datetime.min) -> GateResult:
         """Run column tests over the staging views and the tables as they are stored."""
         return check_columns(self.relations(since), suite)
 

@@ -12,6 +12,7 @@ from txnlake.jobs.bronze import land_files
 from txnlake.jobs.gates import GateFailure, GateResult, check_arrivals, check_silver_rows
 from txnlake.jobs.gold import StarSchema
 from txnlake.jobs.retries import with_retries
+from txnlake.jobs.run_log import record_run
 from txnlake.jobs.silver import load_hours
 from txnlake.plans.gates import schedule_of
 from txnlake.settings import RetryPolicy, SilverRules
@@ -59,7 +60,7 @@ def run_hours(
     Gold is rebuilt from all of silver, or with ``append`` gains new periods only. With a
     ``lookback``, gold is refreshed and staging is tested from that long before the first hour, so
     older silver is not read at all. Dimensions are stamped with the end of the last hour, and a
-    rerun therefore changes nothing.
+    rerun therefore changes nothing. What became of each hour is kept in the lake's run log.
     """
     if not hours:
         raise ValueError("a run needs at least one hour")
@@ -71,13 +72,17 @@ def run_hours(
     landed = with_retries("bronze", lambda: land_files(lake, drop, hours), retry)
 
     folders = lake.bronze.folders_at(landed)
-    bronze = parse_landed(lake.bronze.read_folders(folders))
-    metrics = with_retries("silver", lambda: load_hours(lake, bronze, rules, landed), retry)
+
+    def load_silver() -> list[Row]:
+        return load_hours(lake, parse_landed(lake.bronze.read_folders(folders)), rules, landed)
+
+    metrics = with_retries("silver", load_silver, retry)
     silver_rows = check_silver_rows(schedule_of(spark, landed), lake.silver.read_folders(folders))
+    with_retries("run log", lambda: record_run(lake, arrivals.report, metrics), retry)
 
     tests = None
     if len(silver_rows.problems) < len(landed):
-        gold = StarSchema(lake, lake.silver.read(), built_at=max(hours) + HOUR)
+        gold = StarSchema(lake, lake.silver, built_at=max(hours) + HOUR)
         if lookback is None:
             with_retries("gold", gold.append if append else gold.rebuild, retry)
             tests = gold.test()

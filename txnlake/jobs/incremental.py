@@ -13,11 +13,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.times import HOUR, is_among, timestamp
+from txnlake.functions.times import HOUR, MICROSECOND, floor_to, is_among, timestamp
 from txnlake.plans.facts import Fact
 from txnlake.session import cached
 from txnlake.settings import LOOKBACK
-from txnlake.sources.lake import Lake
+from txnlake.sources.lake import Lake, SilverSource, read_runs
 from txnlake.sources.layouts import CalendarLayout
 from txnlake.sources.table import Table
 from txnlake.sources.updater import Updater
@@ -45,12 +45,16 @@ def _by_period(fact: Fact) -> CalendarLayout:
 def append_above_mark(table: Table, fact: Fact, silver: DataFrame) -> None:
     """Create the table, or add the periods above its newest one. Stored rows never change.
 
-    A table that exists but is empty has no mark, and stays empty until it is rebuilt.
+    A table that exists but is empty has no mark, and stays empty until it is rebuilt. New periods
+    are added all or none: a part of them would raise the mark and shut out the rest for good.
     """
-    if not table.exists():
+    updater = Updater(table)
+    if not table.is_built():
         table.overwrite(fact.build(silver))
     elif mark := _high_water_mark(table, fact):
-        table.append(fact.build(silver.where(F.col("event_time") >= timestamp(mark) + fact.period)))
+        above = silver.where(F.col("event_time") >= timestamp(mark) + fact.period)
+        with cached(fact.build(above)) as new_periods:
+            updater.insert(new_periods)
 
 
 def _high_water_mark(table: Table, fact: Fact) -> datetime | None:
@@ -89,16 +93,14 @@ def upsert_new_runs(table: Table, fact: Fact, silver: DataFrame, load_no: int) -
 
 
 def refresh_lookback(
-    table: Table, fact: Fact, silver: DataFrame, now: datetime, lookback: timedelta = LOOKBACK
+    table: Table, fact: Fact, silver: SilverSource, now: datetime, lookback: timedelta = LOOKBACK
 ) -> None:
     """Write anew the hours from ``now - lookback`` on, or their days; older ones stay closed."""
-    first_hour = now - lookback + (datetime.min - (now - lookback)) % HOUR
-    start = first_hour - (first_hour - datetime.min) % fact.period
+    first_whole_hour = floor_to(now - lookback - MICROSECOND, HOUR) + HOUR
+    start = floor_to(first_whole_hour, fact.period)
     updater = Updater(table)
 
-    recent = silver.where(
-        (F.col("run_hour") >= timestamp(start)) & (F.col("event_time") >= timestamp(start))
-    )
+    recent = read_runs(silver, start).where(F.col("event_time") >= timestamp(start))
     parts = fact.build(recent).unionByName(_postdated_totals(table, fact, silver, start))
     with cached(fact.combine(parts)) as reopened:
         stored = [name for name in table.folders() if name >= table.layout.folder_at(start)]
@@ -107,7 +109,7 @@ def refresh_lookback(
         updater.rewrite(closed.unionByName(reopened), folders)
 
 
-def _postdated_totals(table: Table, fact: Fact, silver: DataFrame, start: datetime) -> DataFrame:
+def _postdated_totals(table: Table, fact: Fact, silver: SilverSource, start: datetime) -> DataFrame:
     """The totals of rows that runs before ``start`` delivered for periods from ``start`` on.
 
     A wrong clock can date a row years ahead, so any old run might hold one. To spare each refresh
@@ -122,9 +124,9 @@ def _postdated_totals(table: Table, fact: Fact, silver: DataFrame, start: dateti
             scan_from = last_start
             known = table.side_table(f"_postdated/{snapshots[-1]}", table.schema).read()
 
-    run_hour = F.col("run_hour")
-    closing = silver.where((run_hour >= timestamp(scan_from)) & (run_hour < timestamp(start)))
-    totals = fact.combine(known.unionByName(fact.build(closing)))
+    # The filter on event_time reaches Parquet, which then skips nearly all of these runs.
+    closing = read_runs(silver, scan_from, start).where(F.col("event_time") >= timestamp(start))
+    still_ahead = known.where(F.col(fact.period_column) >= timestamp(start))
     name = f"{len(snapshots):010d}_{start.isoformat(timespec='hours')}"
     snapshot = table.side_table(f"_postdated/{name}", table.schema)
-    return snapshot.overwrite(totals.where(F.col(fact.period_column) >= timestamp(start))).read()
+    return snapshot.overwrite(fact.combine(still_ahead.unionByName(fact.build(closing)))).read()

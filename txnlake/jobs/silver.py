@@ -16,7 +16,7 @@ from txnlake.plans.gates import schedule_of
 from txnlake.schema import BRONZE_SCHEMA
 from txnlake.session import cached, run_together
 from txnlake.settings import RetryPolicy, SilverRules
-from txnlake.sources.csv_feed import read_csv
+from txnlake.sources.csv_feed import hour_named, read_csv
 from txnlake.sources.lake import Lake
 from txnlake.sources.landed import parse_landed
 from txnlake.sources.table import Table
@@ -98,16 +98,24 @@ def load_file(
 ) -> list[Row]:
     """Load one bronze key as the run of ``run_hour``.
 
-    The key names the folder of a landed hour or a headered CSV file. It is relative to the lake,
-    unless it is an absolute path or a URI.
+    The key names a headered CSV file, the folder of a landed hour, or that folder followed by the
+    name of its file. It is relative to the lake, unless it is an absolute path or a URI.
     """
+    rows = _read_key(lake, key).withColumn("run_hour", timestamp(run_hour))
+    return load_hours(lake, rows, rules, [run_hour])
+
+
+def _read_key(lake: Lake, key: str) -> DataFrame:
     path = key if key.startswith("/") or "://" in key else lake.path_of(key)
-    folder = path.rstrip("/").removeprefix(f"{lake.bronze.root.path}/")
-    if folder == lake.bronze.layout.folder_at(run_hour) and lake.bronze.root.exists(folder):
-        rows = parse_landed(lake.bronze.read_folders([folder]))
-    else:
-        rows = read_csv(lake.spark, path)
-    return load_hours(lake, rows.withColumn("run_hour", timestamp(run_hour)), rules, [run_hour])
+    bronze = lake.bronze
+    if path.startswith(f"{bronze.root.path}/"):
+        folder = path.removeprefix(bronze.root.path).strip("/")
+        parent, _, file_name = folder.rpartition("/")
+        if (hour := hour_named(file_name)) and parent == bronze.layout.folder_at(hour):
+            folder = parent
+        if bronze.root.glob(f"{folder}/*.parquet"):
+            return parse_landed(bronze.read_folders([folder]))
+    return read_csv(lake.spark, path)
 
 
 def finished_runs(lake: Lake) -> Table:

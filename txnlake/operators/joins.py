@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.columns import all_of
-from txnlake.session import shuffle_partitions
+from txnlake.session import fits_broadcast, shuffle_partitions
 
 # The number of most frequent keys that get salted. Any other key has under 1/500 of the rows.
 _SALTED_KEYS = 500
@@ -20,7 +20,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Otherwise both sides are shuffled, with the rows of the most frequent keys, null among them,
     spread over all partitions and the table's rows for those keys copied to each.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
     frequent = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(_SALTED_KEYS)
@@ -41,11 +41,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, null matching null. The key columns are those of ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}

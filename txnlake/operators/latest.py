@@ -20,3 +20,8 @@ def greatest_per_key(
     best = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_best"), *counts)
     columns = [name if name in keys else f"_best.{name}" for name in rows.columns]
     return best.select(*columns, *([count_as] if count_as else []))
+
+
+def repeated_values(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null values that occur more than once in the column ``key``, which alone is read."""
+    return rows.groupBy(key).agg(F.count(key).alias("_rows")).where("_rows > 1").select(key)

@@ -16,6 +16,17 @@ from txnlake.sources.scratch import materialize
 # English day names, indexed by day_of_week.
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
+DIMENSION_SCHEMAS = {
+    "dim_customers": (
+        "customer_id bigint, customer_name string, region string, updated_at timestamp_ntz"
+    ),
+    "dim_branches": "branch_id bigint, region string, updated_at timestamp_ntz",
+    "dim_date": (
+        "date_day date, year int, month int, day int, day_of_week int, week_of_year int, "
+        "quarter int, day_name string, is_weekend boolean"
+    ),
+}
+
 
 def dim_date(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:
     """One row per calendar day. Sunday is day 0 of the week; week numbers follow ISO 8601."""
@@ -35,10 +46,12 @@ def dim_date(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:
 
 
 def dim_customers(silver: DataFrame, built_at: datetime) -> DataFrame:
+    """Every customer id, masked name and region seen together, stamped with the build time."""
     return stg_customers(silver).withColumn("updated_at", timestamp(built_at))
 
 
 def dim_branches(silver: DataFrame, built_at: datetime) -> DataFrame:
+    """Every branch id and region seen together, stamped with the build time."""
     return stg_branches(silver).withColumn("updated_at", timestamp(built_at))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.money import money_sum
-from txnlake.functions.times import DAY, HOUR, day_start, hour_start
+from txnlake.functions.times import DAY, HOUR, day_start, from_ticks, ticks
 from txnlake.plans.staging import counted
 from txnlake.schema import CREDIT, DEBIT, LATE
 from txnlake.settings import Lateness
@@ -33,12 +33,13 @@ def hourly_totals(silver: DataFrame) -> DataFrame:
     """Finance's volume, amounts and late records per hour of the event."""
     return (
         counted(silver)
-        .groupBy(hour_start("event_time").alias("transaction_hour"))
+        .groupBy(ticks("event_time", HOUR).alias("transaction_hour"))
         .agg(
             *_volume("total_amount", "avg_amount"),
             *_debits_and_credits(),
             F.count_if(F.col("record_status") == LATE).alias("late_records"),
         )
+        .withColumn("transaction_hour", from_ticks("transaction_hour", HOUR))
     )
 
 

@@ -1,15 +1,24 @@
-"""What is wrong with the feed as it arrives: headers, lines, missing values and resent rows."""
+"""What is wrong with the feed as it arrives: its files, lines, missing values and resent rows."""
 
 import string
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.columns import all_of
-from txnlake.functions.times import MICROSECOND, ticks
+from txnlake.functions.times import HOUR, MICROSECOND, SECOND, ticks, timestamp
 from txnlake.operators.joins import lookup
+from txnlake.operators.latest import repeated_values
 from txnlake.schema import RAW_COLUMNS, RAW_SCHEMA, REQUIRED_COLUMNS
-from txnlake.sources.csv_feed import has_wrong_field_count, split_lines, typed_value
+from txnlake.settings import Lateness
+from txnlake.sources.csv_feed import (
+    file_name_of,
+    has_wrong_field_count,
+    hour_in_name,
+    split_lines,
+    typed_value,
+)
 from txnlake.sources.scratch import materialize
 
 
@@ -29,15 +38,42 @@ def header_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
         .otherwise("DIFFERENT")
     )
     missing = F.size(F.coalesce(F.array_except(declared, names), declared))
-    line_counts = lines.where(F.col("raw_line") != "").groupBy("file_name").count()
-    return files.join(line_counts, "file_name", "left").select(
+    return _with_data_lines(files, lines).select(
+        "file_name", status.alias("header_status"), missing.alias("missing_columns"), "data_lines"
+    )
+
+
+def file_delays(files: DataFrame, lines: DataFrame, limits: Lateness = Lateness()) -> DataFrame:
+    """Per hourly file, how long after the end of its hour it came, and the lines that it held up.
+
+    Latency ends when the bank receives a record, so a delayed file shows in no record's status.
+    """
+    name, run_hour = F.col("file_name"), F.col("run_hour")
+    delay = ticks("arrived_at", SECOND) - ticks(run_hour + HOUR, SECOND)
+    timeliness = (
+        F.when(delay <= limits.normal_seconds, "ON_TIME")
+        .when(delay <= limits.late_seconds, "LATE")
+        .otherwise("SLA_MISSED")
+    )
+    hourly = files.withColumn("run_hour", hour_in_name(name)).where(
+        (file_name_of(run_hour) == name) & (run_hour >= timestamp(datetime.min))
+    )
+    return _with_data_lines(hourly, lines).select(
+        "run_hour",
         "file_name",
-        status.alias("header_status"),
-        missing.alias("missing_columns"),
-        F.coalesce("count", F.lit(0)).alias("data_lines"),
+        "arrived_at",
+        delay.alias("delay_seconds"),
+        timeliness.alias("timeliness"),
+        "data_lines",
     )
 
 
+def _with_data_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    filled = lines.where(F.col("raw_line") != "")
+    counts = filled.groupBy("file_name").agg(F.count("*").alias("data_lines"))
+    return files.join(counts, "file_name", "left").fillna(0, ["data_lines"])
+
+
 def offending_lines(lines: DataFrame) -> DataFrame:
     """The lines that break the declared schema, each with its ``violations``.
 
@@ -108,8 +144,7 @@ def resent_transactions(bronze: DataFrame) -> DataFrame:
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    ids = bronze.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").count()
-    resent = materialize(ids.where("count > 1").select("transaction_id"), "resent")
+    resent = materialize(repeated_values(bronze, "transaction_id"), "resent")
     compared = [name for name in RAW_COLUMNS if name not in ("transaction_id", "received_time")]
     differing = F.concat_ws(",", *(F.when(varies(name), name) for name in compared))
     return (

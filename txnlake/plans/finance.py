@@ -9,12 +9,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnlake.functions.columns import share_where
 from txnlake.functions.money import from_cents, money_sum, to_cents
-from txnlake.functions.times import HOUR, day_number, day_start, each_hour, hour_start
+from txnlake.functions.times import DAY, HOUR, day_number, day_start, each_hour, hour_start
 from txnlake.operators.joins import lookup
 from txnlake.plans.dimensions import dim_date, join_calendar
 from txnlake.plans.staging import counted
 from txnlake.schema import UNKNOWN
+from txnlake.settings import DAILY_REPORTS_DUE
 
 
 def _kpi_date() -> Column:
@@ -184,6 +186,26 @@ def restatements(silver: DataFrame, deadline: timedelta = 2 * HOUR) -> DataFrame
     )
 
 
+def morning_cutoff(silver: DataFrame, due: timedelta = DAILY_REPORTS_DUE) -> DataFrame:
+    """Per day and region, what the next morning's reports could show, and what came too late.
+
+    A run's file is complete at the end of its hour, so only runs that ended by then count.
+    """
+    in_time = F.col("run_hour") + HOUR <= day_start("event_time") + (DAY + due)
+    return (
+        counted(silver)
+        .withColumn("in_time", in_time)
+        .groupBy(_kpi_date(), "region")
+        .agg(
+            F.count_if("in_time").alias("reported_transactions"),
+            money_sum("amount", where=F.col("in_time")).alias("reported_revenue"),
+            F.count_if(~F.col("in_time")).alias("missed_transactions"),
+            money_sum("amount", where=~F.col("in_time")).alias("missed_revenue"),
+            share_where(F.col("in_time")).alias("completeness"),
+        )
+    )
+
+
 def high_water_losses(silver: DataFrame) -> DataFrame:
     """Per hour, what appending by high-water mark after every run would store, and would lose.
 

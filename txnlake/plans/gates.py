@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,14 +11,14 @@ from txnlake.functions.money import money_sum
 from txnlake.functions.times import HOUR, SECOND, WEEK, each_hour, ticks, timestamp
 from txnlake.plans.silver import DECIDING_COLUMNS, resolve_copies, run_metrics
 from txnlake.schema import SILVER_LAYER
+from txnlake.session import frame_of
 from txnlake.settings import Freshness, Lateness
 from txnlake.sources.csv_feed import file_name_of
 
 
 def schedule_of(spark: SparkSession, hours: Iterable[datetime]) -> DataFrame:
     """The given hours as a ``run_hour`` column."""
-    values = pa.table({"run_hour": pa.array(sorted(hours), pa.timestamp("us"))})
-    return spark.createDataFrame(values, "run_hour timestamp_ntz")
+    return frame_of(spark, [(hour,) for hour in sorted(hours)], "run_hour timestamp_ntz")
 
 
 def schedule_spanning(rows: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ def is_complete() -> Column:
 
 
 def drop_incomplete(raw: DataFrame) -> DataFrame:
+    """The rows that have an id, an amount and both times. A NaN amount is a missing one."""
     return raw.where(is_complete())
 
 
@@ -45,6 +46,7 @@ def keep_latest(raw: DataFrame, keys: Sequence[str], count_as: str | None = None
 
 
 def fill_unknown(raw: DataFrame) -> DataFrame:
+    """Put UNKNOWN in place of a missing name, region or type."""
     return raw.fillna(UNKNOWN, [name for name in DEFAULTED_COLUMNS if name in raw.columns])
 
 
@@ -55,6 +57,7 @@ def classify(raw: DataFrame, limits: Lateness = Lateness()) -> DataFrame:
 
 
 def mask_personal(raw: DataFrame, salt: str = "") -> DataFrame:
+    """Replace names and account numbers with their masks."""
     return raw.withColumns({name: mask(name, salt) for name in PERSONAL_COLUMNS})
 
 
@@ -76,10 +79,14 @@ def resolve_copies(bronze: DataFrame) -> DataFrame:
 
 def clean(bronze: DataFrame, rules: SilverRules = SilverRules()) -> DataFrame:
     """The records of both layers: what separate runs would make of each hour of ``bronze``."""
-    return to_records(keep_latest(drop_incomplete(bronze), ["transaction_id", "run_hour"]), rules)
+    kept = keep_latest(drop_incomplete(bronze), ["transaction_id", "run_hour"])
+    if rules.keep_unreceived:
+        kept = kept.unionByName(unreceived(bronze))
+    return to_records(kept, rules)
 
 
 def silver_part(records: DataFrame) -> DataFrame:
+    """The ``records`` that arrived within the service level."""
     return records.where(F.col("record_status") != DEAD_LETTER)
 
 

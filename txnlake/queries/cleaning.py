@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.plans import silver
 from txnlake.queries.shared_sql import (
-    CLEANED_BRONZE_SQL,
     COMPLETE_SQL,
     LATENCY_SQL,
     STATUS_SQL,
     latest_raw_sql,
+    run_metrics_sql,
 )
 from txnlake.schema import PERSONAL_COLUMNS
 from txnlake.sources.extract import Extract
@@ -79,16 +79,4 @@ def run_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return silver.run_metrics(silver.resolve_copies(bronze))
 
 
-RUN_METRICS_SQL = f"""
-WITH runs AS (
-    SELECT run_hour, count(*) AS bronze_rows, count(*) FILTER ({COMPLETE_SQL}) AS complete
-    FROM bronze_transactions GROUP BY 1)
-SELECT run_hour, bronze_rows, bronze_rows - complete AS dropped_rows,
-    complete - count(transaction_id) AS duplicate_rows,
-    count(*) FILTER (record_status = 'NORMAL') AS normal_rows,
-    count(*) FILTER (record_status = 'LATE') AS late_rows,
-    count(*) FILTER (record_status = 'DEAD_LETTER') AS dead_letter_rows,
-    coalesce(sum(amount) FILTER (record_status != 'DEAD_LETTER'), 0) AS silver_amount,
-    coalesce(sum(amount) FILTER (record_status = 'DEAD_LETTER'), 0) AS dead_letter_amount
-FROM runs LEFT JOIN {CLEANED_BRONZE_SQL} kept USING (run_hour)
-GROUP BY run_hour, bronze_rows, complete"""
+RUN_METRICS_SQL = run_metrics_sql()

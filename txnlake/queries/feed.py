@@ -11,11 +11,12 @@ from txnlake.jobs.bronze import land_files, quarantine_lines
 from txnlake.jobs.gates import check_arrivals
 from txnlake.jobs.hourly_run import run_hours
 from txnlake.jobs.incremental import fact_table
+from txnlake.jobs.run_log import run_log
 from txnlake.jobs.silver import load_hours
 from txnlake.plans.facts import EXECUTIVE_KPIS
-from txnlake.plans.feed_audits import header_drift
+from txnlake.plans.feed_audits import file_delays, header_drift
 from txnlake.plans.gates import schedule_of
-from txnlake.queries.shared_sql import kpi_fact_sql, latest_raw_sql, records_sql
+from txnlake.queries.shared_sql import kpi_fact_sql, latest_raw_sql, records_sql, run_metrics_sql
 from txnlake.schema import RAW_COLUMNS
 from txnlake.settings import RETRY_AT_ONCE
 from txnlake.sources.archive import list_archive, restore_archive
@@ -26,10 +27,12 @@ from txnlake.sources.landed import numbered_lines
 from txnlake.streaming.ingest import ingest_files
 from txnlake.streaming.runner import drain
 
-_HOURLY_FILES_SQL = r"""(
+_NAMED_FILES_SQL = r"""(
     SELECT *, try_strptime(file_name, 'transactions_%Y_%m_%d_%H.csv') AS run_hour FROM source_files
     WHERE regexp_full_match(file_name, 'transactions_\d{4}(_\d\d){3}\.csv')
-        AND header_line IS NOT NULL AND run_hour IS NOT NULL)"""
+        AND run_hour IS NOT NULL)"""
+
+_HOURLY_FILES_SQL = f"(FROM {_NAMED_FILES_SQL} WHERE header_line IS NOT NULL)"
 
 
 def _id_sql(field: str) -> str:
@@ -147,6 +150,22 @@ SELECT file_name,
 FROM headers h"""
 
 
+def source_file_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long after its hour each file arrived, held against the two-hour service level."""
+    extract = Extract(spark, sf_dir)
+    return file_delays(extract.files, extract.lines)
+
+
+SOURCE_FILE_DELAYS_SQL = f"""
+SELECT run_hour, file_name, arrived_at,
+    date_diff('second', run_hour, date_trunc('second', arrived_at)) - 3600 AS delay_seconds,
+    CASE WHEN delay_seconds > 7200 THEN 'SLA_MISSED' WHEN delay_seconds > 1800 THEN 'LATE'
+        ELSE 'ON_TIME' END AS timeliness,
+    (SELECT count(*) FROM source_lines l WHERE l.file_name = f.file_name AND raw_line != '')
+        AS data_lines
+FROM {_NAMED_FILES_SQL} f"""
+
+
 def schema_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each breach of the declared schema by line and column, read back from the quarantine."""
     return quarantine_lines(Lake.scratch(spark), Extract(spark, sf_dir).lines)
@@ -190,13 +209,38 @@ SELECT run_hour, record_status, count(*) AS row_count, sum(amount) AS total_amou
 FROM {_FEED_RECORDS_SQL} GROUP BY ALL"""
 
 
-def hourly_run_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The executive KPIs after the whole chain ran for every hour of the days that have files."""
+def _lake_after_all_runs(spark: SparkSession, sf_dir: str) -> Lake:
+    """Run the whole chain for every hour of the days that have files."""
     lake, drop = Lake.scratch(spark), _drop_folder(spark, sf_dir)
     days = {hour.replace(hour=0) for hour in drop.hours()}
     if hours := {day + step * HOUR for day in days for step in range(24)}:
         run_hours(lake, drop, hours, retry=RETRY_AT_ONCE)
-    return fact_table(lake, EXECUTIVE_KPIS).read()
+    return lake
+
+
+def hourly_run_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The executive KPIs after the whole chain ran for every hour of the days that have files."""
+    return fact_table(_lake_after_all_runs(spark, sf_dir), EXECUTIVE_KPIS).read()
 
 
 HOURLY_RUN_END_TO_END_SQL = kpi_fact_sql(_FEED_RECORDS_SQL)
+
+
+def hourly_run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log that the whole chain keeps: each hour's outcome, and what became of its rows."""
+    return run_log(_lake_after_all_runs(spark, sf_dir)).read()
+
+
+HOURLY_RUN_LOG_SQL = f"""
+WITH schedule AS (
+    SELECT run_date + to_hours(unnest(range(24))) AS run_hour
+    FROM (SELECT DISTINCT run_hour::DATE AS run_date FROM {_HOURLY_FILES_SQL}))
+SELECT run_hour, strftime(run_hour, 'transactions_%Y_%m_%d_%H.csv') AS file_name,
+    CASE WHEN arrived_at IS NULL THEN 'MISSING' WHEN header_line IS NULL THEN 'EMPTY'
+        WHEN normal_rows + late_rows > 0 THEN 'LOADED' ELSE 'NO_SILVER_ROWS' END AS outcome,
+    coalesce(strlen(header_line) + 1 + (
+        SELECT coalesce(sum(strlen(raw_line) + 1), 0) FROM source_lines l
+        WHERE l.file_name = f.file_name), 0)::BIGINT AS size_bytes,
+    coalesce(COLUMNS('.*_rows|.*_amount'), 0)
+FROM schedule LEFT JOIN {_NAMED_FILES_SQL} f USING (run_hour)
+LEFT JOIN ({run_metrics_sql(_FEED_ROWS_SQL)}) metrics USING (run_hour)"""

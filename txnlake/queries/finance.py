@@ -146,6 +146,24 @@ FROM (
 GROUP BY 1"""
 
 
+def kpi_morning_cutoff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How complete each day's KPIs were at 06:00 the next morning, when they are due."""
+    return finance.morning_cutoff(Extract(spark, sf_dir).silver)
+
+
+KPI_MORNING_CUTOFF_SQL = f"""
+SELECT kpi_date, region,
+    count(*) FILTER (in_time) AS reported_transactions,
+    coalesce(sum(amount) FILTER (in_time), 0) AS reported_revenue,
+    count(*) FILTER (NOT in_time) AS missed_transactions,
+    coalesce(sum(amount) FILTER (NOT in_time), 0) AS missed_revenue,
+    reported_transactions / count(*) AS completeness
+FROM (
+    SELECT *, {EVENT_DAY_SQL} AS kpi_date, date_diff('hour', kpi_date, run_hour) < 30 AS in_time
+    FROM {COUNTED_SQL})
+GROUP BY 1, 2"""
+
+
 def approx_active_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated active customers per region, by day and over the trailing week."""
     return estimates.active_customers(Extract(spark, sf_dir).silver)

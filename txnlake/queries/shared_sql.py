@@ -58,6 +58,23 @@ def records_sql(source: str) -> str:
     FROM {source})"""
 
 
+def run_metrics_sql(source: str = "bronze_transactions") -> str:
+    """Per run hour, what becomes of the raw rows."""
+    return f"""
+    WITH runs AS (
+        SELECT run_hour, count(*) AS bronze_rows, count(*) FILTER ({COMPLETE_SQL}) AS complete
+        FROM {source} GROUP BY 1)
+    SELECT run_hour, bronze_rows, bronze_rows - complete AS dropped_rows,
+        complete - count(transaction_id) AS duplicate_rows,
+        count(*) FILTER (record_status = 'NORMAL') AS normal_rows,
+        count(*) FILTER (record_status = 'LATE') AS late_rows,
+        count(*) FILTER (record_status = 'DEAD_LETTER') AS dead_letter_rows,
+        coalesce(sum(amount) FILTER (record_status != 'DEAD_LETTER'), 0) AS silver_amount,
+        coalesce(sum(amount) FILTER (record_status = 'DEAD_LETTER'), 0) AS dead_letter_amount
+    FROM runs LEFT JOIN {records_sql(latest_raw_sql(source))} kept USING (run_hour)
+    GROUP BY run_hour, bronze_rows, complete"""
+
+
 CLEANED_BRONZE_SQL = records_sql(latest_raw_sql())
 
 _DEBITS_AND_CREDITS_SQL = """

@@ -2,12 +2,15 @@
 
 import threading
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Results do not depend on any of these; they only make jobs faster or steadier.
 RECOMMENDED_SETTINGS = {
@@ -20,6 +23,8 @@ RECOMMENDED_SETTINGS = {
 
 # Without this a cached plan keeps all its shuffle partitions, however little they hold.
 _COALESCE_CACHED_PLANS = ("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+# Ids, names and times hardly compress in Spark's cache, and trying costs more than the caching.
+_CACHE_UNCOMPRESSED = ("spark.sql.inMemoryColumnarStorage.compressed", "false")
 
 
 def build_session(
@@ -38,11 +43,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(initial or 0), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A short list, such as a schedule, as a DataFrame. Arrow spares it a Python worker."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``; for a scan, that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` computed for the actions of a block. Lost blocks are rebuilt from lineage."""
-    with default_setting(rows.sparkSession, *_COALESCE_CACHED_PLANS):
-        rows.persist()
+    spark = rows.sparkSession
+    with default_setting(spark, *_COALESCE_CACHED_PLANS):
+        with default_setting(spark, *_CACHE_UNCOMPRESSED):
+            rows.persist()
     try:
         yield rows
     finally:

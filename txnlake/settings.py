@@ -55,5 +55,7 @@ class RetryPolicy:
 
 # How far back a refresh reopens published periods for late rows.
 LOOKBACK = timedelta(hours=48)
+# The time of day by which risk and the executives get their reports on the day before.
+DAILY_REPORTS_DUE = timedelta(hours=6)
 # For interactive runs, where nobody wants to wait between tries.
 RETRY_AT_ONCE = RetryPolicy(delay=timedelta(0))

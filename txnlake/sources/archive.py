@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnlake.session import shuffle_partitions
 from txnlake.sources.csv_feed import hour_named
 from txnlake.sources.drop_folder import DropFolder
+from txnlake.sources.filesystem import OwnFolder
 from txnlake.sources.scratch import materialize, scratch_folder
 
 
@@ -22,26 +23,30 @@ def list_archive(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def restore_archive(files: DataFrame, lines: DataFrame, max_lines: int = 200_000) -> DropFolder:
-    """Write the archive's hourly files to a new drop folder in scratch space, for a replay.
+def restore_archive(
+    files: DataFrame, lines: DataFrame, target: str | None = None, max_lines: int = 200_000
+) -> DropFolder:
+    """Write the archive's hourly files to a new drop folder; by default, one in scratch space.
 
     A file of more than ``max_lines`` lines is written by many tasks, as a folder of parts.
     """
     spark = files.sparkSession
+    folder = OwnFolder(spark, target) if target else scratch_folder(spark, "drop")
     counts = files.join(lines.groupBy("file_name").count(), "file_name", "left")
     listed = counts.select("file_name", "arrived_at", F.isnull("header_line"), "count").collect()
     hourly = [file for file in listed if hour_named(file.file_name)]
     filled = {name: count or 0 for name, _, empty, count in hourly if not empty}
 
-    folder = scratch_folder(spark, "drop")
+    staging = OwnFolder(spark, folder.path_of("_written"))
     (
         _assign_writers(files, lines, filled, max_lines)
         .repartitionById(shuffle_partitions(spark), "writer")
         .sortWithinPartitions("file_name", F.asc_nulls_first("line_id"))
         .select("file_name", "raw_line")
-        .write.partitionBy("file_name")
+        .write.mode("append")
+        .partitionBy("file_name")
         .option("maxRecordsPerFile", 0)
-        .text(folder.path_of("_written"), compression="none")
+        .text(staging.path, compression="none")
     )
     for name, arrived_at, empty, _ in hourly:
         written = f"_written/file_name={name}"
@@ -53,6 +58,7 @@ def restore_archive(files: DataFrame, lines: DataFrame, max_lines: int = 200_000
             (only_part,) = folder.glob(f"{written}/part-*")
             folder.rename(only_part, name)
         folder.set_modified(name, arrived_at)
+    staging.remove()
     return DropFolder(spark, folder.path)
 
 

@@ -64,15 +64,20 @@ def hour_named(file_name: str) -> datetime | None:
     return hour if file_name_at(hour) == file_name else None
 
 
+def hour_in_name(file_name: Column) -> Column:
+    """The hour that stands where an hourly file's name has it. The rest is not checked."""
+    # Slicing the name costs a fraction of a pattern match, and a scan does it for every row.
+    year, month, day = file_name.substr(14, 4), file_name.substr(19, 2), file_name.substr(22, 2)
+    time = F.concat(file_name.substr(25, 2), F.lit(":00:00"))
+    return F.concat_ws(" ", F.concat_ws("-", year, month, day), time).try_cast("timestamp_ntz")
+
+
 def origin_columns() -> list[Column]:
     """In a scan of hourly files, each row's ``file_name`` and the ``run_hour`` that it names."""
     own_name = F.col("_metadata.file_name")
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     name = F.when(own_name.startswith("part-"), folder).otherwise(own_name)
-    # Slicing the name costs a fraction of a pattern match, and this runs for every row.
-    day = F.concat_ws("-", name.substr(14, 4), name.substr(19, 2), name.substr(22, 2))
-    hour = F.concat(day, F.lit(" "), name.substr(25, 2), F.lit(":00:00"))
-    return [name.alias("file_name"), hour.try_cast("timestamp_ntz").alias("run_hour")]
+    return [name.alias("file_name"), hour_in_name(name).alias("run_hour")]
 
 
 def typed_value(field: StructField) -> Column:

@@ -3,11 +3,11 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.times import timestamp
+from txnlake.session import frame_of
 from txnlake.sources.csv_feed import FILE_NAME_GLOB, file_name_at, hour_named, read_csv, stream_csv
 from txnlake.sources.filesystem import Folder
 
@@ -25,11 +25,7 @@ class DropFolder:
         Spark's scans skip files of zero bytes, which the arrival check must tell from missing ones.
         """
         sizes = self.root.sizes(FILE_NAME_GLOB)
-        columns = {
-            "file_name": pa.array(sizes.keys(), pa.string()),
-            "size_bytes": pa.array(sizes.values(), pa.int64()),
-        }
-        return self.spark.createDataFrame(pa.table(columns))
+        return frame_of(self.spark, sizes.items(), "file_name string, size_bytes bigint")
 
     def hours(self) -> list[datetime]:
         """The hours whose file has arrived and is not empty, in order."""

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnlake.functions.times import is_between
 from txnlake.schema import DEAD_LETTER_LAYER, DEAD_LETTER_SCHEMA, SILVER_LAYER, SILVER_SCHEMA
 from txnlake.sources.landed import LANDED_SCHEMA
 from txnlake.sources.layouts import BY_RUN_HOUR, Layout
 from txnlake.sources.scratch import scratch_folder
 from txnlake.sources.table import Table
 
+# Silver as a job takes it. Given the table, a job lists only the folders of the runs it needs.
+SilverSource = Table | DataFrame
+
 
 class Lake:
     """``bronze/``, ``silver/`` and ``dlq/`` in hourly folders, and any further table by name."""
@@ -29,9 +33,11 @@ class Lake:
         return cls(spark, scratch_folder(spark, "lake").path)
 
     def path_of(self, name: str) -> str:
+        """The full path of something in the lake."""
         return f"{self.root}/{name}"
 
     def table(self, name: str, schema: StructType | str, layout: Layout = Layout()) -> Table:
+        """The table ``name``, whether or not it has been written yet."""
         return Table(self.spark, self.path_of(name), schema, layout)
 
     def rebuild(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> Table:
@@ -43,9 +49,22 @@ class Lake:
         return self.silver.has_folder_at(run_hour) or self.dead_letters.has_folder_at(run_hour)
 
     def read_layers(self) -> DataFrame:
+        """The stored silver rows and dead letters together, told apart by ``layer``."""
         return both_layers(self.silver.read(), self.dead_letters.read())
 
 
+def read_runs(
+    silver: SilverSource, start: datetime = datetime.min, end: datetime = datetime.max
+) -> DataFrame:
+    """The rows of the runs from ``start`` up to ``end``; by default, of all runs."""
+    is_table = isinstance(silver, Table)
+    if (start, end) == (datetime.min, datetime.max):
+        return silver.read() if is_table else silver
+    if is_table:
+        return silver.read_between(start, end)
+    return silver.where(is_between("run_hour", start, end))
+
+
 def both_layers(silver: DataFrame, dead_letters: DataFrame) -> DataFrame:
     """Silver rows and dead letters together, told apart by ``layer``."""
     letters = dead_letters.select(*silver.columns, F.lit(DEAD_LETTER_LAYER).alias("layer"))

@@ -4,8 +4,8 @@ A line's place is the part and the byte offset of the input block that it starts
 that rises by one within that block. The task that reads the block knows all three, so a file of
 any size lands in parallel and without a shuffle.
 
-Reading it back needs one row of facts per block. That table is broadcast: it is no longer than the
-list of input splits with which Spark planned the landing.
+Reading it back needs one row of facts per block. That table is stored before it is joined, so Spark
+knows its size: it is broadcast while it is small, and shuffled beyond that.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlake.sources.csv_feed import convert_fields, origin_columns, split_lines
+from txnlake.sources.scratch import materialize
 
 LANDED_SCHEMA = (
     "file_name string, part_name string, part_bytes bigint, block_offset bigint, "
@@ -65,7 +66,7 @@ def numbered_lines(landed: DataFrame) -> DataFrame:
     lost_mark = (line_no == 1) & (F.col("part_bytes") > F.col("line_bytes"))
     text = F.when(lost_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "raw_line"))
     return (
-        landed.join(F.broadcast(blocks), [*_PART, "block_offset"])
+        landed.join(materialize(blocks, "blocks"), [*_PART, "block_offset"])
         .where(F.col("block_row") >= F.col("first_row"))
         .select(
             "run_hour",
@@ -80,5 +81,5 @@ def parse_landed(landed: DataFrame) -> DataFrame:
     """The typed rows of landed files, as ``read_csv`` gives them for the files themselves."""
     first_blocks = landed.where("block_offset = 0").groupBy(*_PART)
     headers = first_blocks.agg(F.min("block_row").alias("block_row"))
-    records = landed.join(F.broadcast(headers), [*_PART, "block_row"], "left_anti")
+    records = landed.join(materialize(headers, "headers"), [*_PART, "block_row"], "left_anti")
     return convert_fields(split_lines(records), ["file_name", "run_hour"])

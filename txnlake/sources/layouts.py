@@ -32,6 +32,10 @@ class Layout:
         """Columns that the folder names determine, and that files therefore leave out."""
         return {}
 
+    def folder_key(self) -> Column:
+        """A value that the rows of a folder share, and that is cheaper than the folder's name."""
+        return F.xxhash64(*self.level_values().values())
+
     def folder_name(self) -> Column:
         """A row's folder, relative to the table."""
         parts = [F.concat(F.lit(f"{level}="), text) for level, text in self.level_values().items()]
@@ -81,6 +85,12 @@ class CalendarLayout(Layout):
         parts = [F.col(level).cast("int") for level in self.levels]
         return {self.column: F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))}
 
+    def folder_key(self) -> Column:
+        if self.grain == "hour":
+            return F.col(self.column)
+        day = F.to_date(self.column)
+        return day if self.grain == "day" else F.trunc(day, self.grain)
+
     def folder_at(self, moment: datetime) -> str:
         """The folder that holds a moment. Folder names sort in time order."""
         return "/".join(

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
-from txnlake.functions.times import MICROSECOND, timestamp
-from txnlake.session import default_setting
+from txnlake.functions.times import MICROSECOND, is_between
+from txnlake.session import default_setting, estimated_bytes
 from txnlake.sources.filesystem import Folder
 from txnlake.sources.layouts import Layout
 
 # Opening a file costs the same however little goes into it, so a small write to many folders
 # should still use every core instead of being coalesced into one task.
 _SPREAD_SMALL_WRITES = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+# Below this size a shuffle costs less than finding out whether it is needed.
+_CHEAP_SHUFFLE_BYTES = 128 << 20
+# Without a shuffle, a write may leave this many files for each of its tasks and folders.
+_FILES_WITHOUT_SHUFFLE = 3
 
 
 class Table:
@@ -29,9 +33,9 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.layout = layout
 
-    def exists(self) -> bool:
-        """Whether a write has ever finished, even one without rows."""
-        return self.root.exists("_SUCCESS") or bool(self.folders())
+    def is_built(self) -> bool:
+        """Whether the table was written in full, even without rows. A stopped build is not."""
+        return self.root.exists("_SUCCESS")
 
     def folders(self) -> list[str]:
         """The stored leaf folders, sorted."""
@@ -48,6 +52,7 @@ class Table:
         return sorted({self.layout.folder_at(moment) for moment in moments})
 
     def has_folder_at(self, moment: datetime) -> bool:
+        """Whether the folder of a calendar layout that would hold ``moment`` exists."""
         return self.root.exists(self.layout.folder_at(moment))
 
     def no_rows(self) -> DataFrame:
@@ -65,13 +70,14 @@ class Table:
     def read_between(self, start: datetime, end: datetime = datetime.max) -> DataFrame:
         """The rows from ``start`` up to ``end``. Only folders in that range are listed or read."""
         first, last = self.layout.folder_at(start), self.layout.folder_at(end - MICROSECOND)
-        prefixes = [""]
+        # Only the folders at the two ends of the range have to be opened level by level.
+        inside, ends = [], [""]
         for level in self.layout.levels:
-            names = [name for prefix in prefixes for name in self.root.glob(f"{prefix}{level}=*")]
-            prefixes = [f"{n}/" for n in names if first[: len(n)] <= n <= last[: len(n)]]
-        time = F.col(self.layout.column)
-        rows = self._scan([self.root.path_of(prefix) for prefix in prefixes])
-        return rows.where((time >= timestamp(start)) & (time < timestamp(end)))
+            names = [name for prefix in ends for name in self.root.glob(f"{prefix}{level}=*")]
+            inside += [name for name in names if first[: len(name)] < name < last[: len(name)]]
+            ends = [f"{name}/" for name in names if first.startswith(name) or last.startswith(name)]
+        rows = self._scan([self.root.path_of(name) for name in inside + ends])
+        return rows.where(is_between(self.layout.column, start, end))
 
     def stream(self) -> DataFrame:
         """The rows as they are appended. The rows of a replaced folder would come again."""
@@ -81,15 +87,32 @@ class Table:
         """Shuffle rows so that a small folder gets one file and a large one is split over tasks."""
         if not self.layout.levels:
             return rows
-        keyed = rows.withColumn("_folder", F.hash(*self.layout.level_values().values()))
+        keyed = rows.withColumn("_folder", self.layout.folder_key())
         return keyed.hint("rebalance", "_folder").drop("_folder")
 
-    def overwrite(self, rows: DataFrame) -> "Table":
-        """Replace the whole table."""
-        self._write(rows, "overwrite", "static")
+    def is_clustered(self, scan: DataFrame) -> bool:
+        """Whether rows read straight from files lie so that writing them needs no ``cluster``.
+
+        Files that were written in time order usually do. Finding out reads one column.
+        """
+        if not self.layout.levels or estimated_bytes(scan) < _CHEAP_SHUFFLE_BYTES:
+            return False
+        pieces = scan.select(F.spark_partition_id(), self.layout.folder_key()).distinct()
+        counts = F.count("*"), F.count_distinct("task"), F.count_distinct("folder")
+        files, tasks, folders = pieces.toDF("task", "folder").agg(*counts).first()
+        return files <= _FILES_WITHOUT_SHUFFLE * (tasks + folders)
+
+    def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> "Table":
+        """Replace the whole table. ``clustered`` says that a folder's rows lie together already."""
+        self._write(rows, "overwrite", "static", clustered)
         return self
 
+    def copy_from(self, scan: DataFrame) -> "Table":
+        """Replace the whole table with rows read straight from files, unshuffled if they allow."""
+        return self.overwrite(scan, clustered=self.is_clustered(scan))
+
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. If the job stops, some of them may have been added."""
         self._write(rows, "append", "static")
 
     def replace_folders(
@@ -98,8 +121,7 @@ class Table:
         """Make ``rows`` the whole content of their folders and of ``folders``; spare all others.
 
         Dynamic overwrite passes over a folder that gets no rows, so such a folder is overwritten
-        with an empty file afterwards. ``clustered`` says that the rows of a folder already lie
-        together, which saves the shuffle.
+        with an empty file afterwards.
         """
         old_files = {name: self.root.any_entry(name) for name in folders}
         self._write(rows, "overwrite", "dynamic", clustered)

@@ -43,8 +43,14 @@ class Updater:
         return bool(step) and self._applied.exists(step)
 
     def applied_steps(self) -> list[str]:
+        """The names of all rewrites that are in the table."""
         return self._applied.glob("*")
 
+    def insert(self, rows: DataFrame) -> None:
+        """Add all of ``rows`` or, after a stop, none. ``rows`` is read twice, so cache it."""
+        folders = self.table.folders_of(rows)
+        self.rewrite(self.table.read_folders(folders).unionByName(rows), folders)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of those with the same keys; null keys match each other.
 
@@ -78,7 +84,7 @@ class Updater:
     def _copy_into_place(self, stage: Folder) -> None:
         step, *folders = stage.read_note(_PLAN).split("\n")
         staged = self.table.spark.read.schema(self.table.schema).parquet(stage.path)
-        self.table.replace_folders(staged, folders)
+        self.table.replace_folders(staged, folders, clustered=self.table.is_clustered(staged))
         self._complete(stage, step)
 
     def _take_back(self, stage: Folder) -> None:
