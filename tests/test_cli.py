@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.rows import T0, at, column, drop_file, raw
-from txnlake.cli import SALT_VARIABLE, main
+from tests.rows import T0, at, bronze_of, column, drop_file, raw
+from txnlake.cli import main
+from txnlake.cli.commands import SALT_VARIABLE
 from txnlake.jobs.gold import live_table
-from txnlake.jobs.incremental import fact_table, upserted_table
+from txnlake.jobs.incremental import fact_table, streamed_table, upserted_table
 from txnlake.plans.facts import EXECUTIVE_KPIS, HOURLY
 from txnlake.queries.catalog import QUERIES
 from txnlake.sources.csv_feed import hour_named
@@ -101,6 +102,15 @@ def test_the_ways_of_loading_a_fact_can_be_mixed_without_counting_twice(run, lak
         assert column(table.read(), "total_transactions") == [2]
 
 
+def test_streaming_jobs_share_a_lake_and_go_on_where_they_stopped(spark, run, lake, tmp_path):
+    for copy in (raw(1), raw(1, delay=90, amount=4.0)):
+        table = f"{tmp_path}/feed/bronze_transactions.parquet"
+        bronze_of(spark, copy).write.parquet(table, mode="append")
+        for job in ("dedup", "kpi_corrections"):
+            assert run("follow", tmp_path / "feed", job) == 0
+    assert column(streamed_table(lake, EXECUTIVE_KPIS).read(), "total_revenue") == [4.0]
+
+
 def test_queries_and_sql_run_on_a_lake(spark, run, lake, tmp_path):
     drop = drop_file(tmp_path / "drop", T0, raw(1), raw(1), raw(2, delay=9000)).parent
     assert run("land", drop) == run("backfill", "2024-03-10T02") == 0

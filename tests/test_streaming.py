@@ -10,8 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.failures import failing
+from tests.failures import Stopped, failing
 from tests.rows import T0, at, column, data_files, drop_file, raw, record, silver_of
+from txnlake.functions.times import SECOND
 from txnlake.jobs.incremental import streamed_table
 from txnlake.plans.facts import DAILY_CUSTOMERS, EXECUTIVE_KPIS, HOURLY
 from txnlake.plans.silver import clean, drop_incomplete, to_records
@@ -25,7 +26,7 @@ from txnlake.streaming import corrections, facts
 from txnlake.streaming.alerts import high_risk_alerts
 from txnlake.streaming.bursts import BurstTracker
 from txnlake.streaming.ingest import ingest_files, route_by_lateness
-from txnlake.streaming.runner import drain
+from txnlake.streaming.runner import drain, for_each_batch, keep_running
 from txnlake.streaming.settlement import Settlement
 
 BRONZE, SILVER, DEAD_LETTERS = "bronze_transactions", "silver_transactions", "dlq_transactions"
@@ -165,6 +166,18 @@ def test_a_fact_can_follow_the_silver_that_another_stream_appends(lake, inbox):
     assert_same_rows(table.read(), HOURLY.build(to_records(drop_incomplete(inbox.bronze))))
 
 
+def test_running_streams_all_end_when_one_of_them_fails(spark, lake, inbox):
+    def fail(*_) -> None:
+        raise Stopped
+
+    inbox.deliver(0)
+    sound = lake.table("copy", SILVER_SCHEMA).stream_writer(inbox.stream(SILVER))
+    broken = for_each_batch(inbox.stream(SILVER), fail, lake.path_of("progress"))
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        keep_running(sound, broken, every=SECOND)
+    assert not spark.streams.active
+
+
 def test_each_file_is_ingested_once_even_after_a_stop_between_the_layers(spark, lake, tmp_path):
     folder = tmp_path / "drop"
     drop = DropFolder(spark, folder)

@@ -22,7 +22,7 @@ def land_files(
 
     An hour has one file, so landing it again replaces that file and no other.
     """
-    landed = [hour for hour in drop.hours() if hours is None or hour in hours]
+    landed = drop.hours(among=hours)
     if landed:
         lines = read_verbatim(lake.spark, drop.paths(landed))
         lake.bronze.replace_folders(lines, lake.bronze.folders_at(landed), clustered=True)

@@ -68,7 +68,7 @@ def run_hours(
         raise ValueError("choose either append or a lookback")
     spark = lake.spark
 
-    arrivals = check_arrivals(schedule_of(spark, hours), drop.listing())
+    arrivals = check_arrivals(schedule_of(spark, hours), drop.listing(among=hours))
     landed = with_retries("bronze", lambda: land_files(lake, drop, hours), retry)
 
     folders = lake.bronze.folders_at(landed)

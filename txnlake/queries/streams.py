@@ -1,9 +1,9 @@
 """Queries that run a streaming job over an extract's files and return its stored result."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlake.jobs.incremental import streamed_table
-from txnlake.plans.facts import DAILY_CUSTOMERS, EXECUTIVE_KPIS, HOURLY
 from txnlake.plans.silver import DECIDING_COLUMNS
 from txnlake.queries.shared_sql import (
     COMPLETE_SQL,
@@ -15,25 +15,24 @@ from txnlake.queries.shared_sql import (
     latest_raw_sql,
     records_sql,
 )
-from txnlake.schema import DEAD_LETTER_SCHEMA, PERSONAL_COLUMNS, SILVER_SCHEMA
+from txnlake.schema import PERSONAL_COLUMNS
 from txnlake.sources.extract import Extract
-from txnlake.sources.lake import Lake, both_layers
-from txnlake.sources.layouts import BY_RUN_DAY
-from txnlake.streaming import corrections, facts
-from txnlake.streaming.alerts import high_risk_alerts
-from txnlake.streaming.bursts import BurstTracker
-from txnlake.streaming.ingest import route_by_lateness
+from txnlake.sources.lake import Lake
+from txnlake.streaming import jobs
 from txnlake.streaming.runner import drain
-from txnlake.streaming.settlement import Settlement
+
+
+def _drained(
+    spark: SparkSession, sf_dir: str, wire: Callable[[Extract, Lake], jobs.StreamJob]
+) -> DataFrame:
+    job = wire(Extract(spark, sf_dir), Lake.scratch(spark))
+    drain(*job.writers)
+    return job.read()
 
 
 def stream_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every complete raw row with its class, read back from the sink it was routed to."""
-    lake, bronze = Lake.scratch(spark), Extract(spark, sf_dir).stream("bronze_transactions")
-    silver = lake.table("silver_stream", SILVER_SCHEMA, BY_RUN_DAY)
-    dead_letters = lake.table("dlq_stream", DEAD_LETTER_SCHEMA, BY_RUN_DAY)
-    drain(*route_by_lateness(bronze, silver, dead_letters))
-    stored = both_layers(silver.read(), dead_letters.read())
+    stored = _drained(spark, sf_dir, jobs.lateness)
     return stored.select(*DECIDING_COLUMNS, "latency_seconds", "record_status", "layer")
 
 
@@ -45,10 +44,7 @@ FROM {records_sql("bronze_transactions")} WHERE {COMPLETE_SQL}"""
 
 def stream_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest copy of every transaction in the raw stream."""
-    bronze = Extract(spark, sf_dir).stream("bronze_transactions")
-    copies = corrections.latest_copies_table(Lake.scratch(spark))
-    drain(corrections.track_latest_copies(bronze, copies))
-    return copies.read().drop(*PERSONAL_COLUMNS)
+    return _drained(spark, sf_dir, jobs.dedup).drop(*PERSONAL_COLUMNS)
 
 
 STREAM_DEDUP_SQL = f"""
@@ -57,10 +53,7 @@ SELECT * EXCLUDE (customer_name, account_number) FROM {latest_raw_sql(key="trans
 
 def stream_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hourly fact, kept up to date from a stream of silver."""
-    silver = Extract(spark, sf_dir).stream("silver_transactions")
-    table = streamed_table(Lake.scratch(spark), HOURLY)
-    drain(facts.aggregate_in_state(silver, table, HOURLY))
-    return table.read()
+    return _drained(spark, sf_dir, jobs.hourly)
 
 
 STREAM_HOURLY_SQL = hourly_fact_sql()
@@ -68,10 +61,7 @@ STREAM_HOURLY_SQL = hourly_fact_sql()
 
 def stream_daily_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily customer fact, kept up to date from a stream of silver."""
-    silver = Extract(spark, sf_dir).stream("silver_transactions")
-    table = streamed_table(Lake.scratch(spark), DAILY_CUSTOMERS)
-    drain(facts.aggregate_in_table(silver, table, DAILY_CUSTOMERS))
-    return table.read()
+    return _drained(spark, sf_dir, jobs.daily_customers)
 
 
 STREAM_DAILY_CUSTOMERS_SQL = daily_fact_sql()
@@ -79,10 +69,7 @@ STREAM_DAILY_CUSTOMERS_SQL = daily_fact_sql()
 
 def stream_kpi_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The executive KPIs of the latest copies, kept up to date straight from the raw stream."""
-    lake, bronze = Lake.scratch(spark), Extract(spark, sf_dir).stream("bronze_transactions")
-    kpis = streamed_table(lake, EXECUTIVE_KPIS)
-    drain(corrections.correct_kpis(bronze, corrections.latest_copies_table(lake), kpis))
-    return kpis.read()
+    return _drained(spark, sf_dir, jobs.kpi_corrections)
 
 
 STREAM_KPI_CORRECTIONS_SQL = kpi_fact_sql(records_sql(latest_raw_sql(key="transaction_id")))
@@ -90,12 +77,7 @@ STREAM_KPI_CORRECTIONS_SQL = kpi_fact_sql(records_sql(latest_raw_sql(key="transa
 
 def stream_high_risk_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts raised on large transactions of high-risk customers."""
-    extract = Extract(spark, sf_dir)
-    silver = extract.stream("silver_transactions")
-    alerts = high_risk_alerts(silver, extract.customers, extract.branches)
-    table = Lake.scratch(spark).table("alerts", alerts.schema)
-    drain(table.stream_writer(alerts))
-    return table.read()
+    return _drained(spark, sf_dir, jobs.alerts)
 
 
 STREAM_HIGH_RISK_ALERTS_SQL = """
@@ -107,10 +89,7 @@ WHERE risk_level = 'HIGH' AND abs(amount) >= 1000"""
 
 def stream_dlq_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dead letters that the silver stream settled within the lookback."""
-    extract, settlement = Extract(spark, sf_dir), Settlement(Lake.scratch(spark))
-    dead_letters, silver = extract.stream("dlq_transactions"), extract.stream("silver_transactions")
-    drain(settlement.follow(dead_letters, silver))
-    return settlement.pairs()
+    return _drained(spark, sf_dir, jobs.dlq_match)
 
 
 STREAM_DLQ_MATCH_SQL = f"""
@@ -123,9 +102,7 @@ WHERE s.received_time
 
 def stream_account_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs of five or more transactions of an account without a five-minute pause."""
-    tracker = BurstTracker(Lake.scratch(spark))
-    drain(tracker.follow(Extract(spark, sf_dir).stream("silver_transactions")))
-    return tracker.bursts()
+    return _drained(spark, sf_dir, jobs.bursts)
 
 
 STREAM_ACCOUNT_BURSTS_SQL = f"""

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Results do not depend on any of these; they only make jobs faster or steadier.
+# Results do not depend on any of these; they only make jobs faster, steadier or safer.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Query plans show the salt of the masks, so they are not put on a web page.
+    "spark.ui.enabled": "false",
 }
 
 # Without this a cached plan keeps all its shuffle partitions, however little they hold.

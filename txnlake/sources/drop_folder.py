@@ -19,20 +19,21 @@ class DropFolder:
         self.spark = spark
         self.root = Folder(spark, path)
 
-    def listing(self) -> DataFrame:
-        """The ``file_name`` and ``size_bytes`` of each hourly file.
+    def listing(self, among: Iterable[datetime] | None = None) -> DataFrame:
+        """The ``file_name`` and ``size_bytes`` of each hourly file, or of those of some hours.
 
         Spark's scans skip files of zero bytes, which the arrival check must tell from missing ones.
         """
-        sizes = self.root.sizes(FILE_NAME_GLOB)
+        sizes = self._sizes(among)
         return frame_of(self.spark, sizes.items(), "file_name string, size_bytes bigint")
 
-    def hours(self) -> list[datetime]:
-        """The hours whose file has arrived and is not empty, in order."""
-        filled = (name for name, size in self.root.sizes(FILE_NAME_GLOB).items() if size)
+    def hours(self, among: Iterable[datetime] | None = None) -> list[datetime]:
+        """The hours, of all or of some, whose file has arrived and is not empty, in order."""
+        filled = (name for name, size in self._sizes(among).items() if size)
         return sorted(filter(None, map(hour_named, filled)))
 
     def paths(self, hours: Iterable[datetime]) -> list[str]:
+        """Where the files of some hours are expected."""
         return [self.root.path_of(file_name_at(hour)) for hour in hours]
 
     def read(self, hours: Iterable[datetime] | None = None) -> DataFrame:
@@ -44,3 +45,8 @@ class DropFolder:
         rows = stream_csv(self.spark, self.root.path_of(FILE_NAME_GLOB), files_per_batch)
         # The pattern also fits impossible hours, such as 25 or one in the year 0.
         return rows.where(F.col("run_hour") >= timestamp(datetime.min))
+
+    def _sizes(self, hours: Iterable[datetime] | None) -> dict[str, int]:
+        """Asking for single hours spares a run the listing of all the files of earlier years."""
+        patterns = [FILE_NAME_GLOB] if hours is None else map(file_name_at, hours)
+        return {name: size for each in patterns for name, size in self.root.sizes(each).items()}

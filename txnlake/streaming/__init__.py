@@ -1,7 +1,7 @@
 """Structured Streaming versions of the jobs, with the same results as their batch versions.
 
-Each function returns a writer with its checkpoint set. Pass it to ``drain`` to work off what has
-arrived, or give it a trigger and start it to run continuously.
+The modules build writers with their checkpoints set, and ``jobs`` wires them to tables. Pass
+writers to ``drain`` to work off what has arrived, or to ``keep_running``.
 
 None of them sets a watermark. A watermark judges a record by the newest event seen so far, so a
 single row from a wrong clock would make Spark discard every honest row after it.

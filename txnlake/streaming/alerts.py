@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 def high_risk_alerts(
     silver: DataFrame, customers: DataFrame, branches: DataFrame, min_amount: float = 1000
 ) -> DataFrame:
-    """Large transactions of customers rated HIGH. The masters are static, so no state is kept."""
+    """Large transactions of customers rated HIGH.
+
+    The masters are static, so no state is kept, and adaptive execution applies to each batch: it
+    broadcasts a master that proves small, and otherwise splits a busy customer's or branch's rows.
+    """
     return (
         silver.where(F.abs("amount") >= min_amount)
         .join(customers.where(F.col("risk_level") == "HIGH"), "customer_id", "left_semi")

@@ -23,11 +23,12 @@ from txnlake.streaming.runner import for_each_batch
 _ID = ["transaction_id"]
 
 
-def latest_copies_table(lake: Lake) -> Table:
-    return lake.table("bronze_latest", BRONZE_SCHEMA, IdBlockLayout("transaction_id"))
+def latest_copies_table(lake: Lake, name: str = "bronze_latest") -> Table:
+    """A table of one raw copy per transaction, in which an id decides the folder."""
+    return lake.table(name, BRONZE_SCHEMA, IdBlockLayout("transaction_id"))
 
 
-def _contest(batch: DataFrame, copies: Table) -> tuple[DataFrame, DataFrame]:
+def _before_and_after(batch: DataFrame, copies: Table) -> tuple[DataFrame, DataFrame]:
     """For the ids in a batch: the copies that stood before it, and those that stand after it."""
     arrived = drop_incomplete(batch.select(BRONZE_SCHEMA.names))
     ids = arrived.select(_ID).distinct()
@@ -38,9 +39,10 @@ def _contest(batch: DataFrame, copies: Table) -> tuple[DataFrame, DataFrame]:
 def track_latest_copies(bronze: DataFrame, copies: Table) -> DataStreamWriter:
     """Keep the latest copy of every transaction in ``copies``, whatever order they come in."""
 
-    def merge(batch: DataFrame, _: int) -> None:
+    def merge(batch: DataFrame, _number: int) -> None:
         updater = Updater(copies)
-        with cached(_contest(batch, copies)[1]) as after:
+        _, after = _before_and_after(batch, copies)
+        with cached(after):
             updater.upsert(after, _ID)
 
     return for_each_batch(bronze, merge, copies.progress_path)
@@ -61,7 +63,7 @@ def correct_kpis(
 
     def correct(batch: DataFrame, number: int) -> None:
         kpi_updater, copy_updater, step = Updater(kpis), Updater(copies), f"batch-{number}"
-        before, after = _contest(batch, copies)
+        before, after = _before_and_after(batch, copies)
         with cached(before), cached(after):
             if not kpi_updater.has_applied(step):
                 old = share_of(before)

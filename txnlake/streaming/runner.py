@@ -1,9 +1,11 @@
 """Running stream writers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def for_each_batch(
@@ -16,12 +18,26 @@ def for_each_batch(
 
 def drain(*writers: DataStreamWriter) -> None:
     """Process everything that has arrived since the writers last ran, then stop."""
+    with _started([writer.trigger(availableNow=True) for writer in writers]) as queries:
+        for query in queries:
+            query.awaitTermination()
+
+
+def keep_running(*writers: DataStreamWriter, every: timedelta) -> None:
+    """Process arrivals at a steady pace. If one writer fails or is stopped, all of them end."""
+    pace = f"{every.total_seconds():f} seconds"
+    with _started([writer.trigger(processingTime=pace) for writer in writers]) as queries:
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            continue
+
+
+@contextmanager
+def _started(writers: Sequence[DataStreamWriter]) -> Iterator[list[StreamingQuery]]:
     queries = []
     try:
         for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+            queries.append(writer.start())
+        yield queries
     finally:
         for query in queries:
             query.stop()
