@@ -1,7 +1,9 @@
 """Sketch-based figures stay within their error bounds of the exact ones."""
 
+import shutil
 from bisect import bisect_left, bisect_right
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import duckdb_over
@@ -9,11 +11,29 @@ from txnlake.queries.delivery import approx_heavy_customers
 from txnlake.queries.finance import approx_active_customers
 from txnlake.queries.risk import approx_amount_percentiles
 from txnlake.queries.shared_sql import COUNTED_SQL, EVENT_DAY_SQL
+from txnlake.sources.extract import SCHEMAS
 
 
-@pytest.fixture(params=["edge cases", "sf0.1"])
-def extract(request, awkward_dir, data_dir) -> str:
-    return awkward_dir if request.param == "edge cases" else str(data_dir / request.param)
+@pytest.fixture(scope="module")
+def split_dir(data_dir, tmp_path_factory) -> str:
+    """An extract in several files per table, so that the sketches of several tasks are merged."""
+    folder = tmp_path_factory.mktemp("split")
+    for name in ("bronze_transactions", "silver_transactions"):
+        table, parts = pq.read_table(data_dir / "sf0.1" / f"{name}.parquet"), 6
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(parts):
+            rows = table.take(list(range(part, len(table), parts)))
+            pq.write_table(rows, folder / f"{name}.parquet" / f"{part}.parquet")
+    for name in SCHEMAS:
+        if not (folder / f"{name}.parquet").exists():
+            shutil.copyfile(data_dir / "sf0.1" / f"{name}.parquet", folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(params=["edge cases", "sf0.1", "several files"])
+def extract(request, awkward_dir, split_dir, data_dir) -> str:
+    folders = {"edge cases": awkward_dir, "several files": split_dir}
+    return folders.get(request.param, str(data_dir / request.param))
 
 
 def _exact(extract: str, sql: str) -> dict[tuple, tuple]:

@@ -3,14 +3,16 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
 from txnlake.operators.joins import lookup
 from txnlake.plans.dimensions import enrich
 from txnlake.plans.facts import hourly_totals
 from txnlake.plans.finance import top_customers
 from txnlake.plans.silver import clean
+from txnlake.queries.catalog import QUERIES, sql_of
 from txnlake.sources.extract import Extract
 
 
@@ -36,6 +38,11 @@ def test_top_customers_are_cut_down_before_the_shuffle(spark, awkward_dir):
     assert "row_number(), 10, Partial" in plan
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("approx_")])
+def test_sketches_are_made_from_a_pruned_scan(spark, awkward_dir, name):
+    assert "customer_name" not in physical_plan(QUERIES[name](spark, awkward_dir))
+
+
 def test_small_masters_are_broadcast(spark, awkward_dir):
     extract = Extract(spark, awkward_dir)
     plan = physical_plan(enrich(extract.silver, extract.branches, extract.customers))
@@ -73,3 +80,21 @@ def test_exact_copies_of_one_row_are_split_too(spark, configure):
     joined = lookup(copies, spark.range(10).toDF("key"), ["key"], "inner")
     tasks = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert tasks.total() == 6400 and max(tasks.values()) < tasks.total() / 3
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bronze_land",
+        "silver_compaction",
+        "enrich_transactions",
+        "retry_conflicts",
+        "branch_feed_gaps",
+        "stream_high_risk_alerts",
+    ],
+)
+def test_a_result_is_the_same_when_nothing_is_small_enough_to_broadcast(
+    spark, awkward_dir, configure, name
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_of(name), awkward_dir)

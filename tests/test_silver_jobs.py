@@ -2,11 +2,13 @@
 
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.failures import Stopped, failing
 from tests.rows import T0, at, bronze_of, column, data_files, raw, record, sha256, silver_of
+from txnlake.jobs import silver as silver_job
 from txnlake.jobs.incremental import fact_table
 from txnlake.jobs.maintenance import compact, merge_latest, release_dead_letters
 from txnlake.jobs.silver import finished_runs, load_hours, load_unfinished
@@ -43,6 +45,18 @@ def test_a_load_stores_what_the_rules_make_of_its_rows(spark, lake, keep_unrecei
     assert_same_rows(lake.read_layers().drop("layer"), clean(bronze, rules))
 
 
+def test_a_crowded_hour_is_written_by_several_tasks_and_a_quiet_one_by_one(
+    spark, lake, monkeypatch, configure
+):
+    monkeypatch.setattr(silver_job, "_ROWS_PER_FILE", 10)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    quiet = [raw(n, at(hours=1)) for n in range(10)]
+    load_hours(lake, bronze_of(spark, *map(raw, range(900)), *quiet))
+    sizes = {path: pq.read_metadata(path).num_rows for path in data_files(lake.silver.root.path)}
+    assert sum(sizes.values()) == 910 and max(sizes.values()) < 600
+    assert [size for path, size in sizes.items() if "hour=03" in str(path)] == [10]
+
+
 def test_a_rerun_replaces_its_own_hours_even_with_nothing(spark, lake):
     late, other_hour = raw(1, delay=2000), raw(2, at(hours=5), delay=2000)
     load_hours(lake, bronze_of(spark, late, other_hour), SilverRules(Lateness(late_seconds=1800)))

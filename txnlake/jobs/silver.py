@@ -1,12 +1,13 @@
 """Loading run hours into silver and the dead-letter store."""
 
 import logging
+import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.times import is_among, timestamp
@@ -27,6 +28,8 @@ _METRICS_MESSAGE = (
     "run %(run_hour)s: %(bronze_rows)d read, %(dropped_rows)d dropped, %(duplicate_rows)d "
     "duplicates, %(normal_rows)d normal, %(late_rows)d late, %(dead_letter_rows)d dead letters"
 )
+# An hour of up to this many rows is never split, however large its share of a load.
+_ROWS_PER_FILE = 100_000
 
 
 class SilverLoad:
@@ -48,15 +51,17 @@ class SilverLoad:
         self._salt = rules.salt
 
     def store_silver(self, table: Table) -> None:
+        """Replace the load's hours in silver."""
         rows = silver.silver_part(self._classified)
         # A single hour needs no sorting into folders. Several are shuffled before they are masked,
         # since a mask is longer than the value that it hides and does not compress.
         if len(self.hours) > 1:
-            rows = table.cluster(rows)
+            rows = table.cluster(rows, self._split_crowded_hours(table.spark))
         masked = silver.mask_personal(rows, self._salt)
         table.replace_folders(masked, table.folders_at(self.hours), clustered=True)
 
     def store_dead_letters(self, table: Table) -> None:
+        """Replace the load's hours in the dead-letter store."""
         masked = silver.mask_personal(silver.dead_letter_part(self._classified), self._salt)
         table.replace_folders(masked, table.folders_at(self.hours))
 
@@ -70,6 +75,16 @@ class SilverLoad:
         for run in self.metrics:
             log.info(_METRICS_MESSAGE, run.asDict())
 
+    def _split_crowded_hours(self, spark: SparkSession) -> Column | None:
+        """A number that deals the rows of hours above one core's share out to several tasks."""
+        sizes = {run.run_hour: run.normal_rows + run.late_rows for run in self.metrics}
+        share = max(sum(sizes.values()) / spark.sparkContext.defaultParallelism, _ROWS_PER_FILE)
+        crowded = [hour for hour, size in sizes.items() if size > share]
+        if not crowded:
+            return None
+        piece = F.pmod(F.xxhash64("transaction_id"), math.ceil(2 * max(sizes.values()) / share))
+        return F.when(is_among("run_hour", crowded), piece)
+
 
 @contextmanager
 def prepare_load(

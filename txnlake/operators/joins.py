@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 from txnlake.functions.columns import all_of
 from txnlake.session import fits_broadcast, shuffle_partitions
 
-# The number of most frequent keys that get salted. Any other key has under 1/500 of the rows.
-_SALTED_KEYS = 500
+# A hot key is cut into this many pieces for each partition that its rows would fill.
+_SALTS_PER_PARTITION = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``table`` to ``rows`` by key, in a left or an inner join.
 
     The table is broadcast if its estimated size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise both sides are shuffled, with the rows of the most frequent keys, null among them,
-    spread over all partitions and the table's rows for those keys copied to each.
+    Otherwise both sides are shuffled. The rows of hot keys, null among them, are then spread over
+    as many partitions as they need, and the table's rows for those keys are copied to each.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
-    frequent = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(_SALTED_KEYS)
-    partitions = shuffle_partitions(rows.sparkSession)
-    salted_keys = F.broadcast(frequent.select(*keys, F.lit(4 * partitions).alias("_salts")))
+    salted_keys = F.broadcast(_hot_keys(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))
 
     # A retried task must salt its rows the same way, so sums of floats stay out of the hash. The
@@ -41,6 +39,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that fill over half a partition, with their number of ``_salts``.
+
+    There cannot be twice as many such keys as there are partitions, whatever the size of ``rows``.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    per_partition = counts.agg(F.sum("_rows")).scalar() / shuffle_partitions(rows.sparkSession)
+    filled = F.col("_rows") / per_partition
+    salts = F.ceil(filled * _SALTS_PER_PARTITION).cast("int")
+    return counts.where(filled > 0.5).select(*keys, salts.alias("_salts"))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, null matching null. The key columns are those of ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -59,4 +69,5 @@ def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames with the same column names."""
     return reduce(lambda first, second: first.unionByName(second), frames)

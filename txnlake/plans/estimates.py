@@ -1,13 +1,23 @@
-"""Dashboard figures from mergeable sketches: every row is read, but only sketches are shuffled."""
+"""Dashboard figures from mergeable sketches: every row is read, but only sketches are shuffled.
+
+Every task that reads makes a sketch for each group that it sees. These are merged in two steps,
+first within a few lanes and then across them, so that no task has to merge them all.
+"""
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions.times import day_number, day_start
 from txnlake.plans.staging import counted
 
+_LANES = 256
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % _LANES).alias("lane")
+
 
 def active_customers(silver: DataFrame, precision_bits: int = 15) -> DataFrame:
     """Distinct customers per day and region, and over its trailing seven days.
@@ -16,13 +26,13 @@ def active_customers(silver: DataFrame, precision_bits: int = 15) -> DataFrame:
     standard error is 0.6 percent.
     """
     week = Window.partitionBy("region").orderBy(day_number("kpi_date")).rangeBetween(-6, 0)
+    sketch = F.hll_sketch_agg("customer_id", precision_bits)
     return (
         counted(silver)
-        .groupBy(day_start("event_time").alias("kpi_date"), "region")
-        .agg(
-            F.count("*").alias("total_transactions"),
-            F.hll_sketch_agg("customer_id", precision_bits).alias("sketch"),
-        )
+        .groupBy(day_start("event_time").alias("kpi_date"), "region", _lane())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("kpi_date", "region")
+        .agg(F.sum("rows").alias("total_transactions"), F.hll_union_agg("sketch").alias("sketch"))
         .withColumns(
             {
                 "customers_day": F.hll_sketch_estimate("sketch"),
@@ -33,18 +43,25 @@ def active_customers(silver: DataFrame, precision_bits: int = 15) -> DataFrame:
     )
 
 
-def amount_percentiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Typical and extreme amounts per region and type, off by at most ``1 / accuracy`` in rank."""
+def amount_percentiles(silver: DataFrame, sketch_size: int = 8192) -> DataFrame:
+    """Typical and extreme amounts per region and type, from KLL sketches.
+
+    Each is an amount that occurs. It is exact in groups of up to ``sketch_size`` rows; at the
+    default size, its rank in a larger group is off by under 0.04 percent in 99 cases of 100.
+    """
     quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    sketch = F.kll_sketch_agg_double("amount", sketch_size)
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
+    estimates = [
+        F.kll_sketch_get_quantile_double(merged, F.lit(quantile)).alias(name)
+        for name, quantile in quantiles.items()
+    ]
     return (
         counted(silver)
+        .groupBy("region", "transaction_type", _lane())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("region", "transaction_type")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.percentile_approx("amount", list(quantiles.values()), accuracy).alias("found"),
-        )
-        .withColumns({name: F.col("found")[index] for index, name in enumerate(quantiles)})
-        .drop("found")
+        .agg(F.sum("rows").alias("row_count"), *estimates)
     )
 
 
@@ -55,11 +72,14 @@ def heavy_customers(bronze: DataFrame, share: float = 0.01) -> DataFrame:
     ``share``, so cutting half way between the two bounds keeps both promises.
     """
     places, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    leaders = F.call_function("approx_top_k", F.col("customer_id"), F.lit(places), F.lit(tracked))
+    sketch = F.expr(f"approx_top_k_accumulate(customer_id, {tracked})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {places})")
     return (
         bronze.where(F.col("customer_id").isNotNull())
-        .groupBy(F.to_date("run_hour").alias("run_date"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("day_rows"))
+        .groupBy(F.to_date("run_hour").alias("run_date"), _lane())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("run_date")
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("day_rows"))
         .select("run_date", F.inline("leaders").alias("customer_id", "estimated_rows"), "day_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("day_rows"))
     )

@@ -2,14 +2,15 @@
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from txnlake.functions.times import MICROSECOND, is_between
-from txnlake.session import default_setting, estimated_bytes
+from txnlake.session import default_setting, estimated_bytes, run_together
 from txnlake.sources.filesystem import Folder
 from txnlake.sources.layouts import Layout
 
@@ -83,11 +84,15 @@ class Table:
         """The rows as they are appended. The rows of a replaced folder would come again."""
         return self._load(self.spark.readStream, self.root.path)
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that a small folder gets one file and a large one is split over tasks."""
+    def cluster(self, rows: DataFrame, salt: Column | None = None) -> DataFrame:
+        """Shuffle rows so that a small folder gets one file and a large one is split over tasks.
+
+        Spark splits a folder once it outgrows a partition; a ``salt`` splits it earlier.
+        """
         if not self.layout.levels:
             return rows
-        keyed = rows.withColumn("_folder", self.layout.folder_key())
+        key = self.layout.folder_key()
+        keyed = rows.withColumn("_folder", key if salt is None else F.xxhash64(key, salt))
         return keyed.hint("rebalance", "_folder").drop("_folder")
 
     def is_clustered(self, scan: DataFrame) -> bool:
@@ -123,12 +128,11 @@ class Table:
         Dynamic overwrite passes over a folder that gets no rows, so such a folder is overwritten
         with an empty file afterwards.
         """
+        folders = folders if self.root.exists() else ()
         old_files = {name: self.root.any_entry(name) for name in folders}
         self._write(rows, "overwrite", "dynamic", clustered)
-        for name, old_file in old_files.items():
-            if old_file and self.root.exists(old_file):
-                nothing = self.no_rows().drop(*self.layout.implied_columns())
-                nothing.write.parquet(self.root.path_of(name), "overwrite", compression="snappy")
+        passed_over = [name for name, file in old_files.items() if file and self.root.exists(file)]
+        run_together(self.spark, [partial(self._empty, name) for name in passed_over])
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         """A sink that appends a stream exactly once. Such a table takes no other writes."""
@@ -146,6 +150,10 @@ class Table:
         """Bookkeeping within this table's folder. Scans skip it if ``name`` starts with ``_``."""
         return Table(self.spark, self.root.path_of(name), schema)
 
+    def _empty(self, folder: str) -> None:
+        nothing = self.no_rows().drop(*self.layout.implied_columns())
+        nothing.write.parquet(self.root.path_of(folder), "overwrite", compression="snappy")
+
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.no_rows()
