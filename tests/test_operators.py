@@ -49,6 +49,20 @@ def test_sliced_window_equals_a_plain_window_and_splits_the_hot_key(spark, confi
         assert_same_rows(actual.select("n", "p", "before", "after"), expected)
 
 
+@pytest.mark.parametrize("hot_rows", [0, 1000])
+def test_sliced_window_leaves_rare_keys_whole(spark, configure, hot_rows):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    values = [(None if n < hot_rows else n % 500, n) for n in range(3000)]
+    rows, window = frame(spark, values, "k int, n int"), SlicedWindow(["k"], ["n"])
+    sliced = window.slice(rows)
+    assert hot_rows <= sliced.where("_slice >= 0").count() <= 1.1 * hot_rows
+
+    plain = Window.partitionBy("k").orderBy("n")
+    actual = window.annotate(sliced, position="p", previous={"before": "n"})
+    expected = rows.select("n", F.row_number().over(plain), F.lag("n").over(plain))
+    assert_same_rows(actual.select("n", "p", "before"), expected)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_numbering_across_tasks_equals_sorting_each_key(spark, configure, broadcast_limit):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

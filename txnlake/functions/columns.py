@@ -11,14 +11,17 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the one of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """One or more conditions joined by AND."""
     return reduce(operator.and_, conditions)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """One or more conditions joined by OR."""
     return reduce(operator.or_, conditions)
 
 

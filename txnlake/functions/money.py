@@ -26,4 +26,5 @@ def to_cents(amount: ColumnOrName) -> Column:
 
 
 def from_cents(cents: ColumnOrName) -> Column:
+    """A number of cents as an amount."""
     return as_column(cents) / 100

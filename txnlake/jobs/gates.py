@@ -31,6 +31,7 @@ class GateResult:
     problems: list[str]
 
     def enforce(self) -> None:
+        """Raise ``GateFailure`` if any check failed."""
         if self.problems:
             raise GateFailure(self.problems)
 

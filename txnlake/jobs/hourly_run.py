@@ -37,10 +37,12 @@ class RunReport:
 
     @property
     def problems(self) -> list[str]:
+        """The problems that all gates found, in the order of the run."""
         gates = filter(None, [self.arrivals, self.silver_rows, self.tests])
         return [problem for gate in gates for problem in gate.problems]
 
     def enforce(self) -> None:
+        """Raise ``GateFailure`` if any gate found a problem."""
         if self.problems:
             raise GateFailure(self.problems)
 

@@ -10,8 +10,10 @@ def log_amount() -> Column:
 
 
 def at_night() -> Column:
+    """True for a transaction between midnight and 06:00."""
     return F.hour("event_time") < 6
 
 
 def on_weekend() -> Column:
+    """True for a transaction on a Saturday or Sunday."""
     return F.weekday(F.to_date("event_time")) >= 5

@@ -1,8 +1,9 @@
 """``row_number``, ``lag`` and ``lead`` for keys that are too large for one task.
 
-A plain window sends all rows of a key to one task. Here the rows are range-partitioned on key
-and order into slices of about equal size, the window runs within each slice, and the few keys that
-cross a slice border get the missing context from a table with at most two rows per slice.
+A plain window sends all rows of a key to one task. Here the rows of crowded keys are
+range-partitioned on key and order into slices of about equal size. The window runs within each
+slice, and the few keys that cross a border get the missing context from a table with at most two
+rows per slice. All other keys stay whole, and cost what they would in a plain window.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.operators.joins import join_null_safe, with_keys
+from txnlake.session import shuffle_partitions
 from txnlake.sources.scratch import materialize
 
 _SLICE = "_slice"
+# The slice of a key that is not cut.
+_WHOLE = -1
+_BUCKETS_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
@@ -25,9 +30,14 @@ class SlicedWindow:
     order: Sequence[str]
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Assign rows to slices. The borders come from a sample, so the outcome is stored."""
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
+        """Assign the rows of crowded keys to slices. ``rows`` is read more than once."""
+        crowded = self._is_crowded(rows)
+        if crowded is None:
+            return rows.withColumn(_SLICE, F.lit(_WHOLE))
+        ranged = rows.where(crowded).repartitionByRange(*self.keys, *self.order)
+        # The borders come from a sample, so every later use must see the same stored outcome.
+        slices = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
+        return slices.unionByName(rows.where(~crowded).withColumn(_SLICE, F.lit(_WHOLE)))
 
     def annotate(
         self,
@@ -53,10 +63,23 @@ class SlicedWindow:
         added |= {name: after[source] for name, source in following.items()}
         if position:
             added[position] = F.row_number().over(local) + F.coalesce("_rows_before", F.lit(0))
-        context = F.broadcast(self._border_context(sliced, neighbour))
+        cut = sliced.where(F.col(_SLICE) != _WHOLE)
+        context = F.broadcast(self._border_context(cut, neighbour))
         joined = join_null_safe(sliced, context, [*self.keys, _SLICE], "left")
         return joined.select(*sliced.columns, *(value.alias(n) for n, value in added.items()))
 
+    def _is_crowded(self, rows: DataFrame) -> Column | None:
+        """True for each key that fills over half a partition, and a few more; None without any.
+
+        Keys are counted by hash bucket, which keeps the count small when most keys are rare.
+        """
+        partitions = shuffle_partitions(rows.sparkSession)
+        bucket = F.pmod(F.xxhash64(*self.keys), partitions * _BUCKETS_PER_PARTITION)
+        sizes = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows"))
+        limit = sizes.agg(F.sum("rows")).scalar() / partitions / 2
+        crowded = [size.bucket for size in sizes.where(F.col("rows") > limit).collect()]
+        return bucket.isin(crowded) if crowded else None
+
     def _border_context(self, sliced: DataFrame, neighbour: Column) -> DataFrame:
         """What the first and the last key of each slice need to know of their other slices."""
         key, order = F.struct(*self.keys), F.struct(*self.order)

@@ -12,6 +12,7 @@ from txnlake.operators.sliced_window import SlicedWindow
 from txnlake.operators.timelines import trailing_counts
 from txnlake.plans.staging import counted, current_copies
 from txnlake.schema import CREDIT, DEBIT
+from txnlake.sources.scratch import materialize
 
 
 def _postings(silver: DataFrame, *columns: str) -> DataFrame:
@@ -134,7 +135,7 @@ def repeated_debits(silver: DataFrame, within: timedelta = timedelta(seconds=60)
         .select(*charges.keys, *charges.order)
     )
     paired = charges.annotate(
-        charges.slice(debits),
+        charges.slice(materialize(debits, "debits")),
         previous={"previous_id": "transaction_id", "previous_time": "event_time"},
     )
     gap = ticks("event_time", MICROSECOND) - ticks("previous_time", MICROSECOND)

@@ -26,6 +26,7 @@ class Expect:
 
     @property
     def needs_grouping(self) -> bool:
+        """Whether the tests count distinct values, and so group by the column."""
         return self.unique or bool(self.accepted)
 
 

@@ -80,6 +80,7 @@ class Fact:
 
     @property
     def period_column(self) -> str:
+        """The column that holds the start of a row's hour or day."""
         return self.keys[0]
 
     def combine(self, parts: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ def stg_branches(silver: DataFrame) -> DataFrame:
 
 
 def staging_views(silver: DataFrame) -> dict[str, DataFrame]:
+    """The three staging views by name."""
     return {
         "stg_transactions": stg_transactions(silver),
         "stg_customers": stg_customers(silver),

@@ -83,6 +83,7 @@ _DEBITS_AND_CREDITS_SQL = """
 
 
 def hourly_fact_sql(source: str = COUNTED_SQL, more: str = "") -> str:
+    """The hourly fact of ``source``, with ``more`` columns."""
     return f"""
     SELECT date_trunc('hour', event_time) AS transaction_hour, count(*) AS total_transactions,
         sum(amount) AS total_amount, avg(amount) AS avg_amount, {_DEBITS_AND_CREDITS_SQL},
@@ -91,6 +92,7 @@ def hourly_fact_sql(source: str = COUNTED_SQL, more: str = "") -> str:
 
 
 def daily_fact_sql(source: str = COUNTED_SQL, more: str = "") -> str:
+    """The daily customer fact of ``source``, with ``more`` columns."""
     return f"""
     SELECT {EVENT_DAY_SQL} AS transaction_date, customer_id, count(*) AS total_transactions,
         sum(amount) AS total_amount, avg(amount) AS avg_amount, max(amount) AS max_amount,
@@ -99,6 +101,7 @@ def daily_fact_sql(source: str = COUNTED_SQL, more: str = "") -> str:
 
 
 def kpi_fact_sql(source: str = COUNTED_SQL) -> str:
+    """The executive KPIs of the rows of ``source`` that count."""
     return f"""
     SELECT {EVENT_DAY_SQL} AS kpi_date, region, count(*) AS total_transactions,
         sum(amount) AS total_revenue, avg(amount) AS avg_transaction_value,

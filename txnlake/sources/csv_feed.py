@@ -46,6 +46,7 @@ _CSV_OPTIONS = {
 
 
 def file_name_at(hour: datetime) -> str:
+    """The name of an hour's file."""
     return _FILE_NAME_FORMAT % (hour.year, hour.month, hour.day, hour.hour)
 
 
@@ -89,6 +90,7 @@ def typed_value(field: StructField) -> Column:
 
 
 def has_wrong_field_count() -> Column:
+    """True for a split line that did not have exactly ten fields."""
     return F.col(_MISSHAPEN).isNotNull()
 
 

@@ -56,6 +56,7 @@ class Extract:
         return both_layers(self.silver, self.dead_letters)
 
     def read(self, name: str) -> DataFrame:
+        """The rows of the table ``name``."""
         schema, file = SCHEMAS[name], f"{name}.parquet"
         if name in _LAKE_STAGES and not self._root.exists(file) and self._root.exists("silver"):
             return _LAKE_STAGES[name](Lake(self.spark, self.folder)).select(schema.names)

@@ -23,12 +23,15 @@ class Folder:
         return _path_class(self.spark)(self.path_of(name))
 
     def path_of(self, name: str) -> str:
+        """The full path of an entry; that of the folder itself for an empty name."""
         return f"{self.path}/{name}" if name else self.path
 
     def child(self, name: str) -> "Folder":
+        """A subfolder, which need not exist."""
         return Folder(self.spark, self.path_of(name))
 
     def exists(self, name: str = "") -> bool:
+        """Whether an entry exists; without a name, the folder itself."""
         return self._fs.exists(self._locate(name))
 
     def glob(self, pattern: str) -> list[str]:
@@ -63,6 +66,7 @@ class Folder:
             stream.close()
 
     def read_note(self, name: str) -> str:
+        """The text that ``mark`` wrote to a marker file."""
         stream = self._fs.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -80,15 +84,19 @@ class OwnFolder(Folder):
         self._fs.mkdirs(self._locate())
 
     def rename(self, name: str, new_name: str) -> None:
+        """Move an entry to another place within this folder."""
         if not self._fs.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def set_modified(self, name: str, moment: datetime) -> None:
+        """Set the time, in UTC, by which a file stream orders an entry."""
         milliseconds = int(moment.replace(tzinfo=UTC).timestamp() * 1000)
         self._fs.setTimes(self._locate(name), milliseconds, -1)
 
     def remove(self) -> None:
+        """Delete the folder with all that it holds."""
         self._fs.delete(self._locate(), True)
 
     def remove_on_exit(self) -> None:
+        """Have the folder deleted when the application ends."""
         self._fs.deleteOnExit(self._locate())
