@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.rows import T0, at, bronze_of, column, drop_file, raw
+from tests.rows import T0, at, bronze_of, column, drop_file, raw, record, silver_of
 from txnlake.cli import main
 from txnlake.cli.commands import SALT_VARIABLE
 from txnlake.jobs.gold import live_table
 from txnlake.jobs.incremental import fact_table, streamed_table, upserted_table
+from txnlake.jobs.maintenance import merged_silver
 from txnlake.plans.facts import EXECUTIVE_KPIS, HOURLY
 from txnlake.queries.catalog import QUERIES
 from txnlake.sources.csv_feed import hour_named
@@ -102,6 +103,13 @@ def test_the_ways_of_loading_a_fact_can_be_mixed_without_counting_twice(run, lak
         assert column(table.read(), "total_transactions") == [2]
 
 
+def test_runs_are_merged_one_after_the_other_into_an_empty_table(spark, run, lake):
+    rows = [record(1), record(2), record(1, at(hours=1), amount=4.0)]
+    lake.silver.overwrite(silver_of(spark, *rows))
+    assert run("merge", "2024-03-10T02") == run("merge", "2024-03-10T03") == 0
+    assert column(merged_silver(lake).read(), "amount") == [4.0, 10.0]
+
+
 def test_streaming_jobs_share_a_lake_and_go_on_where_they_stopped(spark, run, lake, tmp_path):
     for copy in (raw(1), raw(1, delay=90, amount=4.0)):
         table = f"{tmp_path}/feed/bronze_transactions.parquet"

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import HEADER, T0, at, column, csv_line, data_files, drop_file, frame, raw
-from txnlake.jobs.bronze import land_files, quarantine_lines
+from txnlake.jobs.bronze import land_files, quarantine_hours, quarantine_lines
 from txnlake.jobs.gates import check_arrivals
 from txnlake.plans.gates import schedule_of
 from txnlake.queries.feed import BRONZE_LAND_SQL
@@ -140,3 +140,17 @@ def test_a_line_with_several_faults_is_quarantined_once_and_unchanged(spark, lak
     violations = quarantine_lines(lake, lines)
     assert_same_rows(violations, [(1, "transaction_id", "MISSING"), (1, "amount", "BAD_TYPE")])
     assert column(spark.read.parquet(lake.path_of("quarantine")), "raw_line") == [bad]
+
+
+def test_a_corrected_file_leaves_the_quarantine_and_other_hours_stay(spark, lake, tmp_path):
+    drop, hours = tmp_path / "drop", [T0, at(hours=1)]
+    for hour in hours:
+        drop_file(drop, hour, raw(1), "", "2,cut off")
+    land_files(lake, DropFolder(spark, drop))
+    found = quarantine_hours(lake, hours).select("run_hour", "line_no", "reason")
+    assert_same_rows(found, [(hour, 4, "FIELD_COUNT") for hour in hours])
+
+    drop_file(drop, T0, raw(1), raw(2))
+    land_files(lake, DropFolder(spark, drop), [T0])
+    assert quarantine_hours(lake, [T0]).isEmpty()
+    assert column(spark.read.parquet(lake.path_of("bronze_rejects")), "hour") == [3]

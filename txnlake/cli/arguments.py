@@ -90,6 +90,7 @@ def _add_loading_commands(command: _AddCommand) -> None:
 
     command("arrivals", commands.check_arrivals, *files)
     command("land", commands.land, _lake_option, _drop_folder_argument)
+    command("quarantine", commands.quarantine, _lake_option, _range_arguments)
     command("restore", commands.restore, _extract_argument, _drop_folder_argument)
 
     silver = command("silver", commands.load_silver, *loading)
@@ -103,6 +104,7 @@ def _add_loading_commands(command: _AddCommand) -> None:
     command("reconcile", commands.reconcile, *loading, _range_arguments)
     command("freshness", commands.check_freshness, _lake_option, _now_option)
     command("compact", commands.compact, _lake_option)
+    command("merge", commands.merge, _lake_option, _range_arguments)
     command("release", commands.release, _lake_option, _range_arguments)
 
 

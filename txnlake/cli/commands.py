@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from txnlake.functions.times import HOUR, hours_through
 from txnlake.jobs import gates, gold, incremental, maintenance
-from txnlake.jobs.bronze import land_files
+from txnlake.jobs.bronze import land_files, quarantine_hours
 from txnlake.jobs.hourly_run import run_hours
 from txnlake.jobs.run_log import run_log
 from txnlake.jobs.silver import load_file, load_hours, load_unfinished
@@ -87,6 +87,12 @@ def land(spark: SparkSession, args: Namespace) -> None:
     land_files(Lake(spark, args.lake), DropFolder(spark, args.drop_folder))
 
 
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Set aside the landed lines that break the schema, and count them by column and reason."""
+    violations = quarantine_hours(Lake(spark, args.lake), _schedule(args))
+    violations.groupBy("column_name", "reason").count().sort("column_name", "reason").show()
+
+
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Write the files archived in an extract to a new drop folder, to run them again."""
     extract = Extract(spark, args.extract)
@@ -185,6 +191,14 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact(lake, lake.silver.read())
 
 
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge the silver of some run hours, by transaction id, into silver_merged/."""
+    lake = Lake(spark, args.lake)
+    incoming = lake.silver.read_between(*_span(args))
+    actions = maintenance.merge_latest(maintenance.merged_silver(lake), incoming)
+    actions.groupBy("action").count().show()
+
+
 def release(spark: SparkSession, args: Namespace) -> None:
     """Release the dead letters of some run hours into silver and restate the KPIs."""
     lake = Lake(spark, args.lake)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnlake.plans.feed_audits import offending_lines
 from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.lake import Lake
-from txnlake.sources.landed import read_verbatim
+from txnlake.sources.landed import numbered_lines, read_verbatim
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,24 @@ def land_files(
     return landed
 
 
+def quarantine_hours(lake: Lake, hours: Collection[datetime]) -> DataFrame:
+    """Copy the lines of some landed hours that break the schema to ``bronze_rejects/``.
+
+    Those hours are replaced there, and no others. Returns a row per violation.
+    """
+    folders = lake.bronze.folders_at(hours)
+    records = numbered_lines(lake.bronze.read_folders(folders)).where("line_no > 1")
+    offending = offending_lines(records)
+    table = lake.table("bronze_rejects", offending.schema, lake.bronze.layout)
+    table.replace_folders(offending, folders)
+    return _each_violation(table.read_folders(folders))
+
+
 def quarantine_lines(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Rebuild ``quarantine/`` from the lines that break the schema; return a row per violation."""
-    stored = lake.rebuild("quarantine", offending_lines(lines)).read()
-    return stored.select("*", F.inline("violations")).drop("raw_line", "violations")
+    """Rebuild ``quarantine/`` from any lines that break the schema; return a row per violation."""
+    return _each_violation(lake.rebuild("quarantine", offending_lines(lines)).read())
+
+
+def _each_violation(offending: DataFrame) -> DataFrame:
+    """The lines themselves stay behind, because they hold clear personal data."""
+    return offending.select("*", F.inline("violations")).drop("raw_line", "violations")
