@@ -11,7 +11,7 @@ from tests.rows import T0, at, bronze_of, column, data_files, raw, record, sha25
 from txnlake.jobs import silver as silver_job
 from txnlake.jobs.incremental import fact_table
 from txnlake.jobs.maintenance import compact, merge_latest, release_dead_letters
-from txnlake.jobs.silver import finished_runs, load_hours, load_unfinished
+from txnlake.jobs.silver import finished_runs, load_hours, load_unfinished, prepare_load
 from txnlake.plans.facts import EXECUTIVE_KPIS, executive_kpis
 from txnlake.plans.silver import clean
 from txnlake.settings import RETRY_AT_ONCE, Lateness, SilverRules
@@ -57,6 +57,16 @@ def test_a_crowded_hour_is_written_by_several_tasks_and_a_quiet_one_by_one(
     assert [size for path, size in sizes.items() if "hour=03" in str(path)] == [10]
 
 
+def test_tied_copies_stay_in_one_layer_if_the_cache_is_lost_between_the_writes(spark, lake):
+    on_time, too_late = {"delay": 60}, {"event_time": at(hours=-3), "delay": 3 * 3600 + 60}
+    bronze = bronze_of(spark, *(raw(n, **copy) for n in range(50) for copy in (on_time, too_late)))
+    with prepare_load(bronze.repartition(7)) as load:
+        load.store_silver(lake.silver)
+        spark.catalog.clearCache()
+        load.store_dead_letters(lake.dead_letters)
+    assert column(lake.read_layers(), "transaction_id") == list(range(50))
+
+
 def test_a_rerun_replaces_its_own_hours_even_with_nothing(spark, lake):
     late, other_hour = raw(1, delay=2000), raw(2, at(hours=5), delay=2000)
     load_hours(lake, bronze_of(spark, late, other_hour), SilverRules(Lateness(late_seconds=1800)))

@@ -9,9 +9,10 @@ from txnlake.functions.columns import ColumnOrName, as_column
 def money_sum(amount: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the sum of the amounts that meet ``where``, 0 if there are none.
 
-    Whole cents are added apart from any finer remainder. Whole numbers add exactly in a double,
-    so amounts in cents give the same total in every order, and totals can be added up again
-    without drift. Unlike a decimal cast, this neither discards fractions of a cent nor overflows.
+    Whole cents are added apart from any finer remainder. Up to 90 trillion units they add exactly
+    in a double, so amounts in cents give the same total in every order, and totals can be added up
+    again without drift. Unlike a decimal cast, this neither discards fractions of a cent nor
+    overflows.
     """
     value = as_column(amount) if where is None else F.when(where, as_column(amount))
     whole_cents = F.rint(value * 100)

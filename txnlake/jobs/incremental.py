@@ -116,13 +116,13 @@ def _postdated_totals(table: Table, fact: Fact, silver: SilverSource, start: dat
     a scan of all history, these totals are carried from one refresh to the next, and only the runs
     that left the lookback in between are read.
     """
-    snapshots = [marker.split("/")[1] for marker in table.root.glob("_postdated/*/_SUCCESS")]
+    snapshots = table.root.glob("_postdated/*")
+    finished = (name for name in reversed(snapshots) if table.root.exists(f"{name}/_SUCCESS"))
     scan_from, known = datetime.min, table.no_rows()
-    if snapshots:
-        last_start = datetime.fromisoformat(snapshots[-1].split("_")[1])
+    if last := next(finished, None):
+        last_start = datetime.fromisoformat(last.rpartition("_")[2])
         if last_start <= start:
-            scan_from = last_start
-            known = table.side_table(f"_postdated/{snapshots[-1]}", table.schema).read()
+            scan_from, known = last_start, table.side_table(last, table.schema).read()
 
     # The filter on event_time reaches Parquet, which then skips nearly all of these runs.
     closing = read_runs(silver, scan_from, start).where(F.col("event_time") >= timestamp(start))

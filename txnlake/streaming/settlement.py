@@ -20,6 +20,7 @@ from txnlake.sources.lake import Lake, both_layers
 from txnlake.sources.layouts import ColumnLayout
 from txnlake.streaming.runner import for_each_batch
 
+_JOIN_KEYS = ["transaction_id", "day"]
 _COMPARED = ["run_hour", "amount", "received_time"]
 
 
@@ -28,6 +29,7 @@ class Settlement:
 
     def __init__(self, lake: Lake, within: timedelta = LOOKBACK) -> None:
         self._within = within
+        self._reach_days = math.ceil(within / DAY)
         self._sightings = lake.table(
             "settlement/sightings",
             "transaction_id bigint, run_hour timestamp_ntz, amount double, "
@@ -56,26 +58,28 @@ class Settlement:
         stored = self._sightings
         stored.replace_folders(batch.withColumn("batch", F.lit(number)))
 
-        days = [int(name.split("/")[0][4:]) for name in stored.root.glob(f"day=*/batch={number}")]
-        reach = math.ceil(self._within / DAY)
-        near_days = {day + step for day in days for step in range(-reach, reach + 1)}
-        near = stored.read_folders(f"day={day}" for day in near_days)
+        written = stored.root.glob(f"day=*/batch={number}")
+        days = [int(name.split("/")[0].removeprefix("day=")) for name in written]
+        steps = range(-self._reach_days, self._reach_days + 1)
+        near = stored.read_folders({f"day={day + step}" for day in days for step in steps})
 
         new, earlier = near.where(F.col("batch") == number), near.where(F.col("batch") < number)
         found = self._match(new, near).unionByName(self._match(earlier, new))
         self._pairs.replace_folders(found.withColumn("batch", F.lit(number)))
 
     def _match(self, with_dead_letters: DataFrame, with_silver: DataFrame) -> DataFrame:
-        """An id has one row per run and layer at most, which bounds its pairs."""
+        """Rows meet on id and day, so an id that every run carries is not paired across years."""
 
         def side(sightings: DataFrame, layer: str) -> DataFrame:
             compared = [F.col(name).alias(f"{layer}_{name}") for name in _COMPARED]
-            return sightings.where(F.col("layer") == layer).select("transaction_id", *compared)
+            return sightings.where(F.col("layer") == layer).select(*_JOIN_KEYS, *compared)
 
+        near_days = F.sequence(F.col("day") - self._reach_days, F.col("day") + self._reach_days)
         apart = F.abs(F.col("dlq_received_time") - F.col("silver_received_time"))
         return (
             side(with_dead_letters, DEAD_LETTER_LAYER)
-            .join(side(with_silver, SILVER_LAYER), "transaction_id")
+            .withColumn("day", F.explode(near_days))
+            .join(side(with_silver, SILVER_LAYER), _JOIN_KEYS)
             .where(apart <= self._within)
             .withColumn("same_amount", F.col("dlq_amount") == F.col("silver_amount"))
         )
