@@ -42,7 +42,7 @@ def test_a_run_is_short_against_the_same_hour_of_earlier_weeks(spark):
     ]
 
 
-def test_a_reference_fails_once_per_value_without_a_parent(spark):
+def test_a_foreign_key_fails_once_per_value_without_a_parent(spark):
     models = {
         "child": frame(spark, [(1,), (1,), (2,), (2,), (3,), (None,)], "parent_id int"),
         "parent": frame(spark, [(1,), (1,), (None,)], "id bigint"),

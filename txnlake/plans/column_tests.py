@@ -114,7 +114,7 @@ def _scan(model: str, rows: DataFrame, expectations: Sequence[Expect]) -> DataFr
 
 
 def _orphans(model: str, expect: Expect, models: Mapping[str, DataFrame]) -> DataFrame:
-    """Test a reference. Values take the parent's type, so a time is looked up by its day."""
+    """Test a foreign key. Values take the parent's type, so a time is looked up by its day."""
     parent_model, parent_column = expect.references.split(".")
     parents = models[parent_model].select(F.col(parent_column).alias("parent")).distinct()
     value = F.col(expect.column).cast(parents.schema["parent"].dataType)
