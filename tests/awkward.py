@@ -67,6 +67,7 @@ _HEADERS = {
     "transactions_2024_03_04_11.csv": None,
     "transactions_2024_03_04_12.csv": ",".join(reversed(HEADER.split(","))),
     "transactions_2024_03_10_02.csv": "\N{ZERO WIDTH NO-BREAK SPACE}" + HEADER + ",",
+    "transactions_2024_03_10_03.csv": "",
     "transactions_2024_02_30_00.csv": HEADER,
     "transactions_2024_03_04_24.csv": HEADER.replace(",", ";"),
     "Transactions_2024_03_04_13.CSV": HEADER,

@@ -69,7 +69,7 @@ def test_an_archive_is_restored_to_a_new_folder_only(spark, awkward_dir, tmp_pat
     arguments = ["restore", awkward_dir, f"{tmp_path}/drop"]
     assert main(arguments) == 0
     names = [path.name for path in (tmp_path / "drop").glob("[!.]*")]
-    assert len(names) == 6 and all(map(hour_named, names))
+    assert len(names) == 7 and all(map(hour_named, names))
     with pytest.raises(FileExistsError):
         main(arguments)
 

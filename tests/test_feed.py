@@ -11,6 +11,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import HEADER, T0, at, column, csv_line, data_files, drop_file, frame, raw
 from txnlake.jobs.bronze import land_files, quarantine_hours, quarantine_lines
 from txnlake.jobs.gates import check_arrivals
+from txnlake.jobs.silver import load_file
 from txnlake.plans.gates import schedule_of
 from txnlake.queries.feed import BRONZE_LAND_SQL
 from txnlake.schema import RAW_SCHEMA
@@ -58,6 +59,19 @@ def test_a_wrong_field_count_is_flagged_even_if_no_field_is_selected(spark, tmp_
     assert column(DropFolder(spark, tmp_path).read(), "malformed") == [False, True, True]
 
 
+def test_a_blank_header_costs_no_record(spark, lake, tmp_path):
+    folder = tmp_path / "drop"
+    drop_file(folder, T0, raw(1))
+    paths = [drop_file(folder, at(hours=1), raw(2)), drop_file(folder, at(hours=2), raw(3), part=0)]
+    for path, blank in zip(paths, ["", " \r"]):
+        path.write_text(path.read_text().replace(HEADER, blank))
+    drop = DropFolder(spark, folder)
+    assert column(drop.read(), "transaction_id") == [1, 2, 3]
+    land_files(lake, drop)
+    assert_same_rows(parse_landed(lake.bronze.read()), drop.read())
+    assert [run.normal_rows for run in load_file(lake, T0, str(paths[0]))] == [1]
+
+
 def test_a_32_bit_schema_flags_larger_ids(spark, tmp_path):
     path = drop_file(tmp_path, T0, raw(2**31 - 1), raw(2**31))
     narrow = StructType.fromDDL(RAW_SCHEMA.simpleString().replace("bigint", "int"))

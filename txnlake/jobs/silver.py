@@ -17,7 +17,7 @@ from txnlake.plans.gates import schedule_of
 from txnlake.schema import BRONZE_SCHEMA
 from txnlake.session import cached, run_together
 from txnlake.settings import RetryPolicy, SilverRules
-from txnlake.sources.csv_feed import hour_named, read_csv
+from txnlake.sources.csv_feed import has_blank_header, hour_named, read_csv
 from txnlake.sources.lake import Lake
 from txnlake.sources.landed import parse_landed
 from txnlake.sources.table import Table
@@ -130,7 +130,7 @@ def _read_key(lake: Lake, key: str) -> DataFrame:
             folder = parent
         if bronze.root.glob(f"{folder}/*.parquet"):
             return parse_landed(bronze.read_folders([folder]))
-    return read_csv(lake.spark, path)
+    return read_csv(lake.spark, path, header=not has_blank_header(lake.spark, path))
 
 
 def finished_runs(lake: Lake) -> Table:

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 
 from txnlake.functions.columns import ColumnOrName, any_of
 from txnlake.schema import RAW_COLUMNS, RAW_SCHEMA
+from txnlake.sources.filesystem import Folder
 
 # The name of an hour's file, from its year, month, day and hour.
 _FILE_NAME_FORMAT = "transactions_%04d_%02d_%02d_%02d.csv"
@@ -118,14 +119,24 @@ def convert_fields(
     return typed.withColumn("malformed", F.col("malformed") | unparsed).drop(*given.values())
 
 
+def has_blank_header(spark: SparkSession, path: str) -> bool:
+    """Whether a file's header line is blank, so that Spark would skip its first record instead."""
+    entry = Folder(spark, path)
+    return entry.starts_with_blank_line(min(entry.glob("part-*"), default=""))
+
+
 def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType = RAW_SCHEMA
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: StructType = RAW_SCHEMA,
+    *,
+    header: bool = True,
 ) -> DataFrame:
-    """Typed rows of headered CSV files, with ``file_name``, ``run_hour`` and ``malformed``.
+    """Typed rows of CSV files, with ``file_name``, ``run_hour`` and ``malformed``.
 
     ``schema`` may narrow the ids to 32 bits; a larger id is then null and its line malformed.
     """
-    reader = spark.read.schema(_TEXT_SCHEMA).options(header=True, **_CSV_OPTIONS)
+    reader = spark.read.schema(_TEXT_SCHEMA).options(header=header, **_CSV_OPTIONS)
     return convert_fields(reader.csv(paths), origin_columns(), schema)
 
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.times import timestamp
 from txnlake.session import frame_of
-from txnlake.sources.csv_feed import FILE_NAME_GLOB, file_name_at, hour_named, read_csv, stream_csv
+from txnlake.sources.csv_feed import (
+    FILE_NAME_GLOB,
+    file_name_at,
+    has_blank_header,
+    hour_named,
+    read_csv,
+    stream_csv,
+)
 from txnlake.sources.filesystem import Folder
 
 
@@ -36,9 +43,18 @@ class DropFolder:
         """Where the files of some hours are expected."""
         return [self.root.path_of(file_name_at(hour)) for hour in hours]
 
+    def has_blank_header(self, hour: datetime) -> bool:
+        """Whether an hour's file has a blank line for a header. Only ``read`` allows for that."""
+        return has_blank_header(self.spark, self.root.path_of(file_name_at(hour)))
+
     def read(self, hours: Iterable[datetime] | None = None) -> DataFrame:
         """The typed rows of some hours' files; by default, of all that have arrived."""
-        return read_csv(self.spark, self.paths(self.hours() if hours is None else hours))
+        hours = set(self.hours() if hours is None else hours)
+        blank = set(filter(self.has_blank_header, hours))
+        rows = read_csv(self.spark, self.paths(sorted(hours - blank)))
+        if blank:
+            rows = rows.unionByName(read_csv(self.spark, self.paths(sorted(blank)), header=False))
+        return rows
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The typed rows of the hourly files as they appear."""

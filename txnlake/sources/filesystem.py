@@ -1,5 +1,6 @@
 """Folder listings and marker files on whatever storage the session can reach."""
 
+from contextlib import closing
 from datetime import UTC, datetime
 from functools import lru_cache
 
@@ -12,7 +13,7 @@ def _path_class(spark: SparkSession):
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. Only metadata moves through this class."""
+    """A folder on a Hadoop-compatible file system. No rows move through this class."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -59,19 +60,23 @@ class Folder:
 
     def mark(self, name: str, note: str = "") -> None:
         """Write a marker file. An empty one appears atomically on every file system."""
-        stream = self._fs.create(self._locate(name))
-        try:
+        with closing(self._fs.create(self._locate(name))) as stream:
             stream.write(note.encode())
-        finally:
-            stream.close()
 
     def read_note(self, name: str) -> str:
         """The text that ``mark`` wrote to a marker file."""
-        stream = self._fs.open(self._locate(name))
-        try:
+        with closing(self._fs.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def starts_with_blank_line(self, name: str) -> bool:
+        """Whether a file's first line is only white space. Reading stops at any other byte."""
+        if not self._fs.isFile(self._locate(name)):
+            return False
+        with closing(self._fs.open(self._locate(name))) as stream:
+            while 0 <= (byte := stream.read()) <= ord(" "):
+                if byte == ord("\n"):
+                    return True
+        return False
 
 
 class OwnFolder(Folder):

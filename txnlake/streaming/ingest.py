@@ -22,11 +22,12 @@ def ingest_files(
 
     A batch replaces its hours, so replaying it changes nothing. An hour that comes in parts can be
     cut between two batches; a batch that meets a stored hour therefore reads its files in whole.
+    So does one that meets a blank header.
     """
 
     def ingest(batch: DataFrame, _: int) -> None:
         with prepare_load(batch, rules) as load:
-            if not any(map(lake.holds_run, load.hours)):
+            if not any(lake.holds_run(hour) or drop.has_blank_header(hour) for hour in load.hours):
                 load.store(lake)
                 return
         load_hours(lake, drop.read(load.hours), rules)
