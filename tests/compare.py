@@ -7,16 +7,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from txnlake.sources.extract import SCHEMAS
-
 
 def duckdb_over(extract_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table of an extract."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(extract_dir, f"{name}.parquet")
+    for path in Path(extract_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

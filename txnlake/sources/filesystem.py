@@ -23,6 +23,11 @@ class Folder:
     def _locate(self, name: str = ""):
         return _path_class(self.spark)(self.path_of(name))
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._locate()).toUri().toASCIIString()
+
     def path_of(self, name: str) -> str:
         """The full path of an entry; that of the folder itself for an empty name."""
         return f"{self.path}/{name}" if name else self.path
