@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import T0, at, bronze_of, frame, raw, sha256
+from tests.rows import T0, at, bronze_of, column, frame, raw, sha256
 from txnlake.functions.masking import is_exposed, mask
 from txnlake.functions.money import money_sum, to_cents
 from txnlake.functions.times import (
@@ -14,6 +14,7 @@ from txnlake.functions.times import (
     day_start,
     hour_start,
     is_among,
+    is_around,
     ticks,
 )
 from txnlake.plans.silver import classify
@@ -74,6 +75,21 @@ def test_cents_are_nearest_with_halves_away_from_zero(spark):
     assert [c for (c,) in amounts.select(to_cents("a")).collect()] == [1999, -1999, 13, -13, 0, 0]
 
 
+def test_halves_round_as_they_are_written_and_no_amount_overflows(spark):
+    values = (1.005, 2.675, -1.005, 1e20, -1e300, None)
+    amounts = frame(spark, [(value,) for value in values], "a double")
+    cents = [c for (c,) in amounts.select(to_cents("a")).collect()]
+    assert cents == [101, 268, -101, 10**22, -(10**29), None]
+
+
+def test_a_few_ranges_cover_many_periods_and_leave_out_the_widest_gaps(spark):
+    hours = frame(spark, [(n, at(hours=n + 0.99)) for n in range(30)], "n int, t timestamp_ntz")
+    periods = [at(hours=n) for n in (1, 2, 4, 10, 20)]
+    for ranges, passed in (9, [1, 2, 4, 10, 20]), (3, [1, 2, 3, 4, 10, 20]):
+        assert column(hours.where(is_around("t", periods, HOUR, ranges)), "n") == passed
+    assert hours.where(is_around("t", [], HOUR)).isEmpty()
+
+
 def test_masks_hash_salt_and_value_and_leave_null(spark):
     values = frame(spark, [("Zoë ",), (None,)], "v string")
     rows = values.select(mask("v"), mask("v", "s:"), is_exposed("v"), is_exposed(mask("v")))

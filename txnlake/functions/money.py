@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.columns import ColumnOrName, as_column
 
+_LARGEST_AMOUNT = 1e27
+
 
 def money_sum(amount: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the sum of the amounts that meet ``where``, 0 if there are none.
@@ -21,11 +23,21 @@ def money_sum(amount: ColumnOrName, where: Column | None = None) -> Column:
 
 
 def to_cents(amount: ColumnOrName) -> Column:
-    """An amount as the nearest whole number of cents, halves away from zero."""
-    value = as_column(amount)
-    return (value * 100 + F.signum(value) / 2).cast("bigint")
+    """An amount as the nearest whole number of cents, halves of its written form away from zero.
+
+    The result is a decimal, whose sums have 38 digits. Amounts beyond 1e27 count as that
+    limit, so that a garbled one stands out in a report instead of stopping it.
+    """
+    value = F.greatest(F.least(amount, F.lit(_LARGEST_AMOUNT)), F.lit(-_LARGEST_AMOUNT))
+    cents = (value.cast("decimal(30, 2)") * 100).cast("decimal(30, 0)")
+    return F.when(as_column(amount).isNotNull(), cents)
 
 
 def from_cents(cents: ColumnOrName) -> Column:
     """A number of cents as an amount."""
-    return as_column(cents) / 100
+    return as_column(cents).cast("double") / 100
+
+
+def ratio_of(cents: ColumnOrName, whole: ColumnOrName) -> Column:
+    """One number of cents divided by another, in double precision; null if that is null or 0."""
+    return F.try_divide(as_column(cents).cast("double"), whole)

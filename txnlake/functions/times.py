@@ -7,6 +7,8 @@ here use only functions that leave a zoneless value alone.
 
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,3 +89,22 @@ def is_among(name: str, moments: Iterable[datetime]) -> Column:
     """True if the column ``name`` is one of ``moments``. As a literal test, it prunes folders."""
     literals = ", ".join(map(_literal, moments))
     return F.expr(f"`{name}` IN ({literals})") if literals else F.lit(False)
+
+
+def is_around(name: str, periods: Iterable[datetime], unit: timedelta, ranges: int = 32) -> Column:
+    """True at least if the column ``name`` lies in one of the ``periods`` of length ``unit``.
+
+    The test is a few ``ranges`` of literals, so it reaches Parquet and prunes folders however many
+    periods there are. If they need more ranges, the narrowest gaps between them pass too.
+    """
+    starts = sorted(set(periods))
+    if not starts:
+        return F.lit(False)
+    gaps = [(last, first) for last, first in pairwise(starts) if first - last > unit]
+    widest = sorted(nlargest(ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    bounds = [starts[0], *(end for gap in widest for end in gap), starts[-1]]
+    tests = (
+        f"`{name}` BETWEEN {_literal(first)} AND {_literal(last + (unit - MICROSECOND))}"
+        for first, last in zip(bounds[::2], bounds[1::2])
+    )
+    return F.expr(" OR ".join(tests))

@@ -105,7 +105,7 @@ def unusual_days(
             from_cents("cents").alias("volume"),
             "max_amount",
             "baseline_days",
-            from_cents(usual / active).alias("baseline_volume"),
+            (from_cents(usual) / active).alias("baseline_volume"),
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions.columns import share_where
-from txnlake.functions.money import from_cents, money_sum, to_cents
+from txnlake.functions.money import from_cents, money_sum, ratio_of, to_cents
 from txnlake.functions.times import DAY, HOUR, day_number, day_start, each_hour, hour_start
 from txnlake.operators.joins import lookup
 from txnlake.plans.dimensions import dim_date, join_calendar
@@ -87,7 +87,7 @@ def week_over_week(silver: DataFrame) -> DataFrame:
         from_cents("cents").alias("total_revenue"),
         from_cents(F.sum("cents").over(calendar.rangeBetween(-6, 0))).alias("revenue_7d"),
         from_cents(prior).alias("prior_revenue"),
-        F.try_divide(F.col("cents") - prior, F.abs(prior)).alias("change_ratio"),
+        ratio_of(F.col("cents") - prior, F.abs(prior)).alias("change_ratio"),
     )
 
 
@@ -162,7 +162,7 @@ def top_customers(silver: DataFrame, places: int = 10) -> DataFrame:
             "customer_id",
             "total_transactions",
             from_cents("cents").alias("total_amount"),
-            F.try_divide("cents", "whole").alias("revenue_share"),
+            ratio_of("cents", "whole").alias("revenue_share"),
         )
     )
 
