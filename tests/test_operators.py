@@ -178,8 +178,8 @@ def test_components_follow_a_long_chain(spark):
     assert_same_rows(components(frame(spark, links, "member bigint, hub string")), expected.items())
 
 
-@pytest.mark.parametrize(("chain_length", "task_links"), [(200, 10_000), (8, 20)])
-def test_nearest_sources_agree_inside_a_task_and_hop_by_hop(spark, chain_length, task_links):
+@pytest.mark.parametrize(("chain_length", "block_links"), [(1500, 10_000), (14, 20)])
+def test_nearest_sources_follow_chains_and_hubs_across_blocks(spark, chain_length, block_links):
     links = _links(chain_length)
     sources = [max(member for member, _ in links), -150, -120, 3, 17, 500]
     best = {}
@@ -189,6 +189,6 @@ def test_nearest_sources_agree_inside_a_task_and_hop_by_hop(spark, chain_length,
     actual = nearest_sources(
         frame(spark, links, "member bigint, hub string"),
         frame(spark, [(source,) for source in sources], "member bigint"),
-        task_links,
+        block_links,
     )
     assert_same_rows(actual, [(member, source, hops) for member, (hops, source) in best.items()])

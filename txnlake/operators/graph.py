@@ -5,16 +5,15 @@ a hub are never paired with each other, so a hub costs as many rows as it has me
 is written to shared storage, which cuts the lineage and survives the loss of executors.
 """
 
-from collections import defaultdict, deque
+from collections import defaultdict
+from heapq import heapify, heappop, heappush
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.joins import lookup
-from txnlake.sources.scratch import materialize, scratch_folder
-
-_REACHED_SCHEMA = "member bigint, source bigint, hops int"
+from txnlake.sources.scratch import materialize, scratch_folder, store_in
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -24,17 +23,20 @@ def components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), whose passes grow with the logarithm of a chain's length.
     """
     spokes = _on_shared_hubs(links).where("member != low")
-    edges = materialize(spokes.select(F.col("member").alias("high"), "low").distinct(), "edges")
+    folder = scratch_folder(links.sparkSession, "edges")
+    edges = store_in(folder, "", spokes.select(F.col("member").alias("high"), "low").distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        spent, folder = folder, scratch_folder(links.sparkSession, "edges")
+        edges = store_in(folder, "", _small_star(_large_star(edges)))
+        spent.remove()
     ends = F.explode(F.array("high", "low"))
     return edges.select(ends.alias("member"), F.col("low").alias("component")).distinct()
 
 
 def _on_shared_hubs(links: DataFrame) -> DataFrame:
-    """The links to hubs that have several members, with the least of these as ``low``."""
+    """The links to hubs that have several ``members``, with the least of these as ``low``."""
     hubs = links.groupBy("hub").agg(F.min("member").alias("low"), F.count("*").alias("members"))
-    return lookup(links, hubs.where("members > 1").drop("members"), ["hub"], "inner")
+    return lookup(links, hubs.where("members > 1"), ["hub"], "inner")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -61,72 +63,94 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where("high = 1 AND edges > 1").isEmpty()
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame, task_links: int = 200_000) -> DataFrame:
+def nearest_sources(links: DataFrame, sources: DataFrame, block_links: int = 200_000) -> DataFrame:
     """Each ``member`` connected to a source, its fewest ``hops`` and the least such ``source``.
 
-    A component of up to ``task_links`` links is searched inside one task, in a single pass however
-    long its chains are. Larger components are searched by Spark, one hop per pass.
+    The links are dealt once into blocks of about ``block_links``. A task follows the paths of a
+    block as far as they go. Members and hubs that lie in several blocks then hand on what they
+    learned, and only the blocks that learn something are searched again.
     """
-    marked = sources.select("member", F.lit(True).alias("is_source"))
-    members = components(links).join(marked, "member", "left").fillna(False, ["is_source"])
-    shared = _on_shared_hubs(links).drop("low")
-    labelled = materialize(lookup(shared, materialize(members, "members"), ["member"]), "links")
-    seeded = (
-        labelled.groupBy("component")
-        .agg((F.count("*") <= task_links).alias("fits"), F.max("is_source").alias("seeded"))
-        .where("seeded")
-    )
-    searched = lookup(labelled, seeded, ["component"], "inner")
-
-    tasks = max(labelled.count() // task_links, links.sparkSession.sparkContext.defaultParallelism)
-    reached = _search_in_tasks(searched.where("fits"), tasks)
-    if not seeded.where("NOT fits").isEmpty():
-        oversized = materialize(searched.where("NOT fits"), "links")
-        reached = reached.unionByName(_search_by_hop(oversized))
-    themselves = sources.select("member", F.col("member").alias("source"), F.lit(0).alias("hops"))
-    return themselves.unionByName(reached.where("hops > 0"))
-
-
-def _search_in_tasks(links: DataFrame, tasks: int) -> DataFrame:
+    spark = links.sparkSession
+    blocks = materialize(_deal_blocks(links, block_links), "blocks")
+    member, hub = _nodes(blocks)
+    places = blocks.select("block", F.explode(F.array(member, hub)).alias("node")).distinct()
+    shared = places.groupBy("node").count().where("count > 1")
+    borders = materialize(places.join(shared, "node", "left_semi"), "borders")
+
+    own_label = F.struct(F.lit(0).alias("steps"), F.col("member").alias("source"))
+    starts = blocks.select("block", "member").distinct().join(sources, "member", "left_semi")
+    news = starts.select("block", member.alias("node"), own_label.alias("label"))
+    folder, rounds = scratch_folder(spark, "labels"), 0
+    while True:
+        news = store_in(folder, f"round={rounds}", news)
+        known = spark.read.schema(news.schema).parquet(folder.path).drop("round")
+        if (news if rounds else borders).isEmpty():
+            break
+        active = news.select("block").distinct()
+        found = _search(blocks.join(active, "block", "left_semi"), known)
+        news, rounds = _hand_on(found, borders, known), rounds + 1
+
+    reached = _search(blocks, known).select("node.member", "label").where("member IS NOT NULL")
+    labels = reached.unionByName(sources.select("member", own_label.alias("label")))
+    nearest = labels.groupBy("member").agg(F.min("label").alias("label"))
+    return nearest.select("member", "label.source", F.shiftright("label.steps", 1).alias("hops"))
+
+
+def _nodes(links: DataFrame) -> tuple[Column, Column]:
+    """A link's member and its hub as values of one type."""
+    nothing = {name: F.lit(None).cast(kind).alias(name) for name, kind in links.dtypes}
+    return F.struct("member", nothing["hub"]), F.struct(nothing["member"], "hub")
+
+
+def _deal_blocks(links: DataFrame, block_links: int) -> DataFrame:
+    """The links with a ``block``. A component or hub is cut into as few pieces as fit."""
+    labelled = lookup(_on_shared_hubs(links), materialize(components(links), "members"), ["member"])
+    labelled = materialize(labelled.drop("low"), "links")
+    sized = lookup(labelled, labelled.groupBy("component").count(), ["component"])
+
+    def piece(size: str, *keys: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.ceil(F.col(size) / block_links))
+
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    count = max(-(-labelled.count() // block_links), cores)
+    block = F.pmod(F.hash("component") + piece("count", "hub", piece("members", "member")), count)
+    return sized.select(block.alias("block"), "member", "hub")
+
+
+def _hand_on(found: DataFrame, borders: DataFrame, known: DataFrame) -> DataFrame:
+    """For each block, the labels of its border nodes that beat all that it was given so far."""
+    best = found.join(borders, ["block", "node"]).groupBy("node").agg(F.min("label").alias("label"))
+    given = known.groupBy("block", "node").agg(F.min("label").alias("given"))
+    offers = borders.join(best, "node").join(given, ["block", "node"], "left")
+    return offers.where("given IS NULL OR label < given").select("block", "node", "label")
+
+
+def _search(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    """The least (steps, source) of each node that a block's labels reach. A hop is two steps."""
+
     # Defined here so that it travels to the executors by value, without this package.
-    def search(bundle: pd.DataFrame) -> pd.DataFrame:
-        hubs_of, members_of = defaultdict(list), defaultdict(list)
-        for member, hub in zip(bundle["member"], bundle["hub"]):
-            hubs_of[member].append(hub)
-            members_of[hub].append(member)
-        # Starting in ascending order keeps the queue sorted by hops and then by source.
-        queue = deque(sorted(set(bundle["member"][bundle["is_source"]])))
-        reached = {member: (member, member, 0) for member in queue}
+    def search(links: pa.Table, given: pa.Table) -> pa.Table:
+        neighbours = defaultdict(list)
+        for member, hub in zip(links["member"].to_pylist(), links["hub"].to_pylist()):
+            neighbours["member", member].append(("hub", hub))
+            neighbours["hub", hub].append(("member", member))
+        queue = [
+            (row["label"]["steps"], row["label"]["source"], node)
+            for row in given.to_pylist()
+            for node in row["node"].items()
+            if node in neighbours
+        ]
+        heapify(queue)
+        block, reached = links["block"][0].as_py() if links.num_rows else None, []
         while queue:
-            member, source, hops = reached[queue.popleft()]
-            for hub in hubs_of[member]:
-                for neighbour in members_of.pop(hub, ()):
-                    if neighbour not in reached:
-                        reached[neighbour] = (neighbour, source, hops + 1)
-                        queue.append(neighbour)
-        return pd.DataFrame(reached.values(), columns=["member", "source", "hops"])
-
-    bundle = F.pmod(F.xxhash64("component"), F.lit(tasks))
-    return links.groupBy(bundle).applyInPandas(search, _REACHED_SCHEMA)
-
-
-def _search_by_hop(links: DataFrame) -> DataFrame:
-    spark = links.sparkSession
-    folder = scratch_folder(spark, "hops")
-
-    def store(frontier: DataFrame, hops: int) -> DataFrame:
-        frontier.write.parquet(folder.path_of(f"hops={hops}"))
-        return spark.read.schema(frontier.schema).parquet(folder.path_of(f"hops={hops}"))
-
-    starts = links.where("is_source").select("member", F.col("member").alias("source")).distinct()
-    hops = 0
-    behind = frontier = store(starts, hops)
-    while not frontier.isEmpty():
-        least_source = F.min("source").alias("source")
-        hubs = lookup(links, frontier, ["member"], "inner").groupBy("hub").agg(least_source)
-        neighbours = lookup(links, hubs, ["hub"], "inner").groupBy("member").agg(least_source)
-        # Links go both ways, so a neighbour that was reached before is in the last two frontiers.
-        ahead = neighbours.join(frontier.unionByName(behind), "member", "left_anti")
-        hops += 1
-        behind, frontier = frontier, store(ahead, hops)
-    return spark.read.schema(_REACHED_SCHEMA).parquet(folder.path)
+            steps, source, node = heappop(queue)
+            if node in neighbours:
+                reached.append({"block": block, "node": dict([node]), "label": (steps, source)})
+                for onward in neighbours.pop(node):
+                    if onward in neighbours:
+                        heappush(queue, (steps + 1, source, onward))
+        return pa.Table.from_pylist(reached, given.schema)
+
+    labels = labels.select(*(F.col(name).alias(name) for name in ("block", "node", "label")))
+    both = blocks.groupBy("block").cogroup(labels.groupBy("block"))
+    return both.applyInArrow(search, labels.schema)

@@ -1,6 +1,8 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="txnlake-"))
     return context.getCheckpointDir()
@@ -22,18 +24,35 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new shared folder that lasts until the application ends."""
-    folder = OwnFolder(spark, f"{shared_root(spark).rstrip('/')}/txnlake-{label}-{uuid4().hex}")
+    folder = _new_folder(spark, label)
     folder.remove_on_exit()
     return folder
 
 
+@contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[OwnFolder]:
+    """A new shared folder for the length of a block, as a job that never ends needs it."""
+    folder = _new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_root(spark).rstrip('/')}/txnlake-{label}-{uuid4().hex}")
+
+
+def store_in(folder: OwnFolder, name: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new subfolder, or for an empty name to the folder, and read them back."""
+    rows.write.mode("append").parquet(folder.path_of(name))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path_of(name))
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
     This cuts the lineage, fixes the rows against later changes to their sources and gives the
     optimizer their true size. The result survives the loss of any executor.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label).path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store_in(scratch_folder(rows.sparkSession, label), "", rows)
