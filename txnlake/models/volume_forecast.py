@@ -5,14 +5,30 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlake.functions.times import HOUR, ticks, timestamp
+from txnlake.functions.times import HOUR, WEEK, is_between, ticks, timestamp
 from txnlake.plans.staging import counted
+from txnlake.sources.scratch import materialize
 
 _WEEK_HOURS = 168
 # A region's own history of an hour outweighs the bank's pattern from this many expected rows on.
 _PRIOR_ROWS = 50
 
 
+def weekly_counts(silver: DataFrame, start: datetime, training_weeks: int) -> DataFrame:
+    """Per region and ``slot``, the hour of the week: the rows ``seen`` in training and after it."""
+    offset = ticks("event_time", HOUR) - ticks(timestamp(start), HOUR)
+    in_training = offset < training_weeks * _WEEK_HOURS
+    return (
+        counted(silver)
+        .where(is_between("event_time", start, start + (training_weeks + 1) * WEEK))
+        .groupBy("region", (offset % _WEEK_HOURS).cast("int").alias("slot"))
+        .agg(
+            F.count_if(in_training).alias("seen"),
+            F.count_if(~in_training).alias("actual_transactions"),
+        )
+    )
+
+
 def forecast_week(silver: DataFrame, start: datetime, training_weeks: int = 3) -> DataFrame:
     """Forecast and actual counts for the week that follows ``training_weeks`` from ``start``.
 
@@ -21,16 +37,7 @@ def forecast_week(silver: DataFrame, start: datetime, training_weeks: int = 3) -
     model: hardly at all for a thin region, almost fully for a busy one.
     """
     training_hours = training_weeks * _WEEK_HOURS
-    offset = ticks("event_time", HOUR) - ticks(timestamp(start), HOUR)
-    counts = (
-        counted(silver)
-        .where(offset.between(0, training_hours + _WEEK_HOURS - 1))
-        .groupBy("region", (offset % _WEEK_HOURS).cast("int").alias("slot"))
-        .agg(
-            F.count_if(offset < training_hours).alias("seen"),
-            F.count_if(offset >= training_hours).alias("actual_transactions"),
-        )
-    )
+    counts = materialize(weekly_counts(silver, start, training_weeks), "counts")
     slots = F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1)))
     grid = counts.where("seen > 0").select("region").distinct().withColumn("slot", slots)
 
