@@ -4,14 +4,19 @@ An archive is two tables: ``files`` (file_name, arrived_at, header_line) and the
 each header (line_id, file_name, raw_line). A null header stands for a file of zero bytes.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from txnlake.session import shuffle_partitions
+from txnlake.session import frame_of, run_together
 from txnlake.sources.csv_feed import hour_named
 from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.filesystem import OwnFolder
-from txnlake.sources.scratch import materialize, scratch_folder
+from txnlake.sources.scratch import scratch_folder
+
+# monotonically_increasing_id counts the rows of a task in its lower 33 bits.
+_IDS_PER_TASK = 1 << 33
 
 
 def list_archive(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -23,64 +28,46 @@ def list_archive(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def restore_archive(
-    files: DataFrame, lines: DataFrame, target: str | None = None, max_lines: int = 200_000
-) -> DropFolder:
+def restore_archive(files: DataFrame, lines: DataFrame, target: str | None = None) -> DropFolder:
     """Write the archive's hourly files to a new drop folder; by default, one in scratch space.
 
-    A file of more than ``max_lines`` lines is written by many tasks, as a folder of parts.
+    Every file becomes a folder of headered parts. The lines are sorted across all tasks, so a
+    file's size decides only how many parts it has; a file of zero bytes has none.
     """
     spark = files.sparkSession
     folder = OwnFolder(spark, target) if target else scratch_folder(spark, "drop")
-    counts = files.join(lines.groupBy("file_name").count(), "file_name", "left")
-    listed = counts.select("file_name", "arrived_at", F.isnull("header_line"), "count").collect()
-    hourly = [file for file in listed if hour_named(file.file_name)]
-    filled = {name: count or 0 for name, _, empty, count in hourly if not empty}
+    hourly = [file for file in files.collect() if hour_named(file.file_name)]
+    filled = [(file.file_name, file.header_line) for file in hourly if file.header_line is not None]
 
     staging = OwnFolder(spark, folder.path_of("_written"))
-    (
-        _assign_writers(files, lines, filled, max_lines)
-        .repartitionById(shuffle_partitions(spark), "writer")
-        .sortWithinPartitions("file_name", F.asc_nulls_first("line_id"))
-        .select("file_name", "raw_line")
-        .write.mode("append")
-        .partitionBy("file_name")
-        .option("maxRecordsPerFile", 0)
-        .text(staging.path, compression="none")
-    )
-    for name, arrived_at, empty, _ in hourly:
-        written = f"_written/file_name={name}"
-        if empty:
-            folder.mark(name)
-        elif filled[name] > max_lines:
-            folder.rename(written, name)
-        else:
-            (only_part,) = folder.glob(f"{written}/part-*")
-            folder.rename(only_part, name)
-        folder.set_modified(name, arrived_at)
-    staging.remove()
-    return DropFolder(spark, folder.path)
+    parts = _headered_parts(frame_of(spark, filled, "file_name string, header string"), lines)
+    writer = parts.write.mode("append").partitionBy("file_name").option("maxRecordsPerFile", 0)
+    writer.text(staging.path, compression="none")
 
+    def put_in_place(file: Row) -> None:
+        if file.header_line is None:
+            OwnFolder(spark, folder.path_of(file.file_name))
+            return
+        written = f"_written/file_name={file.file_name}"
+        for part in folder.glob(f"{written}/part-*"):
+            folder.set_modified(part, file.arrived_at)
+        folder.rename(written, file.file_name)
 
-def _assign_writers(
-    files: DataFrame, lines: DataFrame, line_counts: dict[str, int], max_lines: int
-) -> DataFrame:
-    """The lines of the counted files with the task that writes each, and a header for each task.
-
-    A large file is range-partitioned, so its parts are consecutive and of about equal size.
-    """
+    run_together(spark, [partial(put_in_place, file) for file in hourly])
+    staging.remove()
+    return DropFolder(spark, folder.path)
 
-    def of_files(rows: DataFrame, *, large: bool) -> DataFrame:
-        names = [name for name, count in line_counts.items() if (count > max_lines) == large]
-        return rows.where(F.col("file_name").isin(names))
 
-    bodies = of_files(lines, large=False).withColumn("writer", F.hash("file_name"))
-    starts = of_files(files, large=False).withColumn("writer", F.hash("file_name"))
-    if any(count > max_lines for count in line_counts.values()):
-        ranged = of_files(lines, large=True).repartitionByRange("file_name", "line_id")
-        parts = materialize(ranged.withColumn("writer", F.spark_partition_id()), "parts")
-        bodies = bodies.unionByName(parts)
-        writers = parts.select("file_name", "writer").distinct()
-        starts = starts.unionByName(files.join(writers, "file_name"))
-    headers = starts.select("file_name", "writer", F.col("header_line").alias("raw_line"))
-    return bodies.unionByName(headers, allowMissingColumns=True)
+def _headered_parts(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each file's header and lines in order. A task that starts mid-file repeats the header."""
+    first_lines = headers.withColumnRenamed("header", "raw_line")
+    order = ["file_name", F.asc_nulls_first("line_id")]
+    starts_task = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    repeated_header = F.when(starts_task & F.isnotnull("line_id"), F.col("header"))
+    return (
+        lines.unionByName(first_lines, allowMissingColumns=True)
+        .repartitionByRange(*order)
+        .join(F.broadcast(headers), "file_name")
+        .sortWithinPartitions(*order)
+        .select("file_name", F.concat_ws("\n", repeated_header, "raw_line"))
+    )
