@@ -54,6 +54,7 @@ _CORRUPT_LINES = [
     f"55,1.0,Ada,0001,7,NORTH,$1.50,DEBIT,{_TIMES}",
     f"56,1,Ada,0001,7,NORTH,12f,DEBIT,{_TIMES}",
     f"57,1,Ada,0001,7,NORTH,Infinity,DEBIT,{_TIMES}",
+    f"62,1,Ada,0001,7,NORTH,1e20,DEBIT,{_TIMES}",
     f"9223372036854775807,-1,Ada,0001,7,NORTH,-3,DEBIT,{_TIMES}",
     f"9223372036854775808,1,Ada,0001,7,NORTH,NaN,DEBIT,{_TIMES}",
     "58,1,Ada,0001,7,NORTH,1.50,DEBIT,04/03/2024 09:00,0000-00-00 00:00:00",
@@ -133,6 +134,13 @@ def _silver(rng: random.Random) -> list[dict]:
     return rows
 
 
+def _bronze_behind(stored: list[dict]) -> list[dict]:
+    """Raw rows of most stored runs, and of a run that was never loaded."""
+    unloaded = raw(4000, datetime(2024, 2, 10, 8))
+    only_incomplete = raw(4001, amount=None, run_hour=datetime(2024, 2, 2, 5))
+    return [*(row for row in stored if row["run_hour"].day != 2), unloaded, only_incomplete]
+
+
 def _archive(rng: random.Random) -> tuple[list[dict], list[dict]]:
     headers = _HEADERS | {"transactions_2024_03_04_16.csv": HEADER}
     files = [
@@ -153,7 +161,7 @@ def _archive(rng: random.Random) -> tuple[list[dict], list[dict]]:
 
 
 def write_awkward_extract(folder: Path, *, empty: bool = False) -> None:
-    """Write all eight tables; with ``empty``, without any rows."""
+    """Write all nine tables; with ``empty``, without any rows."""
     rng = random.Random(11)
     files, lines = _archive(rng)
     ratings = ["HIGH", "high", "LOW", "LOW", "MEDIUM", None, None, None, None, None]
@@ -182,5 +190,7 @@ def write_awkward_extract(folder: Path, *, empty: bool = False) -> None:
         "bank_accounts": pa.Table.from_pylist(accounts),
         "bank_branches": pa.Table.from_pylist(branches),
     }
+    behind = _bronze_behind(tables["silver_transactions"].to_pylist())
+    tables["bronze_archive"] = arrow_table(behind, BRONZE_SCHEMA)
     for name, table in tables.items():
         pq.write_table(table.slice(0, 0) if empty else table, folder / f"{name}.parquet")

@@ -1,6 +1,8 @@
 """Builders for small inputs. All names and account numbers are made up for the tests."""
 
 import hashlib
+import os
+import time
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -83,6 +85,11 @@ def drop_file(folder: Path, hour: datetime, *lines: dict | str, part: int | None
     return path
 
 
+def backdate(path: Path, days: int) -> None:
+    """Give a file an old time, as a move or a copy that keeps times does."""
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 def column(rows: DataFrame, name: str) -> list:
     """A column's values, sorted."""
     return sorted(value for (value,) in rows.select(name).collect())

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.rows import T0, at, bronze_of, column, drop_file, raw, record, silver_of
+from tests.rows import T0, at, bronze_of, column, drop_file, frame, raw, record, sha256, silver_of
 from txnlake.cli import main
 from txnlake.cli.commands import SALT_VARIABLE
 from txnlake.jobs.gold import live_table
@@ -14,6 +14,7 @@ from txnlake.jobs.maintenance import merged_silver
 from txnlake.plans.facts import EXECUTIVE_KPIS, HOURLY
 from txnlake.queries.catalog import QUERIES
 from txnlake.sources.csv_feed import hour_named
+from txnlake.sources.extract import SCHEMAS
 
 
 @pytest.fixture
@@ -141,3 +142,49 @@ def test_the_queries_are_listed_with_their_purpose(capsys):
 def test_a_query_result_can_be_saved(spark, awkward_dir, tmp_path):
     assert main(["query", "late_capture_rate", awkward_dir, "--output", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 6
+
+
+def _save_master(lake, name: str, *rows: tuple) -> None:
+    frame(lake.spark, rows, SCHEMAS[name]).write.parquet(lake.path_of(f"{name}.parquet"))
+
+
+def test_the_salt_reaches_streams_and_queries(spark, run, lake, tmp_path, monkeypatch):
+    # The salt is made up for the test.
+    monkeypatch.setenv(SALT_VARIABLE, "pepper")
+    salted = [sha256("pepper0001-01")]
+    assert run("stream", drop_file(tmp_path / "drop", T0, raw(1)).parent) == 0
+    bronze_of(spark, raw(1)).write.parquet(f"{tmp_path}/feed/bronze_transactions.parquet")
+    assert run("follow", tmp_path / "feed", "lateness") == 0
+    streamed = spark.read.parquet(lake.path_of("streamed/silver"))
+    assert column(streamed, "account_number") == column(lake.silver.read(), "account_number")
+
+    _save_master(lake, "bank_accounts", ("0001-01", 1, 7))
+    for name in ("masked_key_join", "pii_mask_salted"):
+        assert main(["query", name, lake.root, "--output", f"{tmp_path}/{name}"]) == 0
+    assert column(spark.read.parquet(f"{tmp_path}/masked_key_join"), "total_transactions") == [1]
+    assert column(spark.read.parquet(f"{tmp_path}/pii_mask_salted"), "account_number") == salted
+
+
+def test_a_query_takes_its_parameters_and_refuses_others(spark, lake, tmp_path):
+    lake.silver.overwrite(silver_of(spark, record(1), record(2, at(seconds=90))))
+    query = ["query", "double_charges", lake.root, "--output", f"{tmp_path}/out", "--set"]
+    assert main([*query, "within=1.5m"]) == 0
+    assert column(spark.read.parquet(f"{tmp_path}/out"), "gap_seconds") == [90.0]
+    for wrong in ("within=90", "factor=2"):
+        with pytest.raises(SystemExit):
+            main([*query, wrong])
+
+
+def test_a_lake_is_repaired_from_bronze_and_published_whole(spark, run, lake, tmp_path):
+    assert run("land", drop_file(tmp_path / "drop", T0, raw(1)).parent) == 0
+    assert run("repair", "2024-03-10T02") == run("reconcile", "2024-03-10T02") == 0
+    _save_master(lake, "bank_customers", (1, "Ada Example", "NORTH", "HIGH"))
+    _save_master(lake, "bank_branches")
+    assert run("publish", "star_schema") == 0
+    lake.silver.append(silver_of(spark, record(1, at(hours=1))))
+    assert run("publish", "star_schema") == 1
+
+    risks = "SELECT * FROM fct_transactions_daily JOIN dim_customers USING (customer_id)"
+    assert run("sql", "--live", risks, "--output", tmp_path / "out") == 0
+    (row,) = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert (row.total_transactions, row.risk_level) == (1, "HIGH")

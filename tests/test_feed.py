@@ -59,6 +59,12 @@ def test_a_wrong_field_count_is_flagged_even_if_no_field_is_selected(spark, tmp_
     assert column(DropFolder(spark, tmp_path).read(), "malformed") == [False, True, True]
 
 
+def test_an_amount_with_an_exponent_is_flagged_and_a_long_one_is_not(spark, tmp_path):
+    drop_file(tmp_path, T0, raw(1, amount="1e20"), raw(2, amount="1" + "0" * 20))
+    rows = DropFolder(spark, tmp_path).read().select("amount", "malformed")
+    assert_same_rows(rows, [(None, True), (1e20, False)])
+
+
 def test_a_blank_header_costs_no_record(spark, lake, tmp_path):
     folder = tmp_path / "drop"
     drop_file(folder, T0, raw(1))
@@ -100,11 +106,15 @@ def test_a_restored_archive_lists_as_the_archive_does(spark, awkward_dir):
 def test_large_archived_files_are_restored_in_parts_and_land_as_one(
     spark, lake, awkward_dir, configure
 ):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     extract = Extract(spark, awkward_dir)
-    in_parts = restore_archive(extract.files, extract.lines, max_lines=10)
-    assert len(list(Path(in_parts.root.path.removeprefix("file:")).glob("*.csv/part-*"))) >= 8
-    assert_same_rows(in_parts.read(), restore_archive(extract.files, extract.lines).read())
+    whole = restore_archive(extract.files, extract.lines)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    in_parts = restore_archive(extract.files, extract.lines)
+    roots = [Path(drop.root.path.removeprefix("file:")) for drop in (whole, in_parts)]
+    assert all(file.is_dir() for root in roots for file in root.glob("*.csv"))
+    few, many = (len(list(root.glob("*.csv/part-*"))) for root in roots)
+    assert few == len(whole.hours()) and many >= 8
+    assert_same_rows(in_parts.read(), whole.read())
 
     land_files(lake, in_parts)
     folder = lake.bronze.layout.folder_name().alias("folder")

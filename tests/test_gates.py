@@ -28,6 +28,15 @@ def test_lost_altered_and_surplus_rows_break_the_balance(spark, lake):
     assert len(result.problems) == 3
 
 
+def test_differences_that_cancel_out_in_the_totals_still_break_the_balance(spark, lake):
+    bronze = bronze_of(spark, raw(1, amount=1.0), raw(2, amount=2.0), raw(3), raw(4))
+    traded = [record(1, amount=2.0), record(2, amount=1.0)]
+    lake.silver.overwrite(silver_of(spark, *traded, record(3), record(3)))
+    (hour,) = check_balance(bronze, lake.read_layers()).report.collect()
+    assert (hour.lacking_silver_rows, hour.lacking_silver_amount, hour.balanced) == (0, 0, False)
+    assert (hour.missing_rows, hour.surplus_rows, hour.altered_rows) == (1, 1, 2)
+
+
 def test_a_run_is_short_against_the_same_hour_of_earlier_weeks(spark):
     sizes = [10, 12, 0, 5, 6]
     rows = [record(n, at(weeks=week)) for week, size in enumerate(sizes) for n in range(size)]

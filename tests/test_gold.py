@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.failures import failing
+from tests.failures import Stopped, failing
 from tests.rows import T0, at, column, drop_file, frame, raw, record, silver_of
 from txnlake.functions.times import hours_through
+from txnlake.jobs import hourly_run
 from txnlake.jobs.gates import GateFailure, check_columns, check_freshness
 from txnlake.jobs.gold import StarSchema
 from txnlake.jobs.hourly_run import run_hours
@@ -128,6 +129,35 @@ def test_the_log_follows_a_file_that_comes_after_its_hour_has_failed(lake, tmp_p
     assert_same_rows(logged, [(T0, "NO_SILVER_ROWS", 1, 1), (at(hours=1), "MISSING", 0, 0)])
 
 
+@pytest.mark.parametrize(
+    ("owner", "method", "step"),
+    [
+        (DropFolder, "listing", "arrivals"),
+        (hourly_run, "land_files", "bronze"),
+        (hourly_run, "load_landed", "silver"),
+        (StarSchema, "rebuild", "gold"),
+    ],
+)
+def test_a_step_that_raises_is_logged_as_failed(lake, tmp_path, owner, method, step):
+    drop = drop_file(tmp_path / "drop", T0, raw(1)).parent
+    with failing(owner, method), pytest.raises(Stopped):
+        _run(lake, drop, [T0])
+    logged = run_log(lake).read().select("run_hour", "outcome", "failed_step", "failed_tests")
+    assert_same_rows(logged, [(T0, "FAILED", step, None)])
+
+
+def test_failed_tests_stale_data_and_a_day_without_files_are_logged(lake, tmp_path):
+    drop = drop_file(tmp_path / "drop", T0, raw(1), raw(2, customer_name="Renamed")).parent
+    drop_file(drop, at(days=2), raw(3))
+    _run(lake, drop, [T0])
+    report = _run(lake, drop, hours_through(at(hours=1), at(days=2)))
+    assert "silver is stale at 2024-03-12 03:00:00" in report.problems
+    assert_same_rows(
+        run_log(lake).read().groupBy("outcome", "freshness", "failed_tests").count(),
+        [("TESTS_FAILED", "pass", 2, 1), ("MISSING", "error", 2, 47), ("STALE", "error", 2, 1)],
+    )
+
+
 def test_hourly_refreshes_bring_late_rows_into_gold(lake, tmp_path):
     drop = tmp_path / "drop"
     drop_file(drop, T0, raw(1))
@@ -141,7 +171,7 @@ def test_hourly_refreshes_bring_late_rows_into_gold(lake, tmp_path):
         assert_same_rows(gold[name], fact.build(lake.silver.read()))
 
 
-def test_a_refresh_and_its_tests_list_neither_all_of_silver_nor_all_of_a_fact(spark, lake):
+def test_a_refresh_and_its_tests_read_neither_all_of_silver_nor_all_of_a_fact(spark, lake):
     lake.silver.overwrite(silver_of(spark, record(1), record(2, at(days=9))))
     gold = StarSchema(lake, lake.silver, T0)
     gold.rebuild()

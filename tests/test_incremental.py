@@ -11,7 +11,7 @@ from txnlake.jobs.incremental import (
     append_above_mark,
     fact_table,
     refresh_lookback,
-    upsert_new_runs,
+    upsert_changes,
     upserted_table,
 )
 from txnlake.plans.facts import DAILY_CUSTOMERS, HOURLY
@@ -23,6 +23,23 @@ def _counts(table: Table) -> dict:
     return {row[0]: row.total_transactions for row in table.read().collect()}
 
 
+@pytest.fixture(params=["table", "frame"])
+def deliver(request, spark, lake):
+    """Makes silver hold some rows. In the table, only the runs that differ are written again."""
+    held = []
+
+    def replace(*rows: dict):
+        changed = {row["run_hour"] for row in [*rows, *held] if (row in rows) != (row in held)}
+        held[:] = rows
+        if request.param == "frame":
+            return silver_of(spark, *rows)
+        anew = silver_of(spark, *(row for row in rows if row["run_hour"] in changed))
+        lake.silver.replace_folders(anew, lake.silver.folders_at(changed))
+        return lake.silver
+
+    return replace
+
+
 def test_appending_freezes_an_hour_when_it_is_first_seen(spark, lake):
     table = fact_table(lake, HOURLY)
     first = [record(1), record(2, at(hours=1), delay=-120)]
@@ -75,12 +92,12 @@ def test_upserting_runs_in_any_order_and_through_stops_equals_a_rebuild(spark, l
     for load_no, (run, stop) in enumerate(zip(runs, stops), start=1):
         seen += run
         with stop, pytest.raises(Stopped):
-            upsert_new_runs(table, fact, silver_of(spark, *seen), load_no)
-        upsert_new_runs(table, fact, silver_of(spark, *seen), load_no)
+            upsert_changes(table, fact, silver_of(spark, *seen), load_no)
+        upsert_changes(table, fact, silver_of(spark, *seen), load_no)
 
     files = data_files(table.root.path)
     for load_no in (3, 4):
-        upsert_new_runs(table, fact, silver_of(spark, *seen), load_no)
+        upsert_changes(table, fact, silver_of(spark, *seen), load_no)
     assert data_files(table.root.path) == files
     assert_same_rows(table.read().drop("load_no"), fact.build(silver_of(spark, *seen)))
     assert column(table.read(), "load_no") == ([1, 3] if fact is HOURLY else [1, 2, 3])
@@ -105,21 +122,56 @@ def test_a_lookback_of_hours_reopens_the_whole_day_that_it_reaches(spark, lake):
 
 def test_refreshes_keep_postdated_rows_without_reading_closed_runs(spark, lake):
     postdated = record(1, at(days=9), run_hour=T0)
-    lake.silver.overwrite(silver_of(spark, postdated, record(2, at(days=9))))
+    lake.silver.overwrite(silver_of(spark, postdated))
     table = fact_table(lake, HOURLY).overwrite(HOURLY.build(silver_of(spark, postdated)))
-    refresh_lookback(table, HOURLY, silver_of(spark, postdated), at(days=4))
+    refresh_lookback(table, HOURLY, lake.silver, at(days=4))
+    lake.silver.append(silver_of(spark, record(2, at(days=9))))
 
     (closed_run,) = (path for path in data_files(lake.silver.root.path) if "day=10" in str(path))
     # Deliberately corrupted for the test: the refresh would fail if it opened this file.
     closed_run.write_bytes(b"not parquet")
-    refresh_lookback(table, HOURLY, lake.silver.read(), at(days=10))
+    refresh_lookback(table, HOURLY, lake.silver, at(days=10))
     assert _counts(table) == {at(days=9): 2}
 
 
-def test_a_longer_lookback_reopens_what_a_shorter_one_closed(spark, lake):
-    silver = silver_of(spark, record(1, at(days=3), run_hour=T0), record(2, at(days=3)))
+def test_a_longer_lookback_reopens_what_a_shorter_one_closed(lake, deliver):
+    silver = deliver(record(1, at(days=3), run_hour=T0), record(2, at(days=3)))
     table = fact_table(lake, HOURLY)
     refresh_lookback(table, HOURLY, silver, at(days=9), timedelta(days=1))
     assert _counts(table) == {}
     refresh_lookback(table, HOURLY, silver, at(days=9), timedelta(days=7))
     assert _counts(table) == {at(days=3): 2}
+
+
+@pytest.mark.parametrize("fact", [HOURLY, DAILY_CUSTOMERS], ids=lambda fact: fact.name)
+def test_an_upsert_follows_a_run_that_gains_changes_and_loses_rows(spark, lake, deliver, fact):
+    table, steady = upserted_table(lake, fact), [record(8, delay=4000), record(9, at(days=40))]
+    runs = [
+        [record(1)],
+        [record(1), record(2, amount=99.0)],
+        [record(1, customer_id=2), record(2, at(days=-3), run_hour=T0)],
+        [],
+    ]
+    for load_no, run in enumerate(runs, start=1):
+        upsert_changes(table, fact, deliver(*run, *steady), load_no)
+        assert_same_rows(table.read().drop("load_no"), fact.build(silver_of(spark, *run, *steady)))
+    assert column(table.read(), "load_no") == [1, 4 if fact is HOURLY else 3]
+
+
+def test_an_upsert_opens_no_run_that_its_periods_do_not_need(spark, lake):
+    table = upserted_table(lake, HOURLY)
+    upsert_changes(table, HOURLY, lake.silver.overwrite(silver_of(spark, record(1))), 1)
+    (old_run,) = data_files(lake.silver.root.path)
+    # Deliberately corrupted for the test: the load would fail if it opened this file.
+    old_run.write_bytes(b"not parquet")
+    lake.silver.append(silver_of(spark, record(2, at(hours=5))))
+    upsert_changes(table, HOURLY, lake.silver, 2)
+    assert _counts(table) == {T0: 1, at(hours=5): 1}
+
+
+def test_a_refresh_follows_the_postdated_rows_of_a_closed_run_that_is_redone(lake, deliver):
+    table, ahead = fact_table(lake, HOURLY), [at(days=9), at(days=20)]
+    for postdated in ([ahead[0]], [ahead[1]], [], ahead):
+        silver = deliver(record(1), *(record(2, time, run_hour=T0) for time in postdated))
+        refresh_lookback(table, HOURLY, silver, at(days=4))
+        assert _counts(table) == dict.fromkeys(postdated, 1)

@@ -7,13 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
-from txnlake.operators.joins import lookup
+from tests.failures import failing
+from tests.rows import T0, data_files, record, silver_of
+from txnlake.jobs.maintenance import restated_kpis
+from txnlake.jobs.silver import load_hours, resolve_for_writing
+from txnlake.models.volume_forecast import weekly_counts
+from txnlake.operators.joins import lookup, with_values
 from txnlake.plans.dimensions import enrich
 from txnlake.plans.facts import hourly_totals
 from txnlake.plans.finance import top_customers
 from txnlake.plans.silver import clean
 from txnlake.queries.catalog import QUERIES, sql_of
 from txnlake.sources.extract import Extract
+from txnlake.sources.table import Table
 
 
 def _operators(plan: str, name: str) -> int:
@@ -33,6 +39,27 @@ def test_copies_are_reduced_before_the_only_shuffle_of_the_cleaning(spark, awkwa
     assert "partial_max" in plan
 
 
+def test_a_load_of_many_hours_shuffles_its_rows_once(spark, awkward_dir, lake):
+    bronze = Extract(spark, awkward_dir).bronze
+    assert _operators(physical_plan(resolve_for_writing(bronze)), "Exchange") == 1
+    with failing(Table, "cluster", lambda table, *_: table is lake.silver):
+        load_hours(lake, bronze)
+    assert len(data_files(lake.silver.root.path)) == len(lake.silver.folders())
+
+
+def test_the_forecast_and_a_release_push_their_times_into_the_scan(spark, awkward_dir):
+    silver = Extract(spark, awkward_dir).silver
+    for rows in weekly_counts(silver, T0, 3), restated_kpis(silver, silver_of(spark, record(1))):
+        (pushed,) = re.findall("PushedFilters: .*", physical_plan(rows))
+        assert re.search(r"GreaterThanOrEqual\(event_time.*LessThan(OrEqual)?\(event_time", pushed)
+
+
+def test_stored_rows_are_narrowed_to_a_batch_of_ids_without_a_shuffle(spark, awkward_dir):
+    batch = silver_of(spark, record(5), record(9))
+    plan = physical_plan(with_values(Extract(spark, awkward_dir).silver, batch, "transaction_id"))
+    assert _operators(plan, "Exchange") == 0 and "LessThanOrEqual(transaction_id,9)" in plan
+
+
 def test_top_customers_are_cut_down_before_the_shuffle(spark, awkward_dir):
     plan = physical_plan(top_customers(Extract(spark, awkward_dir).silver))
     assert "row_number(), 10, Partial" in plan

@@ -5,15 +5,16 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.failures import Stopped, failing
 from tests.rows import T0, at, bronze_of, column, data_files, raw, record, sha256, silver_of
+from txnlake.jobs import maintenance
 from txnlake.jobs import silver as silver_job
 from txnlake.jobs.incremental import fact_table
 from txnlake.jobs.maintenance import compact, merge_latest, release_dead_letters
 from txnlake.jobs.silver import finished_runs, load_hours, load_unfinished, prepare_load
 from txnlake.plans.facts import EXECUTIVE_KPIS, executive_kpis
-from txnlake.plans.silver import clean
+from txnlake.plans.silver import clean, resolve_copies
 from txnlake.settings import RETRY_AT_ONCE, Lateness, SilverRules
 from txnlake.sources.table import Table
 
@@ -57,6 +58,15 @@ def test_a_crowded_hour_is_written_by_several_tasks_and_a_quiet_one_by_one(
     assert [size for path, size in sizes.items() if "hour=03" in str(path)] == [10]
 
 
+def test_an_id_that_comes_very_often_is_reduced_on_the_map_side(spark, monkeypatch):
+    monkeypatch.setattr(silver_job, "_ROWS_PER_FILE", 10)
+    hot = [raw(number, delay=n % 50) for number in (7, None) for n in range(300)]
+    bronze = bronze_of(spark, *hot, *map(raw, range(300)), raw(7, at(hours=1)))
+    resolved = silver_job.resolve_for_writing(bronze)
+    assert "Union" in physical_plan(resolved)
+    assert_same_rows(resolved, resolve_copies(bronze))
+
+
 def test_tied_copies_stay_in_one_layer_if_the_cache_is_lost_between_the_writes(spark, lake):
     on_time, too_late = {"delay": 60}, {"event_time": at(hours=-3), "delay": 3 * 3600 + 60}
     bronze = bronze_of(spark, *(raw(n, **copy) for n in range(50) for copy in (on_time, too_late)))
@@ -124,6 +134,17 @@ def test_a_merge_moves_replaced_rows_and_can_be_repeated(spark, lake):
     assert untouched < data_files(lake.root)
 
 
+def test_a_merge_of_new_ids_neither_rewrites_nor_groups_the_stored_rows(spark, lake):
+    lake.silver.overwrite(silver_of(spark, record(1), record(1, at(hours=1))))
+    merge_latest(lake.silver, silver_of(spark, record(3)))
+    stored = data_files(lake.silver.root.path)
+    with failing(maintenance, "repeated_values"):
+        assert_same_rows(merge_latest(lake.silver, silver_of(spark, record(2))), [(2, "INSERTED")])
+        assert merge_latest(lake.silver, silver_of(spark)).isEmpty()
+    assert stored < data_files(lake.silver.root.path)
+    assert column(lake.silver.read(), "transaction_id") == [1, 2, 3]
+
+
 def test_a_merge_that_stops_before_its_new_ids_is_completed_by_the_next(spark, lake):
     lake.silver.overwrite(silver_of(spark, record(1)))
     incoming = silver_of(spark, record(1, at(hours=1)), record(2, at(hours=1)))

@@ -11,7 +11,19 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.failures import Stopped, failing
-from tests.rows import T0, at, column, data_files, drop_file, raw, record, silver_of
+from tests.rows import (
+    HEADER,
+    T0,
+    at,
+    backdate,
+    bronze_of,
+    column,
+    data_files,
+    drop_file,
+    raw,
+    record,
+    silver_of,
+)
 from txnlake.functions.times import SECOND
 from txnlake.jobs.incremental import streamed_table
 from txnlake.plans.facts import DAILY_CUSTOMERS, EXECUTIVE_KPIS, HOURLY
@@ -21,6 +33,7 @@ from txnlake.schema import BRONZE_SCHEMA, DEAD_LETTER_SCHEMA, PERSONAL_COLUMNS,
 from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.extract import Extract
 from txnlake.sources.lake import both_layers
+from txnlake.sources.landed import numbered_lines
 from txnlake.sources.table import Table
 from txnlake.streaming import corrections, facts
 from txnlake.streaming.alerts import high_risk_alerts
@@ -34,7 +47,10 @@ DELIVERIES = 3
 
 
 class Inbox(Extract):
-    """An extract into which the rows of another one are delivered bit by bit, shuffled."""
+    """An extract into which the rows of another one are delivered bit by bit, shuffled.
+
+    The files of each delivery look a month older than those of the one before.
+    """
 
     def __init__(self, spark, folder: Path, source: str) -> None:
         super().__init__(spark, str(folder))
@@ -47,6 +63,7 @@ class Inbox(Extract):
             folder = Path(self.folder, f"{name}.parquet")
             folder.mkdir(parents=True, exist_ok=True)
             pq.write_table(table.take(order[number::DELIVERIES]), folder / f"{number}.parquet")
+            backdate(folder / f"{number}.parquet", days=30 * number)
 
     def feed(self, writers: Callable[[], list], stop: AbstractContextManager | None = None) -> None:
         """Restart the job for each delivery. ``stop`` breaks off its first try at the second."""
@@ -206,3 +223,42 @@ def test_an_hour_whose_parts_come_in_different_batches_is_stored_whole(spark, la
         drain(ingest_files(lake, drop))
     assert column(lake.silver.read(), "transaction_id") == [3]
     assert column(lake.dead_letters.read(), "transaction_id") == [1, 2]
+
+
+def test_an_old_file_with_a_blank_header_and_one_record_is_landed_and_loaded(spark, lake, tmp_path):
+    drop = DropFolder(spark, tmp_path / "drop")
+    drop_file(tmp_path / "drop", at(hours=1))
+    drain(ingest_files(lake, drop))
+    path = drop_file(tmp_path / "drop", T0, raw(1))
+    path.write_text(path.read_text().replace(HEADER, ""))
+    backdate(path, days=30)
+    drain(ingest_files(lake, drop))
+    assert column(lake.silver.read(), "transaction_id") == [1]
+    landed = column(numbered_lines(lake.bronze.read()), "raw_line")
+    assert landed == [*path.read_text().splitlines(), HEADER]
+
+
+def test_a_stream_of_a_table_takes_a_file_that_looks_old(spark, lake):
+    table = streamed_table(lake, HOURLY)
+    for number in range(2):
+        earlier = data_files(lake.silver.root.path)
+        lake.silver.append(silver_of(spark, record(number)))
+        for path in data_files(lake.silver.root.path) - earlier:
+            backdate(path, days=30 * number)
+        drain(facts.aggregate_in_table(lake.silver.stream(), table, HOURLY))
+    assert column(table.read(), "total_transactions") == [2]
+
+
+def test_new_ids_and_resent_copies_rewrite_no_stored_file(spark, lake, tmp_path):
+    inbox, copies = Extract(spark, tmp_path / "inbox"), corrections.latest_copies_table(lake)
+
+    def deliver(*rows: dict) -> set[Path]:
+        bronze_of(spark, *rows).write.parquet(f"{inbox.folder}/{BRONZE}.parquet", mode="append")
+        drain(corrections.track_latest_copies(inbox.stream(BRONZE), copies))
+        return data_files(copies.root.path)
+
+    first = deliver(raw(1), raw(2), raw(2**30))
+    assert first < deliver(raw(1), raw(2, delay=5), raw(3))
+    (spared,) = first & deliver(raw(1, delay=90, amount=4.0), raw(2**30 + 1))
+    assert "id_block=64" in str(spared)
+    assert column(copies.read(), "amount") == [4.0, 10.0, 10.0, 10.0, 10.0]

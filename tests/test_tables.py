@@ -16,6 +16,7 @@ from txnlake.sources import table as table_module
 from txnlake.sources.filesystem import Folder, OwnFolder
 from txnlake.sources.layouts import BY_RUN_HOUR, CalendarLayout
 from txnlake.sources.published import PublishedTable
+from txnlake.sources.saved_state import SavedState
 from txnlake.sources.scratch import materialize, shared_root
 from txnlake.sources.table import Table
 from txnlake.sources.updater import Updater
@@ -136,6 +137,25 @@ def test_a_stop_while_copying_is_repaired_by_the_next_update(table):
     assert column(Updater(table).table.read(), "v") == [40, 60]
 
 
+def test_staged_files_are_moved_into_place_even_across_a_stop(table):
+    doubled = table.read().withColumn("v", F.col("v") * 2)
+    stop = failing(Folder, "move_files", lambda _, name, target: name.endswith("day=11"))
+    with stop, pytest.raises(Stopped):
+        Updater(table).rewrite(doubled, table.folders())
+    (staged,) = Path(table.root.path, "_staging").rglob("*.parquet")
+    assert column(Updater(table).table.read(), "v") == [20, 40, 60]
+    assert staged.name in {path.name for path in data_files(table.root.path)}
+
+
+def test_saved_state_outlasts_a_stop_while_it_is_renewed(spark, table):
+    assert SavedState(table, "state", "id bigint").read().isEmpty()
+    for count in (1, 2, 3):
+        SavedState(table, "state", "id bigint").save(spark.range(count))
+    with failing(Table, "overwrite", after=True), pytest.raises(Stopped):
+        SavedState(table, "state", "id bigint").save(spark.range(4))
+    assert SavedState(table, "state", "id bigint").read().count() == table.read().count() == 3
+
+
 @pytest.mark.parametrize(
     ("stop", "kept"),
     [

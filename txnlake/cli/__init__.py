@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from txnlake.cli.arguments import build_parser
-from txnlake.cli.commands import list_queries
+from txnlake.cli.commands import list_queries, run_query
+from txnlake.cli.values import parameters_of
 from txnlake.jobs.gates import GateFailure
+from txnlake.queries.catalog import QUERIES
 from txnlake.session import build_session
 
 log = logging.getLogger(__name__)
@@ -22,6 +24,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if getattr(args, "last", None) and args.last < args.first:
         parser.error("the last hour lies before the first")
+    if args.job is run_query:
+        try:
+            args.parameters = parameters_of(QUERIES[args.name], args.set)
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("txnlake").setLevel(logging.INFO)
     try:

@@ -1,11 +1,11 @@
 """The subcommands and their arguments."""
 
-from argparse import ArgumentParser, ArgumentTypeError
+from argparse import ArgumentParser
 from collections.abc import Callable
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from txnlake.cli import commands
-from txnlake.functions.times import HOUR, floor_to
+from txnlake.cli.values import hours, moment, seconds, whole_hour
 from txnlake.plans.facts import FACTS
 from txnlake.queries.catalog import QUERIES
 from txnlake.settings import LOOKBACK, Lateness, RetryPolicy
@@ -15,26 +15,6 @@ from txnlake.streaming.jobs import STREAM_JOBS
 _AddCommand = Callable[..., ArgumentParser]
 
 
-def _moment(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-
-
-def _whole_hour(text: str) -> datetime:
-    moment = _moment(text)
-    if moment != floor_to(moment, HOUR):
-        raise ArgumentTypeError(f"{text} is not a whole hour")
-    return moment
-
-
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
-
-
-def _seconds(text: str) -> timedelta:
-    return timedelta(seconds=float(text))
-
-
 def _lake_option(parser: ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="root folder of the lake")
 
@@ -48,13 +28,13 @@ def _extract_argument(parser: ArgumentParser) -> None:
 
 
 def _range_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("first", type=_whole_hour, help="first hour in UTC, as in 2024-03-04T09")
-    parser.add_argument("last", type=_whole_hour, nargs="?", help="last hour; default: the first")
+    parser.add_argument("first", type=whole_hour, help="first hour in UTC, as in 2024-03-04T09")
+    parser.add_argument("last", type=whole_hour, nargs="?", help="last hour; default: the first")
 
 
 def _now_option(parser: ArgumentParser) -> None:
     now = datetime.now(UTC).replace(tzinfo=None)
-    parser.add_argument("--now", type=_moment, default=now, help="time in UTC; default: the clock")
+    parser.add_argument("--now", type=moment, default=now, help="time in UTC; default: the clock")
 
 
 def _output_option(parser: ArgumentParser) -> None:
@@ -73,11 +53,11 @@ def _rule_options(parser: ArgumentParser) -> None:
 def _retry_options(parser: ArgumentParser) -> None:
     policy = RetryPolicy()
     parser.add_argument("--retries", type=int, default=policy.retries)
-    parser.add_argument("--retry-delay", type=_seconds, default=policy.delay, metavar="SECONDS")
+    parser.add_argument("--retry-delay", type=seconds, default=policy.delay, metavar="SECONDS")
 
 
 def _pace_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep going at this pace")
+    parser.add_argument("--every", type=seconds, metavar="SECONDS", help="keep going at this pace")
 
 
 def _add_loading_commands(command: _AddCommand) -> None:
@@ -85,7 +65,7 @@ def _add_loading_commands(command: _AddCommand) -> None:
 
     run = command("run", commands.run, *loading, _retry_options, *files)
     mode = run.add_mutually_exclusive_group()
-    mode.add_argument("--lookback", type=_hours, metavar="HOURS", help="refresh recent gold only")
+    mode.add_argument("--lookback", type=hours, metavar="HOURS", help="refresh recent gold only")
     mode.add_argument("--append", action="store_true", help="only add new periods to the facts")
 
     command("arrivals", commands.check_arrivals, *files)
@@ -102,6 +82,7 @@ def _add_loading_commands(command: _AddCommand) -> None:
     backfill.add_argument("--attempt", type=int, help="skip hours that earlier attempts finished")
 
     command("reconcile", commands.reconcile, *loading, _range_arguments)
+    command("repair", commands.repair, *loading, _now_option, _range_arguments)
     command("freshness", commands.check_freshness, _lake_option, _now_option)
     command("compact", commands.compact, _lake_option)
     command("merge", commands.merge, _lake_option, _range_arguments)
@@ -116,30 +97,39 @@ def _add_gold_commands(command: _AddCommand) -> None:
     fact = command("fact", commands.update_fact, _lake_option, _now_option)
     fact.add_argument("fact", choices=FACTS)
     mode = fact.add_mutually_exclusive_group()
-    mode.add_argument("--lookback", type=_hours, default=LOOKBACK, metavar="HOURS")
+    mode.add_argument("--lookback", type=hours, default=LOOKBACK, metavar="HOURS")
     mode.add_argument("--append", action="store_true", help="add periods above the newest one")
-    mode.add_argument("--upsert", type=int, metavar="LOAD_NO", help="add new runs to upserted/")
+    mode.add_argument("--upsert", type=int, metavar="LOAD_NO", help="follow silver in upserted/")
 
     publish = command("publish", commands.publish, _lake_option)
-    publish.add_argument("fact", choices=FACTS)
+    publish.add_argument("name", choices=[commands.WHOLE_SCHEMA, *FACTS])
+    publish.add_argument("--masters", help="folder of the master files; default: the lake")
     publish.add_argument("--latest-copies", action="store_true", help="count each id once")
 
 
 def _add_streaming_commands(command: _AddCommand) -> None:
     streaming = (_lake_option, _pace_option)
     command("stream", commands.stream, *streaming, _rule_options, _drop_folder_argument)
-    follow = command("follow", commands.follow, *streaming, _extract_argument)
+    follow = command("follow", commands.follow, *streaming, _rule_options, _extract_argument)
     follow.add_argument("name", choices=STREAM_JOBS)
 
 
 def _add_query_commands(command: _AddCommand) -> None:
     command("queries", commands.list_queries)
-    query = command("query", commands.run_query, _output_option)
+    query = command("query", commands.run_query, _output_option, _rule_options)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'queries'")
     query.add_argument("folder", help="an extract of <table>.parquet files, or a lake")
+    query.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="give a parameter of the query, as in factor=3 or within=90s",
+    )
 
     sql = command("sql", commands.run_sql, _lake_option, _now_option, _output_option)
     sql.add_argument("statement")
+    sql.add_argument("--live", action="store_true", help="read the published star schema")
 
 
 def build_parser(description: str) -> ArgumentParser:

@@ -1,16 +1,21 @@
 """What each subcommand does. Its docstring is its help text."""
 
+import inspect
 import os
 from argparse import Namespace
+from collections.abc import Callable
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from txnlake.cli.values import settable
 from txnlake.functions.times import HOUR, hours_through
 from txnlake.jobs import gates, gold, incremental, maintenance
 from txnlake.jobs.bronze import land_files, quarantine_hours
 from txnlake.jobs.hourly_run import run_hours
+from txnlake.jobs.release import Release, live_tables, register_live_views
+from txnlake.jobs.repair import repair_lake
 from txnlake.jobs.run_log import run_log
 from txnlake.jobs.silver import load_file, load_hours, load_unfinished
 from txnlake.plans.column_tests import DECLARED_TESTS, INTEGRITY_TESTS
@@ -18,18 +23,20 @@ from txnlake.plans.facts import EXECUTIVE_KPIS, FACTS
 from txnlake.plans.gates import schedule_of
 from txnlake.plans.staging import current_copies
 from txnlake.queries.catalog import QUERIES
-from txnlake.settings import Freshness, Lateness, RetryPolicy, SilverRules
+from txnlake.settings import Lateness, RetryPolicy, SilverRules
 from txnlake.sources.archive import restore_archive
 from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.extract import Extract
 from txnlake.sources.lake import Lake, both_layers
 from txnlake.sources.landed import parse_landed
+from txnlake.sources.scratch import materialize
 from txnlake.streaming.ingest import ingest_files
 from txnlake.streaming.jobs import STREAM_JOBS
 from txnlake.streaming.runner import drain, keep_running
 
 # The salt is a secret, so it comes from the environment and not from the argument list.
 SALT_VARIABLE = "TXNLAKE_SALT"
+WHOLE_SCHEMA = "star_schema"
 
 
 def _rules(args: Namespace) -> SilverRules:
@@ -37,6 +44,13 @@ def _rules(args: Namespace) -> SilverRules:
     return SilverRules(limits, args.keep_unreceived, os.environ.get(SALT_VARIABLE, ""))
 
 
+def _rules_for(job: Callable, args: Namespace) -> dict[str, object]:
+    """The rules, and the salt if one is set, as far as a job has parameters for them."""
+    rules, taken = _rules(args), inspect.signature(job).parameters
+    offered = {"rules": rules, "salt": rules.salt}
+    return {name: value for name, value in offered.items() if value and name in taken}
+
+
 def _retry(args: Namespace) -> RetryPolicy:
     return RetryPolicy(args.retries, args.retry_delay)
 
@@ -50,6 +64,12 @@ def _span(args: Namespace) -> tuple[datetime, datetime]:
     return args.first, (args.last or args.first) + HOUR
 
 
+def _bronze_and_layers(lake: Lake, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    tables = (lake.bronze, lake.silver, lake.dead_letters)
+    landed, *layers = (table.read_between(*_span(args)) for table in tables)
+    return parse_landed(landed), both_layers(*layers)
+
+
 def _star_schema(spark: SparkSession, args: Namespace) -> gold.StarSchema:
     lake = Lake(spark, args.lake)
     return gold.StarSchema(lake, lake.silver, args.now)
@@ -120,23 +140,29 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Check that silver and dead letters hold all that some landed hours call for."""
-    lake, span = Lake(spark, args.lake), _span(args)
-    bronze = parse_landed(lake.bronze.read_between(*span))
-    layers = both_layers(lake.silver.read_between(*span), lake.dead_letters.read_between(*span))
+    bronze, layers = _bronze_and_layers(Lake(spark, args.lake), args)
     result = gates.check_balance(bronze, layers, _rules(args).lateness)
     result.report.sort("run_hour").show(100, truncate=False)
     result.enforce()
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Load those of some hours again that do not balance with bronze, and restate gold."""
+    lake = Lake(spark, args.lake)
+    bronze, layers = _bronze_and_layers(lake, args)
+    repair_lake(lake, bronze, args.now, _rules(args), layers)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Load each file of the drop folder into silver once, as it appears."""
+    """Land each file of the drop folder and load it into silver once, as it appears."""
     lake, drop = Lake(spark, args.lake), DropFolder(spark, args.drop_folder)
     _run_writers(args, ingest_files(lake, drop, _rules(args)))
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the Parquet files that are added to an extract's tables."""
-    job = STREAM_JOBS[args.name](Extract(spark, args.extract), Lake(spark, args.lake))
+    wire = STREAM_JOBS[args.name]
+    job = wire(Extract(spark, args.extract), Lake(spark, args.lake), **_rules_for(wire, args))
     _run_writers(args, *job.writers)
 
 
@@ -160,7 +186,7 @@ def update_fact(spark: SparkSession, args: Namespace) -> None:
     table = incremental.fact_table(lake, fact)
     if args.upsert is not None:
         upserted = incremental.upserted_table(lake, fact)
-        incremental.upsert_new_runs(upserted, fact, lake.silver.read(), args.upsert)
+        incremental.upsert_changes(upserted, fact, lake.silver, args.upsert)
     elif args.append:
         incremental.append_above_mark(table, fact, lake.silver.read())
     else:
@@ -168,19 +194,23 @@ def update_fact(spark: SparkSession, args: Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Make a new build of a fact live, if it passes its tests."""
-    lake, fact = Lake(spark, args.lake), FACTS[args.fact]
-    silver = current_copies(lake.silver.read()) if args.latest_copies else lake.silver.read()
-    outcome = gold.publish_fact(gold.live_table(lake, fact), fact, silver)
-    if not outcome.published:
+    """Make a new build of the whole star schema, or of one fact, live if it passes its tests."""
+    lake = Lake(spark, args.lake)
+    silver = lake.silver.read()
+    if args.latest_copies:
+        silver = materialize(current_copies(silver), "latest")
+    if args.name == WHOLE_SCHEMA:
+        masters = Extract(spark, args.masters or args.lake)
+        Release(lake, silver, masters.customers, masters.branches).publish().enforce()
+        return
+    fact = FACTS[args.name]
+    if not gold.publish_fact(gold.live_table(lake, fact), fact, silver).published:
         raise gates.GateFailure([f"{fact.name} was not published"])
 
 
 def check_freshness(spark: SparkSession, args: Namespace) -> None:
     """Check the age of silver's newest data."""
-    # Whatever earlier runs hold is stale anyway, so they are not read.
-    recent = Lake(spark, args.lake).silver.read_between(args.now - Freshness().error_after - HOUR)
-    result = gates.check_freshness(recent, args.now)
+    result = gates.check_freshness(Lake(spark, args.lake).silver, args.now)
     result.report.show(truncate=False)
     result.enforce()
 
@@ -209,7 +239,8 @@ def release(spark: SparkSession, args: Namespace) -> None:
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over an extract or a lake."""
-    _deliver(QUERIES[args.name](spark, args.folder), args)
+    query = QUERIES[args.name]
+    _deliver(query(spark, args.folder, **_rules_for(query, args), **args.parameters), args)
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> None:
@@ -218,10 +249,15 @@ def run_sql(spark: SparkSession, args: Namespace) -> None:
     lake.dead_letters.read().createOrReplaceTempView("dead_letters")
     run_log(lake).read().createOrReplaceTempView("run_log")
     _star_schema(spark, args).register_views()
+    live = live_tables(lake)
+    for name in ("dim_customers", "dim_branches"):
+        live[name].read().createOrReplaceTempView(f"{name}_current")
+    if args.live:
+        register_live_views(lake)
     _deliver(spark.sql(args.statement), args)
 
 
 def list_queries() -> None:
-    """List the named queries."""
+    """List the named queries, with the parameters that can be set."""
     for name, query in QUERIES.items():
-        print(f"{name:<30}{query.__doc__.splitlines()[0]}")
+        print(f"{name:<30}{query.__doc__.splitlines()[0]}", *(f"[{p}]" for p in settable(query)))

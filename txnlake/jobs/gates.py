@@ -6,11 +6,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from txnlake.functions.times import HOUR
 from txnlake.plans import gates
 from txnlake.plans.column_tests import DECLARED_TESTS, Suite, run_column_tests
+from txnlake.session import frame_of
 from txnlake.settings import Freshness, Lateness
-from txnlake.sources.scratch import materialize
+from txnlake.sources.lake import SilverSource, read_runs
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +41,12 @@ class GateResult:
 
 def _evaluate(report: DataFrame, failed: str, message: str) -> GateResult:
     """Compute a report of one row per hour or test, and log each failed row as an error."""
-    report = materialize(report, "gate")
-    problems = sorted(message.format(**row.asDict()) for row in report.where(failed).collect())
+    rows = report.withColumn("has_failed", F.expr(failed)).collect()
+    problems = sorted(message.format(**row.asDict()) for row in rows if row.has_failed)
     for problem in problems:
         log.error(problem)
-    return GateResult(report, problems)
+    kept = frame_of(report.sparkSession, (row[:-1] for row in rows), report.schema.simpleString())
+    return GateResult(kept, problems)
 
 
 def check_arrivals(schedule: DataFrame, listing: DataFrame) -> GateResult:
@@ -60,16 +64,17 @@ def check_silver_rows(schedule: DataFrame, silver: DataFrame) -> GateResult:
 def check_balance(
     bronze: DataFrame, layers: DataFrame, limits: Lateness = Lateness()
 ) -> GateResult:
-    """Fails each hour whose stored rows or money are not those that its bronze rows call for."""
+    """Fails each hour whose stored ids or amounts are not those that its bronze rows call for."""
     report = gates.reconciliation(bronze, layers, limits)
     return _evaluate(report, "NOT balanced", "run {run_hour} does not balance with bronze")
 
 
 def check_freshness(
-    silver: DataFrame, now: datetime, limits: Freshness = Freshness()
+    silver: SilverSource, now: datetime, limits: Freshness = Freshness()
 ) -> GateResult:
     """Fails once silver is older than the error limit; a warning shows in the report only."""
-    report = gates.freshness(silver, now, limits)
+    # Whatever earlier runs hold is stale anyway, so they are not read.
+    report = gates.freshness(read_runs(silver, now - limits.error_after - HOUR), now, limits)
     return _evaluate(report, "status = 'error'", "silver is stale at {checked_at}")
 
 

@@ -1,7 +1,7 @@
 """Building, refreshing, testing and publishing the star schema."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from txnlake.functions.money import money_sum
 from txnlake.functions.times import floor_to
 from txnlake.jobs.gates import GateResult, check_columns
-from txnlake.jobs.incremental import append_above_mark, fact_table, refresh_lookback
+from txnlake.jobs.incremental import append_above_mark, fact_table, refresh_lookback, restate
 from txnlake.operators.joins import union_all, without_keys
 from txnlake.plans import dimensions
 from txnlake.plans.column_tests import DECLARED_TESTS, Suite
@@ -22,10 +22,35 @@ from txnlake.plans.staging import staging_views
 from txnlake.session import run_together
 from txnlake.sources.lake import Lake, SilverSource, read_runs
 from txnlake.sources.published import PublishedTable
+from txnlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
+def gold_tables(lake: Lake, schemas: Mapping[str, str]) -> dict[str, Table]:
+    """The dimensions with these schemas and the three facts, under a lake's ``gold/``."""
+    tables = {name: lake.table(f"gold/{name}", schema) for name, schema in schemas.items()}
+    return tables | {name: fact_table(lake, fact) for name, fact in FACTS.items()}
+
+
+def table_totals(tables: Mapping[str, Table]) -> DataFrame:
+    """Each table's row count, and for a fact its transactions and its money."""
+
+    def figures(name: str) -> DataFrame:
+        transactions, amount = F.lit(None), F.lit(None)
+        if fact := FACTS.get(name):
+            transactions = F.coalesce(F.sum("total_transactions"), F.lit(0))
+            amount = money_sum(fact.total_column)
+        return tables[name].read().select(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            transactions.cast("bigint").alias("total_transactions"),
+            amount.cast("double").alias("total_amount"),
+        )
+
+    return union_all(map(figures, tables))
+
+
 class StarSchema:
     """The three dimensions and three facts under a lake's ``gold/``, fed by ``silver``."""
 
@@ -33,11 +58,7 @@ class StarSchema:
         self._spark = lake.spark
         self._silver = silver
         self._built_at = built_at
-        self.tables = {
-            name: lake.table(f"gold/{name}", schema)
-            for name, schema in dimensions.DIMENSION_SCHEMAS.items()
-        }
-        self.tables |= {name: fact_table(lake, fact) for name, fact in FACTS.items()}
+        self.tables = gold_tables(lake, dimensions.DIMENSION_SCHEMAS)
 
     def _seen_in(self, silver: DataFrame) -> dict[str, DataFrame]:
         return {
@@ -84,6 +105,16 @@ class StarSchema:
             steps.append(partial(table.append, unseen.hint("rebalance")))
         run_together(self._spark, steps)
 
+    def restate(self, hours: Collection[datetime]) -> None:
+        """Recompute the facts' periods that hold some hours, and renew customers and branches."""
+        silver = read_runs(self._silver)
+        steps = self._overwrites(silver)
+        for name, fact in FACTS.items():
+            if self.tables[name].is_built():
+                periods = {floor_to(hour, fact.period) for hour in hours}
+                steps[name] = partial(restate, self.tables[name], fact, silver, periods)
+        run_together(self._spark, steps.values())
+
     def relations(self, since: datetime = datetime.min) -> dict[str, DataFrame]:
         """The staging views and stored tables, without the runs and periods before ``since``."""
 
@@ -106,20 +137,7 @@ class StarSchema:
 
     def reconciliation(self) -> DataFrame:
         """Each stored table's row count, and the two totals on which the facts must agree."""
-
-        def figures(name: str) -> DataFrame:
-            transactions, amount = F.lit(None), F.lit(None)
-            if fact := FACTS.get(name):
-                transactions = F.coalesce(F.sum("total_transactions"), F.lit(0))
-                amount = money_sum(fact.total_column)
-            return self.tables[name].read().select(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                transactions.cast("bigint").alias("total_transactions"),
-                amount.cast("double").alias("total_amount"),
-            )
-
-        return union_all(map(figures, self.tables))
+        return table_totals(self.tables)
 
 
 @dataclass(frozen=True)

@@ -1,52 +1,24 @@
-"""The whole chain for some hours: arrival check, bronze, silver, row check, gold and tests."""
+"""The whole chain for some hours: arrival, bronze, silver, its checks, gold and its tests."""
 
 import logging
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
 from datetime import datetime, timedelta
 
-from pyspark.sql import Row
-
 from txnlake.functions.times import HOUR
 from txnlake.jobs.bronze import land_files
-from txnlake.jobs.gates import GateFailure, GateResult, check_arrivals, check_silver_rows
+from txnlake.jobs.gates import check_arrivals, check_freshness, check_silver_rows
 from txnlake.jobs.gold import StarSchema
-from txnlake.jobs.retries import with_retries
-from txnlake.jobs.run_log import record_run
-from txnlake.jobs.silver import load_hours
+from txnlake.jobs.retries import Result, with_retries
+from txnlake.jobs.run_log import RunReport, record_run
+from txnlake.jobs.silver import load_landed
 from txnlake.plans.gates import schedule_of
 from txnlake.settings import RetryPolicy, SilverRules
 from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.lake import Lake
-from txnlake.sources.landed import parse_landed
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RunReport:
-    """The outcome of a run's gates, and the metrics of each hour that had rows.
-
-    ``tests`` is None if no hour reached silver; gold is then left as it was.
-    """
-
-    arrivals: GateResult
-    metrics: list[Row]
-    silver_rows: GateResult
-    tests: GateResult | None
-
-    @property
-    def problems(self) -> list[str]:
-        """The problems that all gates found, in the order of the run."""
-        gates = filter(None, [self.arrivals, self.silver_rows, self.tests])
-        return [problem for gate in gates for problem in gate.problems]
-
-    def enforce(self) -> None:
-        """Raise ``GateFailure`` if any gate found a problem."""
-        if self.problems:
-            raise GateFailure(self.problems)
-
-
 def run_hours(
     lake: Lake,
     drop: DropFolder,
@@ -62,36 +34,48 @@ def run_hours(
     Gold is rebuilt from all of silver, or with ``append`` gains new periods only. With a
     ``lookback``, gold is refreshed and staging is tested from that long before the first hour, so
     older silver is not read at all. Dimensions are stamped with the end of the last hour, and a
-    rerun therefore changes nothing. What became of each hour is kept in the lake's run log.
+    rerun therefore changes nothing. What became of each hour is kept in the lake's run log, also
+    when a step raises an error.
     """
     if not hours:
         raise ValueError("a run needs at least one hour")
     if append and lookback is not None:
         raise ValueError("choose either append or a lookback")
-    spark = lake.spark
-
-    arrivals = check_arrivals(schedule_of(spark, hours), drop.listing(among=hours))
-    landed = with_retries("bronze", lambda: land_files(lake, drop, hours), retry)
-
-    folders = lake.bronze.folders_at(landed)
-
-    def load_silver() -> list[Row]:
-        return load_hours(lake, parse_landed(lake.bronze.read_folders(folders)), rules, landed)
-
-    metrics = with_retries("silver", load_silver, retry)
-    silver_rows = check_silver_rows(schedule_of(spark, landed), lake.silver.read_folders(folders))
-    with_retries("run log", lambda: record_run(lake, arrivals.report, metrics), retry)
-
-    tests = None
-    if len(silver_rows.problems) < len(landed):
-        gold = StarSchema(lake, lake.silver, built_at=max(hours) + HOUR)
+    spark, report, end = lake.spark, RunReport(hours), max(hours) + HOUR
+
+    def step(name: str, work: Callable[[], Result]) -> Result:
+        report.failed_step = name
+        result = with_retries(name, work, retry)
+        report.failed_step = None
+        return result
+
+    def load_layers() -> bool:
+        """Whether any hour reached silver."""
+        report.arrivals = step(
+            "arrivals", lambda: check_arrivals(schedule_of(spark, hours), drop.listing(hours))
+        )
+        landed = step("bronze", lambda: land_files(lake, drop, hours))
+        report.metrics = step("silver", lambda: load_landed(lake, landed, rules))
+        schedule, folders = schedule_of(spark, landed), lake.silver.folders_at(landed)
+        report.silver_rows = step(
+            "silver_rows", lambda: check_silver_rows(schedule, lake.silver.read_folders(folders))
+        )
+        return len(report.silver_rows.problems) < len(landed)
+
+    def update_gold() -> None:
+        report.freshness = step("freshness", lambda: check_freshness(lake.silver, end))
+        gold, since = StarSchema(lake, lake.silver, built_at=end), datetime.min
         if lookback is None:
-            with_retries("gold", gold.append if append else gold.rebuild, retry)
-            tests = gold.test()
+            step("gold", gold.append if append else gold.rebuild)
         else:
-            with_retries("gold", lambda: gold.refresh(min(hours), lookback), retry)
-            tests = gold.test(since=min(hours) - lookback)
-
-    report = RunReport(arrivals, metrics, silver_rows, tests)
-    log.info("ran %d hours: %d landed, %d problems", len(hours), len(landed), len(report.problems))
+            step("gold", lambda: gold.refresh(min(hours), lookback))
+            since = min(hours) - lookback
+        report.tests = step("tests", lambda: gold.test(since=since))
+
+    try:
+        if load_layers():
+            update_gold()
+    finally:
+        with_retries("run log", lambda: record_run(lake, report), retry)
+    log.info("ran %d hours with %d problems", len(hours), len(report.problems))
     return report

@@ -2,26 +2,51 @@
 
 * ``append_above_mark`` adds new periods only. It is the cheapest, and loses late rows.
 * ``refresh_lookback`` recomputes recent periods, so it also follows reruns of recent hours.
-* ``upsert_new_runs`` adds each run to the keys it touches, once, and equals a rebuild.
+* ``upsert_changes`` recomputes whatever periods silver's changes touch, and equals a rebuild.
 
-The first two and a rebuild may take turns on one table. Adding is only right if the table holds
-nothing but earlier additions, so upserts and streams each keep a table of their own.
+The first two and a rebuild may take turns on one table. Upserts and streams remember what they have
+taken, so each keeps a table of its own.
 """
 
+from collections.abc import Callable, Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from txnlake.functions.times import HOUR, MICROSECOND, floor_to, is_among, timestamp
-from txnlake.plans.facts import Fact
+from pyspark.sql.types import StructType
+
+from txnlake.functions.columns import all_of
+from txnlake.functions.times import (
+    HOUR,
+    MICROSECOND,
+    floor_to,
+    hours_through,
+    is_among,
+    is_around,
+    timestamp,
+)
+from txnlake.operators.joins import join_null_safe
+from txnlake.plans.facts import FACT_INPUTS, Fact
+from txnlake.plans.staging import counted
+from txnlake.schema import SILVER_SCHEMA
 from txnlake.session import cached
 from txnlake.settings import LOOKBACK
 from txnlake.sources.lake import Lake, SilverSource, read_runs
 from txnlake.sources.layouts import CalendarLayout
+from txnlake.sources.saved_state import SavedState
+from txnlake.sources.scratch import materialize
 from txnlake.sources.table import Table
 from txnlake.sources.updater import Updater
 
+_LEDGER_SCHEMA = (
+    "run_hour timestamp_ntz, period timestamp_ntz, version bigint, checksum bigint, changed boolean"
+)
+_POSTDATED_SCHEMA = (
+    StructType([SILVER_SCHEMA[name] for name in ("run_hour", *FACT_INPUTS)])
+    .add("version", "long")
+    .add("closed_before", "timestamp_ntz")
+)
+
 
 def fact_table(lake: Lake, fact: Fact) -> Table:
     """A fact's table in the star schema, to rebuild, append to or refresh."""
@@ -29,7 +54,7 @@ def fact_table(lake: Lake, fact: Fact) -> Table:
 
 
 def upserted_table(lake: Lake, fact: Fact) -> Table:
-    """The table that ``upsert_new_runs`` maintains, with the last load that touched each row."""
+    """The table that ``upsert_changes`` maintains, with the last load that changed each row."""
     return lake.table(f"upserted/{fact.name}", f"{fact.schema}, load_no int", _by_period(fact))
 
 
@@ -72,24 +97,100 @@ def add_totals(updater: Updater, fact: Fact, totals: DataFrame, step: str) -> No
         updater.rewrite(summed.where(F.col("total_transactions") > 0), folders, step)
 
 
-def upsert_new_runs(table: Table, fact: Fact, silver: DataFrame, load_no: int) -> None:
-    """Fold the runs of ``silver`` that no earlier load took into the keys they touch.
+def restate(table: Table, fact: Fact, silver: DataFrame, periods: Collection[datetime]) -> None:
+    """Recompute some periods of a stored fact from ``silver``. A key without rows disappears."""
+    _replace_periods(Updater(table), fact, _totals_of(fact, silver, periods), periods)
+
+
+def _totals_of(fact: Fact, silver: DataFrame, periods: Collection[datetime]) -> DataFrame:
+    totals = fact.build(silver.where(is_around("event_time", periods, fact.period)))
+    return totals.where(is_among(fact.period_column, periods))
+
+
+def _replace_periods(
+    updater: Updater, fact: Fact, totals: DataFrame, periods: Collection[datetime], step: str = ""
+) -> None:
+    folders = updater.table.folders_at(periods)
+    others = updater.table.read_folders(folders).where(~is_among(fact.period_column, periods))
+    updater.rewrite(others.unionByName(totals), folders, step)
+
+
+def upsert_changes(table: Table, fact: Fact, silver: SilverSource, load_no: int) -> None:
+    """Recompute the periods in which a run has gained, changed or lost rows since the last load.
 
-    Runs may come in any order, and only the new ones are read. Touched keys get ``load_no``, which
-    should rise from load to load. A load takes effect once, however often it is started. A run
-    that changes after a load took it is not taken again.
+    A ledger holds a checksum for each run and period. Given silver as a table, only the runs whose
+    files changed are read to renew it; a DataFrame is read whole. Rows whose figures change get
+    ``load_no``. A load that finds no change writes nothing, and one that stopped is made up for.
     """
-    updater, step = Updater(table), f"load-{load_no}"
-    if updater.has_applied(step):
+    updater, state = Updater(table), SavedState(table, "ledger", _LEDGER_SCHEMA)
+    is_first, finished = not state.generation, updater.has_applied(f"ledger-{state.generation}")
+    ledger = state.save(_renew_ledger(state.read(), fact, silver, finished))
+    step = f"ledger-{state.generation}"
+    if is_first:
+        periods = ledger.where("changed").select(F.col("period").alias(fact.period_column))
+        totals = fact.build(read_runs(silver)).withColumn("load_no", F.lit(load_no))
+        updater.rewrite(totals, table.folders_of(periods), step)
         return
-    claims = table.side_table("_loads/runs", "step string, run_hour timestamp_ntz")
-    applied = set(updater.applied_steps())
-    taken = {claim.run_hour for claim in claims.read().collect() if claim.step in applied}
-    new_rows = silver.where(~is_among("run_hour", taken))
 
-    # A claim counts only once its step is applied, so a stop between the two writes is harmless.
-    claims.append(new_rows.select(F.lit(step).alias("step"), "run_hour").distinct().coalesce(1))
-    add_totals(updater, fact, fact.build(new_rows).withColumn("load_no", F.lit(load_no)), step)
+    runs_if_changed = F.when(F.max("changed"), F.collect_set("run_hour")).alias("runs")
+    runs_of = dict(ledger.groupBy("period").agg(runs_if_changed).dropna().collect())
+    holding = read_runs(silver).where(is_around("run_hour", set().union(*runs_of.values()), HOUR))
+    stored = table.read_folders(table.folders_at(runs_of))
+    totals = _numbered(_totals_of(fact, holding, runs_of), stored, fact, load_no)
+    _replace_periods(updater, fact, totals, runs_of, step)
+
+
+def _renew_ledger(ledger: DataFrame, fact: Fact, silver: SilverSource, finished: bool) -> DataFrame:
+    """The present checksums. ``changed`` marks those that the fact does not reflect yet."""
+
+    def checksums(rows: DataFrame) -> DataFrame:
+        content = F.xxhash64(*FACT_INPUTS)
+        checksum = F.xxhash64(F.count("*"), F.sum(F.shiftright(content, 32)), F.bit_xor(content))
+        cells = counted(rows).groupBy("run_hour", fact.period_of().alias("period"))
+        return cells.agg(checksum.alias("checksum"))
+
+    held = ledger.where("checksum IS NOT NULL OR period IS NULL").drop("changed")
+    before = ledger.select(
+        "run_hour",
+        "period",
+        F.col("checksum").alias("old_checksum"),
+        (F.col("changed") & (not finished)).alias("pending"),
+    ).where("old_checksum IS NOT NULL OR pending")
+    changed = F.expr("checksum IS DISTINCT FROM old_checksum OR pending IS TRUE")
+    now = _renew_runs(held, silver, datetime.max, checksums)
+    return now.join(before, ["run_hour", "period"], "full").withColumn("changed", changed)
+
+
+def _numbered(totals: DataFrame, stored: DataFrame, fact: Fact, load_no: int) -> DataFrame:
+    """``totals`` with ``load_no``; a row whose figures are the stored ones keeps its number."""
+    figures = [name for name in totals.columns if name not in fact.keys]
+    before = stored.select(*fact.keys, F.struct(*figures, "load_no").alias("before"))
+    # Fractions of a cent add up with rounding that depends on the order of the rows.
+    is_same = all_of(F.abs(F.col(name) - F.col("before")[name]) < 1e-7 for name in figures)
+    number = F.when(is_same, F.col("before.load_no")).otherwise(load_no)
+    compared = join_null_safe(totals, before, fact.keys, "left")
+    return compared.select(*totals.columns, number.alias("load_no"))
+
+
+def _renew_runs(
+    saved: DataFrame, silver: SilverSource, end: datetime, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``derive`` makes of each run before ``end``, with the ``version`` of the run's files.
+
+    ``saved`` is an earlier result, which stands for each run whose files are the same. A run that
+    yields nothing gets a row of nulls. A DataFrame has no files to tell by, and is derived anew.
+    """
+    runs = read_runs(silver, end=end)
+    if not isinstance(silver, Table):
+        return derive(runs).withColumn("version", F.lit(None).cast("bigint"))
+    key = ["run_hour", "version"]
+    versions = silver.versions().where(F.col("run_hour") < timestamp(end))
+    stale = materialize(versions.join(saved, key, "left_anti"), "stale-runs")
+    days = stale.groupBy(F.to_date("run_hour")).agg(F.min("run_hour"), F.max("run_hour")).collect()
+    hours = (hour for _, first, last in days for hour in hours_through(first, last))
+    derived = derive(runs.where(is_around("run_hour", hours, HOUR)))
+    unchanged = saved.join(versions, key, "left_semi")
+    return unchanged.unionByName(stale.join(derived, "run_hour", "left"))
 
 
 def refresh_lookback(
@@ -100,33 +201,31 @@ def refresh_lookback(
     start = floor_to(first_whole_hour, fact.period)
     updater = Updater(table)
 
-    recent = read_runs(silver, start).where(F.col("event_time") >= timestamp(start))
-    parts = fact.build(recent).unionByName(_postdated_totals(table, fact, silver, start))
-    with cached(fact.combine(parts)) as reopened:
+    if isinstance(silver, Table):
+        recent = silver.read_between(start).select(*FACT_INPUTS)
+        silver = recent.unionByName(_postdated_rows(table, silver, start))
+    with cached(fact.build(silver.where(F.col("event_time") >= timestamp(start)))) as reopened:
         stored = [name for name in table.folders() if name >= table.layout.folder_at(start)]
         folders = sorted({*stored, *table.folders_of(reopened)})
         closed = table.read_folders(folders).where(F.col(fact.period_column) < timestamp(start))
         updater.rewrite(closed.unionByName(reopened), folders)
 
 
-def _postdated_totals(table: Table, fact: Fact, silver: SilverSource, start: datetime) -> DataFrame:
-    """The totals of rows that runs before ``start`` delivered for periods from ``start`` on.
+def _postdated_rows(table: Table, silver: Table, start: datetime) -> DataFrame:
+    """The rows that runs before ``start`` delivered for periods from ``start`` on.
 
     A wrong clock can date a row years ahead, so any old run might hold one. To spare each refresh
-    a scan of all history, these totals are carried from one refresh to the next, and only the runs
-    that left the lookback in between are read.
+    a scan of all history, these rows are carried from one refresh to the next. Only the runs that
+    have left the lookback or were written again in between are read.
     """
-    snapshots = table.root.glob("_postdated/*")
-    finished = (name for name in reversed(snapshots) if table.root.exists(f"{name}/_SUCCESS"))
-    scan_from, known = datetime.min, table.no_rows()
-    if last := next(finished, None):
-        last_start = datetime.fromisoformat(last.rpartition("_")[2])
-        if last_start <= start:
-            scan_from, known = last_start, table.side_table(last, table.schema).read()
-
-    # The filter on event_time reaches Parquet, which then skips nearly all of these runs.
-    closing = read_runs(silver, scan_from, start).where(F.col("event_time") >= timestamp(start))
-    still_ahead = known.where(F.col(fact.period_column) >= timestamp(start))
-    name = f"{len(snapshots):010d}_{start.isoformat(timespec='hours')}"
-    snapshot = table.side_table(f"_postdated/{name}", table.schema)
-    return snapshot.overwrite(fact.combine(still_ahead.unionByName(fact.build(closing)))).read()
+    state, since = SavedState(table, "postdated", _POSTDATED_SCHEMA), timestamp(start)
+
+    def ahead(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("event_time") >= since).select("run_hour", *FACT_INPUTS)
+
+    # What a shorter lookback saved lacks rows that this one needs.
+    saved = state.read().where(F.col("closed_before") <= since).drop("closed_before")
+    renewed = _renew_runs(saved, silver, start, ahead)
+    read = renewed.select("run_hour", "version").distinct()
+    kept = renewed.where(F.col("event_time") >= since).unionByName(read, allowMissingColumns=True)
+    return state.save(kept.withColumn("closed_before", since)).select(*FACT_INPUTS)

@@ -1,11 +1,17 @@
 """The record of what became of each scheduled hour, for alerts and for later questions."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from txnlake.functions.times import is_among
+from txnlake.jobs.gates import GateFailure, GateResult
+from txnlake.plans.gates import schedule_of
 from txnlake.session import frame_of
+from txnlake.sources.csv_feed import file_name_of
 from txnlake.sources.lake import Lake
 from txnlake.sources.layouts import CalendarLayout
 from txnlake.sources.table import Table
@@ -17,19 +23,73 @@ _FIGURES = (
 )
 
 
+@dataclass
+class RunReport:
+    """How far a run came. What belongs to a step that was not reached stays None.
+
+    Gold is left as it was, and so neither checked nor tested, if no hour reached silver.
+    """
+
+    hours: Collection[datetime]
+    arrivals: GateResult | None = None
+    metrics: Sequence[Row] = ()
+    silver_rows: GateResult | None = None
+    freshness: GateResult | None = None
+    tests: GateResult | None = None
+    failed_step: str | None = None
+
+    @property
+    def problems(self) -> list[str]:
+        """The problems that all gates found, in the order of the run."""
+        gates = filter(None, [self.arrivals, self.silver_rows, self.freshness, self.tests])
+        return [problem for gate in gates for problem in gate.problems]
+
+    def enforce(self) -> None:
+        """Raise ``GateFailure`` if any gate found a problem."""
+        if self.problems:
+            raise GateFailure(self.problems)
+
+
 def run_log(lake: Lake) -> Table:
     """One row per hour that was ever run, as its last run left it.
 
-    ``outcome`` is MISSING or EMPTY for the hour's file, else NO_SILVER_ROWS or LOADED.
+    ``outcome`` is the first of these that applies: MISSING or EMPTY for the hour's file, FAILED if
+    the ``failed_step`` raised an error, NO_SILVER_ROWS, STALE by ``freshness``, TESTS_FAILED if
+    there are ``failed_tests``, and otherwise LOADED.
     """
     hour = "run_hour timestamp_ntz, file_name string, outcome string, size_bytes bigint"
-    return lake.table("run_log", f"{hour}, {_FIGURES}", CalendarLayout("run_hour", "month"))
+    run = "failed_step string, freshness string, failed_tests int"
+    return lake.table("run_log", f"{hour}, {_FIGURES}, {run}", CalendarLayout("run_hour", "month"))
+
 
+def record_run(lake: Lake, report: RunReport) -> None:
+    """Log every scheduled hour of a run, however far it came."""
+    spark = lake.spark
+    if report.arrivals:
+        files = report.arrivals.report
+    else:
+        unchecked = {"status": F.lit("OK"), "size_bytes": F.lit(0).cast("bigint")}
+        named = schedule_of(spark, report.hours).withColumn("file_name", file_name_of("run_hour"))
+        files = named.withColumns(unchecked)
+    freshness = report.freshness and report.freshness.report.first().status
+    run = {
+        "failed_step": F.lit(report.failed_step).cast("string"),
+        "freshness": F.lit(freshness).cast("string"),
+        "failed_tests": F.lit(report.tests and len(report.tests.problems)).cast("int"),
+    }
+    outcome = (
+        F.when(F.col("status") != "OK", F.col("status"))
+        .when(F.isnotnull("failed_step"), "FAILED")
+        .when(F.col("normal_rows") + F.col("late_rows") == 0, "NO_SILVER_ROWS")
+        .when(F.col("freshness") == "error", "STALE")
+        .when(F.col("failed_tests") > 0, "TESTS_FAILED")
+        .otherwise("LOADED")
+    )
+    loads = frame_of(spark, report.metrics, f"run_hour timestamp_ntz, {_FIGURES}")
+    hours = files.join(loads, "run_hour", "left").fillna(0).withColumns(run)
 
-def record_run(lake: Lake, arrivals: DataFrame, metrics: Sequence[Row]) -> None:
-    """Log the hours in the report of an arrival check, with the metrics of those that had rows."""
-    status, has_silver = F.col("status"), F.col("normal_rows") + F.col("late_rows") > 0
-    outcome = F.when(status != "OK", status).when(has_silver, "LOADED").otherwise("NO_SILVER_ROWS")
-    loads = frame_of(lake.spark, metrics, f"run_hour timestamp_ntz, {_FIGURES}")
-    hours = arrivals.join(loads, "run_hour", "left").fillna(0).withColumn("outcome", outcome)
-    Updater(run_log(lake)).upsert(hours, ["run_hour"])
+    table = run_log(lake)
+    updater, folders = Updater(table), table.folders_at(report.hours)
+    others = table.read_folders(folders).where(~is_among("run_hour", report.hours))
+    logged = hours.withColumn("outcome", outcome).select(others.columns)
+    updater.rewrite(others.unionByName(logged), folders)

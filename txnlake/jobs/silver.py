@@ -2,12 +2,12 @@
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnlake.functions.times import is_among, timestamp
@@ -15,7 +15,7 @@ from txnlake.jobs.retries import with_retries
 from txnlake.plans import silver
 from txnlake.plans.gates import schedule_of
 from txnlake.schema import BRONZE_SCHEMA
-from txnlake.session import cached, run_together
+from txnlake.session import cached, run_together, shuffle_partitions
 from txnlake.settings import RetryPolicy, SilverRules
 from txnlake.sources.csv_feed import has_blank_header, hour_named, read_csv
 from txnlake.sources.lake import Lake
@@ -30,6 +30,8 @@ _METRICS_MESSAGE = (
 )
 # An hour of up to this many rows is never split, however large its share of a load.
 _ROWS_PER_FILE = 100_000
+# The ids of an hour are counted in this many buckets, to find those that come very often.
+_ID_BUCKETS = 256
 
 
 class SilverLoad:
@@ -52,12 +54,7 @@ class SilverLoad:
 
     def store_silver(self, table: Table) -> None:
         """Replace the load's hours in silver."""
-        rows = silver.silver_part(self._classified)
-        # A single hour needs no sorting into folders. Several are shuffled before they are masked,
-        # since a mask is longer than the value that it hides and does not compress.
-        if len(self.hours) > 1:
-            rows = table.cluster(rows, self._split_crowded_hours(table.spark))
-        masked = silver.mask_personal(rows, self._salt)
+        masked = silver.mask_personal(silver.silver_part(self._classified), self._salt)
         table.replace_folders(masked, table.folders_at(self.hours), clustered=True)
 
     def store_dead_letters(self, table: Table) -> None:
@@ -75,24 +72,51 @@ class SilverLoad:
         for run in self.metrics:
             log.info(_METRICS_MESSAGE, run.asDict())
 
-    def _split_crowded_hours(self, spark: SparkSession) -> Column | None:
-        """A number that deals the rows of hours above one core's share out to several tasks."""
-        sizes = {run.run_hour: run.normal_rows + run.late_rows for run in self.metrics}
-        share = max(sum(sizes.values()) / spark.sparkContext.defaultParallelism, _ROWS_PER_FILE)
-        crowded = [hour for hour, size in sizes.items() if size > share]
-        if not crowded:
-            return None
-        piece = F.pmod(F.xxhash64("transaction_id"), math.ceil(2 * max(sizes.values()) / share))
-        return F.when(is_among("run_hour", crowded), piece)
+
+def resolve_for_writing(bronze: DataFrame) -> DataFrame:
+    """``resolve_copies``, with the rows dealt to tasks so that they need no shuffle by folder.
+
+    The only shuffle of all rows is by run hour, with crowded hours cut into pieces by id. Counting
+    the ids in buckets first shows which hours are crowded. It also shows the buckets of ids that
+    come very often, and those few are reduced beforehand, on the map side.
+    """
+    copies = silver.single_copies(bronze)
+    id_hash = F.xxhash64("transaction_id")
+    bucket = F.pmod(id_hash, _ID_BUCKETS)
+    counts = copies.groupBy("run_hour", bucket.alias("bucket")).count()
+    hours = counts.groupBy("run_hour").agg(
+        F.sum("count").alias("rows"),
+        F.collect_list(F.when(F.col("count") > _ROWS_PER_FILE, F.struct("bucket", "count"))),
+    )
+    sizes = hours.collect()
+
+    total = sum(hour.rows for hour in sizes)
+    share = max(total / shuffle_partitions(bronze.sparkSession), _ROWS_PER_FILE)
+    crowded = {hour.run_hour: hour.rows for hour in sizes if hour.rows > share}
+    if not crowded:
+        return silver.merge_copies(copies.repartition("run_hour"))
+    pieces = math.ceil(2 * max(crowded.values()) / share)
+    piece = F.when(is_among("run_hour", crowded), F.pmod(id_hash, pieces)).otherwise(0)
+    hot = {
+        number
+        for _, rows, large in sizes
+        for number, count in large
+        if count > max(share, 2 * rows / _ID_BUCKETS)
+    }
+    if hot:
+        is_hot = is_among("run_hour", crowded) & bucket.isin(hot)
+        copies = copies.where(~is_hot).unionByName(silver.merge_copies(copies.where(is_hot)))
+    dealt = copies.withColumn("piece", piece).repartition("run_hour", "piece")
+    return silver.merge_copies(dealt, "piece").drop("piece")
 
 
 @contextmanager
 def prepare_load(
     bronze: DataFrame, rules: SilverRules = SilverRules(), hours: Iterable[datetime] = ()
 ) -> Iterator[SilverLoad]:
-    """Read and deduplicate ``bronze`` once, for a load of its run hours and of ``hours``."""
+    """Deduplicate ``bronze`` once, for a load of its run hours and of ``hours``."""
     bronze = bronze.select(BRONZE_SCHEMA.names)
-    with cached(silver.resolve_copies(bronze)) as resolved:
+    with cached(resolve_for_writing(bronze)) as resolved:
         yield SilverLoad(bronze, resolved, rules, hours)
 
 
@@ -108,6 +132,14 @@ def load_hours(
     return load.metrics
 
 
+def load_landed(
+    lake: Lake, hours: Collection[datetime], rules: SilverRules = SilverRules()
+) -> list[Row]:
+    """Replace both layers for some hours from what the lake's bronze holds of them."""
+    landed = lake.bronze.read_folders(lake.bronze.folders_at(hours))
+    return load_hours(lake, parse_landed(landed), rules, hours)
+
+
 def load_file(
     lake: Lake, run_hour: datetime, key: str, rules: SilverRules = SilverRules()
 ) -> list[Row]:
@@ -150,8 +182,7 @@ def load_unfinished(
     The record is made after both writes, so an hour caught between the two is simply loaded again.
     """
     ledger = finished_runs(lake)
-    finished = [run.run_hour for run in ledger.read().collect()]
-    pending = bronze.where(~is_among("run_hour", finished))
+    pending = bronze.join(ledger.read(), "run_hour", "left_anti")
     metrics = with_retries("silver load", lambda: load_hours(lake, pending, rules), retry)
 
     def record() -> None:

@@ -63,6 +63,15 @@ def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     return join_null_safe(rows, other.select(*keys), keys, "left_semi")
 
 
+def with_values(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null ``key`` occurs in the much smaller ``other``.
+
+    The range of its values reaches the scan, which then skips the files that lie outside it.
+    """
+    least, greatest = other.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(least, greatest)).join(other.select(key), key, "left_semi")
+
+
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
     return join_null_safe(rows, other.select(*keys), keys, "left_anti")

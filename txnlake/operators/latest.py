@@ -14,11 +14,14 @@ def greatest_per_key(
     The remaining columns break ties, left to right with nulls least, so the choice never depends
     on row order. As an aggregate this runs before the shuffle too: however many copies a key has,
     each task sends on one. Every column takes part, so select the needed ones first.
+    If the rows have a column ``count_as`` already, each counts as many times as that says.
     """
-    ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    counts = [F.count("*").alias(count_as)] if count_as else []
+    values = [name for name in rows.columns if name != count_as]
+    ranked = [*order, *(name for name in values if name not in (*keys, *order))]
+    count = F.sum(count_as) if count_as in rows.columns else F.count("*")
+    counts = [count.alias(count_as)] if count_as else []
     best = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_best"), *counts)
-    columns = [name if name in keys else f"_best.{name}" for name in rows.columns]
+    columns = [name if name in keys else f"_best.{name}" for name in values]
     return best.select(*columns, *([count_as] if count_as else []))
 
 

@@ -26,6 +26,14 @@ DIMENSION_SCHEMAS = {
         "quarter int, day_name string, is_weekend boolean"
     ),
 }
+# The dimensions with one row per id and the attributes of the master files.
+CURRENT_DIMENSION_SCHEMAS = DIMENSION_SCHEMAS | {
+    "dim_customers": (
+        "customer_id bigint, customer_name string, region string, risk_level string, "
+        "last_received_time timestamp_ntz"
+    ),
+    "dim_branches": "branch_id bigint, branch_name string, region string, country string",
+}
 
 
 def dim_date(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:

@@ -13,7 +13,16 @@ from txnlake.plans.staging import counted
 from txnlake.schema import CREDIT, DEBIT, LATE
 from txnlake.settings import Lateness
 
-_COMBINED_BY_MAXIMUM = ("max_amount", "load_no")
+# The silver columns on which the facts rest.
+FACT_INPUTS = (
+    "customer_id",
+    "region",
+    "amount",
+    "transaction_type",
+    "event_time",
+    "latency_seconds",
+    "record_status",
+)
 
 
 def _volume(total: str, mean: str) -> list[Column]:
@@ -83,13 +92,17 @@ class Fact:
         """The column that holds the start of a row's hour or day."""
         return self.keys[0]
 
+    def period_of(self, time: str = "event_time") -> Column:
+        """The start of the hour or day of this fact in which a time lies."""
+        return from_ticks(ticks(time, self.period), self.period)
+
     def combine(self, parts: DataFrame) -> DataFrame:
         """Add up rows of this fact that were built from separate sets of transactions."""
 
         def combined(name: str, kind: str) -> Column:
             if name == self.mean_column:
                 return F.try_divide(money_sum(self.total_column), F.sum("total_transactions"))
-            if name in _COMBINED_BY_MAXIMUM:
+            if name == "max_amount":
                 return F.max(name)
             return money_sum(name) if kind == "double" else F.sum(name)
 

@@ -3,14 +3,13 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnlake.functions.columns import all_of
 from txnlake.functions.money import money_sum
 from txnlake.functions.times import HOUR, SECOND, WEEK, each_hour, ticks, timestamp
-from txnlake.plans.silver import DECIDING_COLUMNS, resolve_copies, run_metrics
-from txnlake.schema import SILVER_LAYER
+from txnlake.plans.silver import DECIDING_COLUMNS, classify, resolve_copies
+from txnlake.schema import DEAD_LETTER, DEAD_LETTER_LAYER, SILVER_LAYER
 from txnlake.session import frame_of
 from txnlake.settings import Freshness, Lateness
 from txnlake.sources.csv_feed import file_name_of
@@ -60,26 +59,45 @@ def stored_totals(layers: DataFrame) -> DataFrame:
 def reconciliation(
     bronze: DataFrame, layers: DataFrame, limits: Lateness = Lateness()
 ) -> DataFrame:
-    """Per run hour, what the two layers hold, and what they lack of what bronze calls for.
+    """Per run hour, what the two layers hold, and how that differs from what bronze calls for.
 
-    A surplus shows as a negative lack. Dead letters without a received time are left out, since
+    Rows are matched by id within their layer, so differences that cancel out in the totals still
+    show as ``missing_rows``, ``surplus_rows`` or, for another amount, ``altered_rows``. In the
+    totals a surplus is a negative lack. Dead letters without a received time are left out, since
     keeping them is optional.
     """
-    stored = stored_totals(layers.where(F.isnotnull("received_time")))
-    figures = stored.drop("run_hour").columns
-    metrics = run_metrics(resolve_copies(bronze.select(*DECIDING_COLUMNS)), limits)
-    due = metrics.withColumn("silver_rows", F.col("normal_rows") + F.col("late_rows")).select(
-        "run_hour", "bronze_rows", *(F.col(name).alias(f"due_{name}") for name in figures)
+    resolved = classify(resolve_copies(bronze.select(*DECIDING_COLUMNS)), limits)
+    layer = F.when(F.col("record_status") == DEAD_LETTER, DEAD_LETTER_LAYER).otherwise(SILVER_LAYER)
+    key = ["run_hour", "layer", "transaction_id", "nth"]
+    called_for = resolved.withColumns({"layer": layer, "nth": F.lit(1)}).select(
+        *key, "copies", F.when(F.isnotnull("transaction_id"), F.col("amount")).alias("due")
     )
-    lacking = {
-        f"lacking_{name}": F.round(F.col(f"due_{name}") - F.col(name), 2) for name in figures
-    }
+    # A row that is stored twice matches only once.
+    nth = F.row_number().over(Window.partitionBy(key[:-1]).orderBy("amount"))
+    stored = layers.dropna(subset="received_time").withColumn("nth", nth).select(*key, "amount")
+
+    def totals(amount: str) -> dict[str, Column]:
+        in_silver = F.col("layer") == SILVER_LAYER
+        return {
+            "silver_rows": F.count_if(in_silver & F.isnotnull(amount)),
+            "dead_letter_rows": F.count_if(~in_silver & F.isnotnull(amount)),
+            "silver_amount": money_sum(amount, where=in_silver),
+            "dead_letter_amount": money_sum(amount, where=~in_silver),
+        }
+
+    held, due = totals("amount"), totals("due")
     return (
-        due.join(stored, "run_hour", "full")
-        .fillna(0)
-        .withColumns(lacking)
-        .select("run_hour", "bronze_rows", *figures, *lacking)
-        .withColumn("balanced", all_of(F.col(name) == 0 for name in lacking))
+        called_for.join(stored, key, "full")
+        .groupBy("run_hour")
+        .agg(
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("bronze_rows"),
+            *(total.alias(name) for name, total in held.items()),
+            *(F.round(due[name] - held[name], 2).alias(f"lacking_{name}") for name in held),
+            F.count_if(F.isnotnull("due") & F.isnull("amount")).alias("missing_rows"),
+            F.count_if(F.isnull("due") & F.isnotnull("amount")).alias("surplus_rows"),
+            F.count_if(F.col("due") != F.col("amount")).alias("altered_rows"),
+        )
+        .withColumn("balanced", F.expr("missing_rows + surplus_rows + altered_rows = 0"))
     )
 
 

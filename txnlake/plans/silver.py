@@ -73,8 +73,18 @@ def resolve_copies(bronze: DataFrame) -> DataFrame:
     An hour's incomplete rows collapse into one row without an id instead of being filtered away,
     so that the records and the run's metrics both come from a single pass over the input.
     """
-    keyed = bronze.withColumn("transaction_id", F.when(is_complete(), F.col("transaction_id")))
-    return keep_latest(keyed, ["transaction_id", "run_hour"], count_as="copies")
+    return merge_copies(single_copies(bronze))
+
+
+def single_copies(bronze: DataFrame) -> DataFrame:
+    """Each raw row as one of its ``copies``; an incomplete one without its id."""
+    known_id = F.when(is_complete(), F.col("transaction_id"))
+    return bronze.withColumns({"transaction_id": known_id, "copies": F.lit(1).cast("bigint")})
+
+
+def merge_copies(copies: DataFrame, *keys: str) -> DataFrame:
+    """The latest row per run hour, transaction and further ``keys``, with ``copies`` added up."""
+    return keep_latest(copies, ["transaction_id", "run_hour", *keys], count_as="copies")
 
 
 def clean(bronze: DataFrame, rules: SilverRules = SilverRules()) -> DataFrame:

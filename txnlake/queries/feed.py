@@ -15,18 +15,22 @@ from txnlake.jobs.run_log import run_log
 from txnlake.jobs.silver import load_hours
 from txnlake.plans.facts import EXECUTIVE_KPIS
 from txnlake.plans.feed_audits import file_delays, header_drift
-from txnlake.plans.gates import schedule_of
+from txnlake.plans.gates import schedule_of, stored_totals
+from txnlake.queries.gold import GOLD_TESTS_SQL
 from txnlake.queries.shared_sql import kpi_fact_sql, latest_raw_sql, records_sql, run_metrics_sql
 from txnlake.schema import RAW_COLUMNS
-from txnlake.settings import RETRY_AT_ONCE
+from txnlake.settings import RETRY_AT_ONCE, SilverRules
 from txnlake.sources.archive import list_archive, restore_archive
 from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.extract import Extract
 from txnlake.sources.lake import Lake
-from txnlake.sources.landed import numbered_lines
+from txnlake.sources.landed import numbered_lines, parse_landed
 from txnlake.streaming.ingest import ingest_files
 from txnlake.streaming.runner import drain
 
+# The default schedule.
+_FIRST_HOUR, _LAST_HOUR = datetime(2024, 3, 4), datetime(2024, 3, 6, 23)
+
 _NAMED_FILES_SQL = r"""(
     SELECT *, try_strptime(file_name, 'transactions_%Y_%m_%d_%H.csv') AS run_hour FROM source_files
     WHERE regexp_full_match(file_name, 'transactions_\d{4}(_\d\d){3}\.csv')
@@ -73,8 +77,8 @@ def _drop_folder(spark: SparkSession, sf_dir: str) -> DropFolder:
 def source_arrival_gate(
     spark: SparkSession,
     sf_dir: str,
-    first: datetime = datetime(2024, 3, 4),
-    last: datetime = datetime(2024, 3, 6, 23),
+    first: datetime = _FIRST_HOUR,
+    last: datetime = _LAST_HOUR,
 ) -> DataFrame:
     """Whether each scheduled hour's file is there and has content. Failures are logged by name."""
     extract = Extract(spark, sf_dir)
@@ -186,20 +190,24 @@ FROM fields WHERE bad
 UNION ALL SELECT line_id, file_name, '*', 'FIELD_COUNT' FROM lines WHERE len(f) != 10"""
 
 
-def silver_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
+def silver_transform(
+    spark: SparkSession, sf_dir: str, rules: SilverRules = SilverRules()
+) -> DataFrame:
     """The silver written from the hourly CSV files, each file being the run of its own hour."""
     lake = Lake.scratch(spark)
-    load_hours(lake, _drop_folder(spark, sf_dir).read())
+    load_hours(lake, _drop_folder(spark, sf_dir).read(), rules)
     return lake.silver.read()
 
 
 SILVER_TRANSFORM_SQL = f"SELECT * FROM {_FEED_RECORDS_SQL} WHERE record_status != 'DEAD_LETTER'"
 
 
-def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, sf_dir: str, rules: SilverRules = SilverRules()
+) -> DataFrame:
     """Rows and money per run and status in both layers, after streaming in the drop folder."""
     lake = Lake.scratch(spark)
-    drain(ingest_files(lake, _drop_folder(spark, sf_dir)))
+    drain(ingest_files(lake, _drop_folder(spark, sf_dir), rules))
     totals = F.count("*").alias("row_count"), money_sum("amount").alias("total_amount")
     return lake.read_layers().groupBy("run_hour", "record_status").agg(*totals)
 
@@ -209,38 +217,84 @@ SELECT run_hour, record_status, count(*) AS row_count, sum(amount) AS total_amou
 FROM {_FEED_RECORDS_SQL} GROUP BY ALL"""
 
 
-def _lake_after_all_runs(spark: SparkSession, sf_dir: str) -> Lake:
-    """Run the whole chain for every hour of the days that have files."""
+def stream_bronze_recovery(
+    spark: SparkSession, sf_dir: str, rules: SilverRules = SilverRules()
+) -> DataFrame:
+    """Each streamed file as bronze holds it, and both layers as rebuilt from that bronze alone."""
+    lake, rebuilt = Lake.scratch(spark), Lake.scratch(spark)
+    drain(ingest_files(lake, _drop_folder(spark, sf_dir), rules))
+    load_hours(rebuilt, parse_landed(lake.bronze.read()), rules)
+
+    landed = numbered_lines(lake.bronze.read()).groupBy("run_hour").agg(
+        F.count("*").alias("bronze_lines"),
+        F.sum(F.octet_length("raw_line") + 1).alias("bronze_bytes"),
+    )
+    streamed = lake.read_layers().groupBy("run_hour").agg(F.count("*").alias("streamed_rows"))
+    restored = stored_totals(rebuilt.read_layers()).drop("dead_letter_amount")
+    return landed.join(streamed, "run_hour", "left").join(restored, "run_hour", "left").fillna(0)
+
+
+STREAM_BRONZE_RECOVERY_SQL = f"""
+WITH bodies AS (
+    SELECT file_name, count(*) AS lines, sum(strlen(raw_line) + 1) AS bytes
+    FROM source_lines GROUP BY 1)
+SELECT run_hour, 1 + coalesce(lines, 0) AS bronze_lines,
+    (strlen(header_line) + 1 + coalesce(bytes, 0))::BIGINT AS bronze_bytes,
+    count(transaction_id) AS streamed_rows,
+    count(*) FILTER (latency_seconds <= 7200) AS silver_rows,
+    count(*) FILTER (latency_seconds > 7200) AS dead_letter_rows,
+    coalesce(sum(amount) FILTER (latency_seconds <= 7200), 0) AS silver_amount
+FROM {_HOURLY_FILES_SQL} f LEFT JOIN bodies USING (file_name)
+LEFT JOIN {_FEED_RECORDS_SQL} kept USING (run_hour) GROUP BY 1, 2, 3"""
+
+
+def hourly_run_end_to_end(
+    spark: SparkSession, sf_dir: str, rules: SilverRules = SilverRules()
+) -> DataFrame:
+    """The executive KPIs after the whole chain ran for every hour of the days that have files."""
     lake, drop = Lake.scratch(spark), _drop_folder(spark, sf_dir)
     days = {hour.replace(hour=0) for hour in drop.hours()}
     if hours := {day + step * HOUR for day in days for step in range(24)}:
-        run_hours(lake, drop, hours, retry=RETRY_AT_ONCE)
-    return lake
-
-
-def hourly_run_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The executive KPIs after the whole chain ran for every hour of the days that have files."""
-    return fact_table(_lake_after_all_runs(spark, sf_dir), EXECUTIVE_KPIS).read()
+        run_hours(lake, drop, hours, rules, RETRY_AT_ONCE)
+    return fact_table(lake, EXECUTIVE_KPIS).read()
 
 
 HOURLY_RUN_END_TO_END_SQL = kpi_fact_sql(_FEED_RECORDS_SQL)
 
 
-def hourly_run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The log that the whole chain keeps: each hour's outcome, and what became of its rows."""
-    return run_log(_lake_after_all_runs(spark, sf_dir)).read()
+def hourly_run_log(
+    spark: SparkSession,
+    sf_dir: str,
+    first: datetime = _FIRST_HOUR,
+    last: datetime = _LAST_HOUR,
+    rules: SilverRules = SilverRules(),
+) -> DataFrame:
+    """The log that the whole chain keeps of a schedule: each hour's outcome and row counts."""
+    lake = Lake.scratch(spark)
+    run_hours(lake, _drop_folder(spark, sf_dir), hours_through(first, last), rules, RETRY_AT_ONCE)
+    return run_log(lake).read()
 
 
 HOURLY_RUN_LOG_SQL = f"""
 WITH schedule AS (
-    SELECT run_date + to_hours(unnest(range(24))) AS run_hour
-    FROM (SELECT DISTINCT run_hour::DATE AS run_date FROM {_HOURLY_FILES_SQL}))
+    FROM generate_series(TIMESTAMP '2024-03-04', TIMESTAMP '2024-03-06 23:00', INTERVAL 1 HOUR)
+        hours(run_hour)),
+silver_transactions AS MATERIALIZED (
+    FROM {_FEED_RECORDS_SQL} WHERE latency_seconds <= 7200 AND run_hour IN (FROM schedule)),
+gold AS (
+    SELECT max(received_time) FILTER (run_hour >= '2024-03-06 19:00') AS newest,
+        CASE WHEN newest >= '2024-03-06 22:00' THEN 'pass'
+            WHEN newest >= '2024-03-06 20:00' THEN 'warn' ELSE 'error' END AS freshness,
+        (SELECT count(*)::INT FROM ({GOLD_TESTS_SQL}) WHERE NOT passed) AS failed_tests
+    FROM silver_transactions HAVING count(*) > 0)
 SELECT run_hour, strftime(run_hour, 'transactions_%Y_%m_%d_%H.csv') AS file_name,
     CASE WHEN arrived_at IS NULL THEN 'MISSING' WHEN header_line IS NULL THEN 'EMPTY'
-        WHEN normal_rows + late_rows > 0 THEN 'LOADED' ELSE 'NO_SILVER_ROWS' END AS outcome,
+        WHEN coalesce(normal_rows + late_rows, 0) = 0 THEN 'NO_SILVER_ROWS'
+        WHEN freshness = 'error' THEN 'STALE' WHEN failed_tests > 0 THEN 'TESTS_FAILED'
+        ELSE 'LOADED' END AS outcome,
     coalesce(strlen(header_line) + 1 + (
         SELECT coalesce(sum(strlen(raw_line) + 1), 0) FROM source_lines l
         WHERE l.file_name = f.file_name), 0)::BIGINT AS size_bytes,
-    coalesce(COLUMNS('.*_rows|.*_amount'), 0)
+    coalesce(COLUMNS('.*_rows|.*_amount'), 0), NULL::VARCHAR AS failed_step, freshness, failed_tests
 FROM schedule LEFT JOIN {_NAMED_FILES_SQL} f USING (run_hour)
-LEFT JOIN ({run_metrics_sql(_FEED_ROWS_SQL)}) metrics USING (run_hour)"""
+LEFT JOIN ({run_metrics_sql(_FEED_ROWS_SQL)}) metrics USING (run_hour) LEFT JOIN gold ON true"""

@@ -1,29 +1,35 @@
 """Queries that build, test and publish the star schema."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.money import money_sum
 from txnlake.functions.times import timestamp
-from txnlake.jobs.gold import StarSchema, live_table, publish_fact
+from txnlake.jobs.gold import StarSchema, live_table, publish_fact, table_totals
 from txnlake.jobs.incremental import fact_table
+from txnlake.jobs.release import Release, live_tables, register_live_views
+from txnlake.jobs.repair import repair_lake
+from txnlake.operators.joins import union_all
 from txnlake.operators.latest import greatest_per_key
 from txnlake.plans import dimensions, staging
 from txnlake.plans.column_tests import INTEGRITY_TESTS
-from txnlake.plans.facts import DAILY_CUSTOMERS, EXECUTIVE_KPIS, HOURLY, Fact
+from txnlake.plans.facts import DAILY_CUSTOMERS, EXECUTIVE_KPIS, FACTS, HOURLY, Fact
 from txnlake.queries.shared_sql import (
+    ARCHIVE_RECORDS_SQL,
     CALENDAR_SQL,
     COUNTED_SQL,
     IN_CALENDAR_SQL,
+    MATCHED_ROWS_SQL,
     daily_fact_sql,
     hourly_fact_sql,
     kpi_fact_sql,
 )
 from txnlake.schema import RECORD_STATUSES
-from txnlake.session import cached
-from txnlake.settings import LOOKBACK
+from txnlake.session import cached, run_together
+from txnlake.settings import LOOKBACK, SilverRules
 from txnlake.sources.extract import Extract
 from txnlake.sources.lake import Lake
 
@@ -178,12 +184,14 @@ def gold_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gold.reconciliation()
 
 
-def _models_sql(counted: str = COUNTED_SQL) -> str:
+def _models_sql(
+    counted: str = COUNTED_SQL, customers: str = DIM_CUSTOMERS_SQL, branches: str = DIM_BRANCHES_SQL
+) -> str:
     """A WITH clause of the nine models, whose facts total the ``counted`` rows."""
     return f"""
     WITH stg_transactions AS ({STG_TRANSACTIONS_SQL}),
-    stg_customers AS ({STG_CUSTOMERS_SQL}), dim_customers AS ({DIM_CUSTOMERS_SQL}),
-    stg_branches AS ({STG_BRANCHES_SQL}), dim_branches AS ({DIM_BRANCHES_SQL}),
+    stg_customers AS ({customers}), dim_customers AS ({customers}),
+    stg_branches AS ({branches}), dim_branches AS ({branches}),
     dim_date AS {CALENDAR_SQL},
     fct_transactions_hourly AS ({hourly_fact_sql(counted)}),
     fct_transactions_daily AS ({daily_fact_sql(counted)}),
@@ -263,7 +271,7 @@ _FILLED = [
     ("fct_executive_kpi_daily", "region"),
 ]
 
-GOLD_TESTS_SQL = _models_sql() + " UNION ALL ".join(
+_DECLARED_TESTS_SQL = " UNION ALL ".join(
     [
         *(_test_sql(*column, "unique") for column in _KEYS),
         *(_test_sql(*column, "not_null") for column in _KEYS + _FILLED),
@@ -273,6 +281,8 @@ GOLD_TESTS_SQL = _models_sql() + " UNION ALL ".join(
     ]
 )
 
+GOLD_TESTS_SQL = _models_sql() + _DECLARED_TESTS_SQL
+
 
 def gold_integrity_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outcome of the tests of transaction types and of every foreign key, on a full build."""
@@ -348,3 +358,131 @@ SELECT attempt, repeated_ids, bad_status_rows, published,
     coalesce(arg_max(built_rows, attempt) FILTER (published) OVER w, 0) AS live_transactions,
     coalesce(arg_max(built_amount, attempt) FILTER (published) OVER w, 0) AS live_amount
 FROM builds WINDOW w AS (ORDER BY attempt)"""
+
+
+def star_schema_release(
+    spark: SparkSession, sf_dir: str, first_build: datetime = datetime(2024, 2, 21, 12)
+) -> DataFrame:
+    """The live star schema after each of four builds: sound, uncleaned, stopped, and sound again.
+
+    Cleaning keeps each transaction's latest row, if that has an accepted status. The first build
+    sees the runs before ``first_build``; the third stops once its dimensions are written.
+    """
+    lake, extract = Lake.scratch(spark), Extract(spark, sf_dir)
+    silver = extract.silver.drop("account_number")
+
+    def cleaned(rows: DataFrame) -> DataFrame:
+        return staging.current_copies(rows).where(F.col("record_status").isin(*RECORD_STATUSES))
+
+    def offer(attempt: int, rows: DataFrame, *, stops: bool = False) -> DataFrame:
+        release, failed = Release(lake, rows, extract.customers, extract.branches), None
+        if stops:
+            release.write_dimensions()
+        else:
+            failed = len(release.publish().problems)
+        return _live_figures(lake).select(
+            F.lit(attempt).alias("attempt"),
+            "table_name",
+            F.lit(failed).cast("int").alias("failed_tests"),
+            F.lit(failed == 0).alias("published"),
+            "row_count",
+            "total_transactions",
+            "total_amount",
+            "enriched_rows",
+        )
+
+    with cached(cleaned(silver.where(F.col("run_hour") < timestamp(first_build)))) as early:
+        outcomes = [offer(1, early), offer(2, silver)]
+    with cached(cleaned(silver)) as whole:
+        outcomes += [offer(3, whole, stops=True), offer(4, whole)]
+    register_live_views(lake)
+    return union_all(outcomes)
+
+
+def _live_figures(lake: Lake) -> DataFrame:
+    tables = live_tables(lake)
+    enriched = union_all(
+        tables[name].read().select(F.lit(name), F.count(column)).toDF("table_name", "enriched_rows")
+        for name, column in [("dim_customers", "risk_level"), ("dim_branches", "country")]
+    )
+    figures = table_totals(tables).unionByName(enriched, allowMissingColumns=True)
+    return figures.groupBy("table_name").agg(*(F.max(n).alias(n) for n in figures.columns[1:]))
+
+
+def _cleaned_sql(runs: str = "true") -> str:
+    return f"""
+    SELECT * FROM main.silver_transactions WHERE {runs}
+    QUALIFY record_status IN ('NORMAL', 'LATE', 'DEAD_LETTER') AND row_number() OVER (
+        PARTITION BY transaction_id ORDER BY received_time DESC, run_hour DESC) = 1"""
+
+
+def _build_sql(attempt: int, rows: str) -> str:
+    """The figures and the number of failed tests of a release built from ``rows``."""
+    return f"""(
+    WITH silver_transactions AS MATERIALIZED ({rows}) FROM (
+        {_models_sql(COUNTED_SQL, DIM_CUSTOMERS_CURRENT_SQL, DIM_BRANCHES_CURRENT_SQL)}
+        SELECT {attempt} AS attempt, *,
+            (SELECT count(*)::INT FROM ({_DECLARED_TESTS_SQL}) WHERE NOT passed) AS failed_tests,
+            CASE table_name WHEN 'dim_customers' THEN (SELECT count(risk_level) FROM dim_customers)
+                WHEN 'dim_branches' THEN (SELECT count(country) FROM dim_branches)
+                END AS enriched_rows
+        FROM ({_TABLE_TOTALS_SQL})))"""
+
+
+STAR_SCHEMA_RELEASE_SQL = f"""
+WITH builds AS MATERIALIZED (
+    {_build_sql(1, _cleaned_sql("run_hour < '2024-02-21 12:00'"))}
+    UNION ALL {_build_sql(2, "FROM main.silver_transactions")}
+    UNION ALL {_build_sql(4, _cleaned_sql())})
+SELECT a.attempt, live.table_name, own.failed_tests,
+    coalesce(own.failed_tests = 0, false) AS published,
+    live.row_count, live.total_transactions, live.total_amount, live.enriched_rows
+FROM (VALUES (1), (2), (3), (4)) a(attempt)
+JOIN builds live ON live.attempt <= a.attempt AND live.failed_tests = 0
+LEFT JOIN builds own ON own.attempt = a.attempt AND own.table_name = live.table_name
+QUALIFY live.attempt = max(live.attempt) OVER (PARTITION BY a.attempt)"""
+
+
+def lake_repair_from_bronze(
+    spark: SparkSession, sf_dir: str, rules: SilverRules = SilverRules()
+) -> DataFrame:
+    """The three facts after every stored hour that fails reconciliation was redone from bronze."""
+    lake, extract = Lake.scratch(spark), Extract(spark, sf_dir)
+    letters = extract.dead_letters.withColumn("reject_reason", F.lit(None).cast("string"))
+    gold = StarSchema(lake, extract.silver, _BUILT_AT)
+    layers = [(lake.silver, extract.silver), (lake.dead_letters, letters)]
+    run_together(spark, [gold.rebuild, *(partial(table.copy_from, rows) for table, rows in layers)])
+    repair_lake(lake, extract.bronze_archive, _BUILT_AT, rules)
+
+    def groups(fact: Fact) -> DataFrame:
+        keys = {"customer_id": "bigint", "region": "string"}
+        absent = {n: F.lit(None).cast(kind) for n, kind in keys.items() if n not in fact.keys}
+        return gold.tables[fact.name].read().withColumns(absent).select(
+            F.lit(fact.name).alias("table_name"),
+            F.col(fact.period_column).alias("period_start"),
+            *keys,
+            "total_transactions",
+            F.col(fact.total_column).alias("total_amount"),
+        )
+
+    return union_all(map(groups, FACTS.values()))
+
+
+LAKE_REPAIR_FROM_BRONZE_SQL = f"""
+WITH redone AS (
+    SELECT DISTINCT run_hour FROM {MATCHED_ROWS_SQL}
+    WHERE due IS DISTINCT FROM held AND run_hour IN (SELECT run_hour FROM bronze_archive)),
+repaired AS (
+    SELECT * FROM {COUNTED_SQL} WHERE run_hour NOT IN (FROM redone)
+    UNION ALL SELECT * FROM {ARCHIVE_RECORDS_SQL}
+    WHERE run_hour IN (FROM redone) AND record_status != 'DEAD_LETTER')
+SELECT 'fct_transactions_hourly' AS table_name, date_trunc('hour', event_time) AS period_start,
+    NULL::BIGINT AS customer_id, NULL::VARCHAR AS region, count(*) AS total_transactions,
+    sum(amount) AS total_amount
+FROM repaired GROUP BY 2
+UNION ALL
+SELECT 'fct_transactions_daily', event_time::DATE, customer_id, NULL, count(*), sum(amount)
+FROM repaired GROUP BY 2, 3
+UNION ALL
+SELECT 'fct_executive_kpi_daily', event_time::DATE, NULL, region, count(*), sum(amount)
+FROM repaired GROUP BY 2, 4"""

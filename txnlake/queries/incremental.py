@@ -11,7 +11,7 @@ from txnlake.jobs.incremental import (
     append_above_mark,
     fact_table,
     refresh_lookback,
-    upsert_new_runs,
+    upsert_changes,
     upserted_table,
 )
 from txnlake.plans.facts import DAILY_CUSTOMERS, HOURLY, Fact
@@ -59,7 +59,7 @@ def _upserted(spark: SparkSession, sf_dir: str, fact: Fact) -> DataFrame:
     table = upserted_table(Lake.scratch(spark), fact)
     loads = list(enumerate(_silver_over_time(spark, sf_dir, LOAD_TIMES), start=1))
     for load_no, silver in [*loads, loads[-1]]:
-        upsert_new_runs(table, fact, silver, load_no)
+        upsert_changes(table, fact, silver, load_no)
     return table.read()
 
 

@@ -1,5 +1,7 @@
 """Queries for the risk team."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.models.anomalies import score_transactions
@@ -25,10 +27,10 @@ linked AS (
     SELECT customer_id, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY 1)"""
 
 
-def masked_key_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+def masked_key_join(spark: SparkSession, sf_dir: str, salt: str = "") -> DataFrame:
     """Each account of the master with its transactions, joined on the masked number."""
     extract = Extract(spark, sf_dir)
-    return accounts.account_usage(extract.silver, extract.accounts)
+    return accounts.account_usage(extract.silver, extract.accounts, salt)
 
 
 MASKED_KEY_JOIN_SQL = f"""
@@ -55,9 +57,16 @@ FROM (
     FROM {_POSTINGS_SQL} GROUP BY 1, 2)"""
 
 
-def suspicious_account_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def suspicious_account_summary(
+    spark: SparkSession,
+    sf_dir: str,
+    history_days: int = 14,
+    min_active_days: int = 3,
+    factor: float = 5,
+) -> DataFrame:
     """The end-of-day list of accounts whose volume far exceeds their recent habit."""
-    return accounts.unusual_days(Extract(spark, sf_dir).silver)
+    silver = Extract(spark, sf_dir).silver
+    return accounts.unusual_days(silver, history_days, min_active_days, factor)
 
 
 SUSPICIOUS_ACCOUNT_SUMMARY_SQL = f"""
@@ -72,9 +81,11 @@ FROM days d JOIN days e
 GROUP BY 1, 2, 3, 5, d.cents HAVING count(*) >= 3 AND d.cents * count(*) > 5 * sum(e.cents)"""
 
 
-def account_velocity(spark: SparkSession, sf_dir: str) -> DataFrame:
+def account_velocity(
+    spark: SparkSession, sf_dir: str, window: timedelta = timedelta(minutes=10), limit: int = 5
+) -> DataFrame:
     """Accounts and days with five or more transactions inside ten minutes."""
-    return accounts.velocity_alerts(Extract(spark, sf_dir).silver)
+    return accounts.velocity_alerts(Extract(spark, sf_dir).silver, window, limit)
 
 
 ACCOUNT_VELOCITY_SQL = f"""
@@ -89,9 +100,11 @@ QUALIFY row_number() OVER (
     PARTITION BY account_number, alert_date ORDER BY velocity DESC, event_time) = 1"""
 
 
-def double_charges(spark: SparkSession, sf_dir: str) -> DataFrame:
+def double_charges(
+    spark: SparkSession, sf_dir: str, within: timedelta = timedelta(seconds=60)
+) -> DataFrame:
     """Debits repeated within a minute under a new transaction id."""
-    return accounts.repeated_debits(Extract(spark, sf_dir).silver)
+    return accounts.repeated_debits(Extract(spark, sf_dir).silver, within)
 
 
 DOUBLE_CHARGES_SQL = f"""

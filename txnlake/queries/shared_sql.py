@@ -76,6 +76,13 @@ def run_metrics_sql(source: str = "bronze_transactions") -> str:
 
 
 CLEANED_BRONZE_SQL = records_sql(latest_raw_sql())
+ARCHIVE_RECORDS_SQL = records_sql(latest_raw_sql("bronze_archive"))
+
+# The amount that bronze calls for beside the one that is stored, by run, layer and id.
+MATCHED_ROWS_SQL = f"""(
+    SELECT run_hour, layer, d.amount AS due, s.amount AS held
+    FROM (SELECT *, {LAYER_SQL} AS layer FROM {ARCHIVE_RECORDS_SQL}) d
+    FULL JOIN {LAYERS_SQL} s USING (run_hour, layer, transaction_id))"""
 
 _DEBITS_AND_CREDITS_SQL = """
     coalesce(sum(amount) FILTER (transaction_type = 'DEBIT'), 0) AS total_debits,

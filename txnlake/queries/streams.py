@@ -1,6 +1,7 @@
 """Queries that run a streaming job over an extract's files and return its stored result."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from txnlake.queries.shared_sql import (
     records_sql,
 )
 from txnlake.schema import PERSONAL_COLUMNS
+from txnlake.settings import SilverRules
 from txnlake.sources.extract import Extract
 from txnlake.sources.lake import Lake
 from txnlake.streaming import jobs
@@ -30,9 +32,11 @@ def _drained(
     return job.read()
 
 
-def stream_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_lateness(
+    spark: SparkSession, sf_dir: str, rules: SilverRules = SilverRules()
+) -> DataFrame:
     """Every complete raw row with its class, read back from the sink it was routed to."""
-    stored = _drained(spark, sf_dir, jobs.lateness)
+    stored = _drained(spark, sf_dir, partial(jobs.lateness, rules=rules))
     return stored.select(*DECIDING_COLUMNS, "latency_seconds", "record_status", "layer")
 
 

@@ -30,7 +30,7 @@ FILE_NAME_GLOB = _FILE_NAME_FORMAT.replace("%04d", "[0-9]" * 4).replace("%02d",
 
 # The text that a type accepts, where a cast would accept more.
 _SYNTAX = {
-    DoubleType(): r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d\d?)?|NaN",
+    DoubleType(): r"[+-]?(\d+(\.\d*)?|\.\d+)|NaN",
     TimestampNTZType(): r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?Z?",
 }
 
@@ -138,11 +138,3 @@ def read_csv(
     """
     reader = spark.read.schema(_TEXT_SCHEMA).options(header=header, **_CSV_OPTIONS)
     return convert_fields(reader.csv(paths), origin_columns(), schema)
-
-
-def stream_csv(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_csv`` as a stream: whole files, oldest first, each once, however late it appears."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(header=True, **_CSV_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return convert_fields(reader.option("maxFileAge", "36500d").csv(pattern), origin_columns())

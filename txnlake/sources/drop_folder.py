@@ -13,10 +13,13 @@ from txnlake.sources.csv_feed import (
     file_name_at,
     has_blank_header,
     hour_named,
+    origin_columns,
     read_csv,
-    stream_csv,
 )
 from txnlake.sources.filesystem import Folder
+from txnlake.sources.table import file_stream
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class DropFolder:
@@ -56,11 +59,14 @@ class DropFolder:
             rows = rows.unionByName(read_csv(self.spark, self.paths(sorted(blank)), header=False))
         return rows
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The typed rows of the hourly files as they appear."""
-        rows = stream_csv(self.spark, self.root.path_of(FILE_NAME_GLOB), files_per_batch)
+    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream with the ``run_hour`` of each file or part as it appears. None is opened."""
+        reader = file_stream(self.spark).format("binaryFile").schema(_FILE_SCHEMA)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        files = reader.load(self.root.path_of(FILE_NAME_GLOB)).select(*origin_columns())
         # The pattern also fits impossible hours, such as 25 or one in the year 0.
-        return rows.where(F.col("run_hour") >= timestamp(datetime.min))
+        return files.select("run_hour").where(F.col("run_hour") >= timestamp(datetime.min))
 
     def _sizes(self, hours: Iterable[datetime] | None) -> dict[str, int]:
         """Asking for single hours spares a run the listing of all the files of earlier years."""

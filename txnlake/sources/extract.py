@@ -10,11 +10,13 @@ from txnlake.schema import BRONZE_SCHEMA, SILVER_SCHEMA
 from txnlake.sources.filesystem import Folder
 from txnlake.sources.lake import Lake, both_layers
 from txnlake.sources.landed import parse_landed
+from txnlake.sources.table import file_stream
 
 SCHEMAS = {
     "source_files": "file_name string, arrived_at timestamp_ntz, header_line string",
     "source_lines": "line_id bigint, file_name string, raw_line string",
     "bronze_transactions": BRONZE_SCHEMA,
+    "bronze_archive": BRONZE_SCHEMA,
     "silver_transactions": SILVER_SCHEMA,
     "dlq_transactions": SILVER_SCHEMA,
     "bank_customers": "customer_id bigint, customer_name string, region string, risk_level string",
@@ -24,6 +26,7 @@ SCHEMAS = {
 
 _LAKE_STAGES = {
     "bronze_transactions": lambda lake: parse_landed(lake.bronze.read()),
+    "bronze_archive": lambda lake: parse_landed(lake.bronze.read()),
     "silver_transactions": lambda lake: lake.silver.read(),
     "dlq_transactions": lambda lake: lake.dead_letters.read(),
 }
@@ -44,6 +47,7 @@ class Extract:
     files = _table("source_files")
     lines = _table("source_lines")
     bronze = _table("bronze_transactions")
+    bronze_archive = _table("bronze_archive")
     silver = _table("silver_transactions")
     dead_letters = _table("dlq_transactions")
     customers = _table("bank_customers")
@@ -67,7 +71,7 @@ class Extract:
         file = f"{name}.parquet"
         if not self._root.exists(file):
             raise FileNotFoundError(self._root.path_of(file))
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = file_stream(self.spark).schema(SCHEMAS[name])
         # A stream wants a folder or a pattern; the braces make a pattern that also fits one file.
         pattern = self._root.path_of(f"{{{file}}}")
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

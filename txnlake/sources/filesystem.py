@@ -63,6 +63,14 @@ class Folder:
         entries = self._fs.listStatus(location) if self._fs.exists(location) else []
         return f"{name}/{entries[0].getPath().getName()}" if entries else None
 
+    def move_files(self, name: str, target: "Folder") -> None:
+        """Move the data files of a subfolder to that of the same name in ``target``."""
+        self._fs.mkdirs(target._locate(name))
+        for status in self._fs.globStatus(self._locate(f"{name}/part-*")) or []:
+            file = status.getPath()
+            if not self._fs.rename(file, target._locate(f"{name}/{file.getName()}")):
+                raise OSError(f"could not move {file} to {target.path_of(name)}")
+
     def mark(self, name: str, note: str = "") -> None:
         """Write a marker file. An empty one appears atomically on every file system."""
         with closing(self._fs.create(self._locate(name))) as stream:

@@ -44,10 +44,6 @@ class Lake:
         """Replace the table ``name`` with ``rows``."""
         return self.table(name, rows.schema, layout).overwrite(rows)
 
-    def holds_run(self, run_hour: datetime) -> bool:
-        """Whether silver or the dead-letter store has a folder for that hour."""
-        return self.silver.has_folder_at(run_hour) or self.dead_letters.has_folder_at(run_hour)
-
     def read_layers(self) -> DataFrame:
         """The stored silver rows and dead letters together, told apart by ``layer``."""
         return both_layers(self.silver.read(), self.dead_letters.read())

@@ -1,4 +1,4 @@
-"""A table whose readers only ever see a complete build that has passed its audit."""
+"""Builds of which readers only ever see a complete one that has passed its audit."""
 
 from collections.abc import Callable
 
@@ -8,31 +8,53 @@ from pyspark.sql.types import StructType
 from txnlake.sources.filesystem import Folder
 from txnlake.sources.table import Table
 
+_PUBLISHED = "_PUBLISHED"
 
-class PublishedTable:
+
+class Builds:
     """Each build goes to a new numbered folder, and one marker file makes it the live one.
 
-    Nothing is overwritten, so a build that fails or stops cannot harm the live table, and a
-    reader keeps its version while the next one is published. Rejected builds stay for inspection.
+    Nothing is overwritten, so a build that fails or stops cannot harm the live one, and a reader
+    keeps its version while the next one is published. Rejected builds stay for inspection.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._root = Folder(spark, path)
+
+    def live(self) -> Folder:
+        """The folder of the newest published build; one that does not exist if there is none."""
+        markers = self._root.glob(f"build-*/{_PUBLISHED}")
+        return self._root.child(markers[-1].split("/")[0] if markers else "none")
+
+    def upcoming(self) -> Folder:
+        """The folder for the next build."""
+        numbers = [int(name.removeprefix("build-")) for name in self._root.glob("build-*")]
+        return self._root.child(f"build-{max(numbers, default=0) + 1:010d}")
+
+    @staticmethod
+    def make_live(build: Folder) -> None:
+        """Show a finished build to all later readers, in one step."""
+        build.mark(_PUBLISHED)
+
+
+class PublishedTable:
+    """A single table that changes only by whole builds."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        self._builds = Builds(spark, path)
         self._schema = schema
 
     def read(self) -> DataFrame:
         """The newest published build; no rows if there is none."""
-        markers = self._root.glob("build-*/_PUBLISHED")
-        return self._build(markers[-1].split("/")[0] if markers else "none").read()
+        return self._table(self._builds.live()).read()
 
     def publish(self, rows: DataFrame, audit: Callable[[DataFrame], bool]) -> bool:
         """Write a build, and make it live if ``audit`` accepts the rows as they were stored."""
-        numbers = [int(name.removeprefix("build-")) for name in self._root.glob("build-*")]
-        build = self._build(f"build-{max(numbers, default=0) + 1:010d}").overwrite(rows)
+        build = self._table(self._builds.upcoming()).overwrite(rows)
         accepted = audit(build.read())
         if accepted:
-            build.root.mark("_PUBLISHED")
+            self._builds.make_live(build.root)
         return accepted
 
-    def _build(self, name: str) -> Table:
-        return Table(self._root.spark, self._root.path_of(name), self._schema)
+    def _table(self, build: Folder) -> Table:
+        return Table(build.spark, build.path, self._schema)

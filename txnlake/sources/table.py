@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
@@ -23,6 +23,11 @@ _CHEAP_SHUFFLE_BYTES = 128 << 20
 _FILES_WITHOUT_SHUFFLE = 3
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file once. By default, Spark skips those over a week old."""
+    return spark.readStream.option("maxFileAge", "365000d")
+
+
 class Table:
     """Reads and writes one table. A table takes one writer at a time."""
 
@@ -80,19 +85,34 @@ class Table:
         rows = self._scan([self.root.path_of(name) for name in inside + ends])
         return rows.where(is_between(self.layout.column, start, end))
 
+    def versions(self) -> DataFrame:
+        """Each hour of a table by hour, with a ``version`` that changes whenever its files do.
+
+        Every write gives its files new names, so a listing tells; no file is opened.
+        """
+        ((name, hour),) = self.layout.implied_columns().items()
+        if not self.root.exists():
+            return self.no_rows().select(name, F.lit(0).cast("bigint").alias("version"))
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        parts = F.str_to_map("path", F.lit("/"), F.lit("="))
+        below_root = F.substring_index("path", "/", -len(self.layout.levels) - 1)
+        return (
+            reader.load(self.root.path, "binaryFile")
+            .select(below_root.alias("path"))
+            .withColumns({level: parts[level] for level in self.layout.levels})
+            .groupBy(hour.alias(name))
+            .agg(F.bit_xor(F.xxhash64("path")).alias("version"))
+        )
+
     def stream(self) -> DataFrame:
         """The rows as they are appended. The rows of a replaced folder would come again."""
-        return self._load(self.spark.readStream, self.root.path)
+        return self._load(file_stream(self.spark), self.root.path)
 
-    def cluster(self, rows: DataFrame, salt: Column | None = None) -> DataFrame:
-        """Shuffle rows so that a small folder gets one file and a large one is split over tasks.
-
-        Spark splits a folder once it outgrows a partition; a ``salt`` splits it earlier.
-        """
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small folder gets one file and a large one is split over tasks."""
         if not self.layout.levels:
             return rows
-        key = self.layout.folder_key()
-        keyed = rows.withColumn("_folder", key if salt is None else F.xxhash64(key, salt))
+        keyed = rows.withColumn("_folder", self.layout.folder_key())
         return keyed.hint("rebalance", "_folder").drop("_folder")
 
     def is_clustered(self, scan: DataFrame) -> bool:
@@ -121,16 +141,17 @@ class Table:
         self._write(rows, "append", "static")
 
     def replace_folders(
-        self, rows: DataFrame, folders: Iterable[str] = (), *, clustered: bool = False
+        self, rows: DataFrame | None, folders: Iterable[str] = (), *, clustered: bool = False
     ) -> None:
         """Make ``rows`` the whole content of their folders and of ``folders``; spare all others.
 
         Dynamic overwrite passes over a folder that gets no rows, so such a folder is overwritten
-        with an empty file afterwards.
+        with an empty file afterwards. None stands for no rows at all.
         """
         folders = folders if self.root.exists() else ()
         old_files = {name: self.root.any_entry(name) for name in folders}
-        self._write(rows, "overwrite", "dynamic", clustered)
+        if rows is not None:
+            self._write(rows, "overwrite", "dynamic", clustered)
         passed_over = [name for name, file in old_files.items() if file and self.root.exists(file)]
         run_together(self.spark, [partial(self._empty, name) for name in passed_over])
 

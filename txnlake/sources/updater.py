@@ -1,23 +1,27 @@
 """Updates of a Parquet table that survive a stop at any point.
 
 Plain Parquet has no MERGE, and overwriting folders with a result read from those same folders
-loses rows if the job stops half way. So the new content is staged first, and copied into place
-only once it is complete. Folders that do not exist yet have nothing to lose and are written at
-once. Before it reads anything, the next update finishes an interrupted copy, or takes back an
-interrupted first write.
+loses rows if the job stops half way. So the new content is staged first, in the table's own layout.
+Only once it is complete are the folders emptied and the staged files moved in, so each row is
+written once. Folders that do not exist yet have nothing to lose and are written at once. Before it
+reads anything, the next update finishes an interrupted move, or takes back an interrupted first
+write.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from txnlake.operators.joins import without_keys
+from txnlake.session import run_together
 from txnlake.sources.filesystem import Folder, OwnFolder
 from txnlake.sources.table import Table
 
 # The marker files of a stage: its step and folders, how far it got, and that nothing is left to do.
-_PLAN, _STAGED, _WRITING, _SETTLED = "_PLAN", "_STAGED", "_WRITING", "_SETTLED"
+_PLAN, _SETTLED = "_PLAN", "_SETTLED"
+_WRITING, _STAGED, _EMPTIED = "_WRITING", "_STAGED", "_EMPTIED"
 
 
 class Updater:
@@ -34,7 +38,7 @@ class Updater:
             if stage.exists(_SETTLED):
                 continue
             if stage.exists(_STAGED):
-                self._copy_into_place(stage)
+                self._move_into_place(stage)
             elif stage.exists(_WRITING):
                 self._take_back(stage)
 
@@ -42,10 +46,6 @@ class Updater:
         """Whether the rewrite named ``step`` is in the table already."""
         return bool(step) and self._applied.exists(step)
 
-    def applied_steps(self) -> list[str]:
-        """The names of all rewrites that are in the table."""
-        return self._applied.glob("*")
-
     def insert(self, rows: DataFrame) -> None:
         """Add all of ``rows`` or, after a stop, none. ``rows`` is read twice, so cache it."""
         folders = self.table.folders_of(rows)
@@ -61,39 +61,53 @@ class Updater:
         kept = without_keys(self.table.read_folders(folders), rows, keys)
         self.rewrite(kept.unionByName(rows.select(kept.columns)), folders)
 
-    def rewrite(self, content: DataFrame, folders: Sequence[str], step: str = "") -> None:
+    def rewrite(
+        self, content: DataFrame, folders: Sequence[str], step: str = "", *, clustered: bool = False
+    ) -> None:
         """Give ``folders`` a new content, which may be computed from their present one.
 
         A rewrite that must not happen twice, such as adding to totals, gives itself a ``step``
-        name and checks ``has_applied`` first.
+        name and checks ``has_applied`` first. ``clustered`` spares the rows a shuffle by folder.
         """
+        table = self.table
         if not folders:
+            self._record(step)
             return
-        stage = OwnFolder(self.table.spark, self._staging.path_of(uuid4().hex))
+        stage = OwnFolder(table.spark, self._staging.path_of(uuid4().hex))
         stage.mark(_PLAN, "\n".join([step, *folders]))
-        if any(map(self.table.root.exists, folders)):
-            content.write.mode("append").parquet(stage.path)
+        if any(map(table.root.exists, folders)):
+            self._staged(stage).overwrite(content, clustered=clustered)
             stage.mark(_STAGED)
-            self._copy_into_place(stage)
+            self._move_into_place(stage)
         else:
             stage.mark(_WRITING)
-            self.table.replace_folders(content)
+            table.replace_folders(content, clustered=clustered)
             self._complete(stage, step)
         stage.remove()
 
-    def _copy_into_place(self, stage: Folder) -> None:
+    def _staged(self, stage: Folder) -> Table:
+        return Table(self.table.spark, stage.path_of("rows"), self.table.schema, self.table.layout)
+
+    def _move_into_place(self, stage: Folder) -> None:
+        table, staged = self.table, self._staged(stage)
         step, *folders = stage.read_note(_PLAN).split("\n")
-        staged = self.table.spark.read.schema(self.table.schema).parquet(stage.path)
-        self.table.replace_folders(staged, folders, clustered=self.table.is_clustered(staged))
+        if not stage.exists(_EMPTIED):
+            table.replace_folders(None, folders)
+            stage.mark(_EMPTIED)
+        moves = [partial(staged.root.move_files, name, table.root) for name in staged.folders()]
+        run_together(table.spark, moves)
         self._complete(stage, step)
 
     def _take_back(self, stage: Folder) -> None:
         step, *folders = stage.read_note(_PLAN).split("\n")
         if not self.has_applied(step):
-            self.table.replace_folders(self.table.no_rows(), folders)
+            self.table.replace_folders(None, folders)
         stage.mark(_SETTLED)
 
     def _complete(self, stage: Folder, step: str) -> None:
+        self._record(step)
+        stage.mark(_SETTLED)
+
+    def _record(self, step: str) -> None:
         if step:
             self._applied.mark(step)
-        stage.mark(_SETTLED)

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txnlake.jobs.incremental import add_totals
+from txnlake.operators.joins import union_all, with_values
 from txnlake.plans.facts import EXECUTIVE_KPIS
 from txnlake.plans.silver import classify, drop_incomplete, fill_unknown, keep_latest
 from txnlake.schema import BRONZE_SCHEMA
-from txnlake.session import cached
 from txnlake.settings import Lateness
+from txnlake.sources.filesystem import OwnFolder
 from txnlake.sources.lake import Lake
 from txnlake.sources.layouts import IdBlockLayout
+from txnlake.sources.scratch import store_in, working_folder
 from txnlake.sources.table import Table
 from txnlake.sources.updater import Updater
 from txnlake.streaming.runner import for_each_batch
@@ -28,12 +30,32 @@ def latest_copies_table(lake: Lake, name: str = "bronze_latest") -> Table:
     return lake.table(name, BRONZE_SCHEMA, IdBlockLayout("transaction_id"))
 
 
-def _before_and_after(batch: DataFrame, copies: Table) -> tuple[DataFrame, DataFrame]:
-    """For the ids in a batch: the copies that stood before it, and those that stand after it."""
-    arrived = drop_incomplete(batch.select(BRONZE_SCHEMA.names))
-    ids = arrived.select(_ID).distinct()
-    before = copies.read_folders(copies.folders_of(arrived)).join(ids, _ID, "left_semi")
-    return before, keep_latest(before.unionByName(arrived), _ID)
+def _changes(batch: DataFrame, copies: Table, work: OwnFolder) -> tuple[DataFrame, DataFrame]:
+    """The copies of a batch that beat all others, and the stored copies that lose to them.
+
+    They are written to ``work``, since they could not be computed again once ``copies`` changes.
+    """
+    arrived = store_in(work, "arrived", keep_latest(drop_incomplete(batch), _ID))
+    stored = with_values(copies.read_folders(copies.folders_of(arrived)), arrived, *_ID)
+    before = store_in(work, "before", stored)
+    if before.isEmpty():
+        return arrived, before
+    # As the last column, this lets a stored copy win against an equal one.
+    marked = [before.withColumn("old", F.lit(True)), arrived.withColumn("old", F.lit(False))]
+    winners = keep_latest(union_all(marked), _ID).where("NOT old").drop("old")
+    winners = store_in(work, "winners", winners)
+    return winners, before.join(winners, _ID, "left_semi")
+
+
+def _store(updater: Updater, winners: DataFrame, losers: DataFrame) -> None:
+    """Rewrite the folders that hold a loser, and append to all others."""
+    copies = updater.table
+    folders = copies.folders_of(losers)
+    is_rewritten = copies.layout.folder_name().isin(folders)
+    kept = copies.read_folders(folders).join(losers, _ID, "left_anti")
+    content = kept.unionByName(copies.cluster(winners.where(is_rewritten)))
+    updater.rewrite(content, folders, clustered=True)
+    copies.append(winners.where(~is_rewritten))
 
 
 def track_latest_copies(bronze: DataFrame, copies: Table) -> DataStreamWriter:
@@ -41,9 +63,8 @@ def track_latest_copies(bronze: DataFrame, copies: Table) -> DataStreamWriter:
 
     def merge(batch: DataFrame, _number: int) -> None:
         updater = Updater(copies)
-        _, after = _before_and_after(batch, copies)
-        with cached(after):
-            updater.upsert(after, _ID)
+        with working_folder(copies.spark, "batch") as work:
+            _store(updater, *_changes(batch, copies, work))
 
     return for_each_batch(bronze, merge, copies.progress_path)
 
@@ -63,13 +84,13 @@ def correct_kpis(
 
     def correct(batch: DataFrame, number: int) -> None:
         kpi_updater, copy_updater, step = Updater(kpis), Updater(copies), f"batch-{number}"
-        before, after = _before_and_after(batch, copies)
-        with cached(before), cached(after):
+        with working_folder(copies.spark, "batch") as work:
+            winners, losers = _changes(batch, copies, work)
             if not kpi_updater.has_applied(step):
-                old = share_of(before)
+                old = share_of(losers)
                 measures = [name for name in old.columns if name not in fact.keys]
                 taken_back = old.withColumns({name: -F.col(name) for name in measures})
-                add_totals(kpi_updater, fact, share_of(after).unionByName(taken_back), step)
-            copy_updater.upsert(after, _ID)
+                add_totals(kpi_updater, fact, share_of(winners).unionByName(taken_back), step)
+            _store(copy_updater, winners, losers)
 
     return for_each_batch(bronze, correct, kpis.progress_path)

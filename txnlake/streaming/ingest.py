@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from txnlake.jobs.silver import load_hours, prepare_load
+from txnlake.jobs.bronze import land_files
+from txnlake.jobs.silver import load_landed
 from txnlake.plans.silver import dead_letter_part, drop_incomplete, silver_part, to_records
 from txnlake.settings import SilverRules
 from txnlake.sources.drop_folder import DropFolder
@@ -18,21 +19,17 @@ def ingest_files(
     rules: SilverRules = SilverRules(),
     files_per_batch: int | None = None,
 ) -> DataStreamWriter:
-    """The silver job on each hourly file as it appears.
+    """Land each hourly file in bronze as it appears, and load both layers from what was landed.
 
-    A batch replaces its hours, so replaying it changes nothing. An hour that comes in parts can be
-    cut between two batches; a batch that meets a stored hour therefore reads its files in whole.
-    So does one that meets a blank header.
+    A batch names hours, and replaces each of them whole. So replaying it changes nothing, and an
+    hour whose parts come in different batches ends up complete.
     """
 
     def ingest(batch: DataFrame, _: int) -> None:
-        with prepare_load(batch, rules) as load:
-            if not any(lake.holds_run(hour) or drop.has_blank_header(hour) for hour in load.hours):
-                load.store(lake)
-                return
-        load_hours(lake, drop.read(load.hours), rules)
+        hours = [file.run_hour for file in batch.distinct().collect()]
+        load_landed(lake, land_files(lake, drop, hours), rules)
 
-    return for_each_batch(drop.stream(files_per_batch), ingest, lake.silver.progress_path)
+    return for_each_batch(drop.arrivals(files_per_batch), ingest, lake.bronze.progress_path)
 
 
 def route_by_lateness(

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from txnlake.jobs.incremental import streamed_table
 from txnlake.plans.facts import DAILY_CUSTOMERS, EXECUTIVE_KPIS, HOURLY
 from txnlake.schema import DEAD_LETTER_SCHEMA, SILVER_SCHEMA
+from txnlake.settings import SilverRules
 from txnlake.sources.extract import Extract
 from txnlake.sources.lake import Lake, both_layers
 from txnlake.sources.layouts import BY_RUN_DAY
@@ -34,11 +35,11 @@ class StreamJob:
     read: Callable[[], DataFrame]
 
 
-def lateness(source: Extract, lake: Lake) -> StreamJob:
+def lateness(source: Extract, lake: Lake, rules: SilverRules = SilverRules()) -> StreamJob:
     """Route each raw row, masked, to the clean or the dead-letter table."""
     silver = lake.table("streamed/silver", SILVER_SCHEMA, BY_RUN_DAY)
     dead_letters = lake.table("streamed/dlq", DEAD_LETTER_SCHEMA, BY_RUN_DAY)
-    writers = route_by_lateness(source.stream(_BRONZE), silver, dead_letters)
+    writers = route_by_lateness(source.stream(_BRONZE), silver, dead_letters, rules)
     return StreamJob(writers, lambda: both_layers(silver.read(), dead_letters.read()))
 
 
@@ -61,12 +62,13 @@ def daily_customers(source: Extract, lake: Lake) -> StreamJob:
     return StreamJob([writer], table.read)
 
 
-def kpi_corrections(source: Extract, lake: Lake) -> StreamJob:
+def kpi_corrections(source: Extract, lake: Lake, rules: SilverRules = SilverRules()) -> StreamJob:
     """Keep the executive KPIs of the latest raw copies."""
     # The copies say what these KPIs have counted so far, so ``dedup`` must not share them.
     copies = latest_copies_table(lake, "bronze_latest_for_kpis")
     kpis = streamed_table(lake, EXECUTIVE_KPIS)
-    return StreamJob([correct_kpis(source.stream(_BRONZE), copies, kpis)], kpis.read)
+    writer = correct_kpis(source.stream(_BRONZE), copies, kpis, rules.lateness)
+    return StreamJob([writer], kpis.read)
 
 
 def alerts(source: Extract, lake: Lake) -> StreamJob:
@@ -89,7 +91,8 @@ def bursts(source: Extract, lake: Lake) -> StreamJob:
     return StreamJob([tracker.follow(source.stream(_SILVER))], tracker.bursts)
 
 
-STREAM_JOBS: dict[str, Callable[[Extract, Lake], StreamJob]] = {
+# Each takes an extract and a lake; those that classify or mask raw rows also take ``rules``.
+STREAM_JOBS: dict[str, Callable[..., StreamJob]] = {
     "lateness": lateness,
     "dedup": dedup,
     "hourly": hourly,
