@@ -6,6 +6,7 @@ See Deville and Tillé, "Efficient balanced sampling: the cube method" (2004).
 import numpy as np
 
 _SETTLED = 1e-9
+_PLAIN_DRAWS = 8
 
 
 def undecided(chances: np.ndarray) -> np.ndarray:
@@ -39,23 +40,78 @@ def fly(
 
 
 def land(
-    chances: np.ndarray, words: np.ndarray, docs: np.ndarray, random: np.random.Generator
+    chances: np.ndarray,
+    words: np.ndarray,
+    docs: np.ndarray,
+    slack: float,
+    random: np.random.Generator,
 ) -> np.ndarray:
-    """Decide the few units left by trying every rounding; the one nearest to both totals wins.
+    """Decide the few units left by trying every rounding.
 
-    The miss in words counts in full. That in documents counts, at their mean size, beyond the one
-    document that rounding cannot avoid. Equally good roundings are drawn by their likelihood.
+    The best one misses the words by no more than ``slack``, then the documents by no more than
+    one, and then the words by the least. Equally good roundings are drawn by their likelihood.
     """
     chances, units = chances.astype(np.float64), undecided(chances)
-    if not len(units):
-        return chances
     now = chances[units]
     roundings = np.arange(1 << len(units))[:, None] >> np.arange(len(units)) & 1
     word_miss, doc_miss = (abs((roundings - now) @ totals[units]) for totals in (words, docs))
-    cost = word_miss + np.maximum(doc_miss - 1, 0) * (1 + words[units].sum() / docs[units].sum())
-    best = roundings[cost <= cost.min() + 1e-6]
-    likelihood = np.log(np.where(best, now, 1 - now)).sum(axis=1)
-    chances[units] = best[np.argmax(likelihood + random.gumbel(size=len(best)))]
+    likelihood = np.log(np.where(roundings, now, 1 - now)).sum(axis=1)
+    lot = likelihood + random.gumbel(size=len(roundings))
+    costs = np.round([word_miss, np.maximum(doc_miss, 1), np.maximum(word_miss, slack)], 6)
+    chances[units] = roundings[np.lexsort([-lot, *costs])[0]]
+    return chances
+
+
+def draw(
+    chances: np.ndarray,
+    words: np.ndarray,
+    docs: np.ndarray,
+    landing: int,
+    slack: float,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """Fly until ``landing`` units are left, and land those.
+
+    A draw that misses the words by more than ``slack``, or the documents by more than one, is
+    repeated. A unit that outweighs all others can spoil every draw. It is then decided first, and
+    the others make up for it in words at the expense of the number of documents.
+    """
+
+    def misses(drawn: np.ndarray) -> tuple[float, float]:
+        return max(abs((drawn - chances) @ words), slack), max(abs((drawn - chances) @ docs), 1)
+
+    start, tries = chances, []
+    for attempt in range(1, _PLAIN_DRAWS + landing):
+        flown = fly(start, words, docs, landing, random)
+        tries.append(land(flown, words, docs, slack, random))
+        best, left = min(tries, key=misses), undecided(flown)
+        word_miss, doc_miss = misses(best)
+        is_good = word_miss == slack and (doc_miss == 1 or attempt >= _PLAIN_DRAWS)
+        if is_good or not 0 < len(left) < len(undecided(start)):
+            break
+        if attempt >= _PLAIN_DRAWS:
+            start = _decide_first(left[words[left].argmax()], start, words, random)
+    return best
+
+
+def _decide_first(
+    unit: int, chances: np.ndarray, words: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Draw one unit, unless only one outcome can be made up for, and rescale the others."""
+    others = np.setdiff1d(undecided(chances), unit)
+    expected, available = chances[others] @ words[others], words[others].sum()
+    owed = expected + (chances[unit] - np.array([0, 1])) * words[unit]
+    possible = np.clip(owed, 0, available)
+    misses = abs(owed - possible)
+    outcome = misses.argmin() if misses.any() else int(random.random() < chances[unit])
+
+    chances = chances.copy()
+    chances[unit] = outcome
+    if possible[outcome] < expected:
+        chances[others] *= possible[outcome] / expected
+    elif possible[outcome] > expected:
+        remainder = (available - possible[outcome]) / (available - expected)
+        chances[others] = 1 - (1 - chances[others]) * remainder
     return chances
 
 

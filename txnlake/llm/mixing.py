@@ -23,6 +23,8 @@ from txnlake.operators.ranking import number_rows
 from txnlake.sources.scratch import materialize
 
 _LANDING_UNITS = 12
+# The share of its words by which a source may miss them for the sake of its number of documents.
+_WORD_TOLERANCE = 0.001
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ def _unit(mix: Mix) -> Column:
 
 
 def _draw(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    """Each distinct ``unit`` with its ``rows`` and ``size``, its source's figures and ``copies``."""
+    """Each ``unit`` with its ``rows`` and ``size``, its source's figures and ``copies``."""
     sized = docs.select(_unit(mix).alias("unit"), count_matches(mix.text_col, WORD).alias("size"))
     units = materialize(sized.groupBy("unit", "size").agg(F.count("*").alias("rows")), "sizes")
     units = units.withColumn("source", F.col("unit.source"))
@@ -154,7 +156,7 @@ def _targets(units: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _fly_blocks(units: DataFrame, reach: int) -> DataFrame:
-    """One flight in each block, which stands for about ``reach`` units of its source."""
+    """Fly each block, which stands for about ``reach`` units. A source's only block lands too."""
 
     def settle(block: pa.Table) -> pa.Table:
         # With the large ones first, the units left for the landing tend to be small.
@@ -162,9 +164,12 @@ def _fly_blocks(units: DataFrame, reach: int) -> DataFrame:
         rows = block["rows"].to_numpy()
         words = block["size"].to_numpy() * rows
         random = np.random.default_rng([block["lot"][0].as_py() % (1 << 64), reach])
-        chances = cube.fly(block["chance"].to_numpy(), words, rows, _LANDING_UNITS, random)
-        if block["source_units"][0].as_py() <= reach:
-            chances = cube.land(chances, words, rows, random)
+        chances = block["chance"].to_numpy()
+        if block["source_units"][0].as_py() > reach:
+            chances = cube.fly(chances, words, rows, _LANDING_UNITS, random)
+        else:
+            slack = max(_WORD_TOLERANCE * block["target"][0].as_py(), 1)
+            chances = cube.draw(chances, words, rows, _LANDING_UNITS, slack, random)
         return block.drop_columns(["block", "chance"]).append_column("chance", pa.array(chances))
 
     block = F.pmod("lot", F.ceil(F.col("source_units") / reach))
