@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.llm.columns import let, running_sums, text_or_empty
+from txnlake.llm.columns import running_sums, text_or_empty
 from txnlake.llm.trigram_index import bit_of, block_of, build_index, find_candidates
 from txnlake.llm.trigram_query import ANY_TEXT, trigram_query, trigrams_in
 from txnlake.operators.joins import lookup
