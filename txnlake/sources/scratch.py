@@ -1,7 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -30,11 +30,11 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 @contextmanager
-def working_folder(spark: SparkSession, label: str) -> Iterator[OwnFolder]:
-    """A new shared folder for the length of a block, as a job that never ends needs it."""
+def working_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose tables last only for the length of a block."""
     folder = _new_folder(spark, label)
     try:
-        yield folder
+        yield lambda rows: store_in(folder, uuid4().hex, rows)
     finally:
         folder.remove()
 

@@ -4,6 +4,9 @@ A copy may be replaced at any later time, so the standing copies live in a table
 state. They stay unmasked because raw values break ties: protect that table like bronze.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,10 +17,9 @@ from txnlake.plans.facts import EXECUTIVE_KPIS
 from txnlake.plans.silver import classify, drop_incomplete, fill_unknown, keep_latest
 from txnlake.schema import BRONZE_SCHEMA
 from txnlake.settings import Lateness
-from txnlake.sources.filesystem import OwnFolder
 from txnlake.sources.lake import Lake
 from txnlake.sources.layouts import IdBlockLayout
-from txnlake.sources.scratch import store_in, working_folder
+from txnlake.sources.scratch import working_tables
 from txnlake.sources.table import Table
 from txnlake.sources.updater import Updater
 from txnlake.streaming.runner import for_each_batch
@@ -30,21 +32,20 @@ def latest_copies_table(lake: Lake, name: str = "bronze_latest") -> Table:
     return lake.table(name, BRONZE_SCHEMA, IdBlockLayout("transaction_id"))
 
 
-def _changes(batch: DataFrame, copies: Table, work: OwnFolder) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def _changes(batch: DataFrame, copies: Table) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The copies of a batch that beat all others, and the stored copies that lose to them.
 
-    They are written to ``work``, since they could not be computed again once ``copies`` changes.
+    They are stored for the block, since they could not be computed again once ``copies`` changes.
     """
-    arrived = store_in(work, "arrived", keep_latest(drop_incomplete(batch), _ID))
-    stored = with_values(copies.read_folders(copies.folders_of(arrived)), arrived, *_ID)
-    before = store_in(work, "before", stored)
-    if before.isEmpty():
-        return arrived, before
-    # As the last column, this lets a stored copy win against an equal one.
-    marked = [before.withColumn("old", F.lit(True)), arrived.withColumn("old", F.lit(False))]
-    winners = keep_latest(union_all(marked), _ID).where("NOT old").drop("old")
-    winners = store_in(work, "winners", winners)
-    return winners, before.join(winners, _ID, "left_semi")
+    with working_tables(copies.spark, "batch") as store:
+        winners = store(keep_latest(drop_incomplete(batch), _ID))
+        before = store(with_values(copies.read_folders(copies.folders_of(winners)), winners, *_ID))
+        if not before.isEmpty():
+            # As the last column, this lets a stored copy win against an equal one.
+            sides = before.withColumn("old", F.lit(True)), winners.withColumn("old", F.lit(False))
+            winners = store(keep_latest(union_all(sides), _ID).where("NOT old").drop("old"))
+        yield winners, before.join(winners, _ID, "left_semi")
 
 
 def _store(updater: Updater, winners: DataFrame, losers: DataFrame) -> None:
@@ -63,8 +64,8 @@ def track_latest_copies(bronze: DataFrame, copies: Table) -> DataStreamWriter:
 
     def merge(batch: DataFrame, _number: int) -> None:
         updater = Updater(copies)
-        with working_folder(copies.spark, "batch") as work:
-            _store(updater, *_changes(batch, copies, work))
+        with _changes(batch, copies) as (winners, losers):
+            _store(updater, winners, losers)
 
     return for_each_batch(bronze, merge, copies.progress_path)
 
@@ -84,8 +85,7 @@ def correct_kpis(
 
     def correct(batch: DataFrame, number: int) -> None:
         kpi_updater, copy_updater, step = Updater(kpis), Updater(copies), f"batch-{number}"
-        with working_folder(copies.spark, "batch") as work:
-            winners, losers = _changes(batch, copies, work)
+        with _changes(batch, copies) as (winners, losers):
             if not kpi_updater.has_applied(step):
                 old = share_of(losers)
                 measures = [name for name in old.columns if name not in fact.keys]
