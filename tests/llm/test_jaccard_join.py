@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, prose, words
+from txnlake.llm.group_matrix import GroupMatrix
 from txnlake.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
 from txnlake.llm.token_groups import MEMBER, TokenGroup, find_links
 
@@ -29,7 +30,7 @@ def _all_pairs(rows: list[tuple], width: int, threshold: Fraction) -> list[tuple
             links[other] += 1
             merged = component[one] | component[other]
             component.update(dict.fromkeys(merged, merged))
-    return [(n, len(sets[n]), min(component[n]), links[n]) for n in sets]
+    return [(n, len(sets[n]), min(component[n]), links[n] > 0, links[n]) for n in sets]
 
 
 def _edited(rng: random.Random, text: str, edits: int) -> str:
@@ -60,7 +61,25 @@ def _crowded_corpus() -> list[tuple]:
 def test_every_link_is_found_and_counted(spark, no_broadcasts, similarity):
     rows = _crowded_corpus()
     expected = _all_pairs(rows, similarity.width, Fraction(str(similarity.threshold)))
-    assert_same_rows(jaccard_classes(documents(spark, rows).repartition(5), similarity), expected)
+    docs = documents(spark, rows).repartition(5)
+    assert_same_rows(jaccard_classes(docs, similarity, count_links=True), expected)
+
+
+@pytest.mark.parametrize("width", [1, 4])
+def test_components_are_exact_although_a_connected_crowd_is_not_compared_again(spark, width):
+    rows = _crowded_corpus()
+    found = jaccard_classes(documents(spark, rows), Similarity(width, 0.85, group_members=4))
+    assert_same_rows(found, [row[:-1] for row in _all_pairs(rows, width, Fraction("0.85"))])
+
+
+def test_the_meetings_within_a_crowd_do_not_grow_with_its_square(spark, monkeypatch):
+    rng, meetings, meet = random.Random(2), [], GroupMatrix._meet
+    monkeypatch.setattr(GroupMatrix, "_meet", lambda m, v: meetings.append(v.count()) or meet(m, v))
+    base = prose(rng, 150)
+    rows = [(n, _edited(rng, base, n % 4)) for n in range(4000)]
+    found = jaccard_classes(documents(spark, rows), Similarity(4, 0.85, group_members=16))
+    assert found.where("component_id = 0").count() > 3900
+    assert sum(meetings) < 2000
 
 
 def test_a_pair_exactly_on_the_threshold_links_and_one_below_it_does_not(spark):
@@ -69,7 +88,7 @@ def test_a_pair_exactly_on_the_threshold_links_and_one_below_it_does_not(spark):
 
     rows = [(1, text("a", 23)), (2, text("a", 20)), (3, text("b", 22)), (4, text("b", 19))]
     found = jaccard_classes(documents(spark, rows), Similarity(4, 0.85))
-    assert_same_rows(found, [(1, 20, 1, 1), (2, 17, 1, 1), (3, 19, 3, 0), (4, 16, 4, 0)])
+    assert_same_rows(found.drop("is_linked"), [(1, 20, 1), (2, 17, 1), (3, 19, 3), (4, 16, 4)])
 
 
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):

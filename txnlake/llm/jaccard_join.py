@@ -3,63 +3,30 @@
 It rests on the token-group matrix of Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity
 Search" (2021): a set's overlap with the union of a group bounds its overlap with every member.
 
-1. The first bound is that against the union of all other documents. A document with too few
-   shared tokens has no partner, and one that remains needs only its shared tokens and its size.
-2. Documents alike in both form one class, which is compared once. Classes with the same rare token
-   as their anchor form a group; a crowded anchor is split into groups of bounded size.
-3. Each group is stored with its token union. Two similar sets must have one of their rarest tokens
-   in common, so a group is queried by itself and by the groups with which it shares such a token.
-4. For each query, the overlap with the union decides whether the group is opened.
-
-Pairs exist only inside a task, as a matrix of bounded size. What leaves it is each class's number
-of links and one edge that keeps its component connected.
+1. Documents are reduced to classes of sets that may have a partner (``set_classes``).
+2. Classes with the same anchor token are similar, and are partitioned into groups of bounded size.
+   Each group is stored with the union of its tokens (``group_matrix``).
+3. A group is queried by its own members, and by those of groups that share a rare token with it.
+4. A query's overlap with the union decides whether the group is opened for it (``token_groups``).
+
+A crowd of near copies fills many groups, and all of them would meet. Unless links are to be
+counted, a first pass of linear cost therefore connects most of each crowd. What it connected is
+grouped anew and never compared with itself again.
 """
 
-import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import batched, groupby
-from math import ceil
-from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from txnlake.llm.arrays import Batches, distinct, offsets_of, rows_of
 from txnlake.llm.columns import boxed, text_or_empty, unboxed
-from txnlake.llm.shingles import SharedTokens, count_shingles, open_parcels
-from txnlake.llm.token_groups import MEMBER, TokenGroup, find_links, least_connected
+from txnlake.llm.group_matrix import GroupMatrix, crowded_families
+from txnlake.llm.set_classes import profile_sets
 from txnlake.operators.graph import components
 from txnlake.operators.joins import lookup
-from txnlake.sources.scratch import materialize
-
-_PROFILE = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "size": pa.int64(),
-        "shared": pa.int64(),
-        "key": pa.binary(),
-        "copies": pa.int64(),
-        "anchor": pa.int64(),
-        "tokens": pa.binary(),
-    }
-)
-_GROUP = pa.schema(
-    {
-        "group": pa.int64(),
-        "load": pa.int64(),
-        "rare_tokens": pa.list_(pa.int64()),
-        "body": pa.struct({name: pa.binary() for name in TokenGroup._fields}),
-    }
-)
-_LINKS = pa.schema({"key": pa.binary(), "member": pa.int64(), "hub": pa.int64(), "n": pa.int64()})
-
-# A group meets its queries in lanes, each with about as many tokens as this many full groups.
-_GROUPS_PER_LANE = 2
+from txnlake.sources.scratch import materialize, working_tables
 
 
 @dataclass(frozen=True)
@@ -90,12 +57,15 @@ def jaccard_classes(
     similarity: Similarity = Similarity(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and ``is_linked``.
 
     The letters A to Z are lower-cased. A text with fewer words than a shingle is one shingle, and
     one that is null or has no word links with nothing. ``component_id`` is the least id that links
-    lead to, and ``n_links`` counts the documents linked directly, copies included.
+    lead to. ``count_links`` adds ``n_links``, the documents linked directly, copies included; that
+    takes work in the square of the number of different texts in a crowd of near copies.
 
     Rows without an id are left out. Rows that share an id are compared and returned one by one;
     if they have links, the id connects their components.
@@ -103,33 +73,22 @@ def jaccard_classes(
     texts = docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"), text_or_empty(text_col).alias("text")
     ).where("doc_id IS NOT NULL")
-    ratio = similarity.ratio
-
-    def describe(parcels: pa.Table) -> pa.Table:
-        return _profile_batch(open_parcels(parcels), ratio)
-
-    batches = count_shingles(texts, similarity.width).groupBy("batch")
-    profiles = materialize(batches.applyInArrow(describe, from_arrow_schema(_PROFILE)), "sets")
-    groups = materialize(_form_groups(profiles, similarity), "groups")
-    meetings = _arrange_meetings(groups, similarity)
-    links = materialize(
-        meetings.mapInArrow(lambda rows: _compare(rows, ratio), from_arrow_schema(_LINKS)), "links"
-    )
-
-    connected = components(links.select("member", "hub").distinct())
-    classes = (
-        links.groupBy("key", "member")
-        .agg(F.sum("n").alias("n_links"))
-        .join(connected, "member", "left")
-        .select("key", "n_links", F.coalesce("component", "member").alias("component"))
-    )
-    documents = profiles.select("doc_id", "size", "key")
-    return lookup(documents, materialize(classes, "classes"), ["key"]).select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    with working_tables(docs.sparkSession, "jaccard") as store:
+        profiles = store(profile_sets(texts, similarity.width, similarity.ratio))
+        classes = profiles.where("anchor IS NOT NULL").withColumns(
+            {"family": F.col("anchor"), "connected": F.lit(False)}
+        )
+        search = _Search(similarity, store)
+        links = search.matrix(classes).all_links() if count_links else search.connect(classes)
+        documents = lookup(profiles.select("doc_id", "size", "key"), store(_label(links)), ["key"])
+        result = documents.select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("component", "doc_id").alias("component_id"),
+            F.isnotnull("component").alias("is_linked"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
+        return materialize(result if count_links else result.drop("n_links"), "classes")
 
 
 def drop_near_duplicates(
@@ -142,7 +101,7 @@ def drop_near_duplicates(
 
     Rows without an id or without words stay. Of linked rows that share an id, one stays.
     """
-    linked = jaccard_classes(docs, similarity, id_col, text_col).where("n_links > 0")
+    linked = jaccard_classes(docs, similarity, id_col, text_col).where("is_linked")
     is_least = F.max(F.col("component_id") == F.col("doc_id"))
     verdicts = linked.groupBy("doc_id").agg(is_least.alias("stays"), F.count("*").alias("rows"))
     verdicts = materialize(verdicts.where("NOT stays OR rows > 1"), "duplicates")
@@ -156,129 +115,41 @@ def drop_near_duplicates(
     return unboxed(kept)
 
 
-def _rare_count(size: int, shared: int, ratio: Fraction) -> int:
-    """A partner holds at least one of this many rarest shared tokens, among as many of its own."""
-    return shared - ceil(ratio * size) + 1
-
-
-def _profile_batch(batch: SharedTokens, ratio: Fraction) -> pa.Table:
-    """One row per document; those that may have a partner get the ``key`` of their class.
-
-    The first document of a class in the batch carries its ``tokens``, rarest first.
-    """
-    shared = np.bincount(batch.place, minlength=len(batch.ids))
-    may_link = (shared > 0) & (ratio.denominator * shared >= ratio.numerator * batch.sizes)
-    place, token, level = (values[may_link[batch.place]] for values in batch[2:])
-    order = np.lexsort((token, level, place))
-    token, level, bounds = token[order], level[order], offsets_of(shared * may_link)
-
-    keys, anchors, token_sets = ([None] * len(shared) for _ in range(3))
-    copies, carriers = np.zeros(len(shared), np.int64), {}
-    for at in np.flatnonzero(may_link):
-        tokens, levels = token[bounds[at] : bounds[at + 1]], level[bounds[at] : bounds[at + 1]]
-        content = batch.sizes[at].tobytes() + tokens.tobytes()
-        keys[at] = hashlib.blake2b(content, digest_size=16).digest()
-        carrier = carriers.setdefault(keys[at], at)
-        copies[carrier] += 1
-        if carrier == at:
-            # A min-hash among the tokens about as frequent as the last of the rare ones: that is
-            # neither a chance edit nor boilerplate, so near copies tend to agree on it.
-            last_rare = _rare_count(int(batch.sizes[at]), len(tokens), ratio) - 1
-            anchors[at] = tokens[levels.searchsorted(levels[last_rare])]
-            token_sets[at] = tokens.tobytes()
-    columns = [batch.ids, batch.sizes, shared, keys, copies, anchors, token_sets]
-    return pa.table(dict(zip(_PROFILE.names, columns)), _PROFILE)
-
-
-def _form_groups(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    carriers = profiles.where("anchor IS NOT NULL")
-    fill = F.greatest(
-        F.count("*") / similarity.group_members, F.sum("shared") / similarity.group_tokens
-    )
-    classes = carriers.select("anchor", "key", "shared").distinct()
-    crowded = classes.groupBy("anchor").agg(F.ceil(fill).alias("slices")).where("slices > 1")
-    group = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), F.coalesce("slices", F.lit(1))))
-    ratio = similarity.ratio
-
-    def build(batches: Batches) -> Batches:
-        grouped = groupby(rows_of(batches), itemgetter("group"))
-        for rows in batched((_store_group(*group, ratio) for group in grouped), 16):
-            yield pa.RecordBatch.from_pylist(list(rows), _GROUP)
+@dataclass(frozen=True)
+class _Search:
+    similarity: Similarity
+    store: Callable[[DataFrame], DataFrame]
 
+    @property
+    def group_size(self) -> tuple[int, int]:
+        return self.similarity.group_members, self.similarity.group_tokens
+
+    def matrix(self, classes: DataFrame) -> GroupMatrix:
+        return GroupMatrix(classes, self.similarity.ratio, *self.group_size, self.store)
+
+    def connect(self, classes: DataFrame) -> DataFrame:
+        """Links that give the same components as all links would."""
+        crowds = self.store(crowded_families(classes, *self.group_size).select("family"))
+        if crowds.isEmpty():
+            return self.matrix(classes).all_links()
+        likely = self.matrix(lookup(classes, crowds, ["family"], "inner")).likely_links()
+
+        joined = self.store(_label(likely).select("key", "component"))
+        sizes = joined.groupBy("component").count()
+        # Small components stay in their families, which would otherwise become very many.
+        large = sizes.where(F.col("count") > self.similarity.group_members)
+        moved = self.store(joined.join(large, "component", "left_semi"))
+        regrouped = classes.join(moved, "key", "left").withColumns(
+            {"family": F.coalesce("component", "family"), "connected": F.isnotnull("component")}
+        )
+        return likely.unionByName(self.matrix(regrouped).all_links())
+
+
+def _label(links: DataFrame) -> DataFrame:
+    """The ``key`` of each class that has links, with its ``component`` and its ``n_links``."""
     return (
-        lookup(carriers, materialize(crowded, "anchors"), ["anchor"])
-        .withColumn("group", group)
-        .repartition("group")
-        .sortWithinPartitions("group", "key", "doc_id")
-        .mapInArrow(build, from_arrow_schema(_GROUP))
-    )
-
-
-def _store_group(name: int, carriers: Iterable[dict], ratio: Fraction) -> dict:
-    members, token_sets, rare = [], [], []
-    for key, same in groupby(carriers, itemgetter("key")):
-        first = next(same)
-        copies = first["copies"] + sum(other["copies"] for other in same)
-        members.append((key, first["doc_id"], copies, first["size"], first["shared"]))
-        token_sets.append(np.frombuffer(first["tokens"], np.int64))
-        rare.append(token_sets[-1][: _rare_count(first["size"], first["shared"], ratio)])
-    return {
-        "group": name,
-        "load": sum(map(len, token_sets)),
-        "rare_tokens": distinct(np.concatenate(rare)),
-        "body": TokenGroup.of(np.array(members, MEMBER), token_sets).to_fields(),
-    }
-
-
-def _arrange_meetings(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of a group's ``body`` and the ``queries`` for it; null where it is its own query.
-
-    Of two groups, the smaller one queries the larger, so that fewer tokens travel.
-    """
-    cells = groups.select(F.explode("rare_tokens").alias("token"), "load", "group")
-    is_smaller = F.expr("struct(query.load, query.group) < struct(host.load, host.group)")
-    visits = (
-        cells.alias("query")
-        .join(cells.alias("host"), "token")
-        .where(is_smaller)
-        .select("query.group", "query.load", F.col("host.group").alias("host"))
-        .distinct()
-    )
-    visits = materialize(visits, "visits")
-    lane_tokens = _GROUPS_PER_LANE * similarity.group_tokens
-    lanes = visits.groupBy("host").agg(F.ceil(F.sum("load") / lane_tokens).alias("lanes"))
-    bodies = groups.select("group", "body")
-    visited = (
-        visits.join(lanes, "host")
-        .join(bodies, "group")
-        .groupBy("host", F.pmod("group", F.col("lanes")))
-        .agg(F.collect_list("body").alias("queries"))
-        .select(F.col("host").alias("group"), "queries")
-        .join(bodies, "group")
+        links.groupBy("key", "member")
+        .agg(F.sum("n").alias("n_links"))
+        .join(components(links.select("member", "hub").distinct()), "member", "left")
+        .select("key", "n_links", F.coalesce("component", "member").alias("component"))
     )
-    return visited.unionByName(bodies, allowMissingColumns=True).select("body", "queries")
-
-
-def _compare(meetings: Batches, ratio: Fraction) -> Batches:
-    found = (part for meeting in rows_of(meetings) for part in _meet(meeting, ratio))
-    for parts in batched(found, 256):
-        members, hubs, counts = map(np.concatenate, zip(*parts))
-        columns = [members["key"].tolist(), members["doc_id"], hubs, counts]
-        yield pa.record_batch(dict(zip(_LINKS.names, columns)), _LINKS).filter(counts > 0)
-
-
-def _meet(meeting: dict, ratio: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Members with the least id that each is connected to here, and its documents linked here."""
-    group = TokenGroup.from_fields(meeting["body"])
-    ids, copies = group.members["doc_id"], group.members["copies"]
-    if meeting["queries"] is None:
-        # The diagonal says whether the documents of one class link with each other.
-        links = find_links(group, group, ratio)
-        yield group.members, least_connected(links, ids, ids)[0], links @ copies - links.diagonal()
-        return
-    for queries in map(TokenGroup.from_fields, meeting["queries"]):
-        links = find_links(queries, group, ratio)
-        if links.any():
-            query_hubs, hubs = least_connected(links, queries.members["doc_id"], ids)
-            yield queries.members, query_hubs, links @ copies
-            yield group.members, hubs, queries.members["copies"] @ links

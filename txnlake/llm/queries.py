@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's component and links at a Jaccard similarity of 0.85 on four-word shingles."""
+    """Each document's component at a Jaccard similarity of 0.85 on four-word shingles."""
     return jaccard_classes(read_table(spark, sf_dir, "documents"), Similarity(4, 0.85))
 
 
@@ -60,7 +60,7 @@ WITH RECURSIVE words AS (
   UNION SELECT doc_id, other FROM reached JOIN links ON one = via
 )
 SELECT doc_id, n AS n_shingles, min(via) AS component_id,
-  (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+  doc_id IN (SELECT one FROM links) AS is_linked
 FROM sizes JOIN reached USING (doc_id) GROUP BY 1, 2
 """
 
