@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, prose, with_clashes
 from tests.rows import frame
-from txnlake.llm.bin_slack import fill_bins, fullest_combination
+from txnlake.llm.bin_slack import fill_bins, fullest_combination, plan_bins
 from txnlake.llm.packing import assemble_sequences, cut_documents, place_pieces
 from txnlake.llm.tokenizing import ID_TYPE, Encoder
 
@@ -33,6 +33,15 @@ def test_slack_is_found_where_best_fit_decreasing_needs_a_third_bin():
     assert sum(pattern.bins for pattern in fill_bins({3: 2, 2: 4}, 7)) == 2
 
 
+def test_a_plan_is_never_worse_than_the_strict_packing_and_often_better():
+    rng, saved = random.Random(0), []
+    for _ in range(5):
+        histogram = Counter(int(rng.lognormvariate(6.4, 0.9)) % 1024 + 1 for _ in range(1000))
+        strict, best = (sum(p.bins for p in way(histogram, 1024)) for way in (fill_bins, plan_bins))
+        saved.append(strict - best)
+    assert min(saved) >= 0 and sum(saved) > 0
+
+
 def test_trillions_of_pieces_take_few_patterns_and_waste_little():
     histogram = {length: 10**12 // (length + 50) for length in range(1, 1025)}
     patterns, used = list(fill_bins(histogram, 1024)), Counter()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -32,9 +33,10 @@ def test_planted_documents_go_at_their_own_stage(spark, data_dir, tmp_path, plai
 
     expected, placed = Counter(), Counter()
     for row in outputs[3]:
-        expected[row.doc_id] += len(plain_ids(row.text)) + 1
+        expected.update((row.doc_id, *token) for token in enumerate([*plain_ids(row.text), 2]))
     for row in outputs[4]:
-        placed[row.doc_id] += row.length
+        ids = np.frombuffer(row.ids, "<u2").tolist()
+        placed.update((row.doc_id, *token) for token in enumerate(ids, row.start))
     assert placed == expected and len(outputs[3]) > len(mixed)
     assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == sorted(outputs[4])
 

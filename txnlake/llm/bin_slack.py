@@ -1,14 +1,17 @@
 """Bin packing by minimum bin slack, on a histogram of lengths.
 
 See Gupta and Ho, "A new heuristic algorithm for the one-dimensional bin-packing problem" (1999).
-As in Fleszar and Hindi (2002), each bin starts with the longest piece left, which must go somewhere
-and is the hardest to place later.
+Two refinements are those of Fleszar and Hindi (2002): each bin starts with the longest piece left,
+which is the hardest to place later, and the packing is tried again with a little slack allowed.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+# The slack that the tries allow, as shares of a bin. The first try is the strict one.
+_SLACK_SHARES = (0, 1 / 1024, 1 / 512, 1 / 256, 1 / 128, 1 / 64, 1 / 32)
+
 
 class Pattern(NamedTuple):
     """``bins`` equal bins, each with so many pieces of each length, longest first."""
@@ -17,36 +20,54 @@ class Pattern(NamedTuple):
     bins: int
 
 
-def fill_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
+def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """The strict packing, unless one with some slack allowed needs fewer bins.
+
+    Filling the first bins to the last token can use up the short pieces that later bins need.
+    """
+    fewest = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = {}
+    for share in _SLACK_SHARES:
+        plan = list(fill_bins(histogram, capacity, int(share * capacity)))
+        plans.setdefault(sum(pattern.bins for pattern in plan), plan)
+        if fewest in plans:
+            break
+    return plans[min(plans)]
+
+
+def fill_bins(histogram: Mapping[int, int], capacity: int, slack: int = 0) -> Iterator[Pattern]:
     """Patterns that use up exactly the pieces of ``histogram``, which counts them by length.
 
     Taking pieces away never makes a fuller combination possible, so a combination is repeated for
     as long as its pieces last. The work therefore depends on ``capacity``, not on the counts.
     """
-    available = +Counter(dict(sorted(histogram.items())))
+    available = Counter(histogram)
     if any(not 0 < length <= capacity for length in available):
         raise ValueError(f"every length must be from 1 to {capacity}")
-    while available:
-        longest = max(available)
-        seed = Counter({longest: 1})
-        pieces = seed + fullest_combination(available - seed, capacity - longest)
-        bins = min(available[length] // count for length, count in pieces.items())
-        available -= Counter({length: count * bins for length, count in pieces.items()})
-        yield Pattern(dict(sorted(pieces.items(), reverse=True)), bins)
+    for longest in sorted(available, reverse=True):
+        while available[longest]:
+            available[longest] -= 1
+            pieces = fullest_combination(available, capacity - longest, slack)
+            available[longest] += 1
+            pieces[longest] += 1
+            bins = min(available[length] // count for length, count in pieces.items())
+            available.subtract({length: count * bins for length, count in pieces.items()})
+            yield Pattern(dict(sorted(pieces.items(), reverse=True)), bins)
 
 
-def fullest_combination(available: Mapping[int, int], room: int) -> Counter[int]:
+def fullest_combination(available: Mapping[int, int], room: int, slack: int = 0) -> Counter[int]:
     """The pieces with the largest sum within ``room``; among equals, one that spares short pieces.
 
-    Bit ``s`` of the bitset says that the lengths so far can add up to ``s``.
+    Bit ``s`` of the bitset says that the lengths so far can add up to ``s``. Shorter lengths are
+    tried only until a sum comes within ``slack`` of ``room``.
     """
     within_room = (2 << room) - 1
     reachable, history = 1, []
-    for length in sorted((length for length in available if length <= room), reverse=True):
+    for length in filter(available.get, range(room, 0, -1)):
         history.append((length, reachable))
         for _ in range(min(available[length], room // length)):
             reachable |= (reachable << length) & within_room
-        if reachable >> room:
+        if reachable.bit_length() > room - slack:
             break
 
     chosen, total = Counter(), reachable.bit_length() - 1

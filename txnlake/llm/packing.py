@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.llm.arrays import Batches, from_bytes, offsets_of, places_within
-from txnlake.llm.bin_slack import Pattern, fill_bins
+from txnlake.llm.bin_slack import Pattern, plan_bins
 from txnlake.llm.columns import boxed, text_or_empty, unboxed
 from txnlake.llm.tokenizing import ID_TYPE, Encoder
 from txnlake.operators.joins import lookup
@@ -31,16 +31,23 @@ _LANES_PER_PARTITION = 8
 
 
 def cut_documents(
-    docs: DataFrame, encoder: Encoder, capacity: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    encoder: Encoder,
+    capacity: int,
+    id_type: np.dtype = ID_TYPE,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """The pieces of each row's ids: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     Only a document of more than ``capacity`` ids is cut. Its first piece holds the remainder, so
-    the piece with its end has a full context. ``ids`` are little-endian unsigned 32-bit integers.
+    the piece with its end has a full context. ``ids`` are the bytes of numbers of ``id_type``.
     A null or empty text is its end id alone. Null and repeated ids pass through.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
+    if not np.can_cast(encoder.narrowest_type, id_type):
+        raise ValueError(f"{id_type} cannot hold every token id")
 
     def cut(batches: Batches) -> Batches:
         for batch in encoder.chunks(batches):
@@ -56,7 +63,7 @@ def cut_documents(
                     "piece": piece.astype(np.int32),
                     "start": offsets[:-1] - bounds[owner],
                     "length": lengths,
-                    "ids": from_bytes(ids, offsets * ID_TYPE.itemsize, pa.binary()),
+                    "ids": from_bytes(ids.astype(id_type), offsets * id_type.itemsize, pa.binary()),
                 }
             )
 
@@ -79,7 +86,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     checked = F.when(length.between(1, capacity), length).otherwise(0)
     histogram = dict(pieces.groupBy(checked).count().collect())
     # One row per length, with an entry for each pattern that uses it.
-    plan = frame_of(spark, _slots(fill_bins(histogram, capacity)).items(), _PLAN_SCHEMA)
+    plan = frame_of(spark, _slots(plan_bins(histogram, capacity)).items(), _PLAN_SCHEMA)
 
     ranked = _rank_within_length(boxed(pieces, length=length), histogram)
     reached = F.filter("slots", lambda slots: slots["first_rank"] <= F.col("rank"))

@@ -67,13 +67,8 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY 1, 2
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with its checksum."""
-    return packing_plan(read_table(spark, sf_dir, "documents"))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` with their places, and the CRC-32 of their ids instead of the ids."""
-    encoder = Encoder(docs.sparkSession, vocabulary_path(VOCABULARY), SEQUENCE_END_ID)
-    pieces = cut_documents(docs, encoder, SEQUENCE_TOKENS)
+    encoder = Encoder(spark, vocabulary_path(VOCABULARY), SEQUENCE_END_ID)
+    pieces = cut_documents(read_table(spark, sf_dir, "documents"), encoder, SEQUENCE_TOKENS)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

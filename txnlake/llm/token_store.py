@@ -43,7 +43,7 @@ def write_token_store(
     """
     spark = docs.sparkSession
     folder = OwnFolder(spark, path)
-    files = TokenFiles(folder.uri, "<u2" if encoder.largest_id < 1 << 16 else "<u4")
+    files = TokenFiles(folder.uri, encoder.narrowest_type.str)
     ordered = (
         docs.select(
             F.col(id_col).cast("bigint").alias("doc_id"), text_or_empty(text_col).alias("text")

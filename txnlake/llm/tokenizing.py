@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from txnlake.llm.arrays import Batches, bytes_and_offsets, chunks, from_bytes
 
-# How token ids are laid out in a binary column.
+# How token ids are laid out in a binary column, unless a narrower type is asked for.
 ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 2 << 20
@@ -40,7 +40,8 @@ class Encoder:
     def __init__(self, spark: SparkSession, vocabulary: str, end_id: int) -> None:
         definition = Path(vocabulary).read_text(encoding="utf-8")
         self.end_id = end_id
-        self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        self.narrowest_type = np.dtype("<u2") if largest_id < 1 << 16 else ID_TYPE
         self._by_word = _splits_at_words(json.loads(definition))
         self._worker = spark.sparkContext.broadcast({"definition": definition})
 
