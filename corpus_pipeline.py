@@ -12,7 +12,16 @@ from txnlake.llm.jaccard_join import Similarity, drop_near_duplicates
 from txnlake.llm.language_id import UNDETERMINED, identify_language, learn_profiles
 from txnlake.llm.line_dedup import remove_repeated_lines
 from txnlake.llm.mixing import cyclic_weights, mix_documents
-from txnlake.llm.queries import SOURCE_MIX, SOURCE_WEIGHTS, packing_plan, read_table
+from txnlake.llm.packing import cut_documents, place_pieces
+from txnlake.llm.queries import (
+    SEQUENCE_END_ID,
+    SEQUENCE_TOKENS,
+    SOURCE_MIX,
+    SOURCE_WEIGHTS,
+    VOCABULARY,
+    read_table,
+)
+from txnlake.llm.tokenizing import Encoder, vocabulary_path
 from txnlake.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -45,8 +54,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 1024 tokens."""
-    return packing_plan(docs)
+    """The 16-bit token ids of each piece of each document, with its place in a sequence."""
+    encoder = Encoder(spark, vocabulary_path(VOCABULARY), SEQUENCE_END_ID)
+    pieces = cut_documents(docs, encoder, SEQUENCE_TOKENS, encoder.narrowest_type)
+    return place_pieces(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [
