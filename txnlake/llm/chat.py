@@ -67,8 +67,7 @@ def format_conversations(
 
     def formatted(parts: DataFrame, is_whole: bool) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy(*order))
-        marked = parts.withColumn("opens", place == 1)
-        ordered = marked.sortWithinPartitions("conv_id", "part", *order)
+        ordered = parts.withColumn("place", place).sortWithinPartitions("conv_id", "part", "place")
         return ordered.mapInArrow(assemble, _FORMATTED).withColumn("is_whole", F.lit(is_whole))
 
     first_part = F.lit(0).cast("bigint")
@@ -105,10 +104,10 @@ def digest_conversations(
 
 
 def _whole_parts(batches: Batches) -> Batches:
-    """Cut the batches anew, so that each starts at a row that ``opens`` a part."""
+    """Cut the batches anew, so that each starts at the first ``place`` of a part."""
     unfinished = []
     for batch in batches:
-        openings = np.flatnonzero(batch["opens"].to_numpy(zero_copy_only=False))
+        openings = np.flatnonzero(batch["place"].to_numpy() == 1)
         if len(openings):
             if len(finished := pa.concat_batches([*unfinished, batch.slice(0, openings[-1])])):
                 yield finished
@@ -119,7 +118,7 @@ def _whole_parts(batches: Batches) -> Batches:
 
 
 def _render(batch: pa.RecordBatch, template: ChatTemplate, trained: list[str]) -> pa.RecordBatch:
-    openings = np.flatnonzero(batch["opens"].to_numpy(zero_copy_only=False))
+    openings = np.flatnonzero(batch["place"].to_numpy() == 1)
     bounds = np.append(openings, batch.num_rows)
     texts, starts, ends = template.render(batch["role"], batch["text"], np.diff(bounds))
     is_trained = pc.is_in(batch["role"], pa.array(trained, pa.string()))
