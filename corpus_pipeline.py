@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 the last return the columns of the documents table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from txnlake.llm.jaccard_join import Similarity, drop_near_duplicates
 from txnlake.llm.language_id import UNDETERMINED, identify_language, learn_profiles
 from txnlake.llm.line_dedup import remove_repeated_lines
 from txnlake.llm.mixing import cyclic_weights, mix_documents
-from txnlake.llm.packing import cut_documents, place_pieces
+from txnlake.llm.packing import assemble_sequences, cut_documents, place_pieces
 from txnlake.llm.queries import (
     SEQUENCE_END_ID,
     SEQUENCE_TOKENS,
@@ -22,6 +24,7 @@ from txnlake.llm.queries import (
     read_table,
 )
 from txnlake.llm.tokenizing import Encoder, vocabulary_path
+from txnlake.session import build_session
 from txnlake.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -75,3 +78,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed sequences")
+    arguments = parser.parse_args()
+    placed = run(build_session("corpus-pipeline"), arguments.folder)
+    assemble_sequences(placed).write.parquet(arguments.output)
