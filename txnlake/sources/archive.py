@@ -4,15 +4,13 @@ An archive is two tables: ``files`` (file_name, arrived_at, header_line) and the
 each header (line_id, file_name, raw_line). A null header stands for a file of zero bytes.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from txnlake.session import frame_of, run_together
+from txnlake.session import frame_of
 from txnlake.sources.csv_feed import hour_named
 from txnlake.sources.drop_folder import DropFolder
-from txnlake.sources.filesystem import OwnFolder
+from txnlake.sources.filesystem import OwnFolder, for_each
 from txnlake.sources.scratch import scratch_folder
 
 # monotonically_increasing_id counts the rows of a task in its lower 33 bits.
@@ -53,7 +51,7 @@ def restore_archive(files: DataFrame, lines: DataFrame, target: str | None = Non
             folder.set_modified(part, file.arrived_at)
         folder.rename(written, file.file_name)
 
-    run_together(spark, [partial(put_in_place, file) for file in hourly])
+    for_each(hourly, put_in_place)
     staging.remove()
     return DropFolder(spark, folder.path)
 

@@ -16,7 +16,7 @@ from txnlake.sources.csv_feed import (
     origin_columns,
     read_csv,
 )
-from txnlake.sources.filesystem import Folder
+from txnlake.sources.filesystem import Folder, for_each
 from txnlake.sources.table import file_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -53,7 +53,7 @@ class DropFolder:
     def read(self, hours: Iterable[datetime] | None = None) -> DataFrame:
         """The typed rows of some hours' files; by default, of all that have arrived."""
         hours = set(self.hours() if hours is None else hours)
-        blank = set(filter(self.has_blank_header, hours))
+        blank = {hour for hour, is_so in for_each(hours, self.has_blank_header).items() if is_so}
         rows = read_csv(self.spark, self.paths(sorted(hours - blank)))
         if blank:
             rows = rows.unionByName(read_csv(self.spark, self.paths(sorted(blank)), header=False))
@@ -71,4 +71,5 @@ class DropFolder:
     def _sizes(self, hours: Iterable[datetime] | None) -> dict[str, int]:
         """Asking for single hours spares a run the listing of all the files of earlier years."""
         patterns = [FILE_NAME_GLOB] if hours is None else map(file_name_at, hours)
-        return {name: size for each in patterns for name, size in self.root.sizes(each).items()}
+        listings = for_each(patterns, self.root.sizes).values()
+        return {name: size for sizes in listings for name, size in sizes.items()}

@@ -1,11 +1,28 @@
 """Folder listings and marker files on whatever storage the session can reach."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from datetime import UTC, datetime
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
+_REQUESTS_PER_THREAD = 16
+_MOST_THREADS = 32
+
+
+def for_each[Entry, Answer](
+    entries: Iterable[Entry], request: Callable[[Entry], Answer]
+) -> dict[Entry, Answer]:
+    """Make a small request per file or folder. Many overlap, as object stores answer slowly."""
+    entries = list(entries)
+    threads = min(len(entries) // _REQUESTS_PER_THREAD, _MOST_THREADS)
+    if threads < 2:
+        return {entry: request(entry) for entry in entries}
+    with ThreadPoolExecutor(threads) as pool:
+        return dict(zip(entries, pool.map(request, entries)))
+
 
 @lru_cache(maxsize=8)
 def _path_class(spark: SparkSession):

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from txnlake.functions.times import MICROSECOND, is_between
 from txnlake.session import default_setting, estimated_bytes, run_together
-from txnlake.sources.filesystem import Folder
+from txnlake.sources.filesystem import Folder, for_each
 from txnlake.sources.layouts import Layout
 
 # Opening a file costs the same however little goes into it, so a small write to many folders
@@ -71,7 +71,8 @@ class Table:
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows of some folders, without listing the rest. Absent folders give no rows."""
-        return self._scan([self.root.path_of(name) for name in folders if self.root.exists(name)])
+        found = for_each(folders, self.root.exists)
+        return self._scan([self.root.path_of(name) for name, exists in found.items() if exists])
 
     def read_between(self, start: datetime, end: datetime = datetime.max) -> DataFrame:
         """The rows from ``start`` up to ``end``. Only folders in that range are listed or read."""
@@ -149,10 +150,11 @@ class Table:
         with an empty file afterwards. None stands for no rows at all.
         """
         folders = folders if self.root.exists() else ()
-        old_files = {name: self.root.any_entry(name) for name in folders}
+        old_files = for_each(folders, self.root.any_entry)
         if rows is not None:
             self._write(rows, "overwrite", "dynamic", clustered)
-        passed_over = [name for name, file in old_files.items() if file and self.root.exists(file)]
+        remains = for_each(filter(None, old_files.values()), self.root.exists)
+        passed_over = [name for name, file in old_files.items() if remains.get(file)]
         run_together(self.spark, [partial(self._empty, name) for name in passed_over])
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:

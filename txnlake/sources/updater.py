@@ -9,14 +9,12 @@ write.
 """
 
 from collections.abc import Sequence
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from txnlake.operators.joins import without_keys
-from txnlake.session import run_together
-from txnlake.sources.filesystem import Folder, OwnFolder
+from txnlake.sources.filesystem import Folder, OwnFolder, for_each
 from txnlake.sources.table import Table
 
 # The marker files of a stage: its step and folders, how far it got, and that nothing is left to do.
@@ -94,8 +92,7 @@ class Updater:
         if not stage.exists(_EMPTIED):
             table.replace_folders(None, folders)
             stage.mark(_EMPTIED)
-        moves = [partial(staged.root.move_files, name, table.root) for name in staged.folders()]
-        run_together(table.spark, moves)
+        for_each(staged.folders(), lambda name: staged.root.move_files(name, table.root))
         self._complete(stage, step)
 
     def _take_back(self, stage: Folder) -> None:
