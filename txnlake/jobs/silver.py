@@ -15,7 +15,7 @@ from txnlake.jobs.retries import with_retries
 from txnlake.plans import silver
 from txnlake.plans.gates import schedule_of
 from txnlake.schema import BRONZE_SCHEMA
-from txnlake.session import cached, run_together, shuffle_partitions
+from txnlake.session import cached, estimated_bytes, run_together, shuffle_partitions
 from txnlake.settings import RetryPolicy, SilverRules
 from txnlake.sources.csv_feed import has_blank_header, hour_named, read_csv
 from txnlake.sources.lake import Lake
@@ -30,6 +30,7 @@ _METRICS_MESSAGE = (
 )
 # An hour of up to this many rows is never split, however large its share of a load.
 _ROWS_PER_FILE = 100_000
+_BYTES_PER_ROW = 200
 # The ids of an hour are counted in this many buckets, to find those that come very often.
 _ID_BUCKETS = 256
 
@@ -78,7 +79,8 @@ def resolve_for_writing(bronze: DataFrame) -> DataFrame:
 
     The only shuffle of all rows is by run hour, with crowded hours cut into pieces by id. Counting
     the ids in buckets first shows which hours are crowded. It also shows the buckets of ids that
-    come very often, and those few are reduced beforehand, on the map side.
+    come very often, and those few are reduced beforehand, on the map side. An input that one task
+    could take whole is not counted.
     """
     copies = silver.single_copies(bronze)
     id_hash = F.xxhash64("transaction_id")
@@ -88,7 +90,7 @@ def resolve_for_writing(bronze: DataFrame) -> DataFrame:
         F.sum("count").alias("rows"),
         F.collect_list(F.when(F.col("count") > _ROWS_PER_FILE, F.struct("bucket", "count"))),
     )
-    sizes = hours.collect()
+    sizes = hours.collect() if estimated_bytes(bronze) > _ROWS_PER_FILE * _BYTES_PER_ROW else []
 
     total = sum(hour.rows for hour in sizes)
     share = max(total / shuffle_partitions(bronze.sparkSession), _ROWS_PER_FILE)
@@ -115,8 +117,10 @@ def prepare_load(
     bronze: DataFrame, rules: SilverRules = SilverRules(), hours: Iterable[datetime] = ()
 ) -> Iterator[SilverLoad]:
     """Deduplicate ``bronze`` once, for a load of its run hours and of ``hours``."""
-    bronze = bronze.select(BRONZE_SCHEMA.names)
-    with cached(resolve_for_writing(bronze)) as resolved:
+    bronze, hours = bronze.select(BRONZE_SCHEMA.names), list(hours)
+    # The rows of a single hour all go to one folder, however they are dealt.
+    resolve = silver.resolve_copies if len(hours) == 1 else resolve_for_writing
+    with cached(resolve(bronze)) as resolved:
         yield SilverLoad(bronze, resolved, rules, hours)
 
 

@@ -80,15 +80,15 @@ def nearest_sources(links: DataFrame, sources: DataFrame, block_links: int = 200
     own_label = F.struct(F.lit(0).alias("steps"), F.col("member").alias("source"))
     starts = blocks.select("block", "member").distinct().join(sources, "member", "left_semi")
     news = starts.select("block", member.alias("node"), own_label.alias("label"))
-    folder, rounds = scratch_folder(spark, "labels"), 0
+    folder, passes = scratch_folder(spark, "labels"), 0
     while True:
-        news = store_in(folder, f"round={rounds}", news)
-        known = spark.read.schema(news.schema).parquet(folder.path).drop("round")
-        if (news if rounds else borders).isEmpty():
+        news = store_in(folder, f"pass={passes}", news)
+        known = spark.read.schema(news.schema).parquet(folder.path).drop("pass")
+        if (news if passes else borders).isEmpty():
             break
         active = news.select("block").distinct()
         found = _search(blocks.join(active, "block", "left_semi"), known)
-        news, rounds = _hand_on(found, borders, known), rounds + 1
+        news, passes = _hand_on(found, borders, known), passes + 1
 
     reached = _search(blocks, known).select("node.member", "label").where("member IS NOT NULL")
     labels = reached.unionByName(sources.select("member", own_label.alias("label")))

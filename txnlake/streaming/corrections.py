@@ -16,6 +16,7 @@ from txnlake.operators.joins import union_all, with_values
 from txnlake.plans.facts import EXECUTIVE_KPIS
 from txnlake.plans.silver import classify, drop_incomplete, fill_unknown, keep_latest
 from txnlake.schema import BRONZE_SCHEMA
+from txnlake.session import cached
 from txnlake.settings import Lateness
 from txnlake.sources.lake import Lake
 from txnlake.sources.layouts import IdBlockLayout
@@ -38,8 +39,8 @@ def _changes(batch: DataFrame, copies: Table) -> Iterator[tuple[DataFrame, DataF
 
     They are stored for the block, since they could not be computed again once ``copies`` changes.
     """
-    with working_tables(copies.spark, "batch") as store:
-        winners = store(keep_latest(drop_incomplete(batch), _ID))
+    arrived = keep_latest(drop_incomplete(batch.select(BRONZE_SCHEMA.names)), _ID)
+    with cached(arrived) as winners, working_tables(copies.spark, "batch") as store:
         before = store(with_values(copies.read_folders(copies.folders_of(winners)), winners, *_ID))
         if not before.isEmpty():
             # As the last column, this lets a stored copy win against an equal one.
