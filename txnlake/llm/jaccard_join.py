@@ -39,7 +39,7 @@ class Similarity:
 
     width: int = 5
     threshold: float = 0.8
-    group_members: int = 512
+    group_members: int = 128
     group_tokens: int = 1 << 18
 
     def __post_init__(self) -> None:
