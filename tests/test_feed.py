@@ -115,6 +115,7 @@ def test_large_archived_files_are_restored_in_parts_and_land_as_one(
     few, many = (len(list(root.glob("*.csv/part-*"))) for root in roots)
     assert few == len(whole.hours()) and many >= 8
     assert_same_rows(in_parts.read(), whole.read())
+    assert_same_rows(in_parts.listing(), whole.listing())
 
     land_files(lake, in_parts)
     folder = lake.bronze.layout.folder_name().alias("folder")

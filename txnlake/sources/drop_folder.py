@@ -33,9 +33,11 @@ class DropFolder:
         """The ``file_name`` and ``size_bytes`` of each hourly file, or of those of some hours.
 
         Spark's scans skip files of zero bytes, which the arrival check must tell from missing ones.
+        A header counts once, so a file has the same size in however many parts it comes.
         """
         sizes = self._sizes(among)
-        return frame_of(self.spark, sizes.items(), "file_name string, size_bytes bigint")
+        whole = for_each(sizes, lambda name: sizes[name] - self._repeated_header_bytes(name))
+        return frame_of(self.spark, whole.items(), "file_name string, size_bytes bigint")
 
     def hours(self, among: Iterable[datetime] | None = None) -> list[datetime]:
         """The hours, of all or of some, whose file has arrived and is not empty, in order."""
@@ -68,6 +70,12 @@ class DropFolder:
         # The pattern also fits impossible hours, such as 25 or one in the year 0.
         return files.select("run_hour").where(F.col("run_hour") >= timestamp(datetime.min))
 
+    def _repeated_header_bytes(self, name: str) -> int:
+        parts = [part for part, size in self.root.sizes(f"{name}/part-*").items() if size]
+        if len(parts) < 2:
+            return 0
+        return (len(parts) - 1) * self.root.first_line_bytes(f"{name}/{parts[0]}")
+
     def _sizes(self, hours: Iterable[datetime] | None) -> dict[str, int]:
         """Asking for single hours spares a run the listing of all the files of earlier years."""
         patterns = [FILE_NAME_GLOB] if hours is None else map(file_name_at, hours)

@@ -98,6 +98,17 @@ class Folder:
         with closing(self._fs.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def first_line_bytes(self, name: str) -> int:
+        """The length of a file's first line, with its line feed."""
+        length = 0
+        with closing(self._fs.open(self._locate(name))) as stream:
+            while block := bytes(stream.readNBytes(4096)):
+                line, end, _ = block.partition(b"\n")
+                length += len(line + end)
+                if end:
+                    break
+        return length
+
     def starts_with_blank_line(self, name: str) -> bool:
         """Whether a file's first line is only white space. Reading stops at any other byte."""
         if not self._fs.isFile(self._locate(name)):
