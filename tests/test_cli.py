@@ -176,13 +176,15 @@ def test_a_query_takes_its_parameters_and_refuses_others(spark, lake, tmp_path):
 
 
 def test_a_lake_is_repaired_from_bronze_and_published_whole(spark, run, lake, tmp_path):
-    assert run("land", drop_file(tmp_path / "drop", T0, raw(1)).parent) == 0
+    drop = drop_file(tmp_path / "drop", T0, raw(1)).parent
+    assert run("land", drop) == 0
     assert run("repair", "2024-03-10T02") == run("reconcile", "2024-03-10T02") == 0
     _save_master(lake, "bank_customers", (1, "Ada Example", "NORTH", "HIGH"))
     _save_master(lake, "bank_branches")
     assert run("publish", "star_schema") == 0
     lake.silver.append(silver_of(spark, record(1, at(hours=1))))
     assert run("publish", "star_schema") == 1
+    assert run("run", drop, "2024-03-10T02", "--publish", lake.root, "--retries", 0) == 0
 
     risks = "SELECT * FROM fct_transactions_daily JOIN dim_customers USING (customer_id)"
     assert run("sql", "--live", risks, "--output", tmp_path / "out") == 0

@@ -67,6 +67,9 @@ def _add_loading_commands(command: _AddCommand) -> None:
     mode = run.add_mutually_exclusive_group()
     mode.add_argument("--lookback", type=hours, metavar="HOURS", help="refresh recent gold only")
     mode.add_argument("--append", action="store_true", help="only add new periods to the facts")
+    mode.add_argument(
+        "--publish", metavar="MASTERS", help="build a release, with the master files in this folder"
+    )
 
     command("arrivals", commands.check_arrivals, *files)
     command("land", commands.land, _lake_option, _drop_folder_argument)

@@ -14,7 +14,7 @@ from txnlake.functions.times import HOUR, hours_through
 from txnlake.jobs import gates, gold, incremental, maintenance
 from txnlake.jobs.bronze import land_files, quarantine_hours
 from txnlake.jobs.hourly_run import run_hours
-from txnlake.jobs.release import Release, live_tables, register_live_views
+from txnlake.jobs.release import live_tables, publish_silver, register_live_views
 from txnlake.jobs.repair import repair_lake
 from txnlake.jobs.run_log import run_log
 from txnlake.jobs.silver import load_file, load_hours, load_unfinished
@@ -29,7 +29,6 @@ from txnlake.sources.drop_folder import DropFolder
 from txnlake.sources.extract import Extract
 from txnlake.sources.lake import Lake, both_layers
 from txnlake.sources.landed import parse_landed
-from txnlake.sources.scratch import materialize
 from txnlake.streaming.ingest import ingest_files
 from txnlake.streaming.jobs import STREAM_JOBS
 from txnlake.streaming.runner import drain, keep_running
@@ -92,7 +91,8 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Take an hour, or a range of hours, from the drop folder to tested gold."""
     lake, drop = Lake(spark, args.lake), DropFolder(spark, args.drop_folder)
-    gold_mode = {"lookback": args.lookback, "append": args.append}
+    masters = Extract(spark, args.publish) if args.publish else None
+    gold_mode = {"lookback": args.lookback, "append": args.append, "publish_with": masters}
     run_hours(lake, drop, _schedule(args), _rules(args), _retry(args), **gold_mode).enforce()
 
 
@@ -196,14 +196,12 @@ def update_fact(spark: SparkSession, args: Namespace) -> None:
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Make a new build of the whole star schema, or of one fact, live if it passes its tests."""
     lake = Lake(spark, args.lake)
-    silver = lake.silver.read()
-    if args.latest_copies:
-        silver = materialize(current_copies(silver), "latest")
     if args.name == WHOLE_SCHEMA:
         masters = Extract(spark, args.masters or args.lake)
-        Release(lake, silver, masters.customers, masters.branches).publish().enforce()
+        publish_silver(lake, masters, latest=args.latest_copies).enforce()
         return
     fact = FACTS[args.name]
+    silver = current_copies(lake.silver.read()) if args.latest_copies else lake.silver.read()
     if not gold.publish_fact(gold.live_table(lake, fact), fact, silver).published:
         raise gates.GateFailure([f"{fact.name} was not published"])
 

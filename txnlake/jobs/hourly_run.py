@@ -8,12 +8,14 @@ from txnlake.functions.times import HOUR
 from txnlake.jobs.bronze import land_files
 from txnlake.jobs.gates import check_arrivals, check_freshness, check_silver_rows
 from txnlake.jobs.gold import StarSchema
+from txnlake.jobs.release import publish_silver
 from txnlake.jobs.retries import Result, with_retries
 from txnlake.jobs.run_log import RunReport, record_run
 from txnlake.jobs.silver import load_landed
 from txnlake.plans.gates import schedule_of
 from txnlake.settings import RetryPolicy, SilverRules
 from txnlake.sources.drop_folder import DropFolder
+from txnlake.sources.extract import Extract
 from txnlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -28,6 +30,7 @@ def run_hours(
     *,
     lookback: timedelta | None = None,
     append: bool = False,
+    publish_with: Extract | None = None,
 ) -> RunReport:
     """Run one or more hours together. An hour that fails a gate does not hold up the others.
 
@@ -36,11 +39,14 @@ def run_hours(
     older silver is not read at all. Dimensions are stamped with the end of the last hour, and a
     rerun therefore changes nothing. What became of each hour is kept in the lake's run log, also
     when a step raises an error.
+
+    Given the master files in ``publish_with``, gold is not changed in place. It is built as a
+    release of each transaction's latest copy, which goes live only if it passes its tests.
     """
     if not hours:
         raise ValueError("a run needs at least one hour")
-    if append and lookback is not None:
-        raise ValueError("choose either append or a lookback")
+    if append + (lookback is not None) + (publish_with is not None) > 1:
+        raise ValueError("choose at most one of append, a lookback and publishing")
     spark, report, end = lake.spark, RunReport(hours), max(hours) + HOUR
 
     def step(name: str, work: Callable[[], Result]) -> Result:
@@ -64,6 +70,9 @@ def run_hours(
 
     def update_gold() -> None:
         report.freshness = step("freshness", lambda: check_freshness(lake.silver, end))
+        if publish_with:
+            report.tests = step("publish", lambda: publish_silver(lake, publish_with, latest=True))
+            return
         gold, since = StarSchema(lake, lake.silver, built_at=end), datetime.min
         if lookback is None:
             step("gold", gold.append if append else gold.rebuild)

@@ -12,10 +12,13 @@ from txnlake.jobs.gates import GateResult, check_columns
 from txnlake.jobs.gold import gold_tables
 from txnlake.plans import dimensions
 from txnlake.plans.facts import FACTS
+from txnlake.plans.staging import current_copies
 from txnlake.session import run_together
+from txnlake.sources.extract import Extract
 from txnlake.sources.filesystem import Folder
 from txnlake.sources.lake import Lake
 from txnlake.sources.published import Builds
+from txnlake.sources.scratch import working_tables
 from txnlake.sources.table import Table
 
 
@@ -75,3 +78,10 @@ class Release:
         tables = {name: table for name, table in self._tables.items() if not table.is_built()}
         writes = [partial(tables[n].overwrite, rows) for n, rows in models.items() if n in tables]
         run_together(self._spark, writes)
+
+
+def publish_silver(lake: Lake, masters: Extract, *, latest: bool) -> GateResult:
+    """Offer a release of the lake's own silver; with ``latest``, of each id's latest copy only."""
+    with working_tables(lake.spark, "latest") as store:
+        silver = store(current_copies(lake.silver.read())) if latest else lake.silver.read()
+        return Release(lake, silver, masters.customers, masters.branches).publish()
