@@ -6,8 +6,9 @@ from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnlake.functions.times import is_among, timestamp
@@ -30,6 +31,7 @@ _METRICS_MESSAGE = (
 )
 # An hour of up to this many rows is never split, however large its share of a load.
 _ROWS_PER_FILE = 100_000
+# An input with no more bytes than one such file is not searched for crowded hours.
 _BYTES_PER_ROW = 200
 # The ids of an hour are counted in this many buckets, to find those that come very often.
 _ID_BUCKETS = 256
@@ -77,41 +79,54 @@ class SilverLoad:
 def resolve_for_writing(bronze: DataFrame) -> DataFrame:
     """``resolve_copies``, with the rows dealt to tasks so that they need no shuffle by folder.
 
-    The only shuffle of all rows is by run hour, with crowded hours cut into pieces by id. Counting
-    the ids in buckets first shows which hours are crowded. It also shows the buckets of ids that
-    come very often, and those few are reduced beforehand, on the map side. An input that one task
-    could take whole is not counted.
+    The only shuffle of all rows is by run hour, with crowded hours cut into pieces by id. The few
+    buckets that hold an id which comes very often are reduced beforehand, on the map side.
     """
-    copies = silver.single_copies(bronze)
-    id_hash = F.xxhash64("transaction_id")
+    copies, id_hash = silver.single_copies(bronze), F.xxhash64("transaction_id")
     bucket = F.pmod(id_hash, _ID_BUCKETS)
-    counts = copies.groupBy("run_hour", bucket.alias("bucket")).count()
-    hours = counts.groupBy("run_hour").agg(
-        F.sum("count").alias("rows"),
-        F.collect_list(F.when(F.col("count") > _ROWS_PER_FILE, F.struct("bucket", "count"))),
-    )
-    sizes = hours.collect() if estimated_bytes(bronze) > _ROWS_PER_FILE * _BYTES_PER_ROW else []
-
-    total = sum(hour.rows for hour in sizes)
-    share = max(total / shuffle_partitions(bronze.sparkSession), _ROWS_PER_FILE)
-    crowded = {hour.run_hour: hour.rows for hour in sizes if hour.rows > share}
-    if not crowded:
+    is_small = estimated_bytes(bronze) <= _ROWS_PER_FILE * _BYTES_PER_ROW
+    if is_small or not (crowding := _find_crowding(copies, bucket)):
         return silver.merge_copies(copies.repartition("run_hour"))
-    pieces = math.ceil(2 * max(crowded.values()) / share)
-    piece = F.when(is_among("run_hour", crowded), F.pmod(id_hash, pieces)).otherwise(0)
-    hot = {
-        number
-        for _, rows, large in sizes
-        for number, count in large
-        if count > max(share, 2 * rows / _ID_BUCKETS)
-    }
-    if hot:
-        is_hot = is_among("run_hour", crowded) & bucket.isin(hot)
+
+    is_crowded = is_among("run_hour", crowding.hours)
+    if crowding.hot_buckets:
+        is_hot = is_crowded & bucket.isin(crowding.hot_buckets)
         copies = copies.where(~is_hot).unionByName(silver.merge_copies(copies.where(is_hot)))
+    piece = F.when(is_crowded, F.pmod(id_hash, crowding.pieces)).otherwise(0)
     dealt = copies.withColumn("piece", piece).repartition("run_hour", "piece")
     return silver.merge_copies(dealt, "piece").drop("piece")
 
 
+class _Crowding(NamedTuple):
+    hours: list[datetime]
+    pieces: int
+    hot_buckets: set[int]
+
+
+def _find_crowding(copies: DataFrame, bucket: Column) -> _Crowding | None:
+    """The hours, and the buckets of ids within them, that hold more than one task's share."""
+    large = F.when(F.col("count") > _ROWS_PER_FILE, F.struct("bucket", "count"))
+    hours = (
+        copies.groupBy("run_hour", bucket.alias("bucket"))
+        .count()
+        .groupBy("run_hour")
+        .agg(F.sum("count").alias("rows"), F.collect_list(large).alias("large"))
+        .collect()
+    )
+    total = sum(hour.rows for hour in hours)
+    share = max(total / shuffle_partitions(copies.sparkSession), _ROWS_PER_FILE)
+    if not (crowded := [hour for hour in hours if hour.rows > share]):
+        return None
+    hot = {
+        number
+        for hour in crowded
+        for number, count in hour.large
+        if count > max(share, 2 * hour.rows / _ID_BUCKETS)
+    }
+    pieces = math.ceil(2 * max(hour.rows for hour in crowded) / share)
+    return _Crowding([hour.run_hour for hour in crowded], pieces, hot)
+
+
 @contextmanager
 def prepare_load(
     bronze: DataFrame, rules: SilverRules = SilverRules(), hours: Iterable[datetime] = ()
