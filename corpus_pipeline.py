@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
-the last return the columns of the documents table.
+the last return the columns of the documents table; further columns are dropped, whatever their
+names. Texts are taken whole, and an empty table stays empty.
 """
 
 from argparse import ArgumentParser
@@ -32,7 +33,10 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the labelled languages, and label the unlabelled."""
+    """Drop the documents that resemble none of the labelled languages, and label the unlabelled.
+
+    Null texts and those without letters go. Each row is judged by its text alone.
+    """
     judged = identify_language(docs, learn_profiles(docs))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     labelled = judged.where(is_known).withColumn("lang", F.coalesce("lang", "lang_pred"))
@@ -40,24 +44,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove three-line windows that came before, and the documents left without a word."""
+    """Remove three-line windows that came before, and the documents left without a word.
+
+    A null id comes before all others. Rows equal in id and text count as one document.
+    """
     cleaned = remove_repeated_lines(docs).where(F.col("text").rlike(WORD))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group linked by a similarity of 0.8 on five-word shingles."""
+    """Keep the first of each group linked by a similarity of 0.8 on five-word shingles.
+
+    Rows without an id or without words stay. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), Similarity(5, 0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat whole documents until the sources have their weights. Copies keep the id."""
+    """Drop and repeat whole documents until the sources have their weights. Copies keep the id.
+
+    Null is a source like any other, and a null text has no words. Repeated rows are drawn together.
+    """
     weights = cyclic_weights(docs, SOURCE_WEIGHTS)
     return mix_documents(docs.select(*DOCUMENT_COLUMNS), weights, SOURCE_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The 16-bit token ids of each piece of each document, with its place in a sequence."""
+    """The 16-bit token ids of each piece of each document, with its place in a sequence.
+
+    A null text is its end id alone. Every row is packed, also one with a null or repeated id.
+    """
     encoder = Encoder(spark, vocabulary_path(VOCABULARY), SEQUENCE_END_ID)
     pieces = cut_documents(docs, encoder, SEQUENCE_TOKENS, encoder.narrowest_type)
     return place_pieces(pieces, SEQUENCE_TOKENS)
