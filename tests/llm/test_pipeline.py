@@ -5,8 +5,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.llm.corpus import with_clashes
+from tests.rows import frame
 from txnlake.sources.scratch import materialize
 
 
@@ -45,3 +48,20 @@ def test_an_empty_corpus_passes_all_stages(spark, data_dir, tmp_path):
     nothing = pq.read_table(data_dir / "sf0.001/documents.parquet").slice(0, 0)
     pq.write_table(nothing, tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_each_stage_takes_nulls_repeated_rows_and_clashing_columns(spark):
+    # Made up for the test.
+    text = "one line\nthe other line\nthe last line"
+    rows = [(1, text, "en", "a", 0)] * 2 + [(None, text, None, None, None), (2, None, "en", "a", 0)]
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    docs = with_clashes(frame(spark, rows, schema)).withColumn("score", F.lit("high"))
+    kept = [stage(spark, docs, "") for _, stage in corpus_pipeline.STAGES]
+    assert {tuple(result.columns) for result in kept[:-1]} == {corpus_pipeline.DOCUMENT_COLUMNS}
+    assert [Counter(row.doc_id for row in result.collect()) for result in kept] == [
+        {1: 2, None: 1},
+        {None: 1},
+        {1: 1, None: 1, 2: 1},
+        {1: 2, None: 1, 2: 1},
+        {1: 2, None: 1, 2: 1},
+    ]

@@ -4,6 +4,8 @@ They share these conventions:
 
 * An operator reads only the columns that its parameters name. Other columns may have any name;
   where the input rows are returned, they pass through unchanged.
+* An empty table gives an empty result. Texts of any length are taken whole, so the memory of a task
+  grows with its longest text, but not with the number of its rows.
 * A word is a run of characters other than space and U+0009 to U+000D.
 * Working tables go to the shared folder of ``spark.checkpoint.dir``, and no task depends on the
   order in which its rows arrive, so a lost executor costs time but changes no result.
