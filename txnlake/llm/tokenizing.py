@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,9 @@ _CHUNK_ROWS = 1 << 16
 # A worker remembers the ids of this many words, of up to this many characters.
 _KNOWN_WORDS = 400_000
 _KNOWN_LENGTH = 32
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+# How a byte-level vocabulary spells the space.
+_SPACE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -56,38 +59,58 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(data, cuts, pa.string()).dictionary_encode()
-        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded = self._load().ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         id_bytes, word_offsets = bytes_and_offsets(encoded.take(words.indices))
         bounds = word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
         ids = np.insert(id_bytes.view(ID_TYPE), bounds[1:], self.end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        tokenizer, known = self._load()
-        encoded = list(map(known.get, words))
+    def _load(self) -> "_WordEncoder":
+        """A worker keeps its copy of a broadcast value between tasks, and with it this state."""
+        state = self._worker.value
+        if "encoder" not in state:
+            state["encoder"] = _WordEncoder(state["definition"], self._by_word)
+        return state["encoder"]
+
+
+class _WordEncoder:
+    """A worker's tokenizer, with the ids of the first words that it met, mostly frequent ones."""
+
+    def __init__(self, definition: str, splits_at_words: bool) -> None:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._splits_at_words, self._known = splits_at_words, {}
+        vocabulary = tokenizer.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens_word[[n for token, n in vocabulary.items() if token.startswith(_SPACE)]] = True
+
+    def ids_of(self, words: list[str]) -> pa.Array:
+        encoded = list(map(self._known.get, words))
         unknown = [at for at, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            new = [words[at] for at in places]
-            encodings = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for at, word, encoding in zip(places, new, encodings):
-                encoded[at] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(known) < _KNOWN_WORDS and len(word) <= _KNOWN_LENGTH:
-                    known[word] = encoded[at]
+        for places in batched(unknown, _WORDS_PER_CALL):
+            learned = self._encode({words[at] for at in places})
+            for at in places:
+                encoded[at] = learned[words[at]]
+            if len(self._known) < _KNOWN_WORDS:
+                self._known |= {w: ids for w, ids in learned.items() if len(w) <= _KNOWN_LENGTH}
         return pa.array(encoded, pa.large_binary())
 
-    def _load(self) -> tuple[Tokenizer, dict[str, bytes]]:
-        """A worker keeps its copy of a broadcast value between tasks, and with it this state."""
-        state = self._worker.value
-        if "tokenizer" not in state:
-            # Spark runs a task on every core already.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            tokenizer = Tokenizer.from_str(state["definition"])
-            tokenizer.encode_special_tokens = True
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            state.update(tokenizer=tokenizer, known={})
-        return state["tokenizer"], state["known"]
+    def _encode(self, words: set[str]) -> dict[str, bytes]:
+        """A text costs far more than a word, so words of a space and letters go in as one text."""
+        plain = [word for word in words if word[0] == " " and word[1:].isalpha()]
+        plain = plain if self._splits_at_words else []
+        others = list(words.difference(plain))
+        texts = ["".join(plain), *others]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        joined, *own = (np.array(encoding.ids, ID_TYPE) for encoding in encodings)
+        cuts = (np.flatnonzero(self._opens_word[joined]) * ID_TYPE.itemsize).tolist()
+        packed = joined.tobytes()
+        parts = [packed[first:end] for first, end in pairwise([*cuts, len(packed)])]
+        return dict(zip(plain + others, parts + [ids.tobytes() for ids in own], strict=True))
 
 
 def _splits_at_words(definition: dict) -> bool:
