@@ -1,13 +1,23 @@
-"""Numpy and Arrow helpers for the code that runs inside tasks."""
+"""Numpy and Arrow helpers for the code that runs inside tasks, and the size of what they get."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from txnlake.session import default_setting
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, texts reach Python in batches of a few megabytes, which spares memory."""
+    # Just under 4 MB, so that code which works in slices of that size is left no small remainders.
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "3584k")
+
+
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array, without a copy, and the bounds of its values."""
     is_large = pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type)

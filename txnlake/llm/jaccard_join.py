@@ -11,7 +11,8 @@ Search" (2021): a set's overlap with the union of a group bounds its overlap wit
 
 A crowd of near copies fills many groups, and all of them would meet. Unless links are to be
 counted, a first pass of linear cost therefore connects most of each crowd. What it connected is
-grouped anew and never compared with itself again.
+grouped anew and never compared with itself again. Texts that fall just short of the threshold still
+have to query the crowd's groups.
 """
 
 from collections.abc import Callable
@@ -21,6 +22,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.llm.arrays import small_batches
 from txnlake.llm.columns import boxed, text_or_empty, unboxed
 from txnlake.llm.group_matrix import GroupMatrix, crowded_families
 from txnlake.llm.set_classes import profile_sets
@@ -73,7 +75,7 @@ def jaccard_classes(
     texts = docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"), text_or_empty(text_col).alias("text")
     ).where("doc_id IS NOT NULL")
-    with working_tables(docs.sparkSession, "jaccard") as store:
+    with small_batches(docs.sparkSession), working_tables(docs.sparkSession, "jaccard") as store:
         profiles = store(profile_sets(texts, similarity.width, similarity.ratio))
         classes = profiles.where("anchor IS NOT NULL").withColumns(
             {"family": F.col("anchor"), "connected": F.lit(False)}

@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions.columns import ColumnOrName
-from txnlake.llm.arrays import Batches, bytes_and_offsets, chunks, locate, places_within, runs
+from txnlake.llm.arrays import (
+    Batches,
+    bytes_and_offsets,
+    chunks,
+    locate,
+    places_within,
+    runs,
+    small_batches,
+)
 from txnlake.llm.columns import boxed, text_or_empty, unboxed
 
 UNDETERMINED = "und"
@@ -67,7 +75,7 @@ def learn_profiles(
         F.col(lang_col).cast("string").alias("lang"), text_or_empty(text_col).alias("text")
     ).where("lang IS NOT NULL")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    profiles = (
+    ranked = (
         labelled.mapInArrow(count, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
@@ -75,8 +83,9 @@ def learn_profiles(
         .where(F.col("rank") <= size)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"])
-        .take(max_languages + 1)
     )
+    with small_batches(docs.sparkSession):
+        profiles = ranked.take(max_languages + 1)
     if len(profiles) > max_languages:
         raise ValueError(f"{lang_col} has more than {max_languages} languages")
     return LanguageProfiles({lang: tuple(grams) for lang, grams in sorted(profiles)}, size)

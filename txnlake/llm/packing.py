@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlake.llm.arrays import Batches, from_bytes, offsets_of, places_within
+from txnlake.llm.arrays import Batches, from_bytes, offsets_of, places_within, small_batches
 from txnlake.llm.bin_slack import Pattern, plan_bins
 from txnlake.llm.columns import boxed, text_or_empty, unboxed
 from txnlake.llm.tokenizing import ID_TYPE, Encoder
@@ -81,7 +81,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     that is null or not from 1 to ``capacity`` is an error. Drop ``ids`` first to plan only.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces, "pieces")
+    with small_batches(spark):
+        pieces = materialize(pieces, "pieces")
     length = F.col("length").cast("bigint")
     checked = F.when(length.between(1, capacity), length).otherwise(0)
     histogram = dict(pieces.groupBy(checked).count().collect())

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm.arrays import Batches, from_bytes, offsets_of, runs
+from txnlake.llm.arrays import Batches, from_bytes, offsets_of, runs, small_batches
 from txnlake.llm.columns import text_or_empty
 from txnlake.llm.token_files import TokenFiles, index_part_of
 from txnlake.llm.tokenizing import ID_TYPE, Encoder
@@ -53,7 +53,8 @@ def write_token_store(
         .sortWithinPartitions("doc_id", "text")
     )
     written = ordered.mapInArrow(lambda rows: _write_shard(rows, encoder, files), _ENTRY_SCHEMA)
-    written.write.parquet(folder.path_of("keys"))
+    with small_batches(spark):
+        written.write.parquet(folder.path_of("keys"))
 
     entries = spark.read.schema(_ENTRY_SCHEMA).parquet(folder.path_of("keys"))
     shards = sorted(entries.groupBy("shard").agg(F.count("*"), F.sum("length")).collect())
