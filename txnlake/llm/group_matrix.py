@@ -19,6 +19,7 @@ from txnlake.llm.arrays import Batches, places_within, rows_of, runs
 from txnlake.llm.set_classes import rare_count
 from txnlake.llm.token_groups import MEMBER, TokenGroup, find_links, least_connected
 from txnlake.operators.joins import lookup
+from txnlake.session import shuffle_partitions
 
 _NUMBERS = pa.list_(pa.int64())
 _GROUP = pa.schema(
@@ -68,10 +69,13 @@ class GroupMatrix:
 
         crowded = store(crowded_families(classes, max_members, max_tokens))
         piece = F.pmod(F.xxhash64("key"), F.coalesce("groups", F.lit(1)))
+        # The groups of a family go to consecutive tasks; a hash would give some tasks several.
+        tasks = shuffle_partitions(classes.sparkSession)
+        task = F.pmod(F.hash("family") + piece, tasks).cast("int")
         self._groups = store(
             lookup(classes, crowded, ["family"])
             .withColumn("group", F.xxhash64("family", "connected", piece))
-            .repartition("group")
+            .repartitionById(tasks, task)
             .sortWithinPartitions("group", "key", "doc_id")
             .mapInArrow(build, from_arrow_schema(_GROUP))
         )
