@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.rows import at, frame
 from txnlake.operators.graph import components, nearest_sources
-from txnlake.operators.latest import greatest_per_key
+from txnlake.operators.latest import greatest_per_key, resolve_repeats
 from txnlake.operators.percentiles import exact_percentiles
 from txnlake.operators.ranking import number_rows
 from txnlake.operators.sliced_window import SlicedWindow
@@ -28,6 +28,15 @@ def test_greatest_per_key_breaks_ties_the_same_way_in_any_order(spark):
         assert_same_rows(best, [(1, 5, "b", 4), (None, 1, "x", 2)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_resolved_repeats_are_read_without_a_shuffle(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rows = frame(spark, [(1, 5), (1, 7), (1, 7), (2, None), (3, 1)], "k int, t int")
+    resolved = resolve_repeats(rows, "k", lambda some: greatest_per_key(some, ["k"], ["t"]))
+    assert "hashpartitioning" not in physical_plan(resolved)
+    assert_same_rows(resolved, [(1, 7), (2, None), (3, 1)])
+
+
 def test_sliced_window_equals_a_plain_window_and_splits_the_hot_key(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(2)

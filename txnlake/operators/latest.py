@@ -1,10 +1,13 @@
 """Choosing one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.session import fits_broadcast
+from txnlake.sources.scratch import materialize
+
 
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
@@ -28,3 +31,20 @@ def greatest_per_key(
 def repeated_values(rows: DataFrame, key: str) -> DataFrame:
     """The non-null values that occur more than once in the column ``key``, which alone is read."""
     return rows.groupBy(key).agg(F.count(key).alias("_rows")).where("_rows > 1").select(key)
+
+
+def resolve_repeats(
+    rows: DataFrame, key: str, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``choose(rows)``, which picks one row per non-null ``key``, for stored rows with few repeats.
+
+    While the repeated keys fit a broadcast, only their rows are shuffled; of the others, only the
+    keys are. Reading the result, however often, takes no further shuffle.
+    """
+    repeated = materialize(repeated_values(rows, key), "repeated")
+    if repeated.isEmpty():
+        return rows
+    if not fits_broadcast(repeated):
+        return materialize(choose(rows), "chosen")
+    chosen = materialize(choose(rows.join(F.broadcast(repeated), key, "left_semi")), "chosen")
+    return rows.join(F.broadcast(repeated), key, "left_anti").unionByName(chosen)
