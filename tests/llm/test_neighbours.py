@@ -1,6 +1,7 @@
 """Cross-polytope search against the full matrix of inner products."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
@@ -8,6 +9,7 @@ from tests.llm.corpus import with_clashes
 from tests.rows import frame
 from txnlake.llm.cross_polytope import CrossPolytopeHash, rotate
 from txnlake.llm.neighbours import VectorIndex, measure_recall
+from txnlake.llm.reranking import rank_in_place
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -51,6 +53,17 @@ def test_recall_is_reached_with_uneven_lengths_and_a_crowded_bucket(spark, no_br
     exact.unpersist()
 
 
+def test_a_few_queries_are_ranked_exactly_across_tiles_and_tasks(spark):
+    vectors = np.random.default_rng(3).integers(-3, 4, (400, 5)).astype(float)
+    rows = frame(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
+    queries = pa.table({"id": [0, 7, 399], "vector": vectors[[0, 7, 399]].tolist()})
+    found = dict(rank_in_place(rows.repartition(3), queries, 5, 6, tile_rows=16).collect())
+    assert sorted(found) == [0, 7, 399]
+    for query, nearest in found.items():
+        losses = [(-score, n) for n, score in enumerate(vectors @ vectors[query]) if n != query]
+        assert list(map(tuple, nearest)) == sorted(losses)[:6]
+
+
 def test_unusable_rows_take_no_part_and_a_short_result_is_completed(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [-float("inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [-2.0]), (3, [0.0, 1.0]), (3, [0.0, 1.0]), (None, [1.0, 1.0])]

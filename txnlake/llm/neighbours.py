@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from txnlake.llm.arrays import Batches, offsets_of, runs
 from txnlake.llm.cross_polytope import CrossPolytopeHash
-from txnlake.llm.reranking import rerank, to_matrix
+from txnlake.llm.reranking import rank_in_place, rerank, to_matrix
+from txnlake.operators.latest import greatest_per_key, resolve_repeats
 from txnlake.sources.scratch import materialize
 
 # Vectors are hashed in slices whose components or probes number about this many.
@@ -90,7 +91,7 @@ class VectorIndex:
         )
         is_finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         usable = rows.dropna().where(is_finite & F.exists("vector", lambda x: x != 0))
-        return usable.groupBy("id").agg(F.max("vector").alias("vector"))
+        return resolve_repeats(usable, "id", lambda rows: greatest_per_key(rows, ["id"], []))
 
     def _scan(self, queries: DataFrame, k: int) -> DataFrame:
         only = F.lit(0).cast("bigint")
@@ -121,15 +122,17 @@ class VectorIndex:
 
     def _fit_probes(self, queries: DataFrame, k: int, recall: float, sample: int) -> int:
         """The fewest probes per table that reach the buckets of enough true neighbours."""
-        chosen = materialize(queries.orderBy(F.xxhash64("id"), "id").limit(sample), "sample")
-        truth = _ranked(self._scan(chosen, k)).select("query_id", F.col("vec_id").alias("id"))
+        chosen = queries.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow().sort_by("id")
+        if not chosen.num_rows:
+            return 1
+        exact = rank_in_place(self._rows, chosen, self.hash.dimension, k, self._tile_rows)
+        truth = _ranked(exact).select("query_id", F.col("vec_id").alias("id"))
         # At most sample * k rows.
         wanted = self._rows.join(F.broadcast(truth), "id").select("query_id", "buckets").collect()
         if not wanted:
             return 1
-        table = chosen.toArrow().sort_by("id")
-        vectors = to_matrix(table["vector"], self.hash.dimension)
-        owners = table["id"].to_numpy().searchsorted([row.query_id for row in wanted])
+        vectors = to_matrix(chosen["vector"], self.hash.dimension)
+        owners = chosen["id"].to_numpy().searchsorted([row.query_id for row in wanted])
         homes = np.array([row.buckets for row in wanted])
 
         def first_hits(query: int, probes: int) -> np.ndarray:

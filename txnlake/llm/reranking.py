@@ -5,13 +5,17 @@ it probes. A cell with too many rows or queries is cut into a grid of tiles of b
 each query's best rows leave a tile.
 """
 
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from txnlake.llm.arrays import offsets_of, places_within, runs
+from txnlake.llm.arrays import Batches, offsets_of, places_within, runs
 from txnlake.llm.columns import indices
 from txnlake.operators.joins import lookup
 from txnlake.sources.scratch import materialize
@@ -61,23 +65,66 @@ def rerank(
         ).groupBy("cell", "row_part", "query_part")
 
     def score(held: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [_FOUND.empty_table()]
-        if held.num_rows:
-            tile = _Tile(held, dimension, k)
-            for first in range(0, asked.num_rows, _QUERIES_AT_ONCE):
-                found.append(tile.search(asked.slice(first, _QUERIES_AT_ONCE)))
-        return pa.concat_tables(found)
+        if not held.num_rows:
+            return _FOUND.empty_table()
+        lane = held["row_part"][0].as_py() // _TILES_PER_LANE
+        found = [pairs.by_query(lane) for pairs in _Tile(held, dimension, k).search(asked)]
+        return pa.Table.from_batches(found, _FOUND)
 
     tiles = dealt(rows, "row", "query").cogroup(dealt(probes, "query", "row"))
-    found = tiles.applyInArrow(score, from_arrow_schema(_FOUND))
-    best = _merged(k, tables).alias("nearest")
-    return found.groupBy("query_id", "lane").agg(best).groupBy("query_id").agg(best)
+    return _merged(tiles.applyInArrow(score, from_arrow_schema(_FOUND)), k, tables)
+
+
+def rank_in_place(
+    rows: DataFrame, queries: pa.Table, dimension: int, k: int, tile_rows: int
+) -> DataFrame:
+    """What ``rerank`` gives if every row is probed, for a bounded table of ``id`` and ``vector``.
+
+    The queries go to every task, so no row is shuffled. A task hands on ``k`` rows for each query.
+    """
+    asked = queries.append_column("buckets", pa.repeat([0], len(queries)))
+
+    def score(batches: Batches) -> Batches:
+        leading = []
+        for batch in batches:
+            for first in range(0, batch.num_rows, tile_rows):
+                tile = _Tile(pa.table(batch.slice(first, tile_rows)), dimension, k)
+                leading = [_Pairs.best_of([*leading, *tile.search(asked)], k)]
+        for pairs in leading:
+            yield pairs.by_query(TaskContext.get().partitionId() // _TILES_PER_LANE)
+
+    held = rows.select("id", "vector", F.lit(0).alias("bucket"))
+    return _merged(held.mapInArrow(score, from_arrow_schema(_FOUND)), k, 1)
 
 
-def _merged(k: int, tables: int) -> Column:
-    """Aggregate: the best ``k`` of several lists, in which a row occurs once per table at most."""
+def _merged(found: DataFrame, k: int, tables: int) -> DataFrame:
+    """The best ``k`` of each query's lists, in which a row occurs once per table at most."""
     ordered = F.sort_array(F.flatten(F.collect_list("nearest")))
-    return F.slice(F.array_distinct(F.slice(ordered, 1, k * tables)), 1, k)
+    best = F.slice(F.array_distinct(F.slice(ordered, 1, k * tables)), 1, k).alias("nearest")
+    return found.groupBy("query_id", "lane").agg(best).groupBy("query_id").agg(best)
+
+
+class _Pairs(NamedTuple):
+    """Scored pairs of a query and a row."""
+
+    query_id: np.ndarray
+    loss: np.ndarray
+    vec_id: np.ndarray
+
+    @classmethod
+    def best_of(cls, parts: Iterable["_Pairs"], k: int) -> "_Pairs":
+        """The ``k`` nearest rows of each query, ordered by query and then nearest first."""
+        query_id, loss, vec_id = map(np.concatenate, zip(*parts))
+        order = np.lexsort((vec_id, loss, query_id))
+        best = order[places_within(runs(query_id[order])[1]) < k]
+        return cls(query_id[best], loss[best], vec_id[best])
+
+    def by_query(self, lane: int) -> pa.RecordBatch:
+        """Pairs in the order of ``best_of`` as one list for each query."""
+        starts, counts = runs(self.query_id)
+        nearest = pa.StructArray.from_arrays([self.loss, self.vec_id], type=_NEIGHBOUR)
+        lists = pa.ListArray.from_arrays(offsets_of(counts), nearest)
+        return pa.record_batch([self.query_id[starts], np.full(len(starts), lane), lists], _FOUND)
 
 
 class _Tile:
@@ -85,11 +132,15 @@ class _Tile:
 
     def __init__(self, rows: pa.Table, dimension: int, k: int) -> None:
         rows = rows.sort_by("bucket")
-        self.k, self.lane = k, rows["row_part"][0].as_py() // _TILES_PER_LANE
-        self.ids, self.buckets = rows["id"].to_numpy(), rows["bucket"].to_numpy()
+        self.k, self.ids, self.buckets = k, rows["id"].to_numpy(), rows["bucket"].to_numpy()
         self.vectors = to_matrix(rows["vector"], dimension)
 
-    def search(self, probes: pa.Table) -> pa.Table:
+    def search(self, probes: pa.Table) -> Iterator[_Pairs]:
+        """The nearest rows among the probed ones, for some queries at a time."""
+        for first in range(0, probes.num_rows, _QUERIES_AT_ONCE):
+            yield _Pairs.best_of([self._score(probes.slice(first, _QUERIES_AT_ONCE))], self.k)
+
+    def _score(self, probes: pa.Table) -> _Pairs:
         ids, queries = probes["id"].to_numpy(), to_matrix(probes["vector"], self.vectors.shape[1])
         query, row = self._shortlist(ids, queries, probes["buckets"].combine_chunks())
         # A matrix product rounds by its shape. Summing in order gives equal vectors equal scores.
@@ -98,14 +149,7 @@ class _Tile:
             step = slice(first, first + _PAIRS_AT_ONCE)
             products = queries[query[step]] * self.vectors[row[step]]
             loss[step] = 0.0 - products.cumsum(axis=1)[:, -1]
-
-        order = np.lexsort((self.ids[row], loss, query))
-        starts, counts = runs(query[order])
-        best = order[places_within(counts) < self.k]
-        nearest = pa.StructArray.from_arrays([loss[best], self.ids[row[best]]], type=_NEIGHBOUR)
-        lists = pa.ListArray.from_arrays(offsets_of(np.minimum(counts, self.k)), nearest)
-        columns = [ids[query[order[starts]]], np.full(len(starts), self.lane), lists]
-        return pa.table(columns, schema=_FOUND)
+        return _Pairs(ids[query], loss, self.ids[row])
 
     def _shortlist(
         self, ids: np.ndarray, queries: np.ndarray, probed: pa.ListArray
