@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.corpus import with_clashes
 from tests.rows import frame
+from txnlake.llm import reranking
 from txnlake.llm.cross_polytope import CrossPolytopeHash, rotate
 from txnlake.llm.neighbours import VectorIndex, measure_recall
 from txnlake.llm.reranking import rank_in_place
@@ -53,7 +54,9 @@ def test_recall_is_reached_with_uneven_lengths_and_a_crowded_bucket(spark, no_br
     exact.unpersist()
 
 
-def test_a_few_queries_are_ranked_exactly_across_tiles_and_tasks(spark):
+@pytest.mark.parametrize("pairs_held", [20, 50, 1 << 20])
+def test_a_few_queries_are_ranked_exactly_across_tiles_and_tasks(spark, monkeypatch, pairs_held):
+    monkeypatch.setattr(reranking, "_PAIRS_HELD", pairs_held)
     vectors = np.random.default_rng(3).integers(-3, 4, (400, 5)).astype(float)
     rows = frame(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
     queries = pa.table({"id": [0, 7, 399], "vector": vectors[[0, 7, 399]].tolist()})

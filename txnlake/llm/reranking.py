@@ -2,7 +2,7 @@
 
 Buckets are bundled into cells, so that a query travels once to a cell however many of its buckets
 it probes. A cell with too many rows or queries is cut into a grid of tiles of bounded size. Only
-each query's best rows leave a tile.
+each query's best rows leave a task.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,11 +22,12 @@ from txnlake.sources.scratch import materialize
 
 # Ascending order of (loss, vec_id) is nearest first; the loss is the negated score.
 _NEIGHBOUR = pa.struct({"loss": pa.float64(), "vec_id": pa.int64()})
-_FOUND = pa.schema({"query_id": pa.int64(), "lane": pa.int64(), "nearest": pa.list_(_NEIGHBOUR)})
-# The results of a crowded cell are merged in two steps, first those of this many tiles.
-_TILES_PER_LANE = 64
+_FOUND = pa.schema({"query_id": pa.int64(), "nearest": pa.list_(_NEIGHBOUR)})
+# A query's results are merged in two steps, first those of this many tasks.
+_TASKS_PER_LANE = 256
 _QUERIES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 8192
+_PAIRS_HELD = 1 << 20
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -67,12 +68,15 @@ def rerank(
     def score(held: pa.Table, asked: pa.Table) -> pa.Table:
         if not held.num_rows:
             return _FOUND.empty_table()
-        lane = held["row_part"][0].as_py() // _TILES_PER_LANE
-        found = [pairs.by_query(lane) for pairs in _Tile(held, dimension, k).search(asked)]
+        found = [pairs.to_lists() for pairs in _Tile(held, dimension, k).search(asked)]
         return pa.Table.from_batches(found, _FOUND)
 
+    def combine(batches: Batches) -> Batches:
+        return _leading(map(_Pairs.from_lists, batches), k)
+
+    schema = from_arrow_schema(_FOUND)
     tiles = dealt(rows, "row", "query").cogroup(dealt(probes, "query", "row"))
-    return _merged(tiles.applyInArrow(score, from_arrow_schema(_FOUND)), k, tables)
+    return _merged(tiles.applyInArrow(score, schema).mapInArrow(combine, schema), k, tables)
 
 
 def rank_in_place(
@@ -80,28 +84,44 @@ def rank_in_place(
 ) -> DataFrame:
     """What ``rerank`` gives if every row is probed, for a bounded table of ``id`` and ``vector``.
 
-    The queries go to every task, so no row is shuffled. A task hands on ``k`` rows for each query.
+    The queries go to every task, so no row is shuffled.
     """
     asked = queries.append_column("buckets", pa.repeat([0], len(queries)))
 
     def score(batches: Batches) -> Batches:
-        leading = []
-        for batch in batches:
-            for first in range(0, batch.num_rows, tile_rows):
-                tile = _Tile(pa.table(batch.slice(first, tile_rows)), dimension, k)
-                leading = [_Pairs.best_of([*leading, *tile.search(asked)], k)]
-        for pairs in leading:
-            yield pairs.by_query(TaskContext.get().partitionId() // _TILES_PER_LANE)
+        tiles = (
+            _Tile(pa.table(batch.slice(first, tile_rows)), dimension, k)
+            for batch in batches
+            for first in range(0, batch.num_rows, tile_rows)
+        )
+        return _leading((pairs for tile in tiles for pairs in tile.search(asked)), k)
 
     held = rows.select("id", "vector", F.lit(0).alias("bucket"))
     return _merged(held.mapInArrow(score, from_arrow_schema(_FOUND)), k, 1)
 
 
+def _leading(found: Iterable["_Pairs"], k: int) -> Batches:
+    """Reduce what a task's tiles found to ``k`` rows per query, as far as bounded memory allows."""
+    held, count = [], 0
+    for pairs in found:
+        held.append(pairs)
+        count += len(pairs.loss)
+        if count > _PAIRS_HELD:
+            best = _Pairs.best_of(held, k)
+            held, count = [best], len(best.loss)
+            if count > _PAIRS_HELD // 2:
+                yield best.to_lists()
+                held, count = [], 0
+    if held:
+        yield _Pairs.best_of(held, k).to_lists()
+
+
 def _merged(found: DataFrame, k: int, tables: int) -> DataFrame:
     """The best ``k`` of each query's lists, in which a row occurs once per table at most."""
     ordered = F.sort_array(F.flatten(F.collect_list("nearest")))
     best = F.slice(F.array_distinct(F.slice(ordered, 1, k * tables)), 1, k).alias("nearest")
-    return found.groupBy("query_id", "lane").agg(best).groupBy("query_id").agg(best)
+    laned = found.withColumn("lane", F.floor(F.spark_partition_id() / _TASKS_PER_LANE))
+    return laned.groupBy("query_id", "lane").agg(best).groupBy("query_id").agg(best)
 
 
 class _Pairs(NamedTuple):
@@ -113,18 +133,27 @@ class _Pairs(NamedTuple):
 
     @classmethod
     def best_of(cls, parts: Iterable["_Pairs"], k: int) -> "_Pairs":
-        """The ``k`` nearest rows of each query, ordered by query and then nearest first."""
+        """The ``k`` nearest distinct rows of each query, ordered by query and then nearest first."""
         query_id, loss, vec_id = map(np.concatenate, zip(*parts))
         order = np.lexsort((vec_id, loss, query_id))
+        is_repeat = (np.diff(query_id[order]) == 0) & (np.diff(vec_id[order]) == 0)
+        order = np.delete(order, np.flatnonzero(is_repeat))
         best = order[places_within(runs(query_id[order])[1]) < k]
         return cls(query_id[best], loss[best], vec_id[best])
 
-    def by_query(self, lane: int) -> pa.RecordBatch:
+    def to_lists(self) -> pa.RecordBatch:
         """Pairs in the order of ``best_of`` as one list for each query."""
         starts, counts = runs(self.query_id)
         nearest = pa.StructArray.from_arrays([self.loss, self.vec_id], type=_NEIGHBOUR)
         lists = pa.ListArray.from_arrays(offsets_of(counts), nearest)
-        return pa.record_batch([self.query_id[starts], np.full(len(starts), lane), lists], _FOUND)
+        return pa.record_batch([self.query_id[starts], lists], _FOUND)
+
+    @classmethod
+    def from_lists(cls, batch: pa.RecordBatch) -> "_Pairs":
+        """The pairs that ``to_lists`` gave."""
+        lists = batch["nearest"]
+        query_id = np.repeat(batch["query_id"].to_numpy(), lists.value_lengths().to_numpy())
+        return cls(query_id, *(field.to_numpy() for field in lists.flatten().flatten()))
 
 
 class _Tile:
