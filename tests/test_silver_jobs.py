@@ -11,7 +11,7 @@ from tests.rows import T0, at, bronze_of, column, data_files, raw, record, sha25
 from txnlake.jobs import maintenance
 from txnlake.jobs import silver as silver_job
 from txnlake.jobs.incremental import fact_table
-from txnlake.jobs.maintenance import compact, merge_latest, release_dead_letters
+from txnlake.jobs.maintenance import compact, merge_latest, merged_silver, release_dead_letters
 from txnlake.jobs.silver import finished_runs, load_hours, load_unfinished, prepare_load
 from txnlake.plans.facts import EXECUTIVE_KPIS, executive_kpis
 from txnlake.plans.silver import clean, resolve_copies
@@ -134,6 +134,22 @@ def test_a_merge_moves_replaced_rows_and_can_be_repeated(spark, lake):
     assert untouched < data_files(lake.root)
 
 
+def test_a_repeated_merge_touches_no_file_but_an_amended_row_wins_a_tie(spark, lake):
+    table = merged_silver(lake)
+    merge_latest(table, silver_of(spark, record(1)))
+    unbooked = record(2, customer_id=5, branch_id=None)
+    batch = silver_of(spark, record(1, at(hours=1)), record(1, at(hours=2)), unbooked, unbooked)
+    merge_latest(table, batch)
+    files = data_files(table.root.path)
+
+    assert merge_latest(table, batch).isEmpty() and data_files(table.root.path) == files
+    actions = table.read().select("transaction_id", "action")
+    assert_same_rows(actions, [(1, "UPDATED"), (2, "INSERTED")])
+    amended = silver_of(spark, record(2, customer_id=None, branch_id=5))
+    assert_same_rows(merge_latest(table, amended), [(2, "UPDATED")])
+    assert_same_rows(table.read().where("transaction_id = 2").drop("action"), amended)
+
+
 def test_a_merge_of_new_ids_neither_rewrites_nor_groups_the_stored_rows(spark, lake):
     lake.silver.overwrite(silver_of(spark, record(1), record(1, at(hours=1))))
     merge_latest(lake.silver, silver_of(spark, record(3)))

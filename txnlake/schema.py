@@ -32,6 +32,7 @@ _LATENESS = [StructField("latency_seconds", LongType()), StructField("record_sta
 BRONZE_SCHEMA = StructType([*RAW_SCHEMA, _RUN_HOUR])
 SILVER_SCHEMA = StructType([*RAW_SCHEMA, *_LATENESS, _RUN_HOUR])
 DEAD_LETTER_SCHEMA = StructType([*SILVER_SCHEMA, StructField("reject_reason", StringType())])
+MERGED_SCHEMA = StructType([*SILVER_SCHEMA, StructField("action", StringType())])
 
 # Columns that the feed declares not null.
 REQUIRED_COLUMNS = (
