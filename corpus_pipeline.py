@@ -26,7 +26,7 @@ from txnlake.llm.queries import (
 )
 from txnlake.llm.tokenizing import Encoder, vocabulary_path
 from txnlake.session import build_session
-from txnlake.sources.scratch import materialize
+from txnlake.sources.scratch import scratch_folder, store_in
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.3
@@ -89,10 +89,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is stored as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the documents in ``sf_dir``. Each result is stored as Parquet.
+
+    A stage's result is removed as soon as that of the next one is complete.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        spent, folder = folder, scratch_folder(spark, f"stage-{name}")
+        docs = store_in(folder, "", stage(spark, docs, sf_dir))
+        if spent:
+            spent.remove()
     return docs
 
 
