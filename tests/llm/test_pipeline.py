@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import with_clashes
 from tests.rows import frame
-from txnlake.sources.scratch import materialize
+from txnlake.sources.filesystem import Folder
+from txnlake.sources.scratch import materialize, shared_root
 
 
 def test_planted_documents_go_at_their_own_stage(spark, data_dir, tmp_path, plain_ids):
@@ -65,3 +66,12 @@ def test_each_stage_takes_nulls_repeated_rows_and_clashing_columns(spark):
         {1: 2, None: 1, 2: 1},
         {1: 2, None: 1, 2: 1},
     ]
+
+
+def test_a_run_keeps_its_input_and_the_result_of_its_last_stage_only(spark, tmp_path, monkeypatch):
+    pq.write_table(pa.table({"doc_id": [1, 2]}), tmp_path / "documents.parquet")
+    stages = [(f"copy{n}", lambda spark, docs, sf_dir: docs) for n in range(3)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 2
+    (left,) = Folder(spark, shared_root(spark)).glob("txnlake-stage-copy*")
+    assert "copy2" in left and (tmp_path / "documents.parquet").exists()

@@ -133,7 +133,7 @@ class _Pairs(NamedTuple):
 
     @classmethod
     def best_of(cls, parts: Iterable["_Pairs"], k: int) -> "_Pairs":
-        """The ``k`` nearest distinct rows of each query, ordered by query and then nearest first."""
+        """The ``k`` nearest distinct rows of each query, by query and then nearest first."""
         query_id, loss, vec_id = map(np.concatenate, zip(*parts))
         order = np.lexsort((vec_id, loss, query_id))
         is_repeat = (np.diff(query_id[order]) == 0) & (np.diff(vec_id[order]) == 0)
