@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, physical_plan
 from tests.rows import at, frame
 from txnlake.operators.graph import components, nearest_sources
+from txnlake.operators.joins import lookup
 from txnlake.operators.latest import greatest_per_key, resolve_repeats
 from txnlake.operators.percentiles import exact_percentiles
 from txnlake.operators.ranking import number_rows
@@ -201,3 +202,13 @@ def test_nearest_sources_follow_chains_and_hubs_across_blocks(spark, chain_lengt
         block_links,
     )
     assert_same_rows(actual, [(member, source, hops) for member, (hops, source) in best.items()])
+
+
+@pytest.mark.parametrize("extra", ["map('n', id)", "array(map('n', id))", "parse_json(string(id))"])
+def test_a_salted_lookup_carries_columns_that_cannot_be_hashed(spark, configure, extra):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(100).selectExpr("id % 2 AS k", f"{extra} AS extra")
+    table = frame(spark, [(1, "odd")], "k bigint, name string")
+    shown = ["k", "string(extra)", "name"]
+    expected = rows.join(table, "k", "left").selectExpr(*shown)
+    assert_same_rows(lookup(rows, table, ["k"]).selectExpr(*shown), expected)

@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def comparable(name: str, kind: str) -> Column:
+    """A column of ``dtypes``, fit to hash and sort: as text if it holds a map or a variant."""
+    return F.col(name).cast("string") if "map<" in kind or "variant" in kind else F.col(name)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """One or more conditions joined by AND."""
     return reduce(operator.and_, conditions)

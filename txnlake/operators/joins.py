@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.columns import all_of
+from txnlake.functions.columns import all_of, comparable
 from txnlake.session import fits_broadcast, shuffle_partitions
 
 # A hot key is cut into this many pieces for each partition that its rows would fill.
 _SALTS_PER_PARTITION = 16
+_FLOATS = ("float", "double")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -28,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     # A retried task must salt its rows the same way, so sums of floats stay out of the hash. The
     # task's own number spreads rows that are exact copies.
-    stable = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
+    stable = [comparable(name, kind) for name, kind in rows.dtypes if kind not in _FLOATS]
     salt = F.pmod(F.hash(*stable, F.spark_partition_id()), salts)
     spread = join_null_safe(rows, salted_keys, keys, "left").select(
         *rows.columns, salt.alias("_salt")
