@@ -1,9 +1,13 @@
-"""Making a job stop at a chosen point."""
+"""Making a job stop at a chosen point, or lose what its executors hold."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 
 class Stopped(Exception):
     """Stands for the loss of the whole application."""
@@ -25,3 +29,37 @@ def failing(
 
     with patch.object(owner, method, replacement):
         yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession, pause: float = 1.0) -> Iterator[None]:
+    """Report the only worker as lost whenever a new shuffle has output, ``pause`` seconds apart.
+
+    Spark then forgets all shuffle files and runs their tasks again. A block that never had any
+    such files fails, since it would prove nothing.
+    """
+    context = spark.sparkContext._jsc.sc()
+    tracker = context.env().mapOutputTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    finished = Event()
+
+    def newest_shuffle() -> int:
+        return max(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()), default=-1)
+
+    def watch(last_lost: int) -> int:
+        losses = 0
+        while not finished.wait(0.005):
+            newest = newest_shuffle()
+            if newest > last_lost and tracker.getNumAvailableOutputs(newest):
+                context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+                last_lost, losses = newest, losses + 1
+                finished.wait(pause)
+        return losses
+
+    with ThreadPoolExecutor() as pool:
+        watched = pool.submit(watch, newest_shuffle())
+        try:
+            yield
+        finally:
+            finished.set()
+    assert watched.result(), "no shuffle was lost"
