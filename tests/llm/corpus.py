@@ -41,7 +41,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING))
+    """Adds the clashing names, and a map, which Spark can neither hash nor sort."""
+    metadata = F.create_map(F.lit("origin"), F.lit("test")).alias("metadata")
+    return rows.select("*", metadata, *(F.lit(name).alias(name) for name in CLASHING))
 
 
 def keeps_clashes(rows: list) -> bool:

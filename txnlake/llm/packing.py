@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnlake.functions.columns import comparable
 from txnlake.llm.arrays import Batches, from_bytes, offsets_of, places_within, small_batches
 from txnlake.llm.bin_slack import Pattern, plan_bins
 from txnlake.llm.columns import boxed, text_or_empty, unboxed
@@ -145,7 +146,8 @@ def _rank_within_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFra
     through_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     sizes = laned.groupBy("length", "lane").count()
     starts = sizes.select("length", "lane", (through_lane - F.col("count")).alias("lane_start"))
-    in_lane = Window.partitionBy("length", "lane").orderBy(F.xxhash64("row"), "row")
+    row = comparable("row", dict(pieces.dtypes)["row"])
+    in_lane = Window.partitionBy("length", "lane").orderBy(F.xxhash64(row), row)
     return lookup(laned, materialize(starts, "lanes"), ["length", "lane"], "inner").select(
         "row", "length", (F.col("lane_start") + F.row_number().over(in_lane) - 1).alias("rank")
     )
