@@ -57,6 +57,22 @@ def test_files_hold_the_ids_in_order_and_the_index_finds_them(
     assert column(store.read(asked), "doc_id") == [rows[7][0]] * 2
 
 
+def test_the_rows_of_a_frequent_id_are_reduced_before_they_meet_in_a_task(
+    spark, tmp_path, monkeypatch, vocabulary, plain_ids
+):
+    docs = documents(spark, [(max(n, 1000), f"text {n}") for n in range(3000)])
+    dealt, deal = [], type(docs).repartitionByRange
+
+    def counting(rows, *keys):
+        dealt.append(rows.count())
+        return deal(rows, *keys)
+
+    monkeypatch.setattr(type(docs), "repartitionByRange", counting)
+    store = write_token_store(docs, tmp_path / "store", Encoder(spark, vocabulary, 0))
+    assert dealt == [store.manifest["documents"]] == [2000]
+    assert store.get(1000).tolist() == [*plain_ids("text 0"), 0]
+
+
 def test_an_empty_store_can_be_read_but_not_overwritten(spark, tmp_path, vocabulary):
     arguments = documents(spark, []), tmp_path / "store", Encoder(spark, vocabulary, 0)
     store = write_token_store(*arguments)
@@ -72,6 +88,7 @@ def test_a_task_that_dies_while_writing_leaves_the_shard_of_another_attempt(tmp_
     with pytest.raises(Stopped), files.create_shard(0) as stream:
         stream.write(b"\1\0")
         raise Stopped
+    assert [file.name for file in tmp_path.iterdir()] == ["shard-000000.bin"]
     assert files.read_ids(0, np.array([0]), np.array([2])).tolist() == [1, 2]
     with pytest.raises(OSError, match="shorter"):
         files.read_ids(0, np.array([1]), np.array([2]))

@@ -7,7 +7,7 @@ follows, and then one ``SLOT`` for each of its keys.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
 import numpy as np
@@ -82,9 +82,14 @@ class TokenFiles:
         """A file gets its name only once it is whole. Every attempt of a task writes the same."""
         system, folder = FileSystem.from_uri(self.uri)
         draft = f"{folder}/.{name}.{uuid4().hex}"
-        with system.open_output_stream(draft, compression=None) as stream:
-            yield stream
-        system.move(draft, f"{folder}/{name}")
+        try:
+            with system.open_output_stream(draft, compression=None) as stream:
+                yield stream
+            system.move(draft, f"{folder}/{name}")
+        except BaseException:
+            with suppress(OSError):
+                system.delete_file(draft)
+            raise
 
 
 def index_part_of(keys: np.ndarray, parts: int) -> np.ndarray:

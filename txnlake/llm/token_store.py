@@ -18,6 +18,7 @@ from txnlake.llm.arrays import Batches, from_bytes, offsets_of, runs, small_batc
 from txnlake.llm.columns import text_or_empty
 from txnlake.llm.token_files import TokenFiles, index_part_of
 from txnlake.llm.tokenizing import ID_TYPE, Encoder
+from txnlake.operators.latest import resolve_repeats
 from txnlake.sources.filesystem import Folder, OwnFolder
 
 _MANIFEST = "manifest.json"
@@ -39,19 +40,17 @@ def write_token_store(
     four. An index part holds about ``keys_per_part`` documents at most.
 
     A null or empty text is its end id alone. Rows without an id are left out, as no key could
-    reach them. Of rows that share an id, the least text is stored. No rows make an empty store.
+    reach them. Of rows that share an id, the least text is stored; each task passes on only its own
+    least, so a frequent id crowds no shard. No rows make an empty store.
     """
     spark = docs.sparkSession
     folder = OwnFolder(spark, path)
     files = TokenFiles(folder.uri, encoder.narrowest_type.str)
-    ordered = (
-        docs.select(
-            F.col(id_col).cast("bigint").alias("doc_id"), text_or_empty(text_col).alias("text")
-        )
-        .where("doc_id IS NOT NULL")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-    )
+    texts = docs.select(
+        F.col(id_col).cast("bigint").alias("doc_id"), text_or_empty(text_col).alias("text")
+    ).where("doc_id IS NOT NULL")
+    unique = resolve_repeats(texts, "doc_id", _least_texts)
+    ordered = unique.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     written = ordered.mapInArrow(lambda rows: _write_shard(rows, encoder, files), _ENTRY_SCHEMA)
     with small_batches(spark):
         written.write.parquet(folder.path_of("keys"))
@@ -119,8 +118,12 @@ class TokenStore:
         )
 
 
+def _least_texts(texts: DataFrame) -> DataFrame:
+    return texts.groupBy("doc_id").agg(F.min("text").alias("text"))
+
+
 def _write_shard(batches: Batches, encoder: Encoder, files: TokenFiles) -> Batches:
-    pending = encoder.chunks(_first_of_each_id(batches))
+    pending = encoder.chunks(batches)
     if (first := next(pending, None)) is None:
         return
     shard, written = TaskContext.get().partitionId(), 0
@@ -133,15 +136,6 @@ def _write_shard(batches: Batches, encoder: Encoder, files: TokenFiles) -> Batch
             written += len(ids)
 
 
-def _first_of_each_id(batches: Batches) -> Batches:
-    previous = None
-    for batch in filter(len, batches):
-        ids = batch["doc_id"].to_numpy()
-        is_first = np.concatenate([[ids[0] != previous], ids[1:] != ids[:-1]])
-        yield batch if is_first.all() else batch.filter(is_first)
-        previous = ids[-1]
-
-
 def _entries(ids, shards: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
     columns = [ids, shards.astype(np.int32), offsets.astype(np.int64), lengths.astype(np.int64)]
     return pa.record_batch(columns, names=["doc_id", "shard", "offset", "length"])
