@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, prose, words
+from txnlake.llm import shingles
 from txnlake.llm.group_matrix import GroupMatrix
 from txnlake.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
 from txnlake.llm.token_groups import MEMBER, TokenGroup, find_links
@@ -72,6 +73,17 @@ def test_components_are_exact_although_a_connected_crowd_is_not_compared_again(s
     assert_same_rows(found, [row[:-1] for row in _all_pairs(rows, width, Fraction("0.85"))])
 
 
+def test_a_corpus_with_more_token_ranges_than_tasks_has_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_RANGE_BYTES", 500)
+    monkeypatch.setattr(shingles, "_MAX_TASKS", 11)
+    rows = _crowded_corpus()
+    docs = documents(spark, rows).repartition(5)
+    texts = docs.select("doc_id", "text").dropna()
+    assert shingles.count_shingles(texts, 4).rdd.getNumPartitions() == 11
+    found = jaccard_classes(docs, Similarity(4, 0.85), count_links=True)
+    assert_same_rows(found, _all_pairs(rows, 4, Fraction("0.85")))
+
+
 def test_the_meetings_within_a_crowd_do_not_grow_with_its_square(spark, monkeypatch):
     rng, meetings, meet = random.Random(2), [], GroupMatrix._meet
     monkeypatch.setattr(GroupMatrix, "_meet", lambda m, v: meetings.append(v.count()) or meet(m, v))

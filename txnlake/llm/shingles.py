@@ -5,10 +5,14 @@ an *entry*, a token with the place of its document in the batch, is one 64-bit n
 travel in packed parcels: to the task that counts their range of tokens, and from there back to
 their batch if the token turns out to be shared. A token that a batch holds more than once is
 counted as a single tally, so a shingle that most documents have crowds no task.
+
+The larger the corpus, the more ranges there are and the fewer entries a parcel has, down to one.
+Parcels are therefore handled only as whole columns, and a task counts its ranges one after another.
 """
 
 from collections.abc import Iterator
 from enum import IntEnum
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +25,13 @@ from pyspark.sql import functions as F
 
 from txnlake.llm.arrays import (
     Batches,
+    bytes_and_offsets,
     chunks,
     distinct,
+    from_bytes,
     locate,
     offsets_of,
     places_within,
-    rows_of,
     runs,
     scramble,
 )
@@ -36,20 +41,13 @@ _PLACE_BITS = np.uint64(12)
 _PLACE_MASK = np.uint64(0xFFF)
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 4 << 20
-# A counting task gets the tokens of at most about this much text.
+# A range has the tokens of at most about this much text.
 _RANGE_BYTES = 24 << 20
+# The ranges are dealt to no more tasks than this, unless the session asks for wider shuffles.
+_MAX_TASKS = 1 << 15
 _HELD_PER_PARCEL = 2048
 
 _PARCEL_DDL = "route int, batch bigint, kind int, numbers binary, levels binary"
-_PARCEL_SCHEMA = pa.schema(
-    {
-        "route": pa.int32(),
-        "batch": pa.int64(),
-        "kind": pa.int32(),
-        "numbers": pa.binary(),
-        "levels": pa.binary(),
-    }
-)
 
 
 class _Kind(IntEnum):
@@ -76,26 +74,29 @@ class SharedTokens(NamedTuple):
 def count_shingles(texts: DataFrame, width: int) -> DataFrame:
     """Parcels for rows of ``doc_id`` and ``text``; ``open_parcels`` reads those of a batch."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(shuffle_partitions(texts.sparkSession), -(-size // _RANGE_BYTES))
+    partitions = shuffle_partitions(texts.sparkSession)
+    ranges = max(partitions, -(-size // _RANGE_BYTES))
+    tasks = min(ranges, max(partitions, _MAX_TASKS))
     # The sort makes a retried task form the same batches, in whatever order its rows arrive.
     return (
         texts.sortWithinPartitions("doc_id", "text")
         .mapInArrow(lambda batches: _send(batches, width, ranges), _PARCEL_DDL)
-        .repartitionById(ranges, "route")
-        .mapInArrow(_count_range, _PARCEL_DDL)
+        .repartitionById(tasks, F.col("route") % tasks)
+        .sortWithinPartitions("route")
+        .mapInArrow(_count_ranges, _PARCEL_DDL)
     )
 
 
 def open_parcels(parcels: pa.Table) -> SharedTokens:
     """Put the counted parcels of one batch back together."""
-    numbers = {kind: [np.empty(0, np.uint64)] for kind in _Kind}
-    levels = {kind: bytearray() for kind in _Kind}
-    for parcel in rows_of(parcels.sort_by("route").to_batches()):
-        numbers[parcel["kind"]].append(_unpack(parcel["numbers"]))
-        levels[parcel["kind"]] += parcel["levels"]
-    single, tally, held, roster = (np.concatenate(numbers[kind]) for kind in _Kind)
+    ordered = parcels.sort_by("route")
+
+    def column(name: str, kind: _Kind) -> pa.Array:
+        return ordered[name].filter(pc.equal(ordered["kind"], int(kind))).combine_chunks()
+
+    single, tally, held, roster = (_unpack(column("numbers", kind))[0] for kind in _Kind)
     single_levels, tally_levels = (
-        np.frombuffer(levels[kind], np.uint8) for kind in (_Kind.SINGLE, _Kind.TALLY)
+        bytes_and_offsets(column("levels", kind))[0] for kind in (_Kind.SINGLE, _Kind.TALLY)
     )
     held_levels = tally_levels[np.searchsorted(tally >> _PLACE_BITS, held >> _PLACE_BITS)]
     entries = np.concatenate([single, held])
@@ -130,54 +131,62 @@ def _entries(texts: pa.Array, width: int) -> np.ndarray:
 def _send(batches: Batches, width: int, ranges: int) -> Batches:
     task = TaskContext.get().partitionId()
     for number, batch in enumerate(chunks(batches, "text", _BATCH_BYTES, _BATCH_ROWS)):
-        name = task << 32 | number
-        entries = _entries(batch["text"], width)
-        parcels = _address(entries, batch["doc_id"].to_numpy(), ranges, hash((task, number)))
-        yield _parcels([(route, name, kind, _pack(values), b"") for route, kind, values in parcels])
+        entries, ids = _entries(batch["text"], width), batch["doc_id"].to_numpy()
+        for kind, routes, numbers in _address(entries, ids, ranges, hash((task, number)) % ranges):
+            firsts, lengths = runs(routes)
+            addresses = {
+                "route": routes[firsts].astype(np.int32),
+                "batch": np.full(len(firsts), task << 32 | number, np.int64),
+                "kind": np.full(len(firsts), kind, np.int32),
+            }
+            yield _parcels(pa.record_batch(addresses), numbers, lengths)
 
 
 def _address(
     entries: np.ndarray, ids: np.ndarray, ranges: int, detour: int
-) -> Iterator[tuple[int, _Kind, np.ndarray]]:
-    """The route, kind and numbers of each parcel. What only passes through is spread evenly."""
+) -> Iterator[tuple[_Kind, np.ndarray, np.ndarray]]:
+    """Each kind with the routes of its numbers. What only passes through is spread evenly."""
     starts, counts = runs(entries >> _PLACE_BITS)
     is_many = counts > 1
     tally = entries[starts[is_many]] & ~_PLACE_MASK | (counts[is_many] - 1).astype(np.uint64)
     for kind, values in (_Kind.SINGLE, entries[starts[~is_many]]), (_Kind.TALLY, tally):
-        routes = (values >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-        for first, count in zip(*runs(routes)):
-            yield int(routes[first]), kind, values[first : first + count]
+        yield kind, (values >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), values
 
     sizes = np.bincount((entries & _PLACE_MASK).astype(np.int64), minlength=len(ids))
-    yield detour % ranges, _Kind.ROSTER, np.concatenate([ids, sizes])
+    yield _Kind.ROSTER, np.full(2 * len(ids), detour), np.concatenate([ids, sizes])
     held = entries[np.repeat(is_many, counts)]
-    for step, first in enumerate(range(0, len(held), _HELD_PER_PARCEL), start=1):
-        yield (detour + step) % ranges, _Kind.HELD, held[first : first + _HELD_PER_PARCEL]
+    yield _Kind.HELD, (detour + 1 + np.arange(len(held)) // _HELD_PER_PARCEL) % ranges, held
+
+
+def _count_ranges(batches: Batches) -> Batches:
+    """Count parcels that are sorted by route, holding only those of one range at a time."""
+    pieces = chain.from_iterable(
+        map(batch.slice, *runs(batch["route"].to_numpy())) for batch in batches
+    )
+    for _, of_range in groupby(pieces, lambda piece: piece["route"][0].as_py()):
+        yield from _count_range(of_range)
 
 
 def _count_range(batches: Batches) -> Batches:
     """Count the documents of each token of one range, and return the shared ones with levels."""
-    counted = []
+    counted = {_Kind.SINGLE: [], _Kind.TALLY: []}
     for batch in batches:
-        passes = pc.greater(batch["kind"], int(_Kind.TALLY))
-        yield batch.filter(passes)
-        for parcel in rows_of([batch.filter(pc.invert(passes))]):
-            counted.append(parcel | {"numbers": _unpack(parcel["numbers"])})
+        yield batch.filter(pc.greater(batch["kind"], int(_Kind.TALLY)))
+        for kind, opened in counted.items():
+            own = batch.filter(pc.equal(batch["kind"], int(kind)))
+            opened.append((own.select(["route", "batch", "kind"]), *_unpack(own["numbers"])))
 
     def sorted_numbers(kind: _Kind) -> np.ndarray:
-        own = (parcel["numbers"] for parcel in counted if parcel["kind"] == kind)
-        numbers = np.concatenate([np.empty(0, np.uint64), *own])
+        numbers = np.concatenate([numbers for _, numbers, _ in counted[kind]])
         numbers.sort()
         return numbers
 
     shared, levels = _levels(sorted_numbers(_Kind.SINGLE), sorted_numbers(_Kind.TALLY))
-    answers = []
-    for parcel in counted:
-        is_shared, at = locate(shared, parcel["numbers"] >> _PLACE_BITS)
-        if is_shared.any():
-            content = _pack(parcel["numbers"][is_shared]), levels[at[is_shared]].tobytes()
-            answers.append((parcel["route"], parcel["batch"], parcel["kind"], *content))
-    yield _parcels(answers)
+    for addresses, numbers, lengths in chain(*counted.values()):
+        is_shared, at = locate(shared, numbers >> _PLACE_BITS)
+        kept = np.diff(offsets_of(is_shared)[offsets_of(lengths)])
+        answers = _parcels(addresses, numbers[is_shared], kept, levels[at[is_shared]])
+        yield answers.filter(kept > 0)
 
 
 def _levels(single: np.ndarray, tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,15 +202,43 @@ def _levels(single: np.ndarray, tally: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return shared, np.log2(documents_up_to("right") - documents_up_to("left")).astype(np.uint8)
 
 
-def _parcels(rows: list[tuple]) -> pa.RecordBatch:
-    named = [dict(zip(_PARCEL_SCHEMA.names, row)) for row in rows]
-    return pa.RecordBatch.from_pylist(named, _PARCEL_SCHEMA)
+def _parcels(
+    addresses: pa.RecordBatch,
+    numbers: np.ndarray,
+    lengths: np.ndarray,
+    levels: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """Give each address the next of ``numbers`` and ``levels``, as many as ``lengths`` says."""
+    if levels is None:
+        marks = pa.repeat(b"", len(lengths))
+    else:
+        marks = from_bytes(levels, offsets_of(lengths), pa.binary())
+    filled = addresses.append_column("numbers", _pack(numbers, lengths))
+    return filled.append_column("levels", marks)
+
+
+def _pack(numbers: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    packed = np.empty(numbers.nbytes, np.uint8)
+    for places, values in zip(_byte_places(lengths), numbers.view(np.uint8).reshape(-1, 8).T):
+        packed[places] = values
+    return from_bytes(packed, 8 * offsets_of(lengths), pa.binary())
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Byte by byte rather than number by number, so that sorted numbers compress in a shuffle."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _unpack(parcels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all parcels, and how many each has."""
+    packed, offsets = bytes_and_offsets(parcels)
+    lengths = np.diff(offsets) // 8
+    by_number = np.column_stack([packed[places] for places in _byte_places(lengths)])
+    return by_number.ravel().view(np.uint64), lengths
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+def _byte_places(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Where the first byte of each number lies in consecutive parcels, then the second, and so on.
+
+    A parcel keeps like bytes together, so that sorted numbers compress in a shuffle.
+    """
+    strides = np.repeat(lengths, lengths)
+    places = np.arange(len(strides)) + np.repeat(7 * offsets_of(lengths)[:-1], lengths)
+    for _ in range(8):
+        yield places
+        places = places + strides
