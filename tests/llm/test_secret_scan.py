@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents
-from txnlake.llm.secret_scan import BASE_RULES, RULES, scan_secrets
+from txnlake.llm.secret_scan import BASE_RULES, RULES, SecretRule, scan_secrets
 from txnlake.llm.trigram_index import build_index, find_candidates
 from txnlake.llm.trigram_query import ANY_TEXT, Query, trigram_query, trigrams_in
 
@@ -92,3 +92,9 @@ def test_a_full_index_names_the_candidates_and_only_they_are_verified(spark):
 def test_no_documents_and_no_rules_find_nothing(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
     assert scan_secrets(documents(spark, [(1, FAKES[6])]), rules=()).collect() == [(1, [])]
+
+
+def test_a_rule_that_folds_unicode_case_loses_no_match_to_the_index(spark):
+    docs = documents(spark, [(1, "\N{LATIN SMALL LETTER LONG S}ecret=abc")])
+    found = scan_secrets(docs, [SecretRule("folded", "(?iu)secret=[a-z]+")]).first()
+    assert found.spans == [("folded", 0, 10)]

@@ -15,6 +15,8 @@ from re import _parser as parser
 _MOST_SPELLINGS = 8
 # Java reads these differently from Python: classes within classes, intersections and \v.
 _JAVA_ONLY = re.compile(r"\[(?:\\.|[^\]\\])*\[|&&|\\v")
+# With the flag u, Java also equates letters that lower-casing keeps apart, such as s and long s.
+_UNICODE_CASE = re.compile(r"\(\?[a-z]*u")
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,7 @@ ANY_TEXT = Clause(True, frozenset())
 
 def trigram_query(pattern: str) -> Query:
     """What every text that matches must contain; ``ANY_TEXT`` if nothing is known to be needed."""
-    if _JAVA_ONLY.search(pattern):
+    if _JAVA_ONLY.search(pattern) or _UNICODE_CASE.search(pattern):
         return ANY_TEXT
     try:
         return _sequence_query(parser.parse(pattern))
