@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents
+from tests.rows import sha256
+from txnlake.llm.queries import secret_findings
 from txnlake.llm.secret_scan import BASE_RULES, RULES, SecretRule, scan_secrets
 from txnlake.llm.trigram_index import build_index, find_candidates
 from txnlake.llm.trigram_query import ANY_TEXT, Query, trigram_query, trigrams_in
@@ -47,8 +49,9 @@ def _admits(query: Query, text: str) -> bool:
 
 
 def _spans(text: str | None) -> list[tuple]:
+    spanned = {rule: 0 if rule.kind == "assign" else rule.group for rule in RULES}
     found = (
-        (match.start(rule.group), number, rule.kind, match.end(rule.group))
+        (match.start(spanned[rule]), number, rule.kind, match.end(spanned[rule]))
         for number, rule in enumerate(RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -81,6 +84,18 @@ def test_spans_equal_those_of_a_full_scan(spark, no_broadcasts):
     assert {span.kind for row in found for span in row.spans} == {rule.kind for rule in RULES}
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_counts_for_length(spark, tmp_path):
+    texts = ["😀 apikey:twelve_chars", "passwd=elevenchars", f"Token = '{'ab' * 8}' {FAKES[6]}"]
+    documents(spark, [*enumerate(texts)]).write.parquet(str(tmp_path / "documents.parquet"))
+    alone, nested = "assign:2:21", "assign:0:25,hex:9:25,access:27:45"
+    expected = [
+        (0, 1, 0, 0, sha256(alone), alone),
+        (1, 0, 0, 0, sha256(""), ""),
+        (2, 1, 1, 1, sha256(nested), nested),
+    ]
+    assert_same_rows(secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_a_full_index_names_the_candidates_and_only_they_are_verified(spark):
     docs = documents(spark, [(1, FAKES[6]), (2, "aki"), (64, "KIA aki"), (200, FAKES[6])])
     index = build_index(docs.where("doc_id < 200"))
