@@ -16,6 +16,7 @@ from txnlake.jobs.silver import finished_runs, load_hours, load_unfinished, prep
 from txnlake.plans.facts import EXECUTIVE_KPIS, executive_kpis
 from txnlake.plans.silver import clean, resolve_copies
 from txnlake.settings import RETRY_AT_ONCE, Lateness, SilverRules
+from txnlake.sources import table as table_module
 from txnlake.sources.table import Table
 
 
@@ -161,6 +162,29 @@ def test_a_merge_of_new_ids_neither_rewrites_nor_groups_the_stored_rows(spark, l
     assert column(lake.silver.read(), "transaction_id") == [1, 2, 3]
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_large_merge_stores_compact_files_and_shuffles_new_rows_only_if_it_must(
+    spark, lake, monkeypatch, configure, broadcasts
+):
+    monkeypatch.setattr(table_module, "_CHEAP_SHUFFLE_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m" if broadcasts else "-1"})
+    earlier = silver_of(spark, record(1), record(2)).selectExpr("*", "'KEPT' AS action")
+    table = merged_silver(lake).overwrite(earlier)
+    batch = [record(1, at(days=1)), record(3, at(days=1)), record(4, at(days=2))]
+
+    def is_needless(_, rows) -> bool:
+        return broadcasts and not rows.where("action != 'UPDATED'").isEmpty()
+
+    with failing(Table, "cluster", is_needless):
+        merge_latest(table, silver_of(spark, *batch))
+    assert_same_rows(table.read().drop("action"), silver_of(spark, record(2), *batch))
+    actions = table.read().select("transaction_id", "action")
+    assert_same_rows(actions, [(1, "UPDATED"), (2, "KEPT"), (3, "INSERTED"), (4, "INSERTED")])
+    files = map(pq.read_metadata, data_files(table.root.path))
+    groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}
+
+
 def test_a_merge_that_stops_before_its_new_ids_is_completed_by_the_next(spark, lake):
     lake.silver.overwrite(silver_of(spark, record(1)))
     incoming = silver_of(spark, record(1, at(hours=1)), record(2, at(hours=1)))

@@ -108,6 +108,21 @@ def test_a_large_copy_is_shuffled_only_if_its_files_mix_the_folders(
     assert len(data_files(copy.root.path)) == 16
 
 
+def test_mixed_rows_need_no_shuffle_if_their_files_come_out_large_enough(
+    spark, lake, monkeypatch, configure
+):
+    monkeypatch.setattr(table_module, "_CHEAP_SHUFFLE_BYTES", 0)
+    configure({"spark.sql.files.minPartitionNum": "8"})
+    run_hour = timestamp(T0) + F.expr("id % 20") * HOUR
+    scan = materialize(spark.range(800, numPartitions=8).withColumn("run_hour", run_hour), "test")
+    copy = lake.table("copy", scan.schema, BY_RUN_HOUR)
+    assert copy.is_clustered(scan, file_bytes=1) and not copy.is_clustered(scan, file_bytes=1 << 20)
+    with table_module.unsorted_writes(spark):
+        copy.append(scan, clustered=True)
+    assert_same_rows(copy.read(), scan)
+    assert len(data_files(copy.root.path)) == 8 * 20
+
+
 def test_upsert_matches_null_keys_and_rewrites_only_touched_folders(spark, table):
     others = {path for path in data_files(table.root.path) if "day=11" in str(path)}
     Updater(table).upsert(frame(spark, [(T0, None, 21), (T0, 2, 40)], SCHEMA), ["t", "k"])
