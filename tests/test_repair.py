@@ -4,13 +4,16 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.failures import Stopped, failing
-from tests.rows import T0, at, bronze_of, column, data_files, raw
+from tests.rows import T0, at, bronze_of, column, data_files, raw, record, silver_of
+from tests.scans import counting_scans
+from txnlake.jobs import silver as silver_job
 from txnlake.jobs.gold import StarSchema
 from txnlake.jobs.repair import repair_lake
 from txnlake.jobs.silver import SilverLoad, load_hours
 from txnlake.plans.facts import FACTS
 from txnlake.plans.silver import clean
 from txnlake.sources.filesystem import Folder
+from txnlake.sources.table import Table
 
 
 @pytest.mark.parametrize(
@@ -40,3 +43,47 @@ def test_a_repair_equals_a_rebuild_and_spares_sound_hours(spark, lake, stop):
     assert column(gold.tables["dim_customers"].read(), "customer_id") == [1, 2]
     repaired = data_files(lake.root)
     assert repair_lake(lake, bronze, T0) == [] and spared < repaired == data_files(lake.root)
+
+
+def test_a_repair_reads_bronze_twice_and_not_the_hours_it_has_written(spark, lake, monkeypatch):
+    monkeypatch.setattr(silver_job, "_BYTES_PER_ROW", 0)
+    load_hours(lake, bronze_of(spark, raw(1, amount=-10.0)))
+    old_files = data_files(lake.silver.root.path)
+    bronze, scans = counting_scans(bronze_of(spark, raw(1), raw(1), raw(None), raw(2, at(days=1))))
+
+    def is_rewritten(table: Table, *_) -> bool:
+        return table is lake.silver and data_files(table.root.path) != old_files
+
+    with failing(Table, "read_folders", is_rewritten):
+        assert repair_lake(lake, bronze, T0) == [T0, at(days=1)]
+    assert scans() == 2
+
+
+def test_a_stopped_repair_is_completed_without_its_bronze_rows(spark, lake):
+    load_hours(lake, bronze_of(spark, raw(1)))
+    gold = StarSchema(lake, lake.silver, T0)
+    gold.rebuild()
+    with failing(StarSchema, "restate"), pytest.raises(Stopped):
+        repair_lake(lake, bronze_of(spark, raw(2, at(days=40), run_hour=T0)), T0)
+    assert repair_lake(lake, bronze_of(spark), T0) == [T0]
+    for name, fact in FACTS.items():
+        assert_same_rows(gold.tables[name].read(), fact.build(lake.silver.read()))
+
+
+def test_the_small_facts_share_a_scan_and_keep_odd_rows(spark, lake):
+    columns = ["customer_id", "region", "amount", "transaction_type", "event_time", "record_status"]
+    odd = [record(2) | {name: None} for name in columns]
+    odd += [record(3, amount=0.004), record(4, at(days=1), amount=float("nan"))]
+    late = record(1, at(hours=1), delay=2000, transaction_type="CREDIT")
+    rows = silver_of(spark, late, late, record(5, delay=9000), *odd)
+    silver, scans = counting_scans(rows)
+    gold = StarSchema(lake, silver, T0)
+
+    gold.rebuild()
+    assert scans() == 4
+    daily = gold.tables["fct_transactions_daily"]
+    with failing(Table, "read_folders", lambda table, folders: table is daily and folders):
+        gold.restate([T0])
+    assert scans() == 8
+    for name, fact in FACTS.items():
+        assert_same_rows(gold.tables[name].read(), fact.build(rows))

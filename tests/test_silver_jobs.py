@@ -8,11 +8,12 @@ import pytest
 from tests.compare import assert_same_rows, physical_plan
 from tests.failures import Stopped, failing
 from tests.rows import T0, at, bronze_of, column, data_files, raw, record, sha256, silver_of
+from tests.scans import counting_scans
 from txnlake.jobs import maintenance
 from txnlake.jobs import silver as silver_job
 from txnlake.jobs.incremental import fact_table
 from txnlake.jobs.maintenance import compact, merge_latest, merged_silver, release_dead_letters
-from txnlake.jobs.silver import finished_runs, load_hours, load_unfinished, prepare_load
+from txnlake.jobs.silver import HourSize, finished_runs, load_hours, load_unfinished, prepare_load
 from txnlake.plans.facts import EXECUTIVE_KPIS, executive_kpis
 from txnlake.plans.silver import clean, resolve_copies
 from txnlake.settings import RETRY_AT_ONCE, Lateness, SilverRules
@@ -68,6 +69,25 @@ def test_an_id_that_comes_very_often_is_reduced_on_the_map_side(spark, monkeypat
     assert_same_rows(resolved, resolve_copies(bronze))
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+@pytest.mark.parametrize("copies", [2, 600])
+def test_known_sizes_spare_a_scan_unless_an_id_may_be_hot(spark, monkeypatch, hot_id, copies):
+    monkeypatch.setattr(silver_job, "_ROWS_PER_FILE", 10)
+    rows = bronze_of(spark, *map(raw, range(300)), *[raw(hot_id)] * copies)
+    bronze, scans = counting_scans(rows)
+    resolved = silver_job.resolve_for_writing(bronze, [HourSize(T0, 300 + copies, 300)])
+    plan, is_hot = physical_plan(resolved), copies == 600
+    assert "piece" in plan and ("Union" in plan) == is_hot and scans() == is_hot
+    assert_same_rows(resolved, resolve_copies(rows))
+
+
+def test_stale_sizes_change_no_row(spark, monkeypatch):
+    monkeypatch.setattr(silver_job, "_BYTES_PER_ROW", 0)
+    bronze = bronze_of(spark, raw(1), raw(1, delay=90), raw(None), raw(2, at(hours=1)))
+    sizes = [HourSize(T0, 10**6, 10**6), HourSize(at(days=9), 1, 1)]
+    assert_same_rows(silver_job.resolve_for_writing(bronze, sizes), resolve_copies(bronze))
+
+
 def test_tied_copies_stay_in_one_layer_if_the_cache_is_lost_between_the_writes(spark, lake):
     on_time, too_late = {"delay": 60}, {"event_time": at(hours=-3), "delay": 3 * 3600 + 60}
     bronze = bronze_of(spark, *(raw(n, **copy) for n in range(50) for copy in (on_time, too_late)))

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.money import money_sum
-from txnlake.functions.times import floor_to
+from txnlake.functions.times import DAY, floor_to, is_around
 from txnlake.jobs.gates import GateResult, check_columns
 from txnlake.jobs.incremental import append_above_mark, fact_table, refresh_lookback, restate
 from txnlake.operators.joins import union_all, without_keys
 from txnlake.plans import dimensions
 from txnlake.plans.column_tests import DECLARED_TESTS, Suite
-from txnlake.plans.facts import DAILY_CUSTOMERS, FACTS, HOURLY, Fact
+from txnlake.plans.facts import DAILY_CUSTOMERS, EXECUTIVE_KPIS, FACTS, HOURLY, Fact, subtotals
 from txnlake.plans.silver_audits import publication_blockers
 from txnlake.plans.staging import staging_views
-from txnlake.session import run_together
+from txnlake.session import cached, run_together
 from txnlake.sources.lake import Lake, SilverSource, read_runs
 from txnlake.sources.published import PublishedTable
 from txnlake.sources.table import Table
@@ -51,6 +51,19 @@ def table_totals(tables: Mapping[str, Table]) -> DataFrame:
     return union_all(map(figures, tables))
 
 
+def _fact_steps(
+    silver: DataFrame, store: Callable[[Fact, DataFrame], None]
+) -> list[Callable[[], object]]:
+    """Independent steps that ``store`` the three facts. The two small ones share one scan."""
+
+    def small_facts() -> None:
+        with cached(subtotals(silver)) as rows:
+            store(HOURLY, rows)
+            store(EXECUTIVE_KPIS, rows)
+
+    return [small_facts, partial(store, DAILY_CUSTOMERS, silver)]
+
+
 class StarSchema:
     """The three dimensions and three facts under a lake's ``gold/``, fed by ``silver``."""
 
@@ -66,14 +79,19 @@ class StarSchema:
             "dim_branches": dimensions.dim_branches(silver, self._built_at),
         }
 
-    def _overwrites(self, silver: DataFrame) -> dict[str, Callable[[], object]]:
-        models = {name: fact.build(silver) for name, fact in FACTS.items()}
-        models |= self._seen_in(silver) | {"dim_date": dimensions.dim_date(self._spark)}
-        return {name: partial(self.tables[name].overwrite, rows) for name, rows in models.items()}
+    def _overwrites(self, silver: DataFrame) -> list[Callable[[], object]]:
+        """Independent steps that replace the three dimensions."""
+        models = self._seen_in(silver) | {"dim_date": dimensions.dim_date(self._spark)}
+        return [partial(self.tables[name].overwrite, rows) for name, rows in models.items()]
+
+    def _rebuild_fact(self, fact: Fact, rows: DataFrame) -> None:
+        self.tables[fact.name].overwrite(fact.build(rows))
 
     def rebuild(self) -> None:
         """Replace all six tables."""
-        run_together(self._spark, self._overwrites(read_runs(self._silver)).values())
+        silver = read_runs(self._silver)
+        steps = _fact_steps(silver, self._rebuild_fact) + self._overwrites(silver)
+        run_together(self._spark, steps)
 
     def append(self) -> None:
         """Add new periods to the hourly and the daily fact, and replace the other four tables.
@@ -81,10 +99,10 @@ class StarSchema:
         Rows that come after their period was first stored never reach those two facts.
         """
         silver = read_runs(self._silver)
-        steps = self._overwrites(silver)
+        steps = [partial(self._rebuild_fact, EXECUTIVE_KPIS, silver), *self._overwrites(silver)]
         for fact in (HOURLY, DAILY_CUSTOMERS):
-            steps[fact.name] = partial(append_above_mark, self.tables[fact.name], fact, silver)
-        run_together(self._spark, steps.values())
+            steps.append(partial(append_above_mark, self.tables[fact.name], fact, silver))
+        run_together(self._spark, steps)
 
     def refresh(self, now: datetime, lookback: timedelta) -> None:
         """Update the tables from the runs within the lookback, without reading older ones.
@@ -108,12 +126,16 @@ class StarSchema:
     def restate(self, hours: Collection[datetime]) -> None:
         """Recompute the facts' periods that hold some hours, and renew customers and branches."""
         silver = read_runs(self._silver)
-        steps = self._overwrites(silver)
-        for name, fact in FACTS.items():
-            if self.tables[name].is_built():
-                periods = {floor_to(hour, fact.period) for hour in hours}
-                steps[name] = partial(restate, self.tables[name], fact, silver, periods)
-        run_together(self._spark, steps.values())
+        days = silver.where(is_around("event_time", {floor_to(hour, DAY) for hour in hours}, DAY))
+
+        def store(fact: Fact, rows: DataFrame) -> None:
+            table = self.tables[fact.name]
+            if table.is_built():
+                restate(table, fact, rows, {floor_to(hour, fact.period) for hour in hours})
+            else:
+                self._rebuild_fact(fact, silver)
+
+        run_together(self._spark, _fact_steps(days, store) + self._overwrites(silver))
 
     def relations(self, since: datetime = datetime.min) -> dict[str, DataFrame]:
         """The staging views and stored tables, without the runs and periods before ``since``."""

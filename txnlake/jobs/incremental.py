@@ -111,7 +111,8 @@ def _replace_periods(
     updater: Updater, fact: Fact, totals: DataFrame, periods: Collection[datetime], step: str = ""
 ) -> None:
     folders = updater.table.folders_at(periods)
-    others = updater.table.read_folders(folders).where(~is_among(fact.period_column, periods))
+    shared = [] if fact.has_folder_per_period else folders
+    others = updater.table.read_folders(shared).where(~is_among(fact.period_column, periods))
     updater.rewrite(others.unionByName(totals), folders, step)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.times import hour_start, is_among
 from txnlake.jobs.gold import StarSchema
-from txnlake.jobs.silver import load_hours
+from txnlake.jobs.silver import HourSize, SilverLoad, load_hours
 from txnlake.operators.joins import union_all
 from txnlake.plans.gates import reconciliation, schedule_of
 from txnlake.settings import SilverRules
@@ -28,28 +28,35 @@ def repair_lake(
     """Load the hours of ``bronze`` that fail reconciliation again, restate gold, and return them.
 
     ``layers`` may narrow the stored rows that are reconciled. Hours without bronze rows are left
-    alone, and so are the fact periods that no old or new row of a repaired hour touches. What the
-    old rows touch is saved before they are replaced, so the next repair completes one that stopped.
+    alone, and so are the fact periods that no old or new row of a repaired hour touches. What they
+    touch is saved before any row is replaced, so the next repair completes one that stopped.
     """
     unfinished = SavedState(lake.silver, "repair", "run_hour timestamp_ntz, touched timestamp_ntz")
     layers = lake.read_layers() if layers is None else layers
-    report = reconciliation(bronze, layers, rules.lateness)
-    hours = [run.run_hour for run in report.where("bronze_rows > 0 AND NOT balanced").collect()]
     begun = [run.run_hour for run in unfinished.read().select("run_hour").distinct().collect()]
-    if not hours and not begun:
+    report = reconciliation(bronze, layers, rules.lateness).where("bronze_rows > 0")
+    to_load = report.where(~F.col("balanced") | is_among("run_hour", begun))
+    kept = F.expr("silver_rows + dead_letter_rows + missing_rows - surplus_rows")
+    sizes = [HourSize(*run) for run in to_load.select("run_hour", "bronze_rows", kept).collect()]
+    repaired = sorted({*begun, *(size.run_hour for size in sizes)})
+    if not repaired:
         return []
 
-    def touched_by(runs: list[datetime]) -> DataFrame:
-        rows = lake.silver.read_folders(lake.silver.folders_at(runs))
+    def touched_by(rows: DataFrame) -> DataFrame:
         return rows.select("run_hour", hour_start("event_time").alias("touched"))
 
-    named = schedule_of(lake.spark, hours).withColumn("touched", F.lit(None).cast("timestamp_ntz"))
-    before = unfinished.save(union_all([unfinished.read(), named, touched_by(hours)]).distinct())
-    repaired = sorted({*hours, *begun})
-    load_hours(lake, bronze.where(is_among("run_hour", repaired)), rules)
+    def save_touched(load: SilverLoad) -> None:
+        nothing = F.lit(None).cast("timestamp_ntz")
+        named = schedule_of(lake.spark, repaired).withColumn("touched", nothing)
+        old, new = lake.silver.read_folders(lake.silver.folders_at(repaired)), load.silver_rows()
+        parts = [unfinished.read(), named, touched_by(old), touched_by(new)]
+        unfinished.save(union_all(parts).distinct())
 
-    touched = before.unionByName(touched_by(repaired)).select("touched").dropna().distinct()
+    landed = bronze.where(is_among("run_hour", repaired))
+    load_hours(lake, landed, rules, sizes=sizes, before_storing=save_touched)
+
+    touched = unfinished.read().select("touched").dropna().distinct()
     StarSchema(lake, lake.silver, built_at).restate([hour for (hour,) in touched.collect()])
-    unfinished.save(before.limit(0))
+    unfinished.save(unfinished.read().limit(0))
     log.info("repaired %d run hours", len(repaired))
     return repaired

@@ -7,10 +7,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.functions.columns import count_rows
 from txnlake.functions.money import money_sum
 from txnlake.functions.times import DAY, HOUR, day_start, from_ticks, ticks
 from txnlake.plans.staging import counted
-from txnlake.schema import CREDIT, DEBIT, LATE
+from txnlake.schema import CREDIT, DEBIT, LATE, ROW_COUNT
 from txnlake.settings import Lateness
 
 # The silver columns on which the facts rest.
@@ -25,8 +26,22 @@ FACT_INPUTS = (
 )
 
 
-def _volume(total: str, mean: str) -> list[Column]:
-    rows, amount = F.count("*"), money_sum("amount")
+def subtotals(silver: DataFrame) -> DataFrame:
+    """Silver added up per hour of the event, region, type and status.
+
+    ``hourly_totals`` and ``executive_kpis`` tell no more apart, and take these in place of silver.
+    Their number follows the hours and regions, however many transactions each has.
+    """
+    hour = ticks("event_time", HOUR).alias("event_time")
+    return (
+        silver.groupBy(hour, "region", "transaction_type", "record_status")
+        .agg(F.count("*").alias(ROW_COUNT), money_sum("amount").alias("amount"))
+        .withColumn("event_time", from_ticks("event_time", HOUR))
+    )
+
+
+def _volume(silver: DataFrame, total: str, mean: str) -> list[Column]:
+    rows, amount = count_rows(silver), money_sum("amount")
     return [rows.alias("total_transactions"), amount.alias(total), (amount / rows).alias(mean)]
 
 
@@ -44,9 +59,9 @@ def hourly_totals(silver: DataFrame) -> DataFrame:
         counted(silver)
         .groupBy(ticks("event_time", HOUR).alias("transaction_hour"))
         .agg(
-            *_volume("total_amount", "avg_amount"),
+            *_volume(silver, "total_amount", "avg_amount"),
             *_debits_and_credits(),
-            F.count_if(F.col("record_status") == LATE).alias("late_records"),
+            count_rows(silver, where=F.col("record_status") == LATE).alias("late_records"),
         )
         .withColumn("transaction_hour", from_ticks("transaction_hour", HOUR))
     )
@@ -58,7 +73,7 @@ def daily_customer_totals(silver: DataFrame, limits: Lateness = Lateness()) -> D
         counted(silver)
         .groupBy(day_start("event_time").alias("transaction_date"), "customer_id")
         .agg(
-            *_volume("total_amount", "avg_amount"),
+            *_volume(silver, "total_amount", "avg_amount"),
             F.max("amount").alias("max_amount"),
             F.count_if(F.col("latency_seconds") > limits.normal_seconds).alias("late_count"),
         )
@@ -70,7 +85,7 @@ def executive_kpis(silver: DataFrame) -> DataFrame:
     return (
         counted(silver)
         .groupBy(day_start("event_time").alias("kpi_date"), "region")
-        .agg(*_volume("total_revenue", "avg_transaction_value"), *_debits_and_credits())
+        .agg(*_volume(silver, "total_revenue", "avg_transaction_value"), *_debits_and_credits())
     )
 
 
@@ -92,6 +107,11 @@ class Fact:
         """The column that holds the start of a row's hour or day."""
         return self.keys[0]
 
+    @property
+    def has_folder_per_period(self) -> bool:
+        """Whether no two periods share a folder of the stored fact."""
+        return (self.period, self.folder_grain) in ((HOUR, "hour"), (DAY, "day"))
+
     def period_of(self, time: str = "event_time") -> Column:
         """The start of the hour or day of this fact in which a time lies."""
         return from_ticks(ticks(time, self.period), self.period)
