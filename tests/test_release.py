@@ -2,18 +2,26 @@
 
 import pytest
 
+from tests.compare import assert_same_rows, physical_plan
 from tests.failures import Stopped, failing
 from tests.rows import frame, record, silver_of
+from tests.scans import counting_scans
+from txnlake.jobs.gates import check_columns
 from txnlake.jobs.release import Release, live_tables
+from txnlake.queries.gold import _live_figures
 from txnlake.sources.extract import SCHEMAS
 from txnlake.sources.published import Builds
 from txnlake.sources.table import Table
 
 
 def _release(lake, *rows: dict) -> Release:
+    return _release_of(lake, silver_of(lake.spark, *rows))
+
+
+def _release_of(lake, silver) -> Release:
     customers = frame(lake.spark, [(1, "Ada Example", "WEST", "LOW")], SCHEMAS["bank_customers"])
     branches = frame(lake.spark, [(7, "Harbour", "NORTH", "XA")], SCHEMAS["bank_branches"])
-    return Release(lake, silver_of(lake.spark, *rows), customers, branches)
+    return Release(lake, silver, customers, branches)
 
 
 def _live(lake) -> dict[str, list]:
@@ -39,3 +47,30 @@ def test_a_build_that_fails_or_stops_changes_no_live_table(lake):
     last = _live(lake)
     for name in ("dim_customers", "fct_transactions_daily"):
         assert [row.customer_id for row in last[name]] == [2]
+
+
+def test_a_build_scans_silver_five_times_and_its_tests_count_every_row(spark, lake):
+    # The unlisted statuses are made up for the test.
+    statuses = [None, None, "late", "late", "", "DEAD_LETTER"]
+    odd = [record(n, record_status=status) for n, status in enumerate(statuses, 2)]
+    rows = silver_of(spark, record(1), record(1), record(None, amount=None, region=None), *odd)
+    silver, scans = counting_scans(rows)
+
+    report = _release_of(lake, silver).publish().report.where("model = 'stg_transactions'")
+    assert scans() == 5
+    assert_same_rows(report, check_columns({"stg_transactions": rows}).report)
+    of_status = report.where("column_name = 'record_status'")
+    assert_same_rows(
+        of_status.select("test_name", "rows_checked", "failures"),
+        [("not_null", 9, 2), ("accepted_values", 9, 2)],
+    )
+
+
+def test_a_build_without_rows_goes_live_and_its_figures_take_one_scan_per_table(lake):
+    _release(lake).publish().enforce()
+    figures = _live_figures(lake)
+    assert physical_plan(figures).count("ReadSchema") == 6
+    assert_same_rows(
+        figures.where("table_name LIKE 'dim%'").select("table_name", "row_count", "enriched_rows"),
+        [("dim_customers", 0, 0), ("dim_branches", 0, 0), ("dim_date", 730, None)],
+    )

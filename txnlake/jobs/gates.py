star_schema_release: share scans between facts, tests and figures

Symptom: Each finished build went through its silver rows seven times, and the live dimensions were read twice for one row of figures.
Evidence: On 0.11 GB the query read 15,715,016 rows in 51 Parquet scans and 126 stages; up to five writes at once each started a stage to fill the same cache.
Fix: One set of hourly subtotals serves the hourly fact, the KPIs and the record status tests, the first write fills the caches alone, and enriched rows are counted in the scan that totals the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1080 -> 1043 s, shuffle 5.88 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 45.10 -> 26.99 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4468 -> 4351 s, shuffle 43.11 -> 43.54 GB, spill 0.62 -> 0.62 GB, read 259.72 -> 152.47 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1104 -> 1031 s, shuffle 5.56 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 41.23 -> 26.97 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -78,8 +78,12 @@ def check_freshness(
     return _evaluate(report, "status = 'error'", "silver is stale at {checked_at}")
 
 
-def check_columns(models: Mapping[str, DataFrame], suite: Suite = DECLARED_TESTS) -> GateResult:
+def check_columns(
+    models: Mapping[str, DataFrame],
+    suite: Suite = DECLARED_TESTS,
+    subtotals: Mapping[str, DataFrame] | None = None,
+) -> GateResult:
     """Runs every column test of the given models, and fails those that find something."""
-    report = run_column_tests(models, suite)
+    report = run_column_tests(models, suite, subtotals)
     message = "{model}.{column_name} fails {test_name} {failures} times"
     return _evaluate(report, "NOT passed", message)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.money import money_sum
@@ -33,8 +33,12 @@ def gold_tables(lake: Lake, schemas: Mapping[str, str]) -> dict[str, Table]:
     return tables | {name: fact_table(lake, fact) for name, fact in FACTS.items()}
 
 
-def table_totals(tables: Mapping[str, Table]) -> DataFrame:
-    """Each table's row count, and for a fact its transactions and its money."""
+def table_totals(tables: Mapping[str, Table], **further: Mapping[str, Column]) -> DataFrame:
+    """Each table's row count, and for a fact its transactions and its money.
+
+    ``further`` columns come from the same scan. Each gives an aggregate for some tables by name,
+    and is null for the others.
+    """
 
     def figures(name: str) -> DataFrame:
         transactions, amount = F.lit(None), F.lit(None)
@@ -46,6 +50,7 @@ def table_totals(tables: Mapping[str, Table]) -> DataFrame:
             F.count("*").alias("row_count"),
             transactions.cast("bigint").alias("total_transactions"),
             amount.cast("double").alias("total_amount"),
+            *(totals.get(name, F.lit(None)).alias(column) for column, totals in further.items()),
         )
 
     return union_all(map(figures, tables))

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from txnlake.jobs.gates import GateResult, check_columns
 from txnlake.jobs.gold import gold_tables
 from txnlake.plans import dimensions
-from txnlake.plans.facts import FACTS
+from txnlake.plans.facts import DAILY_CUSTOMERS, EXECUTIVE_KPIS, HOURLY, subtotals
 from txnlake.plans.staging import current_copies
-from txnlake.session import run_together
+from txnlake.session import cached, run_together
 from txnlake.sources.extract import Extract
 from txnlake.sources.filesystem import Folder
 from txnlake.sources.lake import Lake
@@ -61,23 +61,34 @@ class Release:
         self._write(self._dimensions)
 
     def publish(self) -> GateResult:
-        """Write the tables not written yet, run the declared tests, and go live if none fails."""
-        self._write(self._dimensions | {name: f.build(self._silver) for name, f in FACTS.items()})
+        """Write the tables not written yet, run the declared tests, and go live if none fails.
+
+        One scan of silver serves the hourly fact, the KPIs and the tests of the record status.
+        """
+        with cached(subtotals(self._silver)) as summed:
+            inputs = {HOURLY: summed, EXECUTIVE_KPIS: summed, DAILY_CUSTOMERS: self._silver}
+            facts = {fact.name: fact.build(rows) for fact, rows in inputs.items()}
+            self._write(facts | self._dimensions)
+            tests = self._test(summed)
+        if not tests.problems:
+            Builds.make_live(self._folder)
+        return tests
+
+    def _test(self, summed: DataFrame) -> GateResult:
         stored = {name: table.read() for name, table in self._tables.items()}
         staging = {
             "stg_transactions": self._silver,
             "stg_customers": stored["dim_customers"],
             "stg_branches": stored["dim_branches"],
         }
-        tests = check_columns(staging | stored)
-        if not tests.problems:
-            Builds.make_live(self._folder)
-        return tests
+        return check_columns(staging | stored, subtotals={"stg_transactions.record_status": summed})
 
     def _write(self, models: dict[str, DataFrame]) -> None:
         tables = {name: table for name, table in self._tables.items() if not table.is_built()}
         writes = [partial(tables[n].overwrite, rows) for n, rows in models.items() if n in tables]
-        run_together(self._spark, writes)
+        # The first write alone fills any cache of the input. Side by side, each would compute it.
+        for batch in (writes[:1], writes[1:]):
+            run_together(self._spark, batch)
 
 
 def publish_silver(lake: Lake, masters: Extract, *, latest: bool) -> GateResult:

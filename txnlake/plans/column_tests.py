@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.functions.columns import count_rows
 from txnlake.operators.joins import union_all
 from txnlake.schema import RECORD_STATUSES, TRANSACTION_TYPES
 
@@ -74,20 +75,27 @@ INTEGRITY_TESTS: Suite = {
 }
 
 
-def run_column_tests(models: Mapping[str, DataFrame], suite: Suite = DECLARED_TESTS) -> DataFrame:
+def run_column_tests(
+    models: Mapping[str, DataFrame],
+    suite: Suite = DECLARED_TESTS,
+    subtotals: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """One row per test of the given models. A failing test never keeps another from running.
 
     ``failures`` counts nulls for ``not_null`` and offending distinct values for the other tests.
     A model is scanned once per column that needs grouping; null counts ride along with a scan.
+    ``subtotals`` spare the scans after its first: they hold, by ``model.column``, all of the
+    model's rows counted in groups that tell that column's values apart.
     """
-    scans = []
+    scans, subtotals = [], subtotals or {}
     for name, rows in models.items():
         expectations = suite.get(name, ())
         grouped = [expect for expect in expectations if expect.needs_grouping]
         plain = [expect for expect in expectations if expect.not_null and not expect.needs_grouping]
         if grouped or plain:
             scans.append(_scan(name, rows, grouped[:1] + plain))
-        scans.extend(_scan(name, rows, [expect]) for expect in grouped[1:])
+        for expect in grouped[1:]:
+            scans.append(_scan(name, subtotals.get(f"{name}.{expect.column}", rows), [expect]))
         scans.extend(_orphans(name, expect, models) for expect in expectations if expect.references)
     return union_all(scans).withColumn("passed", F.col("failures") == 0)
 
@@ -95,8 +103,8 @@ def run_column_tests(models: Mapping[str, DataFrame], suite: Suite = DECLARED_TE
 def _scan(model: str, rows: DataFrame, expectations: Sequence[Expect]) -> DataFrame:
     """Test expectations of which at most one needs grouping."""
     key = [expect.column for expect in expectations if expect.needs_grouping]
-    nulls = [F.count_if(F.isnull(e.column)).alias(f"_nulls_{e.column}") for e in expectations]
-    groups = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *nulls)
+    nulls = [count_rows(rows, F.isnull(e.column)).alias(f"_nulls_{e.column}") for e in expectations]
+    groups = rows.groupBy(*key).agg(count_rows(rows).alias("_rows"), *nulls)
 
     outcome = partial(_outcome, model)
     outcomes = []

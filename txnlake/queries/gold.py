@@ -400,13 +400,8 @@ def star_schema_release(
 
 
 def _live_figures(lake: Lake) -> DataFrame:
-    tables = live_tables(lake)
-    enriched = union_all(
-        tables[name].read().select(F.lit(name), F.count(column)).toDF("table_name", "enriched_rows")
-        for name, column in [("dim_customers", "risk_level"), ("dim_branches", "country")]
-    )
-    figures = table_totals(tables).unionByName(enriched, allowMissingColumns=True)
-    return figures.groupBy("table_name").agg(*(F.max(n).alias(n) for n in figures.columns[1:]))
+    enriched = {"dim_customers": F.count("risk_level"), "dim_branches": F.count("country")}
+    return table_totals(live_tables(lake), enriched_rows=enriched)
 
 
 def _cleaned_sql(runs: str = "true") -> str:
