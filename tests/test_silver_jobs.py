@@ -16,8 +16,10 @@ from txnlake.jobs.maintenance import compact, merge_latest, merged_silver, relea
 from txnlake.jobs.silver import HourSize, finished_runs, load_hours, load_unfinished, prepare_load
 from txnlake.plans.facts import EXECUTIVE_KPIS, executive_kpis
 from txnlake.plans.silver import clean, resolve_copies
+from txnlake.queries.silver import silver_rerun_replace
 from txnlake.settings import RETRY_AT_ONCE, Lateness, SilverRules
 from txnlake.sources import table as table_module
+from txnlake.sources.extract import Extract
 from txnlake.sources.table import Table
 
 
@@ -111,6 +113,22 @@ def test_a_rerun_replaces_its_own_hours_even_with_nothing(spark, lake):
     assert untouched < data_files(lake.root)
 
 
+def test_each_rerun_scans_bronze_once_and_treats_odd_rows_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(silver_job, "_BYTES_PER_ROW", 0)
+    late, other_hour = raw(1, delay=2000), raw(2, at(hours=5), delay=2000)
+    incomplete = [raw(None), raw(3, at(hours=1), amount=None)]
+    bronze, scans = counting_scans(bronze_of(spark, late, late, other_hour, *incomplete))
+    monkeypatch.setattr(Extract, "bronze", bronze)
+
+    stored = silver_rerun_replace(spark, str(tmp_path), T0, at(hours=2))
+    assert_same_rows(stored, [("silver", T0, 1, 10.0), ("dlq", at(hours=5), 1, 10.0)])
+    # Only the first load has to count the hours before it loads them.
+    assert scans() == 4
+
+    untouched = silver_rerun_replace(spark, str(tmp_path), at(days=1), at(days=2))
+    assert_same_rows(untouched, [("dlq", T0, 1, 10.0), ("dlq", at(hours=5), 1, 10.0)])
+
+
 def test_a_restart_finishes_only_the_unfinished_hours(spark, lake):
     first, second = [raw(1)], [raw(2, at(hours=1)), raw(3, at(hours=-2), delay=3 * 3600)]
     load_unfinished(lake, bronze_of(spark, *first), 1, retry=RETRY_AT_ONCE)

@@ -45,6 +45,14 @@ class HourSize(NamedTuple):
     kept: int
 
 
+def hour_sizes(metrics: Iterable[Row]) -> list[HourSize]:
+    """The sizes of hours from the metrics of their last load, for loading them again."""
+    return [
+        HourSize(m.run_hour, m.bronze_rows, m.bronze_rows - m.dropped_rows - m.duplicate_rows)
+        for m in metrics
+    ]
+
+
 class SilverLoad:
     """Some run hours, deduplicated and counted, ready to be stored. Get one from ``prepare_load``.
 
